@@ -4,6 +4,10 @@ The names exported here cover the main path from raw exports to the customer fea
 subpackages hold the reports, incremental loads, streams and models that build on it.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from patronage.etl.cleaning import clean_customers, clean_transactions
 from patronage.etl.enrichment import add_amount_in_eur, final_transactions, infer_currency, remove_orphans
 from patronage.etl.exports import FILE_ORDER, load_customers, load_transactions
@@ -18,6 +22,9 @@ from patronage.session import start_session
 from patronage.settings import Settings
 from patronage.sources.csv_files import MalformedInput
 
+# The few NumPy helpers that run inside tasks travel with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "FILE_ORDER",
     "MalformedInput",

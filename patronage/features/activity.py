@@ -29,6 +29,11 @@ def daily_activity(transactions: DataFrame, *attributes: str) -> DataFrame:
     return dated(transactions).groupBy("customer_id", *attributes, "day").agg(*named(_day_measures()))
 
 
+def latest_day(rows: DataFrame, column: str = "day") -> Column:
+    """The latest date in a stored or checkpointed table, as a scalar subquery; null if it has none."""
+    return rows.agg(F.max(column).cast("date")).scalar()
+
+
 def activity_cells(transactions: DataFrame) -> DataFrame:
     """Each customer's purchases summed up by day, by category and by currency, in a single pass.
 

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.features.activity import activity_cells, dated, gap_before, gap_statistics
+from patronage.features.activity import activity_cells, dated, gap_before, gap_statistics, latest_day
 from patronage.functions.columns import named
-from patronage.functions.numbers import total_eur
+from patronage.functions.numbers import cents, total_eur
 from patronage.functions.times import calendar_days, elapsed_days
 from patronage.operators.running import with_previous
 from patronage.sources.schemas import RFM_MEASURES
@@ -17,10 +17,22 @@ from patronage.sources.scratch import checkpoint
 
 
 def rfm_features(transactions: DataFrame, reference_date: date | None = None) -> DataFrame:
-    """One row per customer with a transaction; see ``customer_statistics`` and ``with_recency``."""
+    """One row per customer with a transaction; see ``customer_statistics`` and ``recency``."""
     return with_recency(checkpoint(customer_statistics(activity_cells(transactions))), reference_date)
 
 
+def basic_rfm(transactions: DataFrame, *attributes: str, reference_date: date | None = None) -> DataFrame:
+    """Just total spend, count and recency, with the customer's ``attributes``: a single, light aggregation."""
+    customers = checkpoint(
+        transactions.groupBy("customer_id", *attributes).agg(
+            total_eur(cents()).alias("total_spend"),
+            F.count("*").alias("transaction_count"),
+            F.max("timestamp").alias("last_transaction_date"),
+        )
+    )
+    return customers.withColumn("days_since_last_transaction", recency(customers, reference_date))
+
+
 def customer_statistics(cells: DataFrame) -> DataFrame:
     """Every feature that depends on the customer's own purchases alone, from ``activity_cells``.
 
@@ -65,15 +77,18 @@ def customer_statistics(cells: DataFrame) -> DataFrame:
     return cells.groupBy("customer_id").agg(*named(statistics))
 
 
-def with_recency(statistics: DataFrame, reference_date: date | None = None) -> DataFrame:
-    """Complete stored ``customer_statistics`` with the calendar days since each customer's last purchase.
+def recency(statistics: DataFrame, reference_date: date | None = None) -> Column:
+    """Calendar days from ``last_transaction_date`` to ``reference_date``, by default anyone's latest purchase.
 
-    They are counted to ``reference_date``, by default the day of anyone's latest purchase. A supplied date
-    filters nothing, so a customer who bought after it has a negative recency.
+    A supplied date filters nothing, so a customer who bought after it has a negative recency.
     """
-    last = F.col("last_transaction_date")
-    today = F.lit(reference_date) if reference_date else statistics.agg(F.max(last)).scalar()
-    recent = statistics.withColumn("days_since_last_transaction", calendar_days(last, today))
+    today = F.lit(reference_date) if reference_date else latest_day(statistics, "last_transaction_date")
+    return calendar_days(F.col("last_transaction_date"), today)
+
+
+def with_recency(statistics: DataFrame, reference_date: date | None = None) -> DataFrame:
+    """Complete stored ``customer_statistics`` with the one feature that also depends on other customers."""
+    recent = statistics.withColumn("days_since_last_transaction", recency(statistics, reference_date))
     return recent.select("customer_id", *RFM_MEASURES.names)
 
 

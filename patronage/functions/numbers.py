@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # The relative error that a mean plus a few standard deviations may carry after floating-point rounding.
 ROUNDING_NOISE = 1e-14
 
+# Ten billion EUR. No real purchase is this large, but a mis-keyed one can be, and must not spoil other sums.
+VAST_CENTS = 1e12
+
 
 def round_half_even(value: Column, places: int) -> Column:
     """Round the binary double. Spark's ``round`` and ``bround`` work on its decimal text and can differ."""

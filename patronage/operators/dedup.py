@@ -1,4 +1,4 @@
-"""Deterministic deduplication. ``dropDuplicates`` keeps an arbitrary copy; these keep a chosen one."""
+"""Deterministic deduplication. ``dropDuplicates`` keeps an arbitrary copy; this keeps a chosen one."""
 
 from __future__ import annotations
 
@@ -16,8 +16,3 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column
     """
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_copy", rank).where(F.col("_copy") == 1).drop("_copy")
-
-
-def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole last row of each key. Nulls in ``order`` count as earliest."""
-    return keep_first(rows, key, [F.col(name).desc_nulls_last() for name in order])

@@ -50,6 +50,18 @@ def join_lookup(
     return facts.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def without_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The ``rows``, one per key, whose key is not in ``stored``.
+
+    An anti join can broadcast only its right side. Where just the new rows are small, they first filter
+    the stored keys, which are then scanned but never shuffled.
+    """
+    known, wanted = stored.select(key), rows.select(key)
+    if not fits_broadcast(known) and fits_broadcast(wanted):
+        known = known.join(wanted, key, "left_semi")
+    return rows.join(known, key, "left_anti").select(rows.columns)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

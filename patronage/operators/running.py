@@ -24,8 +24,6 @@ from patronage.operators.search import with_search_position
 from patronage.session import shuffle_width
 from patronage.sources.scratch import stage
 
-Fold = Callable[[Column | str], Column]
-
 _CUTS_PER_PARTITION = 8
 _MAX_CUTS = 2**16 - 1
 
@@ -41,52 +39,39 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], carr
     return sliced.select(*rows.columns, previous.alias("previous"))
 
 
-def with_running(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], values: Mapping[str, Column], fold: Fold = F.sum
-) -> DataFrame:
-    """Add each of ``values``, folded over the group's rows up to this one and those tied with it.
-
-    ``fold`` is ``sum``, ``max`` or ``min``. With no ``by`` columns the whole table is one group.
-    """
-    sliced = _with_slice_totals(_sliced(rows, by, order), fold, values)
-    return sliced.select(*rows.columns, *named(_folded_through_ties(order, values, fold)))
+def with_running_max(rows: DataFrame, by: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
+    """Add ``highest``: the maximum of ``column`` over the group's rows up to this one and its ties."""
+    sliced = _with_slice_totals(_sliced(rows, by, order), F.max, {column: F.col(column)})
+    highest = F.when(F.col("_on_cut"), F.col("_through")[column]).otherwise(
+        F.greatest(F.col("_before")[column], F.max(column).over(_slice().orderBy(*order)))
+    )
+    return sliced.select(*rows.columns, highest.alias("highest"))
 
 
-def with_earlier_sums(
+def with_running_sums(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
-    """Add two structs of sums of ``values``: ``earlier`` without this row and its ties, ``to_date`` with.
+    """Add three structs with the sums of ``values``, which should be whole numbers. Empty sums are 0.
 
-    ``earlier`` is found by subtraction, so it is exact for whole numbers only. Empty sums are 0.
+    ``earlier`` covers the group's rows before this one and its ties, ``to_date`` includes these, and
+    ``overall`` covers the whole group. With no ``by`` columns the whole table is one group.
     """
     values = {name: F.coalesce(value, F.lit(0)) for name, value in values.items()}
     sliced = _with_slice_totals(_sliced(rows, by, order), F.sum, values)
-    to_date = _folded_through_ties(order, values, F.sum)
-    earlier = {
-        name: F.when(F.col("_on_cut"), F.coalesce(F.col("_before")[name], F.lit(0))).otherwise(
-            to_date[name] - F.sum(value).over(_slice(*order))
-        )
-        for name, value in values.items()
-    }
-    return sliced.select(
-        *rows.columns, F.struct(*named(earlier)).alias("earlier"), F.struct(*named(to_date)).alias("to_date")
-    )
+    on_cut, whole_slice, so_far, ties = F.col("_on_cut"), _slice(), _slice().orderBy(*order), _slice(*order)
+    sums = {"earlier": {}, "to_date": {}, "overall": {}}
+    for name, value in values.items():
+        before, within = F.coalesce(f"_before.{name}", F.lit(0)), F.sum(value).over(so_far)
+        sums["earlier"][name] = F.when(on_cut, before).otherwise(before + (within - F.sum(value).over(ties)))
+        sums["to_date"][name] = F.when(on_cut, F.col(f"_through.{name}")).otherwise(before + within)
+        sums["overall"][name] = F.coalesce(f"_overall.{name}", F.sum(value).over(whole_slice))
+    return sliced.select(*rows.columns, *(F.struct(*named(fields)).alias(span) for span, fields in sums.items()))
 
 
 def _slice(*finer: str) -> WindowSpec:
     return Window.partitionBy("_group", "_slice", "_spread", *finer)
 
 
-def _folded_through_ties(order: Sequence[str], values: Mapping[str, Column], fold: Fold) -> dict[str, Column]:
-    combine = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.max: F.greatest, F.min: F.least}[fold]
-    return {
-        name: F.when(F.col("_on_cut"), F.col("_through")[name]).otherwise(
-            combine(F.col("_before")[name], fold(value).over(_slice().orderBy(*order)))
-        )
-        for name, value in values.items()
-    }
-
-
 def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_group`` and its ``_slice``, which rises with ``order`` and is null for a group left whole."""
     width = shuffle_width(rows.sparkSession)
@@ -119,8 +104,10 @@ def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFra
     )
 
 
-def _with_slice_totals(sliced: DataFrame, fold: Fold, values: Mapping[str, Column]) -> DataFrame:
-    """Add the structs ``_before`` and ``_through``: the folds up to the row's slice, without it and with it."""
+def _with_slice_totals(
+    sliced: DataFrame, fold: Callable[[Column | str], Column], values: Mapping[str, Column]
+) -> DataFrame:
+    """Add structs of folds over the slices ``_before`` the row's own, ``_through`` it, and ``_overall``."""
     totals = (
         sliced.where(F.col("_slice").isNotNull())
         .groupBy("_group", "_slice")
@@ -131,5 +118,6 @@ def _with_slice_totals(sliced: DataFrame, fold: Fold, values: Mapping[str, Colum
         slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, last)
         return F.struct(*named({name: fold(name).over(slices) for name in values}))
 
-    carried = totals.select("_group", "_slice", folded_up_to(-1).alias("_before"), folded_up_to(0).alias("_through"))
+    spans = {"_before": -1, "_through": Window.currentRow, "_overall": Window.unboundedFollowing}
+    carried = totals.select("_group", "_slice", *(folded_up_to(last).alias(span) for span, last in spans.items()))
     return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left")

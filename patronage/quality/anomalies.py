@@ -9,10 +9,10 @@ from patronage.etl.cleaning import valid_transactions
 from patronage.etl.enrichment import customer_countries, has_customer
 from patronage.features.activity import dated
 from patronage.functions.columns import lookup
-from patronage.functions.numbers import cents, clearly_above, total_eur
+from patronage.functions.numbers import VAST_CENTS, cents, clearly_above, total_eur
 from patronage.functions.times import seconds_between
 from patronage.operators.joins import join_lookup
-from patronage.operators.running import with_earlier_sums, with_previous
+from patronage.operators.running import with_previous, with_running_sums
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.scratch import stage
 
@@ -129,11 +129,11 @@ def unusual_amounts(transactions: DataFrame, z_limit: float = 3.0, min_past: int
 def _with_past_moments(amounts: DataFrame) -> DataFrame:
     """Add the count, sum and sample deviation, in cents, of each customer's strictly earlier amounts."""
     # Squares are summed as decimals, so that equal amounts have a deviation of exactly 0. Amounts too
-    # vast for that, ten billion and more, are summed apart as doubles.
-    exact = cents().try_cast("bigint").try_cast("decimal(12, 0)")
-    vast = F.when(exact.isNull(), cents())
+    # vast for that are summed apart as doubles.
+    exact = F.when(cents() < VAST_CENTS, cents()).cast("bigint").cast("decimal(12, 0)")
+    vast = F.when(cents() >= VAST_CENTS, cents())
     terms = {"n": F.lit(1), "exact": exact, "exact_squares": exact * exact, "vast": vast, "vast_squares": vast * vast}
-    past = with_earlier_sums(amounts, ["customer_id"], ["timestamp"], terms).select(*amounts.columns, "earlier.*")
+    past = with_running_sums(amounts, ["customer_id"], ["timestamp"], terms).select(*amounts.columns, "earlier.*")
 
     count, total = F.col("n"), F.col("exact") + F.col("vast")
     squares = count * (F.col("exact_squares") + F.col("vast_squares"))
