@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.analytics import categories, churn, cohorts, identity, spend
 from patronage.etl.dated_rates import convert_at_dated_rates
-from patronage.etl.queries import clean_customers, purchases
+from patronage.etl.queries import clean_customers
+from patronage.etl.views import purchases
 from patronage.features.queries import customer_features
 from patronage.features.table import customer_spend
 from patronage.sources.tables import read_table

@@ -6,8 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.etl import cleaning, dated_rates, enrichment
+from patronage.etl import cleaning, dated_rates
 from patronage.etl.deliveries import Delivery
+from patronage.etl.views import matched_transactions, purchases
 from patronage.session import concurrently
 from patronage.sources.schemas import CUSTOMERS, RAW_TRANSACTIONS, TRANSACTIONS
 from patronage.sources.tables import read_table
@@ -26,17 +27,6 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(raw).select(RAW_TRANSACTIONS.names)
 
 
-def matched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned transactions with country, inferred currency and EUR amount, orphans included."""
-    raw = read_table(spark, data_dir, "raw_transactions")
-    return enrichment.matched_transactions(raw, clean_customers(spark, data_dir))
-
-
-def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final transactions together with ``customer_country``, which saves reports a second join."""
-    return matched_transactions(spark, data_dir).where(enrichment.has_customer())
-
-
 def infer_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned transactions with missing currencies filled from the customer's country, and marked."""
     return matched_transactions(spark, data_dir).select(*RAW_TRANSACTIONS.names, "currency_inferred")

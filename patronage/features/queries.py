@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.etl.queries import clean_customers, purchases
+from patronage.etl.queries import clean_customers
+from patronage.etl.views import purchases
 from patronage.features import flags, rfm, snapshots, table
 from patronage.sources.schemas import FLAGS
 from patronage.sources.scratch import scratch_folder

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.etl.queries import purchases
+from patronage.etl.views import purchases
 from patronage.features.activity import daily_activity, latest_day
 from patronage.features.rfm import basic_rfm
 from patronage.models import forecasts, imputation, lifetime_value, recommendations, segments

@@ -7,7 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.etl.queries import clean_customers, purchases
+from patronage.etl.queries import clean_customers
+from patronage.etl.views import purchases
 from patronage.plans.cleaning_job import read_cleaned_transactions, run_cleaning
 from patronage.plans.end_to_end import run_all, run_with_quarantine
 from patronage.plans.feature_job import run_features, run_features_from_files

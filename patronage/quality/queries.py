@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.etl import cleaning
-from patronage.etl.queries import clean_customers, clean_transactions, matched_transactions, purchases
+from patronage.etl.queries import clean_customers, clean_transactions
+from patronage.etl.views import matched_transactions, purchases
 from patronage.quality import anomalies, audit, drift, profiles, rejects
 from patronage.sources.schemas import FEED_ORDER
 from patronage.sources.scratch import scratch_folder, stage

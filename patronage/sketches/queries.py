@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.etl.queries import clean_transactions, purchases
+from patronage.etl.queries import clean_transactions
+from patronage.etl.views import purchases
 from patronage.features.table import customer_spend
 from patronage.settings import DEFAULTS
 from patronage.sketches import buyers, estimates
