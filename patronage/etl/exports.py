@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.etl.cleaning import unparseable_time
-from patronage.sources.csv_files import FAULT, POSITION, MalformedInput, scan_export
+from patronage.sources.csv_files import FAULT, scan_export
+from patronage.sources.csv_records import POSITION, MalformedInput
 from patronage.sources.schemas import RAW_CUSTOMERS, RAW_TRANSACTIONS
 from patronage.sources.scratch import stage
 
@@ -17,25 +19,30 @@ FILE_ORDER = (POSITION,)
 _FAULTS_SHOWN = 5
 
 
-def load_customers(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def load_customers(spark: SparkSession, path: str) -> DataFrame:
     """The typed, uncleaned records of a customer export; ``path`` is a file, a folder or a pattern.
 
     Raises:
         MalformedInput: On a bad header, record, number or date, even in a row that cleaning would drop.
     """
-    return _load(spark, path, RAW_CUSTOMERS, multiline)
+    return _load(spark, path, RAW_CUSTOMERS)
 
 
-def load_transactions(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def load_transactions(spark: SparkSession, path: str) -> DataFrame:
     """The typed, uncleaned records of a transaction export, checked as in ``load_customers``."""
-    return _load(spark, path, RAW_TRANSACTIONS, multiline)
+    return _load(spark, path, RAW_TRANSACTIONS)
 
 
-def _load(spark: SparkSession, path: str, schema: StructType, multiline: bool) -> DataFrame:
-    scanned = scan_export(spark, path, schema, multiline=multiline)
+def _load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    scanned = scan_export(spark, path, schema)
     bad_time = F.concat(F.lit("malformed date or time: "), unparseable_time(schema))
-    # The text is parsed once; the check and all later passes read only the columns that they need.
-    records = stage(scanned.withColumn(FAULT, F.coalesce(FAULT, bad_time)))
+    try:
+        # The text is parsed once; the check and all later passes read only the columns that they need.
+        records = stage(scanned.withColumn(FAULT, F.coalesce(FAULT, bad_time)))
+    except Py4JJavaError as error:
+        if "Unescaped quote character" in str(error):
+            raise MalformedInput(f"A quote in {path} is misplaced.") from error
+        raise
     faulty = records.where(F.col(FAULT).isNotNull())
     if examples := faulty.orderBy(POSITION).select(f"{POSITION}.file", FAULT).take(_FAULTS_SHOWN):
         listed = "".join(f"\n  {file}: {fault!r}" for file, fault in examples)

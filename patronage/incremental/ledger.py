@@ -27,6 +27,8 @@ def merge_transactions(store: Store, load: Load, settings: Settings) -> DataFram
     Orphans lie in a partition of their own, so finding them does not read the history. They stay there after
     admission, which is harmless because a customer is new only once.
     """
+    if load.transactions is None:
+        raise ValueError(f"The load {load.name} has no table of transactions.")
     new_customers = merge_customers(store, load, settings)
     arrivals = clean_transactions(load.transactions, LOAD_ORDER).select(*RAW_TRANSACTIONS.names, "feed_no")
     key_source = load.transactions.select("customer_id")

@@ -64,7 +64,7 @@ def category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's chance of still being a customer, and the present value of their future purchases."""
+    """For each customer with a dated purchase, the chance that they still buy and what that is worth today."""
     histories = lifetime_value.visit_histories(purchases(spark, data_dir))
     path = _model_path(spark)
     lifetime_value.train_lifetime_model(histories, path)

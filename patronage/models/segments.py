@@ -26,10 +26,9 @@ def train_segments(customers: DataFrame, model_path: str, segments: int = 5, sta
     points = _with_point(customers)
     scaler = StandardScaler(inputCol="point", outputCol="scaled", withMean=True).fit(points)
     scaled = checkpoint(scaler.transform(points).select("scaled"))
-    runs = [
-        KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=5e-3)
-        for seed in range(starts)
-    ]
+    # MLlib's other solver fails where there are fewer distinct points than segments.
+    k_means = partial(KMeans, featuresCol="scaled", predictionCol="segment", k=segments, solver="row")
+    runs = [k_means(seed=seed, maxIter=100, tol=5e-3) for seed in range(starts)]
     models = concurrently(customers.sparkSession, *(partial(run.fit, scaled) for run in runs))
     PipelineModel([scaler, min(models, key=lambda model: model.summary.trainingCost)]).save(model_path)
 

@@ -33,7 +33,7 @@ def clip_outliers(
         return _clip_in_memory(histogram, z_limit)
 
     def beyond_limit(name: str) -> Column:
-        return clearly_above(F.abs(F.col(name) - F.col("mean")), z_limit * F.col("deviation"))
+        return clearly_above(F.abs(F.col(name) - F.col("mean")), z_limit * F.col("deviation")).eqNullSafe(True)
 
     histogram = checkpoint(rows.where(value.isNotNull()).groupBy(group.alias("group"), value.alias("value")).count())
     remaining = histogram.withColumn("passes", F.lit(0).cast("bigint"))

@@ -15,7 +15,8 @@ from patronage.plans.reports import publish_report
 from patronage.quality import audit, profiles
 from patronage.session import concurrently
 from patronage.settings import DEFAULTS, Settings
-from patronage.sources.csv_files import MalformedInput, declared_first, read_csv, write_csv
+from patronage.sources.csv_files import declared_first, read_csv, write_csv
+from patronage.sources.csv_records import MalformedInput
 from patronage.sources.schemas import CUSTOMERS, EXPORT_ORDER, TRANSACTIONS
 from patronage.sources.scratch import stage
 
@@ -32,13 +33,7 @@ class Cleaned(NamedTuple):
 
 
 def run_cleaning(
-    spark: SparkSession,
-    customers_path: str,
-    transactions_path: str,
-    output_dir: str,
-    settings: Settings = DEFAULTS,
-    *,
-    multiline: bool = True,
+    spark: SparkSession, customers_path: str, transactions_path: str, output_dir: str, settings: Settings = DEFAULTS
 ) -> Cleaned:
     """Clean two CSV exports into ``output_dir``, as ``clean_tables`` describes.
 
@@ -47,8 +42,8 @@ def run_cleaning(
     """
     raw_customers, raw_transactions = concurrently(
         spark,
-        lambda: load_customers(spark, customers_path, multiline=multiline),
-        lambda: load_transactions(spark, transactions_path, multiline=multiline),
+        lambda: load_customers(spark, customers_path),
+        lambda: load_transactions(spark, transactions_path),
     )
     return clean_tables(raw_customers, raw_transactions, output_dir, settings, FILE_ORDER)
 
@@ -95,11 +90,11 @@ def clean_tables(
     return Cleaned(customers, transactions, dict(zip(reports, published)))
 
 
-def read_cleaned_customers(spark: SparkSession, output_dir: str, *, multiline: bool = True) -> DataFrame:
+def read_cleaned_customers(spark: SparkSession, output_dir: str) -> DataFrame:
     """The customers that a cleaning run wrote to ``output_dir``, with their types."""
-    return read_csv(spark, f"{output_dir}/{CUSTOMERS_OUTPUT}", CUSTOMERS, multiline=multiline)
+    return read_csv(spark, f"{output_dir}/{CUSTOMERS_OUTPUT}", CUSTOMERS)
 
 
-def read_cleaned_transactions(spark: SparkSession, output_dir: str, *, multiline: bool = True) -> DataFrame:
+def read_cleaned_transactions(spark: SparkSession, output_dir: str) -> DataFrame:
     """The transactions that a cleaning run wrote to ``output_dir``, with their types."""
-    return read_csv(spark, f"{output_dir}/{TRANSACTIONS_OUTPUT}", TRANSACTIONS, multiline=multiline)
+    return read_csv(spark, f"{output_dir}/{TRANSACTIONS_OUTPUT}", TRANSACTIONS)

@@ -15,20 +15,14 @@ QUARANTINE_OUTPUT = "quarantine"
 
 
 def run_all(
-    spark: SparkSession,
-    customers_path: str,
-    transactions_path: str,
-    output_dir: str,
-    settings: Settings = DEFAULTS,
-    *,
-    multiline: bool = True,
+    spark: SparkSession, customers_path: str, transactions_path: str, output_dir: str, settings: Settings = DEFAULTS
 ) -> Features:
     """From two raw CSV exports to both cleaned tables, the feature table and all reports.
 
     Raises:
         MalformedInput: If either export has a bad header, record, number or date. Nothing is written then.
     """
-    cleaned = run_cleaning(spark, customers_path, transactions_path, output_dir, settings, multiline=multiline)
+    cleaned = run_cleaning(spark, customers_path, transactions_path, output_dir, settings)
     return run_features(cleaned.customers, cleaned.transactions, output_dir, settings)
 
 

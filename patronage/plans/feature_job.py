@@ -41,9 +41,9 @@ def run_features(
 
 
 def run_features_from_files(
-    spark: SparkSession, cleaned_dir: str, output_dir: str, settings: Settings = DEFAULTS, *, multiline: bool = True
+    spark: SparkSession, cleaned_dir: str, output_dir: str, settings: Settings = DEFAULTS
 ) -> Features:
     """Run the feature job on the files that a cleaning run left in ``cleaned_dir``, without cleaning again."""
-    customers = read_cleaned_customers(spark, cleaned_dir, multiline=multiline)
-    transactions = read_cleaned_transactions(spark, cleaned_dir, multiline=multiline)
+    customers = read_cleaned_customers(spark, cleaned_dir)
+    transactions = read_cleaned_transactions(spark, cleaned_dir)
     return run_features(customers, transactions, output_dir, settings)

@@ -11,8 +11,6 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.numbers import total_count
-
 # HyperLogLog with 2**14 buckets has a standard error of 0.8%, a sixth of the 5% that reports allow.
 HLL_PRECISION = 14
 
@@ -61,8 +59,9 @@ def heavy_keys(rows: DataFrame, key: str, share: float = 0.002) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col(key), F.lit(tracked)).alias("keys"),
         )
     )
-    merged = sketches.agg(
-        total_count("rows").alias("total_rows"),
+    # Grouping by a constant skips the merge when there is no sketch, on which it would fail.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.sum("rows").alias("total_rows"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(keys, {tracked}), {tracked})").alias("top"),
     )
     estimates = merged.select(F.inline("top"), "total_rows").toDF(key, "estimated_rows", "total_rows")

@@ -11,7 +11,8 @@ import csv
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from patronage.functions.columns import verbatim
 from patronage.functions.csv_text import parse_numbers
-from patronage.sources.filesystem import read_first_line
+from patronage.sources.csv_records import POSITION, MalformedInput, file_position, has_line_breaks, read_records
+from patronage.sources.filesystem import file_size, read_first_line
 
-# The columns that ``scan_export`` adds: where a record stands in the input, and what is wrong with it.
-POSITION = "_position"
+# The column in which ``scan_export`` says what is wrong with a record.
 FAULT = "_fault"
 
+# A file with line breaks inside its fields is read by a single task up to this size, and divided beyond it.
+WHOLE_FILE_BYTES = 512 * 2**20
+
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -35,13 +39,14 @@ _WRITE_OPTIONS = {
 }
 
 # With its default null marker Spark reads "" as null. A marker of Unicode non-characters keeps it empty.
-_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffffnull\uffff"}
+_READ_OPTIONS = {"escape": '"', "nullValue": "\ufdd0null\ufdd0", "unescapedQuoteHandling": "RAISE_ERROR"}
 
 _HEADER_READERS = 32
 
 
-class MalformedInput(ValueError):
-    """An input file does not fit its declared schema."""
+class _Layout(NamedTuple):
+    header: tuple[str, ...]
+    is_large: bool
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -54,37 +59,28 @@ def write_export(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     write_csv(rows.orderBy(*order).drop(*order), path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read cleaned CSV files: the columns of ``schema``, then any others as text.
 
-    A value that does not fit its type fails the action that meets it. Pass ``multiline=False`` where no
-    field holds a line break; Spark can then also divide a single large file among tasks.
+    A value that does not fit its type fails the action that meets it.
     """
     parts = [
-        spark.read.options(**_READ_OPTIONS).csv(
-            files, schema=_in_header_order(header, schema), mode="FAILFAST", multiLine=multiline
-        )
-        for header, files in _files_by_header(spark, path, schema).items()
+        _read_files(spark, files, _in_header_order(header, schema), is_large)
+        for (header, is_large), files in _files_by_layout(spark, path, schema).items()
     ]
-    return declared_first(_union(parts), schema)
+    return declared_first(_union(parts).drop(POSITION), schema)
 
 
-def scan_export(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = True) -> DataFrame:
+def scan_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read raw CSV files as ``read_csv`` does, but describe bad records rather than fail on them.
 
     ``POSITION`` orders the records by file, then by place in the file. ``FAULT`` is null unless the record
-    has the wrong number of fields or a malformed number.
+    has the wrong number of fields or a malformed number. A misplaced quote fails the scan, because the
+    records after it cannot be told apart.
     """
-    position = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("record"),
-    )
     parts = [
-        spark.read.options(**_READ_OPTIONS, columnNameOfCorruptRecord=FAULT)
-        .csv(files, schema=_in_header_order([*header, FAULT], StructType()), multiLine=multiline)
-        .withColumn(POSITION, position)
-        for header, files in _files_by_header(spark, path, schema).items()
+        _read_files(spark, files, _in_header_order([*header, FAULT]), is_large)
+        for (header, is_large), files in _files_by_layout(spark, path, schema).items()
     ]
     numbers = parse_numbers(schema, non_finite=True)
     faults = [F.concat(F.lit("wrong number of fields: "), F.col(FAULT))] + [
@@ -100,31 +96,48 @@ def declared_first(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*schema.names, *map(verbatim, others))
 
 
-def _files_by_header(spark: SparkSession, path: str, schema: StructType) -> dict[tuple[str, ...], list[str]]:
-    """The non-empty files under ``path`` by their column names. Only first lines are read."""
-    files = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        first_lines = list(pool.map(partial(read_first_line, spark), files))
+def _read_files(spark: SparkSession, files: list[str], schema: StructType, is_large: bool) -> DataFrame:
+    """The records with their ``POSITION``. Where ``schema`` has a ``FAULT``, the files are not trusted."""
+    is_raw = FAULT in schema.names
+    options = _READ_OPTIONS | ({"columnNameOfCorruptRecord": FAULT} if is_raw else {"mode": "FAILFAST"})
+    multiline = has_line_breaks(spark, files) if is_raw or is_large else True
+    if multiline and is_large:
+        fields = F.from_csv("text", schema.toDDL(), options)
+        return read_records(spark, files).select(POSITION, F.inline(F.array(fields)))
+    rows = spark.read.options(**options).csv(files, schema, header=True, multiLine=multiline)
+    return rows.withColumn(POSITION, file_position())
+
 
-    layouts = defaultdict(list)
-    for file, line in zip(files, first_lines):
+def _files_by_layout(spark: SparkSession, path: str, schema: StructType) -> dict[_Layout, list[str]]:
+    """The non-empty files under ``path``, grouped so that each group can be read alike. Reads only first lines."""
+
+    def layout_of(file: str) -> _Layout | None:
+        line = read_first_line(spark, file)
         if line is None:
-            continue
+            return None
         header = tuple(next(csv.reader([line.removeprefix("\ufeff")])))
         if missing := [name for name in schema.names if name not in header]:
             raise MalformedInput(f"The header of {file} lacks {', '.join(missing)}.")
         if len({name.lower() for name in header}) < len(header):
             raise MalformedInput(f"The header of {file} repeats a name.")
-        layouts[header].append(_without_wildcards(file))
-    return layouts or {tuple(schema.names): [path]}
+        return _Layout(header, file_size(spark, file) > WHOLE_FILE_BYTES)
+
+    files = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        for file, layout in zip(files, pool.map(layout_of, files)):
+            if layout:
+                groups[layout].append(_without_wildcards(file))
+    return groups or {_Layout(tuple(schema.names), is_large=False): [path]}
 
 
 def _without_wildcards(path: str) -> str:
     return "".join("\\" + letter if letter in "\\*?[]{}" else letter for letter in path)
 
 
-def _in_header_order(header: Sequence[str], schema: StructType) -> StructType:
-    return StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
+def _in_header_order(header: Sequence[str], declared: StructType | None = None) -> StructType:
+    types = {field.name: field.dataType for field in declared or ()}
+    return StructType([StructField(name, types.get(name, StringType())) for name in header])
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:

@@ -15,6 +15,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return storage.isFile(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    storage, location = _locate(spark, path)
+    return storage.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     storage, location = _locate(spark, folder)

@@ -17,7 +17,7 @@ HOUSE_ACCOUNT = 7
 COUNTRIES = ["DK", "dk", "Fi", "FI", "SE", "se", "NO", "no", " se", "US", "", None]
 CURRENCIES = ["EUR", "eur", "DKK", "sek", "NOK", "NOK", "USD", "gbp", " SEK", "€", "na", "NA", "", None]
 CATEGORIES = [
-    *["Food", "FOOD", "books", "toys", "Café", "café", "NA", "na", "", None, " ", "null", "ALL", "#promo"],
+    *["Food", "FOOD", "books", "toys", "Café", "cafe\u0301", "NA", "na", "", None, " ", "null", "ALL", "#promo"],
     *["Home, garden", 'Screens 27"', '"', "toys\\", "two\nlines", "carriage\r\nreturn", "🎁", "～", "x" * 3000],
 ]
 AMOUNTS = [0.125, 0.001, 2.675, 10.0, 10.0, 10.0, 49.9, 12_345_678.91, 0.0, -5.0, None]
@@ -123,7 +123,8 @@ def _as_csv_lines(dice: random.Random, names: list[str], records: list[tuple]) -
 
     headers = [names, names[::-1], ["note", *names, "other"], [*names[1:], names[0]], names[1:], [*names, names[0]]]
     lines = [("lonely.csv", ",".join(names)), ("blank.csv", ""), ("unclosed.csv", '"' + ",".join(names))]
-    lines += [(f"{index}.csv", "﻿" * (index % 2) + ",".join(map(field, row))) for index, row in enumerate(headers)]
+    for index, header in enumerate(headers):
+        lines.append((f"{index}.csv", "\ufeff" * (index % 2) + ",".join(map(field, header))))
     for record in records:
         index = dice.choices(range(len(headers)), [9, 3, 3, 3, 1, 1])[0]
         values = dict(zip(names, record), note="see, \\ receipt", other=None)

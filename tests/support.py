@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import statistics
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -35,20 +37,56 @@ def defined(name: str, data_dir: str) -> pa.Table:
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """The rows in an order that does not depend on the last digits of their floats."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: (repr([value for value in row if not isinstance(value, float)]), repr(row)))
+    """The rows as tuples, in a fixed order."""
+    return _ordered(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
+
+
+def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
+    """The same rows in any order. Floats may differ by the noise of another summation order."""
+    actual = _as_arrow(actual)
+    assert actual.num_rows == len(expected)
+    for got, wanted in zip(rows_of(actual), _ordered(expected)):
+        differing = [name for name, *pair in zip(actual.column_names, got, wanted, strict=True) if not _alike(*pair)]
+        assert not differing, f"{differing} differ:\n{got}\n{wanted}"
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """The same columns and rows, in any row order. Floats may differ by the noise of another summation order."""
-    actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
+    """The same column names, and the same rows as in ``assert_rows``."""
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(rows_of(actual), rows_of(expected)):
-        differing = [name for name, *pair in zip(actual.column_names, got, wanted) if not _alike(*pair)]
-        assert not differing, f"{differing} differ:\n{got}\n{wanted}"
+    assert_rows(actual, rows_of(expected))
+
+
+def stopping_after(step: Callable[..., object]) -> Callable[..., None]:
+    """A job step that does all its writing and then fails, as if the application were lost at that moment."""
+
+    def interrupted(*arguments: object) -> None:
+        step(*arguments)
+        raise ConnectionError
+
+    return interrupted
+
+
+def sigma_clipped(values: list[int]) -> tuple:
+    """Passes, kept, removed, mean, deviation and maximum of three-sigma clipping, in exact arithmetic."""
+    kept, passes = values, 0
+    while True:
+        count, total, squares = len(kept), sum(kept), sum(value * value for value in kept)
+        limit = 9 * count * (count * squares - total**2)
+        inside = [value for value in kept if (count * value - total) ** 2 * (count - 1) <= limit]
+        if len(inside) == count:
+            deviation = statistics.stdev(kept) if count > 1 else None
+            return passes, count, len(values) - count, total / count, deviation, float(max(kept))
+        kept, passes = inside, passes + 1
+
+
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
+def _ordered(rows: Iterable[tuple]) -> list[tuple]:
+    # Floats come last in the sort key, so that their last digits cannot change the order.
+    return sorted(rows, key=lambda row: (repr([value for value in row if not isinstance(value, float)]), repr(row)))
 
 
 def _alike(left: object, right: object) -> bool:
