@@ -24,6 +24,7 @@ def category_spend_mix(transactions: DataFrame) -> DataFrame:
         ["customer_id"],
         ["rarity", "category"],
         {"categories": F.lit(1), "cents": cents("spend_eur")},
+        ["to_date", "overall"],
     )
     return ranked.select(
         *mix.columns,

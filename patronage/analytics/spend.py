@@ -60,7 +60,8 @@ def rolling_spend(transactions: DataFrame, days: int = 30) -> DataFrame:
 def spend_concentration(spend: DataFrame) -> DataFrame:
     """Rank customers by ``total_spend``, with the share of customers and of spend at or above each."""
     customers = spend.select("customer_id", "total_spend", (-F.col("total_spend")).alias("descending"))
-    ranked = with_running_sums(customers, [], ["descending"], {"customers": F.lit(1), "cents": cents("total_spend")})
+    terms = {"customers": F.lit(1), "cents": cents("total_spend")}
+    ranked = with_running_sums(customers, [], ["descending"], terms, ["earlier", "to_date", "overall"])
     return ranked.select(
         "customer_id",
         "total_spend",

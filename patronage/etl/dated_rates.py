@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import convert
 from patronage.operators.joins import join_lookup
 from patronage.operators.search import with_search_position
-
-# A currency has at most one rate per day, so the calendar bounds the length of its history.
-_CALENDAR_DAYS = date.max.toordinal()
+from patronage.sources.scratch import stage
 
 
 def effective_rates(published: DataFrame) -> DataFrame:
@@ -30,23 +26,24 @@ def convert_at_dated_rates(transactions: DataFrame, published: DataFrame) -> Dat
     """Add ``rate_date``, ``rate_to_eur`` and ``dated_amount_in_eur`` from the latest rate up to the day.
 
     EUR always has rate 1 and no rate date. Otherwise all three are null where no rate was in force yet.
-    Each transaction searches its currency's history, so nothing is sorted or multiplied by a range join.
+    Each transaction searches its currency's history, an array with at most one rate per calendar day, so
+    nothing is sorted or multiplied by a range join.
     """
-    histories = (
+    histories = stage(
         effective_rates(published)
         .where(F.col("currency") != "EUR")
         .groupBy("currency")
         .agg(F.sort_array(F.collect_list(F.struct("rate_date", "rate_to_eur"))).alias("history"))
         .selectExpr("currency", "history.rate_date AS _dates", "history.rate_to_eur AS _rates")
     )
-    joined = join_lookup(transactions, histories, "currency", "left", spread_by="transaction_id")
-    searched = with_search_position(joined, "_known", "_dates", F.col("timestamp").cast("date"), _CALENDAR_DAYS)
+    longest = histories.agg(F.max(F.size("_dates"))).first()[0] or 0
+    dated = transactions.withColumn("_day", F.col("timestamp").cast("date"))
+    joined = join_lookup(dated, histories, "currency", "left", spread_by="transaction_id")
     latest = F.col("_known") - 1
     rate = F.when(F.col("currency") == "EUR", 1.0).otherwise(F.get("_rates", latest))
-    return searched.withColumns(
-        {
-            "rate_date": F.get("_dates", latest),
-            "rate_to_eur": rate,
-            "dated_amount_in_eur": convert(F.col("amount"), rate),
-        }
-    ).drop("_dates", "_rates", "_known")
+    return with_search_position(joined, "_known", "_dates", "_day", longest).select(
+        *transactions.columns,
+        F.get("_dates", latest).alias("rate_date"),
+        rate.alias("rate_to_eur"),
+        convert(F.col("amount"), rate).alias("dated_amount_in_eur"),
+    )

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.etl import cleaning, dated_rates
+from patronage.etl import cleaning, dated_rates, enrichment
 from patronage.etl.deliveries import Delivery
 from patronage.etl.views import matched_transactions, purchases
 from patronage.session import concurrently
@@ -32,6 +32,12 @@ def infer_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched_transactions(spark, data_dir).select(*RAW_TRANSACTIONS.names, "currency_inferred")
 
 
+def remove_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned transactions of known customers, in their stated currency and with nothing inferred."""
+    kept = enrichment.remove_orphans(clean_transactions(spark, data_dir), clean_customers(spark, data_dir))
+    return kept.select(RAW_TRANSACTIONS.names)
+
+
 def transactions_in_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final transactions: no orphans, and amounts in EUR at the fixed rates."""
     return purchases(spark, data_dir).select(TRANSACTIONS.names)
@@ -40,8 +46,7 @@ def transactions_in_eur(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_at_dated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final transactions in EUR at the published rate of their day."""
     transactions = transactions_in_eur(spark, data_dir).drop("category", "amount_in_eur")
-    converted = dated_rates.convert_at_dated_rates(transactions, read_table(spark, data_dir, "exchange_rates"))
-    return converted.select(*transactions.columns, "rate_date", "rate_to_eur", "dated_amount_in_eur")
+    return dated_rates.convert_at_dated_rates(transactions, read_table(spark, data_dir, "exchange_rates"))
 
 
 def load_customer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +61,20 @@ def load_transaction_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file with its faults, and whether a strict load may accept it."""
-    customers, transactions = concurrently(
+    customers, transactions = _both_deliveries(spark, data_dir)
+    return customers.file_verdicts().unionByName(transactions.file_verdicts())
+
+
+def quarantined_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every faulty delivered record as it was written, with the reason, to send back to its shop."""
+    customers, transactions = _both_deliveries(spark, data_dir)
+    return customers.quarantined().unionByName(transactions.quarantined())
+
+
+def _both_deliveries(spark: SparkSession, data_dir: str) -> list[Delivery]:
+    return concurrently(
         spark, lambda: _customer_delivery(spark, data_dir), lambda: _transaction_delivery(spark, data_dir)
     )
-    return customers.file_verdicts().unionByName(transactions.file_verdicts())
 
 
 def _customer_delivery(spark: SparkSession, data_dir: str) -> Delivery:

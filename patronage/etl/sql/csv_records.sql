@@ -12,7 +12,7 @@ WITH texts AS (
 ), headers AS (
     SELECT file_name, [coalesce(name, '') FOR name IN fields] AS names FROM split WHERE is_header
 )
-SELECT line_no, file_name, is_header,
+SELECT line_no, file_name, line_text, is_header, fields IS NOT NULL AS well_quoted,
     CASE WHEN list_unique(names) = len(names) AND len(fields) = len(names) THEN map(names, fields) END AS record
 FROM split JOIN headers USING (file_name)
 WHERE is_header OR line_text <> ''

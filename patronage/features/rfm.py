@@ -41,40 +41,45 @@ def customer_statistics(cells: DataFrame) -> DataFrame:
     """
     series = Window.partitionBy("customer_id", "facet", "label")
     whole = series.orderBy("first_at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Variances are pooled around the mean: a sum of squares would lose the cents of large amounts.
-    offset = F.try_divide("cents", "priced") - F.try_divide(F.sum("cents").over(whole), F.sum("priced").over(whole))
     cells = cells.withColumns(
         {
+            "daily": F.col("facet") == "day",
             "gap": gap_before(series),
-            "scatter": F.col("priced") * (F.col("variance") + F.pow(offset, 2)),
+            "mean": F.try_divide(F.sum("cents").over(whole), F.sum("priced").over(whole)),
             "votes": F.sum("transactions").over(whole),
         }
     )
-
-    def daily(name: str) -> Column:
-        return F.when(F.col("facet") == "day", F.col(name))
-
-    def preferred(facet: str) -> Column:
-        return F.min(F.when(F.col("facet") == facet, F.struct(-F.col("votes"), "label")))["label"]
-
-    priced, gap = F.sum(daily("priced")), daily("gap")
-    first, last = F.min("first_at"), F.max("last_at")
-    with_time = F.sum(F.when(F.col("first_at").isNotNull(), daily("transactions")))
-    statistics = {
-        "total_spend": total_eur(daily("cents")),
-        "avg_transaction_amount": F.rint(F.try_divide(F.sum(daily("cents")), priced)) / 100,
-        "std_transaction_amount": F.rint(F.sqrt(F.try_divide(F.sum(daily("scatter")), priced - 1))) / 100,
-        "min_transaction_amount": F.min("min_cents") / 100,
-        "max_transaction_amount": F.max("max_cents") / 100,
-        "transaction_count": F.sum(daily("transactions")),
-        "first_transaction_date": first,
-        "last_transaction_date": last,
-        "customer_tenure_days": calendar_days(first, last),
-        **gap_statistics(with_time, F.sum(gap), F.sum(gap * gap)),
-        "preferred_category": preferred("category"),
-        "preferred_currency": preferred("currency"),
-    }
-    return cells.groupBy("customer_id").agg(*named(statistics))
+    totals = cells.groupBy("customer_id").agg(
+        F.expr("sum(transactions) FILTER (WHERE daily) AS transactions"),
+        F.expr("sum(transactions) FILTER (WHERE daily AND first_at IS NOT NULL) AS dated"),
+        F.expr("sum(priced) FILTER (WHERE daily) AS priced"),
+        F.expr("sum(cents) FILTER (WHERE daily) AS cents"),
+        # Variances are pooled around the mean: a sum of squares would lose the cents of large amounts.
+        F.expr("sum(priced * (variance + pow(try_divide(cents, priced) - mean, 2))) FILTER (WHERE daily) AS scatter"),
+        F.expr("sum(gap) FILTER (WHERE daily) AS gap_sum"),
+        F.expr("sum(gap * gap) FILTER (WHERE daily) AS gap_squares"),
+        F.expr("min(min_cents) AS min_cents"),
+        F.expr("max(max_cents) AS max_cents"),
+        F.expr("min(first_at) AS first_at"),
+        F.expr("max(last_at) AS last_at"),
+        F.expr("min(struct(-votes, label)) FILTER (WHERE facet = 'category') AS category"),
+        F.expr("min(struct(-votes, label)) FILTER (WHERE facet = 'currency') AS currency"),
+    )
+    return totals.select(
+        "customer_id",
+        F.expr("coalesce(cents, 0) / 100 AS total_spend"),
+        F.expr("rint(try_divide(cents, priced)) / 100 AS avg_transaction_amount"),
+        F.expr("rint(sqrt(try_divide(scatter, priced - 1))) / 100 AS std_transaction_amount"),
+        F.expr("min_cents / 100 AS min_transaction_amount"),
+        F.expr("max_cents / 100 AS max_transaction_amount"),
+        F.expr("transactions AS transaction_count"),
+        F.expr("first_at AS first_transaction_date"),
+        F.expr("last_at AS last_transaction_date"),
+        calendar_days(F.col("first_at"), F.col("last_at")).alias("customer_tenure_days"),
+        *named(gap_statistics(F.col("dated"), F.col("gap_sum"), F.col("gap_squares"))),
+        F.expr("category.label AS preferred_category"),
+        F.expr("currency.label AS preferred_currency"),
+    )
 
 
 def recency(statistics: DataFrame, reference_date: date | None = None) -> Column:

@@ -5,7 +5,7 @@ SELECT count(*) AS total_customers,
     count(*) FILTER (has_single_transaction) AS single_transaction_customers,
     min(total_spend) AS total_spend_min,
     max(total_spend) AS total_spend_max,
-    round_even(avg(round(total_spend * 100)), 0) / 100 AS total_spend_mean,
+    round_even(sum(round(total_spend * 100)) / 100 / count(*) * 100, 0) / 100 AS total_spend_mean,
     round_even((quantile_disc(total_spend, 0.5) - quantile_disc(-total_spend, 0.5)) / 2 * 100, 0) / 100
         AS total_spend_median,
     min(transaction_count) AS transaction_count_min,

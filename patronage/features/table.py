@@ -46,7 +46,7 @@ def feature_summary(features: DataFrame) -> DataFrame:
         "single_transaction_customers": F.count_if("has_single_transaction"),
         "total_spend_min": round_half_even(F.min("total_spend"), 2),
         "total_spend_max": round_half_even(F.max("total_spend"), 2),
-        "total_spend_mean": F.rint(F.avg(cents("total_spend"))) / 100,
+        "total_spend_mean": round_half_even(F.try_divide(total_eur(cents("total_spend")), F.count("*")), 2),
     }
     frequency = {
         "transaction_count_min": F.min("transaction_count"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 def lookup(key: Column, table: Mapping[str, object], value_type: str) -> Column:
     """The entry of a short literal table for ``key``; null if it has none."""
-    entries = [F.when(key == name, F.lit(value).cast(value_type)) for name, value in table.items()]
-    return F.coalesce(*entries, F.lit(None).cast(value_type))
+    entries = F.create_map(*(F.lit(part) for entry in table.items() for part in entry))
+    return F.try_element_at(entries.cast(f"map<string, {value_type}>"), key)
 
 
 def verbatim(name: str) -> Column:

@@ -37,6 +37,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
+def epoch_seconds(moment: Column) -> Column:
+    """Whole seconds on the clock since the start of 1970."""
+    return seconds_between(time_literal(datetime(1970, 1, 1)), moment)
+
+
 def elapsed_days(start: Column, end: Column) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``: 23:00 to 01:00 the next day is 0."""
     return F.floor(seconds_between(start, end) / SECONDS_PER_DAY)

@@ -6,7 +6,6 @@ horizon earlier and takes what they did since as the outcome. Nothing after the
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -29,20 +28,20 @@ class Forecast:
     Attributes:
         horizon_days: How far beyond the cutoff it looks.
         family: The error distribution, as MLlib names it.
-        label: What it learns, given the columns of ``customers_at``.
-        output: The result column, given MLlib's prediction.
+        label: What it learns, in terms of the columns of ``customers_at``.
+        output: The result column, in terms of MLlib's ``prediction``.
     """
 
     horizon_days: int
     family: str
-    label: Callable[[], Column]
-    output: Callable[[Column], Column]
+    label: Column
+    output: Column
 
     def train(self, days: DataFrame, cutoff: Column, model_path: str) -> None:
         """Fit the model to what is known at ``cutoff``, and store it."""
         known = days.where(F.col("day") <= cutoff)
         customers = customers_at(known, F.date_sub(cutoff, self.horizon_days), self.horizon_days)
-        examples = customers.select("features", self.label().cast("double").alias("label"), F.lit(1.0).alias("weight"))
+        examples = customers.select("features", self.label.cast("double").alias("label"), F.lit(1.0).alias("weight"))
         # Two all but weightless examples, labelled 0 and 1, keep the fit defined when history is too short
         # to give any example or shows only one outcome.
         blank = F.array_repeat(F.lit(0.0), len(_features(self.horizon_days)))
@@ -53,28 +52,25 @@ class Forecast:
     def score(self, customers: DataFrame, model_path: str) -> DataFrame:
         """Add the stored model's output to the result of ``customers_at``."""
         scored = GeneralizedLinearRegressionModel.load(model_path).transform(_as_vectors(customers))
-        return scored.select(*customers.columns, self.output(F.col("prediction"))).drop("features")
+        return scored.select(*customers.columns, self.output).drop("features")
 
 
 def churn_forecast(horizon_days: int) -> Forecast:
     """Logistic regression for the ``churn_probability``, the chance of no purchase within the horizon."""
-    return Forecast(horizon_days, "binomial", lambda: F.col("churned"), lambda chance: chance.alias("churn_probability"))
+    return Forecast(horizon_days, "binomial", F.col("churned"), F.col("prediction").alias("churn_probability"))
 
 
 def spend_forecast(horizon_days: int) -> Forecast:
     """Ridge regression for the ``predicted_spend`` within the horizon, fitted on a logarithmic scale."""
-
-    def in_eur(logarithm: Column) -> Column:
-        return F.least(F.greatest(F.expm1(logarithm), F.lit(0.0)), F.lit(VAST_CENTS / 100)).alias("predicted_spend")
-
-    return Forecast(horizon_days, "gaussian", lambda: _log_spend(F.col("actual_spend")), in_eur)
+    in_eur = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(VAST_CENTS / 100))
+    return Forecast(horizon_days, "gaussian", _log_spend(F.col("actual_spend")), in_eur.alias("predicted_spend"))
 
 
 def customers_at(days: DataFrame, cutoff: Column, horizon_days: int) -> DataFrame:
     """One row per customer who had bought by ``cutoff``.
 
     ``features``, ``days_inactive`` and ``recent_spend`` describe them as they were then. ``churned`` and
-    ``actual_spend`` say what they did on the later ``days``, if there are any, for training and judging.
+    ``actual_spend`` say what they did on the later ``days``, if there are any, for training and evaluation.
     """
     age = F.col("age")
     return (

@@ -43,13 +43,14 @@ def predict_categories(transactions: DataFrame, model_path: str) -> DataFrame:
     weight = _PRIOR_PURCHASES / prices.agg(F.sum("count")).scalar()
     # One row per price band, of which there are fewer than 50.
     common = prices.groupBy("band").agg(F.max(F.struct("count", "category")).alias("common"))
-    most_common = prices.groupBy("category").agg(F.sum("count").alias("count")).agg(F.max(F.struct("count", "category")))
+    overall = prices.groupBy("category").agg(F.sum("count").alias("count"))
+    most_common = overall.agg(F.max(F.struct("count", "category"))["category"]).scalar()
     personal = stage(_best_own_categories(banded, tastes, prices, weight))
 
     own = F.try_element_at("own", "band")
     choice = F.when(own["score"] >= F.coalesce(weight * F.col("common.count"), F.lit(0.0)), own["category"])
     candidates = join_lookup(banded, personal, "customer_id", "left", spread_by="transaction_id")
-    predicted = F.coalesce(choice, "common.category", most_common.scalar()["category"])
+    predicted = F.coalesce(choice, "common.category", most_common)
     return candidates.join(F.broadcast(common), "band", "left").select(
         *transactions.columns, predicted.alias("predicted_category")
     )
@@ -57,7 +58,7 @@ def predict_categories(transactions: DataFrame, model_path: str) -> DataFrame:
 
 def _best_own_categories(banded: DataFrame, tastes: DataFrame, prices: DataFrame, weight: Column) -> DataFrame:
     """Per customer, a map ``own`` from each price band asked about to the best category that they have bought."""
-    asked = banded.select("customer_id", "band").distinct().groupBy("customer_id").agg(F.collect_list("band").alias("bands"))
+    asked = banded.groupBy("customer_id").agg(F.collect_set("band").alias("bands"))
     profiles = prices.groupBy("category").agg(
         F.sum("count").alias("overall"), F.map_from_entries(F.collect_list(F.struct("band", "count"))).alias("by_band")
     )

@@ -1,7 +1,7 @@
 """Each model trained on the tables of a data folder, stored in scratch space, and scored from there.
 
 The predictive models are trained as of a cutoff before the latest purchase, so that their results can be
-judged against what happened since.
+compared with what happened since.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from patronage.session import concurrently
 from patronage.settings import DEFAULTS, MISSING
 from patronage.sources.scratch import checkpoint, scratch_folder, stage
 
-# The most recent days, held back from training to judge the spend, category and recommendation models.
+# The most recent days, held back from training to evaluate the spend, category and recommendation models.
 HOLDOUT_DAYS = 90
 
 

@@ -47,5 +47,5 @@ def cooccurrence(holdings: DataFrame, owner: str, item: str) -> DataFrame:
 
 def _numbered_items(holdings: DataFrame, item: str) -> DataFrame:
     counts = holdings.groupBy(item).agg((-F.count("*")).alias("rarity"))
-    ranked = with_running_sums(counts, [], ["rarity", item], {"number": F.lit(1)})
+    ranked = with_running_sums(counts, [], ["rarity", item], {"number": F.lit(1)}, ["earlier"])
     return stage(ranked.select(item, (-F.col("rarity")).alias("owners"), "earlier.number"))

@@ -45,45 +45,37 @@ def exact_quantiles(rows: DataFrame, wanted: Mapping[str, Quantile], by: Sequenc
     """
     columns = list(dict.fromkeys(quantile.column for quantile in wanted.values()))
     measures = F.array(*(F.col(name).cast("double") for name in columns))
-    value, count = F.col("value"), F.col("count")
     values = (
         rows.select(*by, F.posexplode(measures).alias("measure", "value"))
-        .where(value.isNotNull())
-        .select(
-            F.struct("measure", *by).alias("series"),
-            F.rint(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT).alias("bucket"),
-            value,
-        )
+        .where("value IS NOT NULL")
+        .withColumn("bucket", F.expr(f"rint(signum(value) * log1p(abs(value)) * {_BUCKETS_PER_LOG_UNIT})"))
     )
-    targets = [
-        F.struct(
-            F.lit(name).alias("name"),
-            F.lit(columns.index(quantile.column)).alias("measure"),
-            F.lit(quantile.fraction).alias("fraction"),
-            F.lit(nudge).alias("nudge"),
-        )
-        for name, quantile in wanted.items()
+    targets = ", ".join(
+        f"({number}, {columns.index(quantile.column)}, {quantile.fraction!r}D, {nudge!r}D)"
+        for number, quantile in enumerate(wanted.values())
         for nudge in quantile.nudges
-    ]
-    search = Window.partitionBy("series", "target")
-    holds_index = F.col("index").between(0, count - 1)
+    )
+    # As a struct, the key also matches where a group's name is null.
+    key = F.struct(*by, "measure", "bucket").alias("key")
 
-    index = F.floor((F.sum(count).over(search) - 1) * F.col("target.fraction") + F.col("target.nudge"))
+    ascending = Window.partitionBy(*by, "measure").orderBy("bucket")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     buckets = (
-        values.groupBy("series", "bucket")
+        values.groupBy(*by, "measure", "bucket")
         .count()
-        .withColumn("target", F.explode(F.array(*targets)))
-        .where(F.col("target.measure") == F.col("series.measure"))
-        .withColumn("index", index - (F.sum(count).over(search.orderBy("bucket")) - count))
-        .where(holds_index)
-        .drop("count")
+        .withColumns({"through": F.sum("count").over(ascending), "total": F.sum("count").over(whole)})
+        .selectExpr("*", f"inline(array({targets})) AS (number, of_measure, fraction, nudge)")
+        .withColumn("index", F.expr("floor((total - 1) * fraction + nudge) - (through - count)"))
+        .where("measure = of_measure AND index >= 0 AND index < count")
+        .select(key, "number", "nudge", "index")
     )
     found = (
-        values.join(F.broadcast(buckets), ["series", "bucket"])
-        .groupBy("series", "target", "index", "value")
+        values.select(key, *by, "value")
+        .join(F.broadcast(buckets), "key")
+        .groupBy(*by, "number", "nudge", "index", "value")
         .count()
-        .withColumn("index", F.col("index") - (F.sum(count).over(search.orderBy(value)) - count))
-        .where(holds_index)
+        .withColumn("through", F.sum("count").over(Window.partitionBy(*by, "number", "nudge").orderBy("value")))
+        .where("index >= through - count AND index < through")
     )
-    results = {name: F.avg(F.when(F.col("target.name") == name, value)) for name in wanted}
-    return found.groupBy(*(F.col("series")[name].alias(name) for name in by)).agg(*named(results))
+    results = {name: F.expr(f"avg(value) FILTER (WHERE number = {number})") for number, name in enumerate(wanted)}
+    return found.groupBy(*by).agg(*named(results))

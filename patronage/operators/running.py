@@ -6,7 +6,7 @@ purchases or for a ranking of all customers. These operators give the same answe
 1. Rows picked by hash serve as cut points that divide large groups into slices of similar size. Rows tied
    with a cut point form a slice of their own, which needs no sorting and is spread freely.
 2. An ordinary window runs within each slice.
-3. What the earlier slices of the group add up to is joined in from a table with one row per slice.
+3. What the other slices of the group add up to is joined in from a table with one row per slice.
 
 The number of cut points, and with it the size of both broadcast tables, follows from the session's shuffle
 width and does not grow with the data.
@@ -27,97 +27,119 @@ from patronage.sources.scratch import stage
 _CUTS_PER_PARTITION = 8
 _MAX_CUTS = 2**16 - 1
 
+# The spans of a group over which ``with_running_sums`` can add, each with the last slice that it reaches into.
+_SPANS = {"earlier": -1, "to_date": Window.currentRow, "overall": Window.unboundedFollowing}
+
 
 def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Add the struct ``previous``: the ``order`` and ``carry`` columns of the group's preceding row.
 
     It is null on a group's first row. ``order`` must be unique within a group.
     """
-    entry = F.struct(*order, *carry)
-    sliced = _with_slice_totals(_sliced(rows, by, order), F.max, {"entry": entry})
-    previous = F.coalesce(F.lag(entry).over(_slice().orderBy(*order)), F.col("_before.entry"))
-    return sliced.select(*rows.columns, previous.alias("previous"))
+    entry, sliced = F.struct(*order, *carry), _sliced(rows, by, order)
+    local = sliced.withColumn("_within", F.lag(entry).over(_slice(by).orderBy(*order)))
+    joined = _with_other_slices(local, sliced, F.max, {"entry": entry}, ["earlier"])
+    return joined.select(*rows.columns, F.coalesce("_within", "_earlier_entry").alias("previous"))
 
 
 def with_running_max(rows: DataFrame, by: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
     """Add ``highest``: the maximum of ``column`` over the group's rows up to this one and its ties."""
-    sliced = _with_slice_totals(_sliced(rows, by, order), F.max, {column: F.col(column)})
-    highest = F.when(F.col("_on_cut"), F.col("_through")[column]).otherwise(
-        F.greatest(F.col("_before")[column], F.max(column).over(_slice().orderBy(*order)))
-    )
-    return sliced.select(*rows.columns, highest.alias("highest"))
+    sliced = _sliced(rows, by, order)
+    local = sliced.withColumn("_within", F.max(column).over(_slice(by).orderBy(*order)))
+    joined = _with_other_slices(local, sliced, F.max, {"max": F.col(column)}, ["earlier", "to_date"])
+    return joined.select(*rows.columns, F.expr("if(_on_cut, _to_date_max, greatest(_earlier_max, _within)) AS highest"))
 
 
 def with_running_sums(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    spans: Sequence[str] = ("to_date",),
 ) -> DataFrame:
-    """Add three structs with the sums of ``values``, which should be whole numbers. Empty sums are 0.
+    """Add a struct for each of ``spans`` with the sums of ``values``, which should be whole numbers.
 
     ``earlier`` covers the group's rows before this one and its ties, ``to_date`` includes these, and
-    ``overall`` covers the whole group. With no ``by`` columns the whole table is one group.
+    ``overall`` covers the whole group. Empty sums are 0. With no ``by`` columns the whole table is one group.
     """
-    values = {name: F.coalesce(value, F.lit(0)) for name, value in values.items()}
-    sliced = _with_slice_totals(_sliced(rows, by, order), F.sum, values)
-    on_cut, whole_slice, so_far, ties = F.col("_on_cut"), _slice(), _slice().orderBy(*order), _slice(*order)
-    sums = {"earlier": {}, "to_date": {}, "overall": {}}
-    for name, value in values.items():
-        before, within = F.coalesce(f"_before.{name}", F.lit(0)), F.sum(value).over(so_far)
-        sums["earlier"][name] = F.when(on_cut, before).otherwise(before + (within - F.sum(value).over(ties)))
-        sums["to_date"][name] = F.when(on_cut, F.col(f"_through.{name}")).otherwise(before + within)
-        sums["overall"][name] = F.coalesce(f"_overall.{name}", F.sum(value).over(whole_slice))
-    return sliced.select(*rows.columns, *(F.struct(*named(fields)).alias(span) for span, fields in sums.items()))
+    sliced = _sliced(rows, by, order)
+    local = _sums_within_slices(sliced, by, order, values, spans)
+    sums = {
+        "earlier": "nvl(_earlier_{0}, 0) + if(_on_cut, 0, nvl(earlier.{0}, 0))",
+        "to_date": "if(_on_cut, nvl(_to_date_{0}, 0), nvl(_earlier_{0}, 0) + nvl(to_date.{0}, 0))",
+        "overall": "coalesce(_overall_{0}, overall.{0}, 0)",
+    }
+    structs = {span: F.struct(*(F.expr(f"{sums[span].format(name)} AS {name}") for name in values)) for span in spans}
+    joined = _with_other_slices(local, sliced, F.sum, values, sorted({"earlier", *spans}))
+    return joined.select(*rows.columns, *named(structs))
+
+
+def _slice(by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*by, "_slice", "_spread")
 
 
-def _slice(*finer: str) -> WindowSpec:
-    return Window.partitionBy("_group", "_slice", "_spread", *finer)
+def _sums_within_slices(
+    sliced: DataFrame, by: Sequence[str], order: Sequence[str], values: Mapping[str, Column], spans: Sequence[str]
+) -> DataFrame:
+    ordered, start = _slice(by).orderBy(*order), Window.unboundedPreceding
+    # Only over a single integer can a frame end before the row's ties. Otherwise that takes a second window.
+    by_integer = [dict(sliced.dtypes)[name] for name in order] == ["bigint"]
+    frames = {
+        "earlier": ordered.rangeBetween(start, -1) if by_integer else ordered.rowsBetween(start, -1),
+        "to_date": ordered,
+        "overall": ordered.rowsBetween(start, Window.unboundedFollowing),
+    }
+    sums = {
+        span: F.struct(*(F.sum(value).over(frames[span]).alias(name) for name, value in values.items()))
+        for span in spans
+    }
+    if by_integer or "earlier" not in spans:
+        return sliced.withColumns(sums)
+    first_tie = F.min_by("earlier", "_number").over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
+    return sliced.withColumns({**sums, "_number": F.row_number().over(ordered)}).withColumn("earlier", first_tie)
 
 
 def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_group`` and its ``_slice``, which rises with ``order`` and is null for a group left whole."""
     width = shuffle_width(rows.sparkSession)
     max_cuts = min(2 * _CUTS_PER_PARTITION * width - 1, _MAX_CUTS)
-    position, lot = F.struct(*order), F.xxhash64(*rows.columns)
+    lot = F.xxhash64(*rows.columns)
 
-    staged = stage(rows if by else rows.withColumn("_whole", F.lit(0)))
+    staged = stage(rows if by else rows.withColumn("_all", F.lit(0)))
     stride = 2 * staged.count() // max_cuts + 1
-    grouped = staged.withColumn("_group", F.struct(*(by or ["_whole"])))
+    placed = staged.withColumns({"_group": F.struct(*(by or ["_all"])), "_place": F.struct(*order), "_lot": lot})
     cuts = (
-        grouped.where(F.pmod(lot, F.lit(stride)) == 0)
-        .select("_group", position.alias("cut"), lot.alias("lot"))
-        .orderBy("lot", "_group", "cut")
+        placed.where(f"_lot % {stride} = 0")
+        .orderBy("_lot", "_group", "_place")
         .limit(max_cuts)
         .groupBy("_group")
-        .agg(F.array_distinct(F.sort_array(F.collect_list("cut"))).alias("_cuts"))
+        .agg(F.expr("sort_array(collect_list(DISTINCT _place)) AS _cuts"))
     )
-    with_cuts = grouped.join(F.broadcast(cuts), "_group", "left")
-    on_cut = F.col("_on_cut")
+    with_cuts = placed.drop("_lot").join(F.broadcast(cuts), "_group", "left")
     return (
-        with_search_position(with_cuts, "_passed", "_cuts", position, max_cuts)
-        .withColumn("_on_cut", F.get("_cuts", F.col("_passed") - 1).eqNullSafe(position))
-        .withColumns(
-            {
-                "_slice": F.when(F.col("_cuts").isNotNull(), 2 * F.col("_passed") - on_cut.cast("int")),
-                "_spread": F.when(on_cut, F.pmod(F.hash(lot), F.lit(_CUTS_PER_PARTITION * width))),
-            }
+        with_search_position(with_cuts, "_passed", "_cuts", "_place", max_cuts)
+        .withColumn("_on_cut", F.expr("get(_cuts, _passed - 1) <=> _place"))
+        .select(
+            *rows.columns,
+            "_group",
+            "_on_cut",
+            F.expr("CASE WHEN _cuts IS NOT NULL THEN 2 * _passed - int(_on_cut) END AS _slice"),
+            F.when(F.col("_on_cut"), F.pmod(F.hash(lot), _CUTS_PER_PARTITION * width)).alias("_spread"),
         )
-        .drop("_cuts", "_passed")
     )
 
 
-def _with_slice_totals(
-    sliced: DataFrame, fold: Callable[[Column | str], Column], values: Mapping[str, Column]
+def _with_other_slices(
+    local: DataFrame,
+    sliced: DataFrame,
+    fold: Callable[[Column | str], Column],
+    values: Mapping[str, Column],
+    spans: Sequence[str],
 ) -> DataFrame:
-    """Add structs of folds over the slices ``_before`` the row's own, ``_through`` it, and ``_overall``."""
-    totals = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy("_group", "_slice")
-        .agg(*named({name: fold(value) for name, value in values.items()}))
-    )
-
-    def folded_up_to(last: int) -> Column:
-        slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, last)
-        return F.struct(*named({name: fold(name).over(slices) for name in values}))
-
-    spans = {"_before": -1, "_through": Window.currentRow, "_overall": Window.unboundedFollowing}
-    carried = totals.select("_group", "_slice", *(folded_up_to(last).alias(span) for span, last in spans.items()))
-    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left")
+    """Add ``_<span>_<value>`` to ``local``: each value folded over the whole slices within each span."""
+    totals = sliced.dropna(subset="_slice").groupBy("_group", "_slice")
+    totals = totals.agg(*(fold(value).alias(name) for name, value in values.items()))
+    slices = Window.partitionBy("_group").orderBy("_slice")
+    frames = {span: slices.rowsBetween(Window.unboundedPreceding, _SPANS[span]) for span in spans}
+    folds = {f"_{span}_{name}": fold(name).over(frame) for span, frame in frames.items() for name in values}
+    return local.join(F.broadcast(totals.select("_group", "_slice", *named(folds))), ["_group", "_slice"], "left")

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_search_position(rows: DataFrame, name: str, array: str, value: Column, max_length: int) -> DataFrame:
-    """Add ``name``: how many elements of the ascending ``array`` are at or below ``value``.
+def with_search_position(rows: DataFrame, name: str, array: str, value: str, max_length: int) -> DataFrame:
+    """Add ``name``: how many elements of the ascending column ``array`` are at or below the column ``value``.
 
     Each halving is one projection, so the search compiles into the surrounding stage, where ``filter``
     over the array would be interpreted and visit every element. A null array or value gives 0.
     """
-    found = F.col(name)
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(max_length.bit_length())):
-        step = 2**power
-        rows = rows.withColumn(name, found + F.when(F.get(array, found + (step - 1)) <= value, step).otherwise(0))
-    return rows
+        further = f"{name} + {2**power}"
+        rows = rows.withColumn(name, F.expr(f"if(get({array}, {further} - 1) <= {value}, {further}, {name})"))
+    # A later filter would be pushed through the steps, tripling in size at each. It cannot pass a generator.
+    return rows.withColumn(name, F.explode(F.array(name)))

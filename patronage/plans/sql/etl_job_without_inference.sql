@@ -1,4 +1,2 @@
 SELECT t.*, round_even(amount * rate * 100, 0) / 100 AS amount_in_eur
-FROM clean_transactions AS t
-LEFT JOIN home_currencies USING (currency)
-WHERE customer_id IN (SELECT customer_id FROM clean_customers)
+FROM remove_orphans AS t LEFT JOIN home_currencies USING (currency)

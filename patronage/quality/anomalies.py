@@ -9,8 +9,8 @@ from patronage.etl.cleaning import valid_transactions
 from patronage.etl.enrichment import customer_countries, has_customer
 from patronage.features.activity import dated
 from patronage.functions.columns import lookup
-from patronage.functions.numbers import VAST_CENTS, cents, clearly_above, total_eur
-from patronage.functions.times import seconds_between
+from patronage.functions.numbers import cents, clearly_above, total_eur
+from patronage.functions.times import epoch_seconds, seconds_between
 from patronage.operators.joins import join_lookup
 from patronage.operators.running import with_previous, with_running_sums
 from patronage.settings import DEFAULTS, Settings
@@ -18,6 +18,9 @@ from patronage.sources.scratch import stage
 
 _COMPARED_FIELDS = ("amount", "category", "currency", "customer_id", "timestamp")
 
+# Where amounts in cents are split into a high and a low part before they are squared.
+_SPLIT = 2**16
+
 
 def duplicate_id_conflicts(raw_transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per transaction id with several valid copies, and the fields in which they disagree.
@@ -112,7 +115,8 @@ def currency_inference_check(transactions: DataFrame, settings: Settings = DEFAU
 def unusual_amounts(transactions: DataFrame, z_limit: float = 3.0, min_past: int = 5) -> DataFrame:
     """Purchases more than ``z_limit`` standard deviations above the mean of the customer's earlier ones."""
     amounts = dated(transactions).where(F.col("amount_in_eur").isNotNull())
-    past = _with_past_moments(amounts.select("transaction_id", "customer_id", "timestamp", "amount_in_eur"))
+    second = epoch_seconds(F.col("timestamp")).alias("second")
+    past = _with_past_moments(amounts.select("transaction_id", "customer_id", second, "amount_in_eur"))
     count, total, deviation = F.col("past_count"), F.col("past_cents"), F.col("past_deviation")
     scored = past.where(count >= min_past).select(
         "transaction_id",
@@ -128,19 +132,16 @@ def unusual_amounts(transactions: DataFrame, z_limit: float = 3.0, min_past: int
 
 def _with_past_moments(amounts: DataFrame) -> DataFrame:
     """Add the count, sum and sample deviation, in cents, of each customer's strictly earlier amounts."""
-    # Squares are summed as decimals, so that equal amounts have a deviation of exactly 0. Amounts too
-    # vast for that are summed apart as doubles.
-    exact = F.when(cents() < VAST_CENTS, cents()).cast("bigint").cast("decimal(12, 0)")
-    vast = F.when(cents() >= VAST_CENTS, cents())
-    terms = {"n": F.lit(1), "exact": exact, "exact_squares": exact * exact, "vast": vast, "vast_squares": vast * vast}
-    past = with_running_sums(amounts, ["customer_id"], ["timestamp"], terms).select(*amounts.columns, "earlier.*")
-
-    count, total = F.col("n"), F.col("exact") + F.col("vast")
-    squares = count * (F.col("exact_squares") + F.col("vast_squares"))
-    exact_spread = F.try_subtract(F.try_multiply(count, "exact_squares"), F.try_multiply("exact", "exact"))
-    rough_spread = F.when(clearly_above(squares, total * total), squares - total * total)
-    spread = F.coalesce(F.when(F.col("vast") == 0, exact_spread.cast("double")), rough_spread)
-    deviation = F.sqrt(F.try_divide(spread, count * (count - 1.0)))
-    return past.select(
-        *amounts.columns, count.alias("past_count"), total.alias("past_cents"), deviation.alias("past_deviation")
+    # Squares of large amounts would lose their cents in a double. Those of their two parts do not, so
+    # equal amounts have a deviation of exactly 0.
+    high = F.rint(cents() / _SPLIT)
+    low = cents() - high * _SPLIT
+    terms = {"n": F.lit(1), "h": high, "l": low, "hh": high * high, "hl": high * low, "ll": low * low}
+    past = with_running_sums(amounts, ["customer_id"], ["second"], terms, ["earlier"]).select("*", "earlier.*")
+    spread = f"((n * hh - h * h) * {_SPLIT} + 2 * (n * hl - h * l)) * {_SPLIT} + (n * ll - l * l)"
+    return past.selectExpr(
+        *amounts.columns,
+        "n AS past_count",
+        f"h * {_SPLIT} + l AS past_cents",
+        f"sqrt(try_divide({spread}, n * (n - 1D))) AS past_deviation",
     )

@@ -36,11 +36,11 @@ def split_customers(raw: DataFrame, settings: Settings = DEFAULTS) -> Split:
     """Split a customer export. A rejected row names the row kept for its customer in ``kept_row_no``."""
     checks = cleaning.customer_checks(settings)
     kept = _first_valid_rows(raw, "customer_id", checks).drop("copies")
-    judged = join_lookup(raw, kept, "customer_id", "left", spread_by="row_no")
-    judged = stage(judged.withColumn("reason", _invalid_or_repeated(checks)))
+    checked = join_lookup(raw, kept, "customer_id", "left", spread_by="row_no")
+    checked = stage(checked.withColumn("reason", _invalid_or_repeated(checks)))
     return Split(
-        cleaning.standardize_customers(judged.where(F.col("reason").isNull())).select(CUSTOMERS.names),
-        judged.where(F.col("reason").isNotNull()).select(*raw.columns, "reason", "kept_row_no"),
+        cleaning.standardize_customers(checked.where(F.col("reason").isNull())).select(CUSTOMERS.names),
+        checked.where(F.col("reason").isNotNull()).select(*raw.columns, "reason", "kept_row_no"),
     )
 
 
@@ -50,14 +50,14 @@ def split_transactions(raw: DataFrame, customers: DataFrame, settings: Settings
     # Few ids repeat, and only their rows need to learn which copy is kept.
     kept = _first_valid_rows(raw, "transaction_id", checks).where(F.col("copies") > 1).drop("copies")
     countries = enrichment.customer_countries(customers)
-    judged = join_lookup(raw, stage(kept), "transaction_id", "left", spread_by="row_no")
-    judged = join_lookup(judged, countries, "customer_id", "left", spread_by="row_no", key_source=raw)
+    checked = join_lookup(raw, stage(kept), "transaction_id", "left", spread_by="row_no")
+    checked = join_lookup(checked, countries, "customer_id", "left", spread_by="row_no", key_source=raw)
     reason = F.coalesce(_invalid_or_repeated(checks), F.when(~enrichment.has_customer(), "orphan"))
-    judged = stage(judged.withColumn("reason", reason))
-    accepted = cleaning.standardize_transactions(judged.where(F.col("reason").isNull()))
+    checked = stage(checked.withColumn("reason", reason))
+    accepted = cleaning.standardize_transactions(checked.where(F.col("reason").isNull()))
     return Split(
         enrichment.priced(accepted, settings).select(TRANSACTIONS.names),
-        judged.where(F.col("reason").isNotNull()).select(*raw.columns, "reason"),
+        checked.where(F.col("reason").isNotNull()).select(*raw.columns, "reason"),
     )
 
 

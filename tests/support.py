@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import statistics
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -57,6 +59,13 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     assert_rows(actual, rows_of(expected))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
+
+
 def stopping_after(step: Callable[..., object]) -> Callable[..., None]:
     """A job step that does all its writing and then fails, as if the application were lost at that moment."""
 

@@ -78,7 +78,8 @@ def test_restatement_writes_only_the_months_that_a_load_touches(spark, tmp_path)
         load("export", ("raw_customers", [(1, 1, "FI", None, None)]), ("raw_transactions", sales)),
         load("late", ("customer_feed", [(1, datetime(2025, 1, 1), 2, "FI", None, None)]), ("transaction_feed", [])),
     ]
-    store = apply_loads(Store(spark, str(tmp_path)), [*loads, loads[1]._replace(name="again")], aggregates.restate_revenue)
+    loads.append(loads[1]._replace(name="late again"))
+    store = apply_loads(Store(spark, str(tmp_path)), loads, aggregates.restate_revenue)
     assert rows_of(store.read("monthly_revenue")) == [
         (date(2024, 1, 1), "FI", 1, 10.0, 1, 10.0, False),
         (date(2024, 2, 1), "FI", 2, 60.0, 1, 20.0, True),

@@ -14,7 +14,7 @@ from patronage.operators.joins import hot_key_splits, join_lookup, with_constant
 from patronage.operators.quantiles import exact_quantiles, median, nearest_rank
 from patronage.operators.running import with_previous, with_running_max, with_running_sums
 from patronage.operators.search import with_search_position
-from tests.support import assert_rows, assert_same_table, frame, rows_of, sigma_clipped
+from tests.support import assert_rows, assert_same_table, frame, plan_of, rows_of, sigma_clipped
 
 
 @pytest.fixture(scope="module")
@@ -34,14 +34,14 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("by", [["key"], []])
-def test_running_sums_equal_a_plain_window(events, by):
+@pytest.mark.parametrize(("by", "order"), [(["key"], ["time"]), ([], ["time", "key"])])
+def test_running_sums_equal_a_plain_window(events, by, order):
     group = Window.partitionBy(*by)
     to_date, ties, overall = (
         F.sum(F.coalesce("value", F.lit(0))).over(window)
-        for window in (group.orderBy("time"), Window.partitionBy(*by, "time"), group)
+        for window in (group.orderBy(*order), Window.partitionBy(*by, *order), group)
     )
-    summed = with_running_sums(events, by, ["time"], {"sum": F.col("value")})
+    summed = with_running_sums(events, by, order, {"sum": F.col("value")}, ["earlier", "to_date", "overall"])
     actual = summed.select("id", "earlier.sum", "to_date.sum", "overall.sum")
     assert rows_of(actual) == rows_of(events.select("id", to_date - ties, to_date, overall))
 
@@ -93,10 +93,15 @@ def test_constants_of_an_empty_table_are_null(spark):
 def test_binary_search_counts_elements_at_or_below(spark):
     arrays = [None, *([2 * (i // 2) for i in range(length)] for length in range(8))]
     rows = frame(spark, "items array<int>, value int", [(a, v) for a in arrays for v in (None, *range(-1, 8))])
-    for items, value, found in rows_of(with_search_position(rows, "found", "items", F.col("value"), 7)):
+    for items, value, found in rows_of(with_search_position(rows, "found", "items", "value", 7)):
         assert found == (0 if value is None else sum(item <= value for item in items or []))
 
 
+def test_filtering_on_a_search_result_keeps_the_plan_small(spark):
+    rows = spark.range(10).selectExpr("sequence(0, id) AS items", "id AS value")
+    assert len(plan_of(with_search_position(rows, "found", "items", "value", 255).where("found > 3"))) < 5000
+
+
 def test_quantiles_are_exact_for_every_group(spark):
     dice = random.Random(1)
     groups = {

@@ -71,7 +71,7 @@ def test_alerts_are_raised_for_the_silent_and_withdrawn_when_disproved(spark, tm
 
     def alerts_after(*sales):
         arrival = datetime(2025, 6, 1)
-        rows = [(number, arrival, sale, buyer, 1.0, "EUR", f"{day} 12:00:00", None) for number, sale, buyer, day in sales]
+        rows = [(feed_no, arrival, *ids, 1.0, "EUR", f"{day} 12:00:00", None) for feed_no, *ids, day in sales]
         customers.update_alerts(store, spark.createDataFrame(to_arrow("transaction_feed", rows)), known)
         return rows_of(store.read("churn_alerts"))
 
