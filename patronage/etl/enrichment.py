@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from patronage.etl.cleaning import clean_transactions
 from patronage.functions.columns import lookup
 from patronage.functions.numbers import convert
-from patronage.operators.joins import join_lookup
+from patronage.operators.joins import fits_broadcast, join_lookup, matching
 from patronage.settings import DEFAULTS, MISSING, Settings
 from patronage.sources.schemas import EXPORT_ORDER
 
@@ -27,6 +27,14 @@ def customer_countries(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", F.col("country").alias("customer_country"))
 
 
+def buyers_of(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Narrow a large customer master to those in a batch of transactions, so that the rest is not shuffled."""
+    customers = customers.select("customer_id", "country")
+    if fits_broadcast(customers):
+        return customers
+    return matching(customers, transactions.select("customer_id").distinct(), ["customer_id"])
+
+
 def attach_country(transactions: DataFrame, customers: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
     """Add ``customer_country``. ``key_source`` is as in ``join_lookup``, typically the raw transactions."""
     countries = customer_countries(customers)

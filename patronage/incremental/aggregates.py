@@ -14,6 +14,7 @@ from patronage.functions.numbers import cents, total_eur
 from patronage.functions.times import month_start
 from patronage.incremental.ledger import merge_transactions
 from patronage.incremental.loads import Load
+from patronage.operators.joins import matching
 from patronage.settings import Settings
 from patronage.sources.scratch import checkpoint
 from patronage.sources.store import Store
@@ -23,7 +24,7 @@ def accumulate(store: Store, table: str, additions: DataFrame, key: Sequence[str
     """Add figures, one row per key, to those of a stored table of sums. Return the rows that change."""
     if store.has(table):
         additions = checkpoint(additions)
-        touched = store.read(table).join(additions, list(key), "left_semi")
+        touched = matching(store.read(table), additions, key)
         sums = [F.sum(name).alias(name) for name in additions.columns if name not in key]
         additions = additions.unionByName(touched).groupBy(*key).agg(*sums)
     return store.upsert(table, additions, key)
@@ -37,7 +38,7 @@ def update_statistics(store: Store, transactions: DataFrame) -> None:
     summary = activity_cells(transactions)
     earlier = store.read("activity", like=summary)
     cells = store.append("activity", summary)
-    touched = earlier.join(cells.select("customer_id").distinct(), "customer_id", "left_semi")
+    touched = matching(earlier, cells.select("customer_id").distinct(), ["customer_id"])
     store.upsert("statistics", customer_statistics(cells.unionByName(touched)), ["customer_id"])
 
 

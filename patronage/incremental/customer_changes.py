@@ -9,7 +9,7 @@ from patronage.etl.cleaning import valid_customers
 from patronage.etl.enrichment import priced
 from patronage.incremental.loads import Load
 from patronage.operators.dedup import keep_first
-from patronage.operators.joins import join_lookup
+from patronage.operators.joins import join_lookup, matching
 from patronage.operators.running import with_previous, with_running_max, with_running_sums
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.schemas import CUSTOMERS, FEED_ORDER
@@ -26,7 +26,8 @@ def upsert_latest(store: Store, load: Load, settings: Settings) -> None:
         *CUSTOMERS.names, "feed_no", F.col("received_at").alias("updated_at")
     )
     position = F.struct("updated_at", "feed_no")
-    stored = store.read("current_customers", like=latest).select("customer_id", position.alias("stored"))
+    rivals = matching(store.read("current_customers", like=latest), latest, ["customer_id"])
+    stored = rivals.select("customer_id", position.alias("stored"))
     newer = latest.join(stored, "customer_id", "left").where(F.col("stored").isNull() | (position > F.col("stored")))
     store.upsert("current_customers", newer.drop("stored"), ["customer_id"])
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.etl.cleaning import clean_customers, clean_transactions
-from patronage.etl.enrichment import attach_country, has_customer, priced, remove_orphans
+from patronage.etl.enrichment import attach_country, buyers_of, has_customer, priced, remove_orphans
 from patronage.incremental.loads import LOAD_ORDER, Load
 from patronage.operators.joins import without_keys
 from patronage.settings import Settings
@@ -31,14 +31,14 @@ def merge_transactions(store: Store, load: Load, settings: Settings) -> DataFram
         raise ValueError(f"The load {load.name} has no table of transactions.")
     new_customers = merge_customers(store, load, settings)
     arrivals = clean_transactions(load.transactions, LOAD_ORDER).select(*RAW_TRANSACTIONS.names, "feed_no")
-    key_source = load.transactions.select("customer_id")
+    buyer_ids = load.transactions.select("customer_id")
     if store.has("transactions"):
         stored = store.read("transactions")
         released = remove_orphans(stored.where("is_orphan"), new_customers).select(arrivals.columns)
         arrivals = without_keys(arrivals, stored, "transaction_id").unionByName(released)
-        key_source = key_source.union(released.select("customer_id"))
+        buyer_ids = buyer_ids.union(released.select("customer_id"))
 
-    matched = priced(attach_country(arrivals, store.read("customers"), key_source), settings)
+    matched = priced(attach_country(arrivals, buyers_of(buyer_ids, store.read("customers")), buyer_ids), settings)
     written = store.append("transactions", matched.withColumn("is_orphan", ~has_customer()), divided_by=["is_orphan"])
     return _admitted(written)
 

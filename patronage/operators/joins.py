@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -13,6 +16,9 @@ _SAMPLE_FRACTION = 0.01
 # Keys beyond these hold under 0.4% of the rows each; adaptive execution splits them further if need be.
 _MAX_HOT_KEYS = 256
 
+# A Bloom filter has at most 2**22 words. It passes 0.3% of other rows at 10 million keys, 9% at 50 million.
+_FILTER_WORD_BITS = 22
+
 
 def with_constants(rows: DataFrame, constants: DataFrame) -> DataFrame:
     """Add the columns of a table of at most one row to every row, through a scalar subquery."""
@@ -50,15 +56,29 @@ def join_lookup(
     return facts.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def without_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The ``rows``, one per key, whose key is not in ``stored``.
+def matching(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose key is in ``wanted``: a semi join that scans history but shuffles little of it.
 
-    An anti join can broadcast only its right side. Where just the new rows are small, they first filter
-    the stored keys, which are then scanned but never shuffled.
+    Where the wanted keys are too many to broadcast, a Bloom filter of fixed size is broadcast in their place
+    and removes most stored rows ahead of the exact join. Neither side should have a hot key.
     """
-    known, wanted = stored.select(key), rows.select(key)
-    if not fits_broadcast(known) and fits_broadcast(wanted):
-        known = known.join(wanted, key, "left_semi")
+    keys = wanted.select(*key)
+    if not fits_broadcast(keys) and not fits_broadcast(stored):
+        code = F.xxhash64(*key)
+        word = F.shiftrightunsigned(code, 64 - _FILTER_WORD_BITS)
+        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(code, F.lit(i))) for i in range(3))
+        mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+        stored = stored.join(F.broadcast(words), may_match, "left_semi")
+    return stored.join(keys, list(key), "left_semi").select(stored.columns)
+
+
+def without_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The ``rows``, one per key, whose key is not in ``stored``."""
+    known = stored.select(key)
+    if not fits_broadcast(known):
+        known = matching(known, rows, [key])
     return rows.join(known, key, "left_anti").select(rows.columns)
 
 

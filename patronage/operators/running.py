@@ -93,8 +93,11 @@ def _sums_within_slices(
         span: F.struct(*(F.sum(value).over(frames[span]).alias(name) for name, value in values.items()))
         for span in spans
     }
-    if by_integer or "earlier" not in spans:
+    if "earlier" not in spans:
         return sliced.withColumns(sums)
+    if by_integer:
+        # Nulls come first, but Spark puts them all into each other's frames.
+        return sliced.withColumns({**sums, "earlier": F.when(F.col(order[0]).isNotNull(), sums["earlier"])})
     first_tie = F.min_by("earlier", "_number").over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
     return sliced.withColumns({**sums, "_number": F.row_number().over(ordered)}).withColumn("earlier", first_tie)
 

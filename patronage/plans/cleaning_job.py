@@ -72,7 +72,8 @@ def clean_tables(
         "cleaning_audit": partial(audit.cleaning_audit, raw_customers, raw_transactions, settings),
         "reconciliation": partial(audit.reconciliation, raw_transactions, matched),
         "customer_profile": partial(profiles.customer_profile, customers),
-        "transaction_profile": partial(profiles.transaction_profile, matched, stages),
+        # The currencies and categories, which free text makes unbounded, are listed by their distributions.
+        "transaction_profile": partial(profiles.transaction_statistics, matched, stages),
         "country_distribution": partial(profiles.country_distribution, customers),
         "currency_distribution": partial(profiles.currency_distribution, matched, stages),
         "category_distribution": partial(profiles.category_distribution, matched),

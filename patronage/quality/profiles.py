@@ -34,12 +34,15 @@ def customer_profile(customers: DataFrame) -> DataFrame:
     return totals.select("total_customers", countries.alias("countries"), *totals.columns[1:])
 
 
-def transaction_profile(matched: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
+def transaction_statistics(matched: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
     """One row per stage over stored ``matched_transactions``. Amounts are unconverted and mix currencies.
 
     The stages differ only in their currencies, so everything else is computed once for both.
     """
-    currency = _currency_by_stage(stages)
+    missing_currencies = [
+        F.struct(F.lit(stage).alias("stage"), F.count_if(currency == MISSING).alias("na_currency_count"))
+        for stage, currency in _currency_by_stage(stages).items()
+    ]
     totals = matched.agg(
         F.count("*").alias("total_transactions"),
         F.count_distinct("customer_id").alias("unique_customers"),
@@ -48,34 +51,39 @@ def transaction_profile(matched: DataFrame, stages: Sequence[str] = STAGES) -> D
         F.avg("amount").alias("amount_mean"),
         F.min("timestamp").cast("string").alias("min_timestamp"),
         F.max("timestamp").cast("string").alias("max_timestamp"),
-        F.array(*(F.count_if(currency[stage] == MISSING) for stage in stages)).alias("na_currencies"),
         F.count_if(F.col("category") == MISSING).alias("na_category_count"),
+        F.array(*missing_currencies).alias("stages"),
     )
-    labels = (
-        matched.select("currency", "currency_inferred", "category")
-        .distinct()
-        .agg(
-            F.array(*(_ascending(currency[stage]) for stage in stages)).alias("currencies"),
-            _ascending(F.col("category")).alias("categories"),
-        )
-    )
-    middle = exact_quantiles(matched, {"amount_median": median("amount")})
-    profile = with_constants(with_constants(totals, labels), middle)
+    figures = with_constants(totals, exact_quantiles(matched, {"amount_median": median("amount")}))
     amounts = ("amount_min", "amount_max", "amount_mean", "amount_median")
-    return profile.select("*", F.posexplode(F.lit(list(stages))).alias("index", "stage")).select(
+    return figures.select("*", F.inline("stages")).select(
         "stage",
         "total_transactions",
         "unique_customers",
-        F.get("currencies", "index").alias("currencies"),
-        "categories",
         *(round_half_even(F.col(name), 2).alias(name) for name in amounts),
         "min_timestamp",
         "max_timestamp",
-        F.get("na_currencies", "index").alias("na_currency_count"),
+        "na_currency_count",
         "na_category_count",
     )
 
 
+def transaction_profile(matched: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
+    """``transaction_statistics`` with the distinct ``currencies`` and ``categories`` as sorted lists.
+
+    Each list is a single value. Where free text makes them huge, use the distributions, which have a row each.
+    """
+    currencies = {stage: _ascending(currency) for stage, currency in _currency_by_stage(stages).items()}
+    by_stage = F.map_from_arrays(F.lit(list(currencies)), F.array(*currencies.values()))
+    labels = matched.select("currency", "currency_inferred", "category").distinct()
+    lists = labels.agg(by_stage.alias("currencies"), _ascending(F.col("category")).alias("categories"))
+    statistics = transaction_statistics(matched, stages)
+    counts, others = statistics.columns[:3], statistics.columns[3:]
+    return with_constants(statistics, lists).select(
+        *counts, F.col("currencies")[F.col("stage")].alias("currencies"), "categories", *others
+    )
+
+
 def country_distribution(customers: DataFrame) -> DataFrame:
     """Customers per country, numbered alphabetically. The window sees one row per valid country."""
     counts = customers.groupBy("country").agg(F.count("*").alias("len"))

@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from patronage.functions.columns import verbatim
 from patronage.functions.csv_text import parse_numbers
 from patronage.sources.csv_records import POSITION, MalformedInput, file_position, has_line_breaks, read_records
-from patronage.sources.filesystem import file_size, read_first_line
+from patronage.sources.filesystem import read_first_line, size_of
 
 # The column in which ``scan_export`` says what is wrong with a record.
 FAULT = "_fault"
@@ -36,6 +36,8 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # Keeps files well under WHOLE_FILE_BYTES, so that they are cheap to read again.
+    "maxRecordsPerFile": 2_000_000,
 }
 
 # With its default null marker Spark reads "" as null. A marker of Unicode non-characters keeps it empty.
@@ -120,7 +122,7 @@ def _files_by_layout(spark: SparkSession, path: str, schema: StructType) -> dict
             raise MalformedInput(f"The header of {file} lacks {', '.join(missing)}.")
         if len({name.lower() for name in header}) < len(header):
             raise MalformedInput(f"The header of {file} repeats a name.")
-        return _Layout(header, file_size(spark, file) > WHOLE_FILE_BYTES)
+        return _Layout(header, size_of(spark, file) > WHOLE_FILE_BYTES)
 
     files = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
     groups = defaultdict(list)

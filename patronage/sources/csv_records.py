@@ -54,6 +54,7 @@ def read_records(spark: SparkSession, files: list[str]) -> DataFrame:
         ["file"],
         [POSITION],
         {"quotes": _odd_quotes("text"), "lines": has_text.cast("int")},
+        ["earlier", "to_date"],
     )
     is_piece = (F.col("earlier.quotes") % 2 == 1) | (F.col("to_date.quotes") % 2 == 1)
     lines = stage(

@@ -15,10 +15,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return storage.isFile(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
     storage, location = _locate(spark, path)
-    return storage.getFileStatus(location).getLen()
+    return storage.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -17,13 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.sources.filesystem import create_text, list_names, read_text
+from patronage.sources.filesystem import create_text, list_names, read_text, size_of
+
+# How many upserts and withdrawals pass between two looks at whether a table is worth folding.
+_FOLD_INTERVAL = 16
 
 
 class _Table(NamedTuple):
     """The changes that hold a table's ``rows``, and those whose ``key`` values void earlier rows."""
 
     schema: dict
+    divided_by: Sequence[str]
     rows: Sequence[int] = ()
     voids: Sequence[int] = ()
     key: Sequence[str] = ()
@@ -78,7 +82,7 @@ class Store:
     def append(self, name: str, rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to the table, and return them as stored."""
         change = self._write(name, rows, divided_by)
-        table = self._tables.get(name) or _Table(rows.schema.jsonValue())
+        table = self._tables.get(name) or _Table(rows.schema.jsonValue(), list(divided_by))
         self._tables[name] = table._replace(rows=[*table.rows, change])
         return self._scan(name, [change]).select(rows.columns)
 
@@ -96,7 +100,7 @@ class Store:
             self._void(name, self._write(name, keys, ()), keys.columns)
 
     def replace(self, name: str, rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table. ``replace(name, read(name))`` folds many small changes into one."""
+        """Make ``rows`` the whole table, and return them as stored."""
         self._tables.pop(name, None)
         return self.append(name, rows, divided_by)
 
@@ -104,7 +108,7 @@ class Store:
         # Folders left by an interrupted load keep their numbers and are simply never listed in a receipt.
         folders = list_names(self.spark, f"{self.path}/{name}")
         change = 1 + max((int(folder.partition("=")[2]) for folder in folders if "=" in folder), default=0)
-        rows.write.parquet(f"{self.path}/{name}/change_no={change}", partitionBy=list(divided_by))
+        rows.write.parquet(self._folder(name, change), partitionBy=list(divided_by))
         return change
 
     def _void(self, name: str, change: int, key: Sequence[str]) -> None:
@@ -112,8 +116,20 @@ class Store:
         if table.key and list(table.key) != list(key):
             raise ValueError(f"The key of {name} is {list(table.key)}, not {list(key)}.")
         self._tables[name] = table._replace(voids=[*table.voids, change], key=list(key))
+        if len(self._tables[name].voids) % _FOLD_INTERVAL == 0:
+            self._fold_if_doubled(name)
+
+    def _fold_if_doubled(self, name: str) -> None:
+        """Copy the live rows into one change, which keeps reading cheap. Waiting for a doubling keeps it rare."""
+        table = self._tables[name]
+        first, *later = (size_of(self.spark, self._folder(name, change)) for change in table.rows)
+        if sum(later) >= first:
+            self.replace(name, self.read(name), table.divided_by)
+
+    def _folder(self, name: str, change: int) -> str:
+        return f"{self.path}/{name}/change_no={change}"
 
     def _scan(self, name: str, changes: Sequence[int]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name].schema).add("change_no", "integer")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{name}")
-        return reader.parquet(*(f"{self.path}/{name}/change_no={change}" for change in changes))
+        return reader.parquet(*(self._folder(name, change) for change in changes))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronage.features.activity import dated, latest_day
 from patronage.features.rfm import with_recency
 from patronage.incremental.aggregates import accumulate, update_statistics
-from patronage.operators.joins import join_lookup
+from patronage.operators.joins import join_lookup, matching
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.scratch import stage
 from patronage.sources.store import Store
@@ -54,7 +54,7 @@ def update_alerts(store: Store, messages: DataFrame, customers: DataFrame, setti
         crossed = pauses.where(F.col("returned_on").isNull() & (due != (F.col("alert_date") <= clock_before)))
         affected = stage(touched.union(crossed.select("customer_id")).distinct())
         store.withdraw("churn_alerts", affected)
-        alerts = alerts.join(affected, "customer_id", "left_semi")
+        alerts = matching(alerts, affected, ["customer_id"])
     store.append("churn_alerts", alerts)
 
 
@@ -62,7 +62,7 @@ def _pauses(store: Store, changes: Changes, churn_days: int) -> tuple[DataFrame,
     """The customers that the changes touch, and their pauses that were long enough or have not ended."""
     counts = dated(changes.signed()).groupBy("customer_id", "day").agg(F.sum("sign").alias("purchases"))
     touched = accumulate(store, "purchase_days", counts, ["customer_id", "day"]).select("customer_id").distinct()
-    days = store.read("purchase_days").where(F.col("purchases") > 0).join(touched, "customer_id", "left_semi")
+    days = matching(store.read("purchase_days").where(F.col("purchases") > 0), touched, ["customer_id"])
     pauses = days.select(
         "customer_id",
         F.col("day").alias("last_purchase_date"),

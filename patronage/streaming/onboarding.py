@@ -9,7 +9,7 @@ from patronage.etl.cleaning import clean_customers, clean_transactions
 from patronage.etl.enrichment import priced
 from patronage.functions.numbers import cents, total_eur
 from patronage.functions.times import hours, time_literal
-from patronage.operators.joins import join_lookup, without_keys
+from patronage.operators.joins import join_lookup, matching, without_keys
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.schemas import FEED_ORDER
 from patronage.sources.scratch import stage
@@ -46,7 +46,7 @@ def update_onboarding(store: Store, messages: DataFrame, customers: DataFrame, s
     if not is_first_batch:
         buyers = _near_registration(bought.signed(), newcomers).select("customer_id").distinct()
         touched = buyers.union(registered.added.select("customer_id"))
-        newcomers = stage(newcomers.join(touched, "customer_id", "left_semi"))
+        newcomers = stage(matching(newcomers, touched, ["customer_id"]))
         earliest = newcomers.agg(F.min("registered_at")).first()[0]
         if earliest is None:
             return

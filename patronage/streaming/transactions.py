@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.etl.enrichment import has_customer, matched_transactions
+from patronage.etl.enrichment import buyers_of, has_customer, matched_transactions
+from patronage.operators.joins import matching
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.schemas import FEED_ORDER
 from patronage.sources.scratch import stage
@@ -42,13 +43,13 @@ def keep_earliest(store: Store, table: str, messages: DataFrame, key: str) -> Ch
 
     position = F.struct(*FEED_ORDER)
     messages, stored = stage(messages), store.read(table)
-    rivals = stored.select(key, position.alias("rival")).join(messages.select(key), key, "left_semi")
+    rivals = matching(stored.select(key, position.alias("rival")), messages, [key])
     winners = stage(messages.join(rivals, key, "left").where(F.col("rival").isNull() | (position < F.col("rival"))))
 
     displaced = winners.where(F.col("rival").isNotNull()).select(key)
     withdrawn = None
     if not displaced.isEmpty():
-        withdrawn = stage(stored.join(displaced, key, "left_semi"))
+        withdrawn = stage(matching(stored, displaced, [key]))
         store.withdraw(table, displaced)
     return Changes(store.append(table, winners.select(messages.columns)), withdrawn)
 
@@ -60,7 +61,7 @@ def update_transactions(
 
     Orphans are stored as well, because an orphan first copy still hides the later copies of its id.
     """
-    matched = matched_transactions(messages, customers, settings, FEED_ORDER)
+    matched = matched_transactions(messages, buyers_of(messages, customers), settings, FEED_ORDER)
     return keep_earliest(store, "transactions", matched, "transaction_id").transform(_without_orphans)
 
 

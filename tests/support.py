@@ -1,16 +1,18 @@
-"""Comparing tables, and running the SQL definitions in DuckDB."""
+"""Helpers that several test modules share."""
 
 from __future__ import annotations
 
 import math
 import statistics
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -66,6 +68,18 @@ def plan_of(rows: DataFrame) -> str:
     return plan.getvalue()
 
 
+def start_ahead(request: pytest.FixtureRequest, compute: Callable[..., object]) -> Callable[..., object]:
+    """In a module's fixture, start ``compute`` for the parameters of every selected test that uses it.
+
+    One small job leaves most cores idle, so a few run at once. The result looks up a case by its parameters.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    request.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
+    futures = [pool.submit(compute, **case) for case in cases]
+    return lambda **case: futures[cases.index(case)].result()
+
+
 def stopping_after(step: Callable[..., object]) -> Callable[..., None]:
     """A job step that does all its writing and then fails, as if the application were lost at that moment."""
 

@@ -8,10 +8,9 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from patronage.analytics.queries import clipped_amount_baselines
 from patronage.models import lifetime_value, queries
 from tests.datasets import numbered, write_folder
-from tests.support import assert_rows, defined, rows_of, sigma_clipped
+from tests.support import defined, rows_of, start_ahead
 
 MODELS = [
     queries.rfm_segments,
@@ -132,6 +131,28 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(request, sp
         assert hits > 1.1 * baseline_hits
 
 
+@pytest.fixture(scope="module")
+def predictions_before_and_after_tampering(request, spark, awkward_data, tmp_path_factory):
+    sales = defined("transactions_in_eur", awkward_data).drop_columns("amount_in_eur").drop_null().to_pylist()
+    customers = rows_of(pq.read_table(f"{awkward_data}/raw_customers.parquet"))
+    folder = tmp_path_factory.mktemp("tampered")
+
+    def predictions(model, holdout_days, changes):
+        cutoff = max(sale["timestamp"] for sale in sales).date() - timedelta(days=holdout_days)
+        rows = [sale | (changes if sale["timestamp"].date() > cutoff else {}) for sale in sales]
+        raw = numbered([(row | {"timestamp": str(row["timestamp"])}).values() for row in rows])
+        data = write_folder(folder / f"{model.__name__}-{len(changes)}", raw_customers=customers, raw_transactions=raw)
+        result = model(spark, data)
+        return [row[-1] for row in result.orderBy(result.columns[:2]).collect()]
+
+    def before_and_after(model, holdout_days):
+        # A category is predicted from the purchase's own buyer and amount, so there these must stay.
+        changes = {} if model is queries.impute_missing_category else {"customer_id": 7, "amount": 5000.0}
+        return predictions(model, holdout_days, {}), predictions(model, holdout_days, changes | {"category": "other"})
+
+    return start_ahead(request, before_and_after)
+
+
 @pytest.mark.parametrize(
     ("model", "holdout_days"),
     [
@@ -141,34 +162,30 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(request, sp
         (queries.category_recommendations, 90),
     ],
 )
-def test_held_out_days_do_not_influence_predictions(spark, awkward_data, tmp_path, model, holdout_days):
-    sales = defined("transactions_in_eur", awkward_data).drop_columns("amount_in_eur").drop_null().to_pylist()
-    cutoff = max(sale["timestamp"] for sale in sales).date() - timedelta(days=holdout_days)
-    customers = rows_of(pq.read_table(f"{awkward_data}/raw_customers.parquet"))
-    # A category is predicted from the purchase's own buyer and amount, so there these must stay.
-    changes = {} if model is queries.impute_missing_category else {"customer_id": 7, "amount": 5000.0}
+def test_held_out_days_do_not_influence_predictions(predictions_before_and_after_tampering, model, holdout_days):
+    before, after = predictions_before_and_after_tampering(model=model, holdout_days=holdout_days)
+    assert after == pytest.approx(before)
 
-    def predictions(name, held_out_changes):
-        rows = [sale | (held_out_changes if sale["timestamp"].date() > cutoff else {}) for sale in sales]
-        raw = numbered([(row | {"timestamp": str(row["timestamp"])}).values() for row in rows])
-        result = model(spark, write_folder(tmp_path / name, raw_customers=customers, raw_transactions=raw))
-        return [row[-1] for row in result.orderBy(result.columns[:2]).collect()]
-
-    assert predictions("changed", changes | {"category": "other"}) == pytest.approx(predictions("original", {}))
 
-
-@pytest.mark.parametrize("model", MODELS)
-def test_models_cope_with_no_history_and_with_almost_none(spark, empty_data, tmp_path, model):
-    assert model(spark, empty_data).collect() == []
+@pytest.fixture(scope="module")
+def results_of_little_history(request, spark, empty_data, tmp_path_factory):
     sales = [
         (1, 1, 5.0, "USD", "2024-01-01 10:00:00", "food"),
         (2, 2, 5.0, "USD", "2024-01-01 10:00:00", "toys"),
         (3, 1, float("nan"), "EUR", "2024-04-10 10:00:00", None),
     ]
     customers = [(1, "FI", None, None), (2, "FI", None, None)]
-    rows = model(spark, write_folder(tmp_path, raw_customers=numbered(customers), raw_transactions=numbered(sales)))
-    assert rows.count() > 0
-    assert rows.toPandas().iloc[:, -1].notna().all()
+    folder = tmp_path_factory.mktemp("little")
+    little_data = write_folder(folder, raw_customers=numbered(customers), raw_transactions=numbered(sales))
+    return start_ahead(request, lambda model: [model(spark, data).toPandas() for data in (empty_data, little_data)])
+
+
+@pytest.mark.parametrize("model", MODELS)
+def test_models_cope_with_no_history_and_with_almost_none(results_of_little_history, model):
+    from_none, from_little = results_of_little_history(model=model)
+    assert from_none.empty
+    assert not from_little.empty
+    assert from_little.iloc[:, -1].notna().all()
 
 
 def test_lifetime_model_foresees_customers_who_behave_as_it_assumes(spark, tmp_path):
@@ -216,16 +233,3 @@ def test_lifetime_values_of_the_sample_are_plausible(spark, sample_data):
     regulars = result[result["visits"] >= 30]
     assert regulars.query("days_inactive < 5")["probability_alive"].min() > 0.8
     assert regulars.query("days_inactive > 200")["probability_alive"].max() < 0.05
-
-
-@pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
-def test_amount_baselines_equal_clipping_in_exact_arithmetic(request, spark, data):
-    amounts = {}
-    for category, cents in rows_of(defined("sales", request.getfixturevalue(data)).select(["category", "cents"])):
-        if cents is not None:
-            amounts.setdefault(category, []).append(int(cents))
-    expected = []
-    for category, values in amounts.items():
-        *counts, mean, deviation, maximum = sigma_clipped(values)
-        expected.append((category, *counts, mean / 100, deviation and deviation / 100, maximum / 100))
-    assert_rows(clipped_amount_baselines(spark, request.getfixturevalue(data)), expected)

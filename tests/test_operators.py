@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators.clipping import clip_outliers
 from patronage.operators.components import connected_components
-from patronage.operators.joins import hot_key_splits, join_lookup, with_constants, without_keys
+from patronage.operators.joins import hot_key_splits, join_lookup, matching, with_constants, without_keys
 from patronage.operators.quantiles import exact_quantiles, median, nearest_rank
 from patronage.operators.running import with_previous, with_running_max, with_running_sums
 from patronage.operators.search import with_search_position
@@ -86,6 +86,14 @@ def test_few_new_rows_are_checked_against_many_stored_keys(spark):
     assert rows_of(without_keys(rows, spark.range(3_000_000), "id")) == [("new", -1)]
 
 
+def test_many_wanted_keys_filter_stored_rows_before_the_shuffle(spark_at_scale):
+    stored = spark_at_scale.range(50_000).selectExpr("string(id % 7) AS shop", "id", "id * 2 AS payload")
+    wanted = spark_at_scale.range(-5000, 60_000, 3).selectExpr("id", "string(id % 5) AS shop")
+    found = matching(stored, wanted, ["id", "shop"])
+    assert_same_table(found, stored.join(wanted, ["id", "shop"], "left_semi").select(stored.columns))
+    assert plan_of(found).index("SortMergeJoin") < plan_of(found).index("BroadcastHashJoin")
+
+
 def test_constants_of_an_empty_table_are_null(spark):
     assert rows_of(with_constants(spark.range(1), frame(spark, "a int, b string", []))) == [(0, None, None)]
 

@@ -24,9 +24,14 @@ def test_changes_apply_in_order_and_survive_reopening(spark, tmp_path, prices):
     assert rows_of(reopened.read("prices")) == [("a", 2), ("b", 4), ("c", 1)]
     assert rows_of(as_first_read) == [("a", 1), ("b", 1), ("c", 1)]
 
-    reopened.apply("fold", lambda: reopened.replace("prices", reopened.read("prices")))
-    assert rows_of(reopened.read("prices")) == [("a", 2), ("b", 4), ("c", 1)]
-    assert len({file.rpartition("/")[0] for file in reopened.read("prices").inputFiles()}) == 1
+
+def test_piled_up_changes_are_folded_into_one(spark, tmp_path, prices):
+    store = Store(spark, str(tmp_path))
+    store.append("prices", prices(("a", 0), ("b", 0)), divided_by=["item"])
+    for price in range(1, 17):
+        store.upsert("prices", prices(("a", price)), ["item"], divided_by=["item"])
+    assert rows_of(store.read("prices")) == [("a", 16), ("b", 0)]
+    assert len({file.partition("/item=")[0] for file in store.read("prices").inputFiles()}) == 1
 
 
 def test_an_interrupted_load_leaves_no_trace_even_if_another_comes_next(spark, tmp_path, prices):

@@ -15,7 +15,7 @@ from patronage.sources.tables import stream_table
 from patronage.streaming import customers, daily, onboarding, transactions
 from patronage.streaming.runner import drain, follow
 from tests.datasets import to_arrow
-from tests.support import assert_same_table, defined, frame, rows_of, stopping_after
+from tests.support import assert_same_table, defined, frame, rows_of, start_ahead, stopping_after
 
 FEEDS = ("customer_feed", "transaction_feed")
 
@@ -33,28 +33,26 @@ JOBS = {
 }
 
 
-@pytest.fixture
-def landing(tmp_path):
+def empty_feeds(folder):
     for feed in FEEDS:
-        (tmp_path / "landing" / f"{feed}.parquet").mkdir(parents=True)
-    return tmp_path / "landing"
+        (folder / f"{feed}.parquet").mkdir(parents=True)
+    return folder
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_and_a_restart(spark, tmp_path, awkward_data, landing, name):
-    update, result = JOBS[name]
+def stream_with_mishaps(spark, data_dir, folder, name):
+    """Land the feeds in thirds that each span the whole period, and stop once in the middle of a batch."""
+    landing, (update, result) = empty_feeds(folder / name / "landing"), JOBS[name]
     if name != "stream_feed_quality":
-        update = partial(update, customers=clean_customers(spark, awkward_data))
+        update = partial(update, customers=clean_customers(spark, data_dir))
 
     def land(feed, third):
-        # The tables' rows are shuffled, so each third holds messages from the whole period.
-        messages = pq.read_table(f"{awkward_data}/{feed}.parquet")
+        messages = pq.read_table(f"{data_dir}/{feed}.parquet")
         pq.write_table(messages[third::3], landing / f"{feed}.parquet" / f"{third}.parquet")
 
     def run(update):
         signups, sales = (stream_table(spark, str(landing), feed, bytes_per_batch=1) for feed in FEEDS)
         stream = onboarding.both_feeds(signups, sales) if name == "stream_onboarding_purchases" else sales
-        return drain(stream, Store(spark, str(tmp_path / "store")), update)
+        return drain(stream, Store(spark, str(folder / name / "store")), update)
 
     land("transaction_feed", 0)
     run(update)
@@ -62,7 +60,17 @@ def test_shuffled_batches_and_a_restart(spark, tmp_path, awkward_data, landing,
         land(feed, third)
     with pytest.raises(StreamingQueryException, match="ConnectionError"):
         run(stopping_after(update))
-    assert_same_table(result(run(update)), defined(name, awkward_data))
+    return result(run(update))
+
+
+@pytest.fixture(scope="module")
+def streamed(request, spark, awkward_data, tmp_path_factory):
+    return start_ahead(request, partial(stream_with_mishaps, spark, awkward_data, tmp_path_factory.mktemp("streams")))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_shuffled_batches_and_a_restart(streamed, awkward_data, name):
+    assert_same_table(streamed(name=name), defined(name, awkward_data))
 
 
 def test_alerts_are_raised_for_the_silent_and_withdrawn_when_disproved(spark, tmp_path):
@@ -84,8 +92,8 @@ def test_alerts_are_raised_for_the_silent_and_withdrawn_when_disproved(spark, tm
     assert alerts_after((5, 12, 1, "2025-02-01")) == []
 
 
-def test_a_running_job_picks_up_new_files(spark, tmp_path, awkward_data, landing):
-    store = Store(spark, str(tmp_path / "store"))
+def test_a_running_job_picks_up_new_files(spark, tmp_path, awkward_data):
+    landing, store = empty_feeds(tmp_path / "landing"), Store(spark, str(tmp_path / "store"))
     stream = stream_table(spark, str(landing), "transaction_feed")
     assert drain(stream, store, daily.update_feed_quality).read("feed_quality").count() == 0
 
