@@ -67,7 +67,10 @@ def update_history(store: Store, load: Load, settings: Settings) -> None:
     touched = checkpoint(arrived.select("customer_id").distinct())
     earlier = join_lookup(store.read("customer_entries"), touched, "customer_id", "left_semi", spread_by="feed_no")
     stored = join_lookup(store.read("customer_history"), touched, "customer_id", "left_semi", spread_by="version")
-    new = store.append("customer_entries", arrived.exceptAll(earlier))
+    # As a struct, the key also matches for exported rows, whose ``feed_no`` is null.
+    entry = F.struct("customer_id", "feed_no")
+    unseen = arrived.withColumn("entry", entry).join(earlier.select(entry.alias("entry")), "entry", "left_anti")
+    new = store.append("customer_entries", unseen.drop("entry"))
     versions = customer_versions(earlier.unionByName(new))
     store.upsert("customer_history", versions.exceptAll(stored), ["customer_id", "version"])
 

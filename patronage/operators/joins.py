@@ -11,7 +11,9 @@ from pyspark.sql.types import ArrayType
 
 from patronage.session import shuffle_width
 
+# Hot keys are found in a sample, where fewer hits than these could be chance.
 _SAMPLE_FRACTION = 0.01
+_MIN_SAMPLED = 3
 
 # Keys beyond these hold under 0.4% of the rows each; adaptive execution splits them further if need be.
 _MAX_HOT_KEYS = 256
@@ -93,5 +95,5 @@ def hot_key_splits(rows: DataFrame, key: str) -> dict[object, int]:
     counts = rows.select(key).dropna().sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
     shares = with_constants(counts, counts.agg(F.sum("count").alias("total")))
     parts = F.floor(F.col("count") / F.col("total") * 8 * shuffle_width(rows.sparkSession))
-    hot = shares.select(key, parts.alias("parts")).where(F.col("parts") > 1)
+    hot = shares.where((F.col("count") >= _MIN_SAMPLED) & (parts > 1)).select(key, parts.alias("parts"))
     return dict(hot.orderBy(F.desc("parts")).take(_MAX_HOT_KEYS))

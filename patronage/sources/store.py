@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.sources.filesystem import create_text, list_names, read_text, size_of
+from patronage.sources.filesystem import create_text, exists, list_names, read_text, size_of
 
 # How many upserts and withdrawals pass between two looks at whether a table is worth folding.
 _FOLD_INTERVAL = 16
@@ -101,13 +101,16 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._tables.pop(name, None)
-        return self.append(name, rows, divided_by)
+        change = self._write(name, rows, divided_by)
+        self._tables[name] = _Table(rows.schema.jsonValue(), list(divided_by), [change])
+        return self.read(name)
 
     def _write(self, name: str, rows: DataFrame, divided_by: Sequence[str]) -> int:
-        # Folders left by an interrupted load keep their numbers and are simply never listed in a receipt.
-        folders = list_names(self.spark, f"{self.path}/{name}")
-        change = 1 + max((int(folder.partition("=")[2]) for folder in folders if "=" in folder), default=0)
+        table = self._tables.get(name)
+        change = 1 + max([*table.rows, *table.voids]) if table else 1
+        # Folders left by an interrupted load are stepped over, and no receipt ever lists them.
+        while exists(self.spark, self._folder(name, change)):
+            change += 1
         rows.write.parquet(self._folder(name, change), partitionBy=list(divided_by))
         return change
 

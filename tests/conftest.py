@@ -26,10 +26,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark):
-    """A session in which no table or partition counts as small, so that plans are those of a large run."""
+    """A session in which no table counts as small, so that joins take the path that they take at scale."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 

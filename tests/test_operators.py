@@ -29,6 +29,15 @@ def events(spark):
     return frame(spark, "id bigint, key bigint, time bigint, value bigint", rows)
 
 
+@pytest.fixture(scope="module")
+def spark_with_all_tasks(spark):
+    """A session that neither broadcasts nor merges small partitions, so that the spread of rows shows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def largest_task_share(rows):
     sizes = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -58,8 +67,8 @@ def test_previous_row_equals_a_plain_window(events):
 
 
 @pytest.mark.parametrize("time", ["id", "0"])
-def test_one_group_is_spread_over_all_tasks_even_if_all_its_rows_tie(spark_at_scale, time):
-    rows = spark_at_scale.range(40_000).selectExpr("id", "1 AS key", f"{time} AS time")
+def test_one_group_is_spread_over_all_tasks_even_if_all_its_rows_tie(spark_with_all_tasks, time):
+    rows = spark_with_all_tasks.range(40_000).selectExpr("id", "1 AS key", f"{time} AS time")
     summed = with_running_sums(rows, ["key"], ["time"], {"rows": F.lit(1)}).checkpoint()
     assert largest_task_share(summed) < 0.3
 
@@ -74,9 +83,9 @@ def test_salted_join_equals_a_plain_join(spark_at_scale, how):
 
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
-def test_salted_join_spreads_a_hot_key(spark_at_scale, hot_key):
-    facts = spark_at_scale.range(100_000).selectExpr("id", f"if(id % 2 = 0, {hot_key}, id) AS key")
-    lookup = spark_at_scale.range(100_000).selectExpr("id AS key")
+def test_salted_join_spreads_a_hot_key(spark_with_all_tasks, hot_key):
+    facts = spark_with_all_tasks.range(100_000).selectExpr("id", f"if(id % 2 = 0, {hot_key}, id) AS key")
+    lookup = spark_with_all_tasks.range(100_000).selectExpr("id AS key")
     assert largest_task_share(facts.join(lookup, "key", "left")) > 0.5
     assert largest_task_share(join_lookup(facts, lookup, "key", "left", spread_by="id")) < 0.25
 
