@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 
 from patronage.etl.cleaning import clean_customers, clean_transactions
 from patronage.etl.enrichment import add_amount_in_eur, final_transactions, infer_currency, remove_orphans
-from patronage.etl.exports import FILE_ORDER, load_customers, load_transactions
+from patronage.etl.exports import load_customers, load_transactions
 from patronage.features.flags import add_customer_flags
 from patronage.features.rfm import rfm_features
 from patronage.features.table import customer_features, enrich_with_customers, feature_summary
@@ -26,7 +26,6 @@ from patronage.sources.csv_records import MalformedInput
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
-    "FILE_ORDER",
     "MalformedInput",
     "Settings",
     "add_amount_in_eur",

@@ -9,32 +9,33 @@ from pyspark.sql.types import StructType
 
 from patronage.etl.cleaning import unparseable_time
 from patronage.sources.csv_files import FAULT, scan_export
-from patronage.sources.csv_records import POSITION, MalformedInput
+from patronage.sources.csv_records import ORIGIN, MalformedInput, number_in_file_order, origin_file
 from patronage.sources.schemas import RAW_CUSTOMERS, RAW_TRANSACTIONS
 from patronage.sources.scratch import stage
 
-# The order of loaded records: by file name, then by place in the file.
-FILE_ORDER = (POSITION,)
-
 _FAULTS_SHOWN = 5
 
 
-def load_customers(spark: SparkSession, path: str) -> DataFrame:
+def load_customers(spark: SparkSession, path: str, order_column: str = "row_no") -> DataFrame:
     """The typed, uncleaned records of a customer export; ``path`` is a file, a folder or a pattern.
 
+    A new ``order_column`` numbers them by file name, then by place in the file.
+
     Raises:
         MalformedInput: On a bad header, record, number or date, even in a row that cleaning would drop.
     """
-    return _load(spark, path, RAW_CUSTOMERS)
+    return _load(spark, path, RAW_CUSTOMERS, order_column)
 
 
-def load_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """The typed, uncleaned records of a transaction export, checked as in ``load_customers``."""
-    return _load(spark, path, RAW_TRANSACTIONS)
+def load_transactions(spark: SparkSession, path: str, order_column: str = "row_no") -> DataFrame:
+    """The typed, uncleaned records of a transaction export, numbered and checked as in ``load_customers``."""
+    return _load(spark, path, RAW_TRANSACTIONS, order_column)
 
 
-def _load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _load(spark: SparkSession, path: str, schema: StructType, order_column: str) -> DataFrame:
     scanned = scan_export(spark, path, schema)
+    if order_column.lower() in map(str.lower, scanned.columns):
+        raise MalformedInput(f"{path} already has a column {order_column}; choose another order_column.")
     bad_time = F.concat(F.lit("malformed date or time: "), unparseable_time(schema))
     try:
         # The text is parsed once; the check and all later passes read only the columns that they need.
@@ -43,8 +44,9 @@ def _load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         if "Unescaped quote character" in str(error):
             raise MalformedInput(f"A quote in {path} is misplaced.") from error
         raise
+
     faulty = records.where(F.col(FAULT).isNotNull())
-    if examples := faulty.orderBy(POSITION).select(f"{POSITION}.file", FAULT).take(_FAULTS_SHOWN):
+    if examples := faulty.orderBy(*ORIGIN).select(origin_file(), FAULT).take(_FAULTS_SHOWN):
         listed = "".join(f"\n  {file}: {fault!r}" for file, fault in examples)
-        raise MalformedInput(f"{path} has {faulty.count()} malformed record(s), starting with:{listed}")
-    return records.drop(FAULT)
+        raise MalformedInput(f"{path} has {faulty.count()} malformed record(s), such as:{listed}")
+    return number_in_file_order(records.drop(FAULT), order_column)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.etl.cleaning import clean_customers
 from patronage.etl.enrichment import MATCH_COLUMNS, has_customer, matched_transactions
-from patronage.etl.exports import FILE_ORDER, load_customers, load_transactions
+from patronage.etl.exports import load_customers, load_transactions
 from patronage.plans.reports import publish_report
 from patronage.quality import audit, profiles
 from patronage.session import concurrently
@@ -23,6 +23,9 @@ from patronage.sources.scratch import stage
 CUSTOMERS_OUTPUT = "customers_cleaned"
 TRANSACTIONS_OUTPUT = "transactions_cleaned"
 
+# Not the usual ``row_no``, so that an input column of that name passes through like any other.
+_FILE_ORDER = "_row_no"
+
 
 class Cleaned(NamedTuple):
     """The rows that a cleaning run wrote, ready for further work, and its reports by name."""
@@ -42,10 +45,10 @@ def run_cleaning(
     """
     raw_customers, raw_transactions = concurrently(
         spark,
-        lambda: load_customers(spark, customers_path),
-        lambda: load_transactions(spark, transactions_path),
+        lambda: load_customers(spark, customers_path, _FILE_ORDER),
+        lambda: load_transactions(spark, transactions_path, _FILE_ORDER),
     )
-    return clean_tables(raw_customers, raw_transactions, output_dir, settings, FILE_ORDER)
+    return clean_tables(raw_customers, raw_transactions, output_dir, settings, [_FILE_ORDER])
 
 
 def clean_tables(

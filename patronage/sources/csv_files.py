@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from patronage.functions.columns import verbatim
 from patronage.functions.csv_text import parse_numbers
-from patronage.sources.csv_records import POSITION, MalformedInput, file_position, has_line_breaks, read_records
+from patronage.sources.csv_records import ORIGIN, MalformedInput, has_line_breaks, read_records, with_origin
 from patronage.sources.filesystem import read_first_line, size_of
 
 # The column in which ``scan_export`` says what is wrong with a record.
@@ -70,15 +70,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         _read_files(spark, files, _in_header_order(header, schema), is_large)
         for (header, is_large), files in _files_by_layout(spark, path, schema).items()
     ]
-    return declared_first(_union(parts).drop(POSITION), schema)
+    return declared_first(_union(parts).drop(*ORIGIN), schema)
 
 
 def scan_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read raw CSV files as ``read_csv`` does, but describe bad records rather than fail on them.
 
-    ``POSITION`` orders the records by file, then by place in the file. ``FAULT`` is null unless the record
-    has the wrong number of fields or a malformed number. A misplaced quote fails the scan, because the
-    records after it cannot be told apart.
+    Each record has its ``ORIGIN`` and a ``FAULT``, which is null unless it has the wrong number of fields or a
+    malformed number. A misplaced quote fails the scan, because the records after it cannot be told apart.
     """
     parts = [
         _read_files(spark, files, _in_header_order([*header, FAULT]), is_large)
@@ -99,15 +98,14 @@ def declared_first(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, files: list[str], schema: StructType, is_large: bool) -> DataFrame:
-    """The records with their ``POSITION``. Where ``schema`` has a ``FAULT``, the files are not trusted."""
+    """The records with their ``ORIGIN``. Where ``schema`` has a ``FAULT``, the files are not trusted."""
     is_raw = FAULT in schema.names
     options = _READ_OPTIONS | ({"columnNameOfCorruptRecord": FAULT} if is_raw else {"mode": "FAILFAST"})
     multiline = has_line_breaks(spark, files) if is_raw or is_large else True
     if multiline and is_large:
         fields = F.from_csv("text", schema.toDDL(), options)
-        return read_records(spark, files).select(POSITION, F.inline(F.array(fields)))
-    rows = spark.read.options(**options).csv(files, schema, header=True, multiLine=multiline)
-    return rows.withColumn(POSITION, file_position())
+        return read_records(spark, files).select(*ORIGIN, F.inline(F.array(fields)))
+    return with_origin(spark.read.options(**options).csv(files, schema, header=True, multiLine=multiline))
 
 
 def _files_by_layout(spark: SparkSession, path: str, schema: StructType) -> dict[_Layout, list[str]]:

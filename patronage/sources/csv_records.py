@@ -1,35 +1,64 @@
-"""Finding the records of a large CSV file whose quoted fields hold line breaks.
+"""Where the records of CSV files begin and end, and in which order they stand, when many tasks read them.
 
-Spark can only read such a file from start to end in a single task, because a task that starts in the middle
-cannot know whether it is inside quotes. Counting the quotes on all earlier lines tells exactly that.
+A task reads one *split*, a stretch of one file, and knows nothing of what came before it. A small table with
+one row per split supplies the missing facts, so the lines themselves need no sorting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import accumulate
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronage.operators.running import with_running_sums
+from patronage.operators.joins import join_lookup
+from patronage.operators.search import with_search_position
 from patronage.sources.scratch import stage
 
-# The column that says where a record stands in the input.
-POSITION = "_position"
+# Where a row was read: ``_split`` is the split's first byte and file, and ``_place`` rises within the split.
+ORIGIN = ("_split", "_place")
 
 # A stray quote makes all following lines look like one field. That is refused rather than gathered.
 _MAX_RECORD_LINES = 100_000
 
+# At Spark's default split size this is 128 TB of text.
+_MAX_BROADCAST_SPLITS = 2**20
+
 
 class MalformedInput(ValueError):
     """An input file does not fit its declared schema."""
 
 
-def file_position() -> Column:
-    """A value that orders the rows of a file scan by file, then by place in the file."""
-    return F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Add the ``ORIGIN`` columns to a plain scan of files."""
+    split = F.concat_ws(" ", "_metadata.file_block_start", "_metadata.file_path")
+    return scan.withColumns({"_split": split, "_place": F.monotonically_increasing_id()})
+
+
+def origin_file() -> Column:
+    """The file that a row with ``ORIGIN`` columns came from."""
+    return F.substring_index("_split", " ", -1)
+
+
+def number_in_file_order(records: DataFrame, name: str) -> DataFrame:
+    """Replace the ``ORIGIN`` of stored records with a number that rises by file name, then by place in the file.
+
+    One row per split is collected, which is no more than Spark itself keeps to schedule the scan.
+    """
+
+    def file_order(split: tuple[str, int, int]) -> tuple[str, int]:
+        start, _, file = split[0].partition(" ")
+        return unquote(file), int(start)
+
+    splits = sorted(records.groupBy("_split").agg(F.min("_place"), F.max("_place")).collect(), key=file_order)
+    first_numbers = accumulate((last - first + 1 for _, first, last in splits), initial=1)
+    shifts = {split: number - first for (split, first, _), number in zip(splits, first_numbers)}
+    table = pa.table({"_split": pa.array(list(shifts), pa.string()), "_shift": pa.array(shifts.values(), pa.int64())})
+    lookup = records.sparkSession.createDataFrame(table)
+    shifted = records.join(F.broadcast(lookup) if len(shifts) <= _MAX_BROADCAST_SPLITS else lookup, "_split")
+    return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop(*ORIGIN, "_shift")
 
 
 def has_line_breaks(spark: SparkSession, files: list[str]) -> bool:
@@ -38,7 +67,7 @@ def has_line_breaks(spark: SparkSession, files: list[str]) -> bool:
     Raises:
         MalformedInput: If a file's quotes do not pair up. Spark would take the rest of it for one field.
     """
-    uneven = spark.read.text(files).where(_odd_quotes("value") == 1).groupBy("_metadata.file_path").count()
+    uneven = spark.read.text(files).where(_odd_quotes("value")).groupBy("_metadata.file_path").count()
     worst = uneven.orderBy(F.desc(F.col("count") % 2), "file_path").first()
     if worst and worst["count"] % 2:
         raise MalformedInput(f"A quote in {worst['file_path']} is never closed.")
@@ -46,31 +75,55 @@ def has_line_breaks(spark: SparkSession, files: list[str]) -> bool:
 
 
 def read_records(spark: SparkSession, files: list[str]) -> DataFrame:
-    """The ``text`` and ``POSITION`` of every record after the headers, read by many tasks per file."""
-    lines = spark.read.text(files, lineSep="\n").select(F.col("value").alias("text"), file_position().alias(POSITION))
-    has_text = F.col("text").rlike(r"\S")
-    counted = with_running_sums(
-        lines.withColumn("file", F.col(f"{POSITION}.file")),
-        ["file"],
-        [POSITION],
-        {"quotes": _odd_quotes("text"), "lines": has_text.cast("int")},
-        ["earlier", "to_date"],
+    """The ``text`` and ``ORIGIN`` of every record after the headers, where fields may hold line breaks.
+
+    Spark reads such a file in a single task, because one that starts in the middle cannot know whether it is
+    inside quotes. The number of earlier lines with an odd count of quotes tells exactly that.
+    """
+    scan = with_origin(spark.read.text(files, lineSep="\n")).withColumnRenamed("value", "text")
+    lines = stage(scan.withColumns({"odd": _odd_quotes("text"), "blank": F.btrim("text", F.lit(" \t\r")) == ""}))
+    lines = _with_odd_lines_so_far(lines).where(~F.col("is_header"))
+
+    is_piece = F.col("odd") | (F.col("odd_so_far") % 2 == 1)
+    pieces = stage(lines.where(is_piece)).groupBy(origin_file().alias("file"), F.ceil(F.col("odd_so_far") / 2))
+    if endless := pieces.count().where(F.col("count") > _MAX_RECORD_LINES).first():
+        raise MalformedInput(f"A quote in {endless['file']} stays open for {endless['count']} lines.")
+    in_order = F.sort_array(F.collect_list(F.struct(_split_start(), *ORIGIN, "text")))
+    joined = pieces.agg(
+        *(in_order[0][name].alias(name) for name in ORIGIN), F.array_join(in_order["text"], "\n").alias("text")
     )
-    is_piece = (F.col("earlier.quotes") % 2 == 1) | (F.col("to_date.quotes") % 2 == 1)
-    lines = stage(
-        counted.where(F.col("earlier.lines") > 0).select(
-            "file", POSITION, "text", F.when(is_piece, F.floor(F.col("earlier.quotes") / 2)).alias("broken_record")
+    records = lines.where(~is_piece & ~F.col("blank")).select(*ORIGIN, "text").union(joined.select(*ORIGIN, "text"))
+    return records.withColumn("text", F.rtrim("text", F.lit("\r")))
+
+
+def _with_odd_lines_so_far(lines: DataFrame) -> DataFrame:
+    """Add ``odd_so_far``, the file's ``odd`` lines up to and including this one, and ``is_header``."""
+    marks = lines.where("odd").groupBy("_split").agg(F.sort_array(F.collect_list("_place")).alias("marks"))
+    count = F.coalesce(F.array_size("marks"), F.lit(0))
+    so_far = Window.partitionBy(origin_file()).orderBy(_split_start())
+    splits = stage(
+        lines.groupBy("_split")
+        .agg(F.min(F.when(~F.col("blank"), F.col("_place"))).alias("first_text"))
+        .join(marks, "_split", "left")
+        .select(
+            "_split",
+            "marks",
+            (F.sum(count).over(so_far) - count).alias("earlier_marks"),
+            F.when(F.count("first_text").over(so_far) == 1, F.col("first_text")).alias("header_place"),
         )
     )
+    longest = splits.agg(F.max(count)).first()[0]
+    located = join_lookup(lines, splits, "_split", spread_by="_place")
+    return with_search_position(located, "passed", "marks", "_place", longest).select(
+        *lines.columns,
+        (F.col("earlier_marks") + F.col("passed")).alias("odd_so_far"),
+        F.col("_place").eqNullSafe(F.col("header_place")).alias("is_header"),
+    )
 
-    pieces = lines.where(F.col("broken_record").isNotNull()).groupBy("file", "broken_record")
-    if endless := pieces.count().where(F.col("count") > _MAX_RECORD_LINES).first():
-        raise MalformedInput(f"A quote in {endless['file']} stays open for {endless['count']} lines.")
-    in_order = F.sort_array(F.collect_list(F.struct(POSITION, "text")))
-    joined = pieces.agg(F.min(POSITION).alias(POSITION), F.array_join(in_order["text"], "\n").alias("text"))
-    records = lines.where(F.col("broken_record").isNull() & has_text).unionByName(joined)
-    return records.select(POSITION, F.regexp_replace("text", r"\r\z", "").alias("text"))
+
+def _split_start() -> Column:
+    return F.substring_index("_split", " ", 1).cast("bigint")
 
 
 def _odd_quotes(line: str) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1

@@ -137,10 +137,10 @@ def test_reports(features, output_dir):
 
 
 def test_single_steps_compose_to_the_same_result(spark, exports, features):
-    customers = patronage.clean_customers(patronage.load_customers(spark, exports[0]), order=patronage.FILE_ORDER)
+    customers = patronage.clean_customers(patronage.load_customers(spark, exports[0]))
     table = (
         patronage.load_transactions(spark, exports[1])
-        .transform(patronage.clean_transactions, order=patronage.FILE_ORDER)
+        .transform(patronage.clean_transactions)
         .transform(patronage.infer_currency, customers)
         .transform(patronage.remove_orphans, customers)
         .transform(patronage.add_amount_in_eur)

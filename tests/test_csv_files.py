@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from patronage import FILE_ORDER, MalformedInput, load_customers, load_transactions
+from patronage import MalformedInput, load_customers, load_transactions
 from patronage.sources import csv_files, csv_records
 from patronage.sources.csv_files import read_csv, write_export
 from patronage.sources.schemas import RAW_TRANSACTIONS
@@ -31,7 +31,7 @@ def session(request, spark, monkeypatch):
 
 
 def in_file_order(records):
-    return [tuple(row) for row in records.orderBy(*FILE_ORDER).drop(*FILE_ORDER).collect()]
+    return [tuple(row) for row in records.orderBy("row_no").drop("row_no").collect()]
 
 
 @pytest.mark.parametrize("texts", [ONE_LINE_TEXTS, ONE_LINE_TEXTS + BROKEN_TEXTS], ids=["one line", "line breaks"])
