@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from patronage.functions.columns import named
 from patronage.functions.numbers import cents
 from patronage.functions.times import elapsed_days
 
 # The three ways in which ``activity_cells`` divides a customer's purchases.
-FACETS = ("day", "category", "currency")
+BY_DAY, BY_CATEGORY, BY_CURRENCY = range(3)
 
 
 def dated(transactions: DataFrame) -> DataFrame:
@@ -24,9 +23,15 @@ def dated(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col("timestamp").isNotNull()).withColumn("day", F.col("timestamp").cast("date"))
 
 
-def daily_activity(transactions: DataFrame, *attributes: str) -> DataFrame:
-    """Count, cents and first and last time per customer and ``day``, keeping the customer's ``attributes``."""
-    return dated(transactions).groupBy("customer_id", *attributes, "day").agg(*named(_day_measures()))
+def daily_activity(transactions: DataFrame) -> DataFrame:
+    """Count, cents and first and last time per customer and ``day``."""
+    days = dated(transactions).groupBy("customer_id", "day")
+    return days.agg(
+        F.count("*").alias("transactions"),
+        F.sum(cents()).alias("cents"),
+        F.min("timestamp").alias("first_at"),
+        F.max("timestamp").alias("last_at"),
+    )
 
 
 def latest_day(rows: DataFrame, column: str = "day") -> Column:
@@ -37,24 +42,30 @@ def latest_day(rows: DataFrame, column: str = "day") -> Column:
 def activity_cells(transactions: DataFrame) -> DataFrame:
     """Each customer's purchases summed up by day, by category and by currency, in a single pass.
 
-    ``facet`` names the division and ``label`` holds the category or currency. Cells of separate batches of
-    transactions can simply be put together, in any order, which is what incremental jobs do.
+    ``facet`` says which. A day's cell describes its times and amounts; the others only count purchases under
+    their ``label``. Cells of separate batches of transactions can simply be put together, in any order, which
+    is what incremental jobs do.
     """
-    amount = cents()
-    measures = {
-        **_day_measures(),
-        "priced": F.count(amount),
-        "variance": F.var_pop(amount),
-        "min_cents": F.min(amount),
-        "max_cents": F.max(amount),
-    }
-    facet = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in FACETS))
-    return (
-        transactions.withColumn("day", F.col("timestamp").cast("date"))
-        .groupingSets([["customer_id", name] for name in FACETS], "customer_id", *FACETS)
-        .agg(facet.alias("facet"), *named(measures))
-        .select("customer_id", "facet", F.coalesce("category", "currency").alias("label"), *measures)
+    views = transactions.withColumn("_cents", cents()).selectExpr(
+        "customer_id",
+        f"""stack(
+            3,
+            {BY_DAY}, NULL, date(timestamp), timestamp, _cents,
+            {BY_CATEGORY}, category, NULL, NULL, NULL,
+            {BY_CURRENCY}, currency, NULL, NULL, NULL
+        ) AS (facet, label, day, timestamp, cents)""",
+    )
+    cells = views.groupBy("customer_id", "facet", "label", "day").agg(
+        F.count("*").alias("transactions"),
+        F.min("timestamp").alias("first_at"),
+        F.max("timestamp").alias("last_at"),
+        F.count("cents").alias("priced"),
+        F.sum("cents").alias("cents"),
+        F.var_pop("cents").alias("variance"),
+        F.min("cents").alias("min_cents"),
+        F.max("cents").alias("max_cents"),
     )
+    return cells.drop("day")
 
 
 def gap_before(days_of_customer: WindowSpec) -> Column:
@@ -68,12 +79,3 @@ def gap_statistics(purchases: Column, gap_sum: Column, gap_squares: Column) -> d
     gaps = (purchases - 1).cast("double")
     variance = F.try_divide(gaps * gap_squares - gap_sum.cast("double") * gap_sum, gaps * (gaps - 1))
     return {"mean_interevent_days": F.try_divide(gap_sum, gaps), "std_interevent_days": F.sqrt(variance)}
-
-
-def _day_measures() -> dict[str, Column]:
-    return {
-        "transactions": F.count("*"),
-        "cents": F.sum(cents()),
-        "first_at": F.min("timestamp"),
-        "last_at": F.max("timestamp"),
-    }

@@ -7,7 +7,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.features.activity import activity_cells, dated, gap_before, gap_statistics, latest_day
+from patronage.features.activity import (
+    BY_CATEGORY,
+    BY_CURRENCY,
+    BY_DAY,
+    activity_cells,
+    dated,
+    gap_before,
+    gap_statistics,
+    latest_day,
+)
 from patronage.functions.columns import named
 from patronage.functions.numbers import cents, total_eur
 from patronage.functions.times import calendar_days, elapsed_days
@@ -43,27 +52,26 @@ def customer_statistics(cells: DataFrame) -> DataFrame:
     whole = series.orderBy("first_at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cells = cells.withColumns(
         {
-            "daily": F.col("facet") == "day",
             "gap": gap_before(series),
             "mean": F.try_divide(F.sum("cents").over(whole), F.sum("priced").over(whole)),
             "votes": F.sum("transactions").over(whole),
         }
     )
     totals = cells.groupBy("customer_id").agg(
-        F.expr("sum(transactions) FILTER (WHERE daily) AS transactions"),
-        F.expr("sum(transactions) FILTER (WHERE daily AND first_at IS NOT NULL) AS dated"),
-        F.expr("sum(priced) FILTER (WHERE daily) AS priced"),
-        F.expr("sum(cents) FILTER (WHERE daily) AS cents"),
+        F.expr(f"sum(transactions) FILTER (WHERE facet = {BY_DAY}) AS transactions"),
+        F.expr("sum(transactions) FILTER (WHERE first_at IS NOT NULL) AS dated"),
+        F.expr("sum(priced) AS priced"),
+        F.expr("sum(cents) AS cents"),
         # Variances are pooled around the mean: a sum of squares would lose the cents of large amounts.
-        F.expr("sum(priced * (variance + pow(try_divide(cents, priced) - mean, 2))) FILTER (WHERE daily) AS scatter"),
-        F.expr("sum(gap) FILTER (WHERE daily) AS gap_sum"),
-        F.expr("sum(gap * gap) FILTER (WHERE daily) AS gap_squares"),
+        F.expr("sum(priced * (variance + pow(try_divide(cents, priced) - mean, 2))) AS scatter"),
+        F.expr("sum(gap) AS gap_sum"),
+        F.expr("sum(gap * gap) AS gap_squares"),
         F.expr("min(min_cents) AS min_cents"),
         F.expr("max(max_cents) AS max_cents"),
         F.expr("min(first_at) AS first_at"),
         F.expr("max(last_at) AS last_at"),
-        F.expr("min(struct(-votes, label)) FILTER (WHERE facet = 'category') AS category"),
-        F.expr("min(struct(-votes, label)) FILTER (WHERE facet = 'currency') AS currency"),
+        F.expr(f"min(struct(-votes, label)) FILTER (WHERE facet = {BY_CATEGORY}) AS category"),
+        F.expr(f"min(struct(-votes, label)) FILTER (WHERE facet = {BY_CURRENCY}) AS currency"),
     )
     return totals.select(
         "customer_id",

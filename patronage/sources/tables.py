@@ -15,7 +15,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 256 * 2**30) -> DataFrame:
     """Read an input table as a stream of its files, about ``bytes_per_batch`` at a time."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    # By default Spark would skip a file that is a week older than the newest, but no message is too late.
+    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "99999d"}
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**options)
     path = f"{data_dir}/{name}.parquet"
     if is_file(spark, path):
         # A file stream can only watch a folder.

@@ -33,7 +33,7 @@ def test_purchases_are_summed_up_by_day_before_a_customer_meets_in_one_task(spar
     plan = plan_of(customer_statistics(activity_cells(purchases(spark_at_scale, sample_data))))
     shuffles = [re.sub(r"#\w+", "", keys) for keys in re.findall(r"hashpartitioning\((.*), \d+\)", plan)]
     assert shuffles[:2] == ["transaction_id", "customer_id, _salt"]
-    assert shuffles[-3].startswith("customer_id, day")
+    assert shuffles[-3:] == ["customer_id, facet, label, day", "customer_id, facet, label", "customer_id"]
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
