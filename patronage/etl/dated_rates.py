@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.numbers import convert
+from patronage.functions.numbers import cents, convert, total_eur
+from patronage.functions.times import calendar_days, month_label
 from patronage.operators.joins import join_lookup
 from patronage.operators.search import with_search_position
 from patronage.sources.scratch import stage
@@ -47,3 +48,19 @@ def convert_at_dated_rates(transactions: DataFrame, published: DataFrame) -> Dat
         rate.alias("rate_to_eur"),
         convert(F.col("amount"), rate).alias("dated_amount_in_eur"),
     )
+
+
+def rate_coverage(converted: DataFrame, stale_after_days: int = 4) -> DataFrame:
+    """Per currency and month, what ``convert_at_dated_rates`` could not convert, or only at a stale rate.
+
+    By default a rate may be as old as a long weekend makes it.
+    """
+    age = calendar_days(F.col("rate_date"), F.col("timestamp"))
+    stale = age > stale_after_days
+    return converted.groupBy("currency", month_label(F.col("timestamp")).alias("month")).agg(
+        F.count("*").alias("transactions"),
+        F.count_if(F.col("rate_to_eur").isNull()).alias("without_rate"),
+        F.count_if(stale).alias("at_stale_rate"),
+        total_eur(F.when(stale, cents("dated_amount_in_eur"))).alias("stale_eur"),
+        F.max(age).alias("oldest_rate_days"),
+    )

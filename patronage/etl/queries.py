@@ -49,6 +49,11 @@ def convert_at_dated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated_rates.convert_at_dated_rates(transactions, read_table(spark, data_dir, "exchange_rates"))
 
 
+def exchange_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where gaps in the published rates leave revenue unconverted or converted at a stale rate."""
+    return dated_rates.rate_coverage(convert_at_dated_rates(spark, data_dir))
+
+
 def load_customer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable records of the delivered customer files. The number left out is logged."""
     return _readable(_customer_delivery(spark, data_dir))

@@ -55,3 +55,8 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features and flags at every month end, backfilled into a table divided by snapshot date."""
     return snapshots.backfill_snapshots(purchases(spark, data_dir), scratch_folder(spark, "snapshots"))
+
+
+def monthly_flag_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly rates at which customers become high-value, start churning and come back."""
+    return snapshots.state_transitions(snapshots.monthly_snapshots(purchases(spark, data_dir)))

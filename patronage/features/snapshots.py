@@ -59,6 +59,19 @@ def backfill_snapshots(
     return replace_partitions(monthly_snapshots(transactions, settings, only), path, "snapshot_date")
 
 
+def state_transitions(snapshots: DataFrame) -> DataFrame:
+    """How many customers moved between the states that the high-value and churn flags make, at each month end.
+
+    A customer's first snapshot counts as a move from ``new``.
+    """
+    state = F.expr("concat(if(is_churning, 'churning', 'active'), if(is_high_value, '_high_value', ''))")
+    previous = F.lag(state, default="new").over(Window.partitionBy("customer_id").orderBy("snapshot_date"))
+    moves = snapshots.select("snapshot_date", previous.alias("from_state"), state.alias("to_state"))
+    counts = moves.groupBy(moves.columns).agg(F.count("*").alias("customers"))
+    same_origin = F.sum("customers").over(Window.partitionBy("snapshot_date", "from_state"))
+    return counts.withColumn("share_of_from_state", F.col("customers") / same_origin)
+
+
 def _monthly_standings(transactions: DataFrame) -> DataFrame:
     customer = Window.partitionBy("customer_id")
     months = (

@@ -9,11 +9,13 @@ from patronage.plans.cleaning_job import clean_tables, run_cleaning
 from patronage.plans.feature_job import Features, run_features
 from patronage.session import concurrently
 from patronage.settings import DEFAULTS, Settings
+from patronage.sources.scratch import short_lived_scratch
 from patronage.sources.tables import replace_table
 
 QUARANTINE_OUTPUT = "quarantine"
 
 
+@short_lived_scratch()
 def run_all(
     spark: SparkSession, customers_path: str, transactions_path: str, output_dir: str, settings: Settings = DEFAULTS
 ) -> Features:
@@ -26,6 +28,7 @@ def run_all(
     return run_features(cleaned.customers, cleaned.transactions, output_dir, settings)
 
 
+@short_lived_scratch()
 def run_with_quarantine(
     customer_lines: DataFrame, transaction_lines: DataFrame, output_dir: str, settings: Settings = DEFAULTS
 ) -> Features:

@@ -19,25 +19,29 @@ FEATURES_OUTPUT = "customer_features"
 
 
 class Features(NamedTuple):
-    """The feature table as it was written, and its one-row summary."""
+    """Where a run wrote the feature table, and its one-row summary."""
 
-    table: DataFrame
+    path: str
     summary: DataFrame
 
+    @property
+    def table(self) -> DataFrame:
+        """The feature table, read from its files."""
+        return read_csv(self.summary.sparkSession, self.path, CUSTOMER_FEATURES)
+
 
 def run_features(
     customers: DataFrame, transactions: DataFrame, output_dir: str, settings: Settings = DEFAULTS
 ) -> Features:
     """Build the feature table of cleaned inputs, report its summary and replace its CSV output."""
-    spark = transactions.sparkSession
     path = f"{output_dir}/{FEATURES_OUTPUT}"
     features = checkpoint(customer_features(customers, transactions, settings))
     _, summary = concurrently(
-        spark,
+        features.sparkSession,
         lambda: write_csv(features, path),
         lambda: publish_report(feature_summary(features), output_dir, "feature_summary"),
     )
-    return Features(read_csv(spark, path, CUSTOMER_FEATURES), summary)
+    return Features(path, summary)
 
 
 def run_features_from_files(

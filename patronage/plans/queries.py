@@ -16,7 +16,7 @@ from patronage.session import concurrently
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.csv_files import write_export
 from patronage.sources.schemas import EXPORT_ORDER
-from patronage.sources.scratch import scratch_folder
+from patronage.sources.scratch import scratch_folder, short_lived_scratch
 from patronage.sources.tables import read_table
 
 # A stricter view as of a past quarter's end: the top tenth by spend, and a quarter without a purchase.
@@ -69,5 +69,6 @@ def _as_csv_exports(spark: SparkSession, data_dir: str) -> list[str]:
 
 def _cleaned_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> str:
     folder = scratch_folder(spark, "outputs")
-    run_cleaning(spark, *_as_csv_exports(spark, data_dir), folder, settings)
+    with short_lived_scratch():
+        run_cleaning(spark, *_as_csv_exports(spark, data_dir), folder, settings)
     return folder

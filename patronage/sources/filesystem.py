@@ -9,6 +9,21 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``, which goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._storage, self._location = _locate(spark, self.path)
+        self._storage.mkdirs(self._location)
+        self._storage.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._storage.delete(self._location, True)
+        self._storage.cancelDeleteOnExit(self._location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     storage, location = _locate(spark, path)
@@ -35,15 +50,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder in ``parent`` that lasts until the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    storage, location = _locate(spark, path)
-    storage.mkdirs(location)
-    storage.deleteOnExit(location)
-    return path
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     storage, location = _locate(spark, path)

@@ -8,11 +8,16 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.sources.filesystem import make_temporary_folder
+from patronage.sources.filesystem import TemporaryFolder
+
+_block: ContextVar[ExitStack | None] = ContextVar("short_lived_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,8 +35,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in shared storage that lasts until the application ends."""
-    return make_temporary_folder(spark, shared_folder(spark), purpose)
+    """A new, empty folder in shared storage that lasts until the application or ``short_lived_scratch`` ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    if block := _block.get():
+        block.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Give up the scratch folders made inside the block when it ends, so that a long run does not pile them up."""
+    with ExitStack() as block:
+        block.callback(_block.reset, _block.set(block))
+        yield
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.sources.filesystem import create_text, exists, list_names, read_text, size_of
+from patronage.sources.scratch import short_lived_scratch
 
 # How many upserts and withdrawals pass between two looks at whether a table is worth folding.
 _FOLD_INTERVAL = 16
@@ -51,7 +52,8 @@ class Store:
             return False
         before = dict(self._tables)
         try:
-            write()
+            with short_lived_scratch():
+                write()
             contents = json.dumps({name: table._asdict() for name, table in self._tables.items()})
             create_text(self.spark, f"{self.path}/_loads/{len(self._applied):09d}-{receipt}", contents)
         except BaseException:

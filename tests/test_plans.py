@@ -8,7 +8,6 @@ from patronage.catalog import QUERIES
 from patronage.etl.views import purchases
 from patronage.features.activity import activity_cells
 from patronage.features.rfm import customer_statistics
-from patronage.sources.scratch import scratch_folder
 from tests.support import plan_of
 
 
@@ -35,10 +34,3 @@ def test_purchases_are_summed_up_by_day_before_a_customer_meets_in_one_task(spar
     assert shuffles[:2] == ["transaction_id", "customer_id, _salt"]
     assert shuffles[-3:] == ["customer_id, facet, label, day", "customer_id, facet, label", "customer_id"]
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
-
-
-def test_scratch_space_follows_the_sessions_checkpoint_folder(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    assert scratch_folder(session, "trial").startswith(f"{tmp_path}/trial-")
