@@ -1,7 +1,8 @@
 """Sigma clipping: remove the values far from a group's mean, again and again until none is left to remove.
 
-The work is done on a histogram of distinct values rather than on rows. A group's histogram is clipped across
-the cluster, one pass per job, for as long as it is large; once it fits a task, the remaining passes run there.
+The work is done on a histogram of distinct values rather than on rows. Each pass runs across the cluster and
+retires the groups that lose nothing. A group that goes on, but whose histogram fits a task, is finished there,
+which saves a job for each of its remaining passes.
 """
 
 from __future__ import annotations
@@ -37,37 +38,33 @@ def clip_outliers(
 
     histogram = checkpoint(rows.where(value.isNotNull()).groupBy(group.alias("group"), value.alias("value")).count())
     remaining = histogram.withColumn("passes", F.lit(0).cast("bigint"))
+    unsettled, is_large = beyond_limit("minimum") | beyond_limit("maximum"), F.col("values") > max_task_values
     results = []
-    while not (large := _large_groups(remaining, max_task_values)).isEmpty():
-        small = join_lookup(remaining, large, "group", "left_anti", spread_by="value")
-        results.append(small.groupBy("group").applyInArrow(finish, _RESULT))
+    while True:
+        described = _describe(remaining)
+        results.append(described.where(~unsettled).drop("values", "minimum"))
 
-        described = _describe(remaining, large)
-        unsettled = beyond_limit("minimum") | beyond_limit("maximum")
-        results.append(described.where(~unsettled).drop("minimum"))
-
-        limits = described.where(unsettled).select("group", "mean", "deviation")
+        limits = described.where(unsettled).select("group", "values", "mean", "deviation")
         inside = join_lookup(remaining, limits, "group", spread_by="value").where(~beyond_limit("value"))
-        remaining = checkpoint(inside.select(*histogram.columns, (F.col("passes") + 1).alias("passes")))
-    results.append(remaining.groupBy("group").applyInArrow(finish, _RESULT))
+        inside = inside.select(*histogram.columns, (F.col("passes") + 1).alias("passes"), "values")
+        results.append(inside.where(~is_large).groupBy("group").applyInArrow(finish, _RESULT))
+        if limits.where(is_large).isEmpty():
+            break
+        remaining = checkpoint(inside.where(is_large).drop("values"))
 
     totals = histogram.groupBy("group").agg(F.sum("count").alias("total"))
     clipped = reduce(DataFrame.unionByName, results).join(totals, "group")
     return clipped.withColumn("removed", F.col("total") - F.col("kept")).drop("total")
 
 
-def _large_groups(histogram: DataFrame, max_task_values: int) -> DataFrame:
-    mean = F.sum(F.col("value") * F.col("count")) / F.sum("count")
-    groups = histogram.groupBy("group").agg(F.count("*").alias("values"), mean.alias("mean"))
-    return stage(groups.where(F.col("values") > max_task_values).drop("values"))
-
-
-def _describe(histogram: DataFrame, means: DataFrame) -> DataFrame:
+def _describe(histogram: DataFrame) -> DataFrame:
+    means = stage(histogram.groupBy("group").agg(F.expr("sum(value * count) / sum(count) AS mean")))
     scatter = F.sum(F.col("count") * F.pow(F.col("value") - F.col("mean"), 2))
     return stage(
         join_lookup(histogram, means, "group", spread_by="value")
         .groupBy("group", "passes", "mean")
         .agg(
+            F.count("*").alias("values"),
             F.sum("count").alias("kept"),
             F.sqrt(F.try_divide(scatter, F.sum("count") - 1)).alias("deviation"),
             F.min("value").alias("minimum"),

@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the neighbour, or itself, that has the lowest hash. This removes a
-constant share of the nodes whatever the shape of the graph, so chains of any length take a logarithmic
-number of passes. What little is left at the end is not worth further shuffles and is finished in a task.
+In each pass every node merges into the neighbour, or itself, that has the lowest hash. On average this
+removes a constant share of the nodes whatever the shape of the graph, so chains of any length take a
+logarithmic number of passes. What little is left is not worth further shuffles and is finished in a task.
 """
 
 from __future__ import annotations
@@ -26,10 +26,7 @@ def connected_components(edges: DataFrame, max_task_edges: int = 250_000) -> Dat
     while edges.count() > max_task_edges:
         leaders = _choose_leaders(edges, seed=len(merges))
         merges.append(leaders)
-        for _ in ("one end", "the other end"):
-            edges = join_lookup(edges, leaders, "node", spread_by="other").select("other", "leader")
-            edges = edges.toDF("node", "other")
-        edges = _simplified(edges)
+        edges = _simplified(_merge_and_turn(_merge_and_turn(edges, leaders), leaders))
 
     components = edges.groupBy().applyInArrow(_label_in_memory, "node bigint, component bigint")
     for leaders in reversed(merges):
@@ -50,6 +47,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return stage(choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("leader")))
 
 
+def _merge_and_turn(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Replace each edge's first end with its leader, and swap the ends."""
+    return join_lookup(edges, leaders, "node", spread_by="other").selectExpr("other AS node", "leader AS other")
+
+
 def _label_in_memory(edges: pa.Table) -> pa.Table:
     nodes, ends = np.unique([edges["node"].to_numpy(), edges["other"].to_numpy()], return_inverse=True)
     left, right = ends.reshape(2, -1)

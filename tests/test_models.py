@@ -109,6 +109,21 @@ def test_imputed_categories_beat_each_customers_favourite(spark, sample_data):
     assert hits > 1.1 * (baseline == held_out["category"]).sum()
 
 
+def test_an_imputed_category_scores_highest_of_all_categories(spark, awkward_data):
+    sales = split_sales(awkward_data, 90).set_index("transaction_id")
+    sales["band"] = np.floor(2 * np.log1p(sales["amount_in_eur"])).fillna(-1)
+    training = sales.query("category != 'NA' and age >= 0")
+    overall = Counter(training["category"])
+    tastes, prices = (Counter(zip(training[name], training["category"])) for name in ("customer_id", "band"))
+    for transaction, _, predicted in queries.impute_missing_category(spark, awkward_data).collect():
+        customer, band = sales.at[transaction, "customer_id"], sales.at[transaction, "band"]
+        scores = {
+            category: (tastes[customer, category] + 4 * count / len(training)) * prices[band, category] / count
+            for category, count in overall.items()
+        }
+        assert scores[predicted] == pytest.approx(max(scores.values()))
+
+
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
 def test_recommendations_are_new_to_the_customer_and_beat_popularity(request, spark, data):
     sales = split_sales(request.getfixturevalue(data), 90).query("category != 'NA'")
