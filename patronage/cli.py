@@ -11,6 +11,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from patronage.catalog import QUERIES
@@ -52,7 +53,8 @@ STREAM_JOBS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name}: {inspect.getdoc(query)}")
@@ -60,10 +62,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("patronage").setLevel(logging.WARNING if args.quiet else logging.INFO)
-    settings = _settings(args)
+    try:
+        settings = _settings(args)
+    except (OSError, TypeError, ValueError) as error:
+        parser.error(f"unusable settings: {error}")
     try:
         args.run(SparkSession.getActiveSession() or start_session(), args, settings)
-    except MalformedInput as error:
+    except (AnalysisException, MalformedInput) as error:
         log.error("%s", error)
         return 1
     return 0

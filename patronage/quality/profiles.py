@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.etl.enrichment import stated_currency
 from patronage.functions.numbers import round_half_even
 from patronage.operators.joins import with_constants
 from patronage.operators.quantiles import exact_quantiles, median
+from patronage.operators.running import with_running_sums
 from patronage.settings import MISSING
 
 # Transactions are described as cleaned, and again once missing currencies have been inferred.
@@ -85,9 +86,10 @@ def transaction_profile(matched: DataFrame, stages: Sequence[str] = STAGES) -> D
 
 
 def country_distribution(customers: DataFrame) -> DataFrame:
-    """Customers per country, numbered alphabetically. The window sees one row per valid country."""
+    """Customers per country, numbered alphabetically. There are no more rows than valid countries."""
     counts = customers.groupBy("country").agg(F.count("*").alias("len"))
-    return counts.withColumn("position", F.row_number().over(Window.orderBy("country")).cast("bigint"))
+    listed = counts.agg(_ascending(F.struct("country", "len")).alias("countries"))
+    return listed.select(F.posexplode("countries")).selectExpr("col.*", "pos + 1L AS position")
 
 
 def currency_distribution(matched: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
@@ -106,13 +108,11 @@ def category_distribution(transactions: DataFrame) -> DataFrame:
 
 
 def _ranked_by_size(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    # Free text can have any number of values, but counts that add up to n take under sqrt(2n) different
-    # sizes: 1.4 million for a trillion rows. Only the sizes pass through the window and are broadcast.
-    larger = Window.partitionBy(*by).orderBy(F.desc("len"))
-    sizes = counts.groupBy(*by, "len").count()
-    positions = sizes.select(*by, "len", (F.sum("count").over(larger) - F.col("count") + 1).alias("position"))
-    ranked = counts.join(F.broadcast(positions), [*by, "len"]).select(*counts.columns, "position")
-    return ranked.orderBy(*by, "position", *counts.columns)
+    # Free text can have any number of values, too many for an ordinary ranking window.
+    keyed = counts.withColumn("rarity", -F.col("len"))
+    ranked = with_running_sums(keyed, by, ["rarity"], {"larger": F.lit(1)}, ["earlier"])
+    positions = ranked.select(*counts.columns, (F.col("earlier.larger") + 1).alias("position"))
+    return positions.orderBy(*by, "position", *counts.columns)
 
 
 def _currency_by_stage(stages: Sequence[str]) -> dict[str, Column]:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from patronage.sources.filesystem import read_text
 from patronage.sources.store import Store
 
 Update = Callable[[Store, DataFrame], object]
@@ -28,8 +30,12 @@ def drain(stream: DataFrame, store: Store, update: Update) -> Store:
 
 
 def _writer(stream: DataFrame, store: Store, update: Update) -> DataStreamWriter:
+    offsets = f"{store.path}/_offsets"
+
     def apply_batch(messages: DataFrame, batch_id: int) -> None:
         # After a restart Spark repeats the last batch under the same id, and the store skips it if finished.
-        store.apply(f"batch-{batch_id}", partial(update, store, messages))
+        # The query's id changes if its offsets are lost, so new batches are never taken for those finished ones.
+        query_id = json.loads(read_text(store.spark, f"{offsets}/metadata"))["id"]
+        store.apply(f"batch-{batch_id}-of-{query_id}", partial(update, store, messages))
 
-    return stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{store.path}/_offsets")
+    return stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", offsets)
