@@ -20,6 +20,7 @@ from patronage.plans.feature_job import run_features, run_features_from_files
 from patronage.quality.profiles import customer_profile, transaction_profile
 from patronage.session import start_session
 from patronage.settings import Settings
+from patronage.sources.csv_lines import read_lines
 from patronage.sources.csv_records import MalformedInput
 
 # The few NumPy helpers that run inside tasks travel with them, so executors need not have this package.
@@ -40,6 +41,7 @@ __all__ = [
     "infer_currency",
     "load_customers",
     "load_transactions",
+    "read_lines",
     "remove_orphans",
     "rfm_features",
     "run_all",

@@ -23,6 +23,7 @@ from patronage.plans.end_to_end import run_all, run_with_quarantine
 from patronage.plans.feature_job import run_features_from_files
 from patronage.session import start_session
 from patronage.settings import DEFAULTS, Settings
+from patronage.sources.csv_lines import read_lines
 from patronage.sources.csv_records import MalformedInput
 from patronage.sources.scratch import stage
 from patronage.sources.store import Store
@@ -76,7 +77,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Clean two CSV exports and build the customer feature table."""
-    run_all(spark, args.customers, args.transactions, args.output_dir, settings)
+    if args.quarantine:
+        lines = [read_lines(spark, path) for path in (args.customers, args.transactions)]
+        run_with_quarantine(*lines, args.output_dir, settings)
+    else:
+        run_all(spark, args.customers, args.transactions, args.output_dir, settings)
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -89,12 +94,6 @@ def _features(spark: SparkSession, args: argparse.Namespace, settings: Settings)
     run_features_from_files(spark, args.cleaned_dir, args.output_dir, settings)
 
 
-def _deliveries(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    """Run the whole job on a data folder's delivered CSV lines, quarantining faulty records."""
-    lines = [read_table(spark, args.data_dir, name) for name in ("customer_csv_lines", "transaction_csv_lines")]
-    run_with_quarantine(*lines, args.output_dir, settings)
-
-
 def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Merge one named load of raw Parquet tables into a store; a finished load is skipped."""
     tables = [spark.read.parquet(path) for path in (args.customers, args.transactions) if path]
@@ -142,10 +141,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("run", _run, "customers", "transactions", "output_dir")
+    run = add("run", _run, "customers", "transactions", "output_dir")
+    run.add_argument("--quarantine", action="store_true", help="set faulty lines aside instead of failing")
     add("clean", _clean, "customers", "transactions", "output_dir")
     add("features", _features, "cleaned_dir", "output_dir")
-    add("deliveries", _deliveries, "data_dir", "output_dir")
     load = add("load", _load, "store", "load_name", "customers", job=list(LOAD_JOBS))
     load.add_argument("transactions", nargs="?", help="not needed by the jobs about customers alone")
     stream = add("stream", _stream, "data_dir", "store", job=list(STREAM_JOBS))

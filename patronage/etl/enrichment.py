@@ -63,7 +63,7 @@ def stated_currency() -> Column:
 
 
 def infer_currency(transactions: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fill missing currencies of cleaned transactions from the customer's country. Orphans stay as they are."""
+    """Fill missing currencies of cleaned transactions from the customer's country; adds ``MATCH_COLUMNS``."""
     return fill_home_currency(attach_country(transactions, customers), settings)
 
 

@@ -70,16 +70,16 @@ def clean_tables(
     matched = stage(matched_transactions(raw_transactions, customers, settings, order).drop(*order))
     transactions = declared_first(matched.where(has_customer()).drop(*MATCH_COLUMNS), TRANSACTIONS)
 
-    stages = profiles.STAGES if settings.infer_missing_currency else profiles.STAGES[:1]
+    profiled = matched if settings.infer_missing_currency else matched.drop("currency_inferred")
     reports = {
         "cleaning_audit": partial(audit.cleaning_audit, raw_customers, raw_transactions, settings),
         "reconciliation": partial(audit.reconciliation, raw_transactions, matched),
         "customer_profile": partial(profiles.customer_profile, customers),
         # The currencies and categories, which free text makes unbounded, are listed by their distributions.
-        "transaction_profile": partial(profiles.transaction_statistics, matched, stages),
+        "transaction_profile": partial(profiles.transaction_statistics, profiled),
         "country_distribution": partial(profiles.country_distribution, customers),
-        "currency_distribution": partial(profiles.currency_distribution, matched, stages),
-        "category_distribution": partial(profiles.category_distribution, matched),
+        "currency_distribution": partial(profiles.currency_distribution, profiled),
+        "category_distribution": partial(profiles.category_distribution, profiled),
     }
 
     def publish(name: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Exact profiles and distributions of the cleaned tables. They only report; none fails a job."""
+"""Exact profiles and distributions of the cleaned tables. They only report; none fails a job.
+
+Transactions are described at the stage ``cleaned``. Those that have been through currency inference, and so
+have ``currency_inferred``, are also described at the stage ``inferred``.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.etl.enrichment import stated_currency
+from patronage.functions.columns import named
 from patronage.functions.numbers import round_half_even
 from patronage.operators.joins import with_constants
 from patronage.operators.quantiles import exact_quantiles, median
 from patronage.operators.running import with_running_sums
 from patronage.settings import MISSING
 
-# Transactions are described as cleaned, and again once missing currencies have been inferred.
-STAGES = ("cleaned", "inferred")
-
 PROFILED_COLUMNS = ("customer_id", "amount", "currency", "currency_inferred", "timestamp", "category")
 
 
@@ -35,16 +37,16 @@ def customer_profile(customers: DataFrame) -> DataFrame:
     return totals.select("total_customers", countries.alias("countries"), *totals.columns[1:])
 
 
-def transaction_statistics(matched: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
-    """One row per stage over stored ``matched_transactions``. Amounts are unconverted and mix currencies.
+def transaction_statistics(transactions: DataFrame) -> DataFrame:
+    """One row per stage over stored transactions. Amounts are unconverted and mix currencies.
 
     The stages differ only in their currencies, so everything else is computed once for both.
     """
     missing_currencies = [
         F.struct(F.lit(stage).alias("stage"), F.count_if(currency == MISSING).alias("na_currency_count"))
-        for stage, currency in _currency_by_stage(stages).items()
+        for stage, currency in _currency_by_stage(transactions).items()
     ]
-    totals = matched.agg(
+    totals = transactions.agg(
         F.count("*").alias("total_transactions"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.min("amount").alias("amount_min"),
@@ -55,7 +57,7 @@ def transaction_statistics(matched: DataFrame, stages: Sequence[str] = STAGES) -
         F.count_if(F.col("category") == MISSING).alias("na_category_count"),
         F.array(*missing_currencies).alias("stages"),
     )
-    figures = with_constants(totals, exact_quantiles(matched, {"amount_median": median("amount")}))
+    figures = with_constants(totals, exact_quantiles(transactions, {"amount_median": median("amount")}))
     amounts = ("amount_min", "amount_max", "amount_mean", "amount_median")
     return figures.select("*", F.inline("stages")).select(
         "stage",
@@ -69,16 +71,16 @@ def transaction_statistics(matched: DataFrame, stages: Sequence[str] = STAGES) -
     )
 
 
-def transaction_profile(matched: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
+def transaction_profile(transactions: DataFrame) -> DataFrame:
     """``transaction_statistics`` with the distinct ``currencies`` and ``categories`` as sorted lists.
 
     Each list is a single value. Where free text makes them huge, use the distributions, which have a row each.
     """
-    currencies = {stage: _ascending(currency) for stage, currency in _currency_by_stage(stages).items()}
-    by_stage = F.map_from_arrays(F.lit(list(currencies)), F.array(*currencies.values()))
-    labels = matched.select("currency", "currency_inferred", "category").distinct()
+    currencies = _currency_by_stage(transactions)
+    labels = transactions.select(*named(currencies), "category").distinct()
+    by_stage = F.map_from_arrays(F.lit(list(currencies)), F.array(*(_ascending(F.col(stage)) for stage in currencies)))
     lists = labels.agg(by_stage.alias("currencies"), _ascending(F.col("category")).alias("categories"))
-    statistics = transaction_statistics(matched, stages)
+    statistics = transaction_statistics(transactions)
     counts, others = statistics.columns[:3], statistics.columns[3:]
     return with_constants(statistics, lists).select(
         *counts, F.col("currencies")[F.col("stage")].alias("currencies"), "categories", *others
@@ -92,13 +94,13 @@ def country_distribution(customers: DataFrame) -> DataFrame:
     return listed.select(F.posexplode("countries")).selectExpr("col.*", "pos + 1L AS position")
 
 
-def currency_distribution(matched: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
+def currency_distribution(transactions: DataFrame) -> DataFrame:
     """Transactions per stage and currency, ranked from the most frequent. Ties share a position."""
     views = [
         F.struct(F.lit(stage).alias("stage"), currency.alias("currency"))
-        for stage, currency in _currency_by_stage(stages).items()
+        for stage, currency in _currency_by_stage(transactions).items()
     ]
-    counts = matched.select(F.inline(F.array(*views))).groupBy("stage", "currency").agg(F.count("*").alias("len"))
+    counts = transactions.select(F.inline(F.array(*views))).groupBy("stage", "currency").agg(F.count("*").alias("len"))
     return _ranked_by_size(counts, ["stage"])
 
 
@@ -115,9 +117,10 @@ def _ranked_by_size(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return positions.orderBy(*by, "position", *counts.columns)
 
 
-def _currency_by_stage(stages: Sequence[str]) -> dict[str, Column]:
-    currencies = {"cleaned": stated_currency(), "inferred": F.col("currency")}
-    return {stage: currencies[stage] for stage in stages}
+def _currency_by_stage(transactions: DataFrame) -> dict[str, Column]:
+    if "currency_inferred" not in transactions.columns:
+        return {"cleaned": F.col("currency")}
+    return {"cleaned": stated_currency(), "inferred": F.col("currency")}
 
 
 def _ascending(value: Column) -> Column:

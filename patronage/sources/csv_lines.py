@@ -8,18 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.functions.columns import named
 from patronage.functions.csv_text import field_text, parse_numbers, split_fields
 from patronage.operators.joins import join_lookup
+from patronage.sources.csv_records import number_in_file_order, origin_file, with_origin
 from patronage.sources.scratch import stage
 
 LINE_COLUMNS = ("line_no", "file_name", "line_text")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The files under ``path`` as a table of lines, numbered through all files in the order of their names."""
+    scan = with_origin(spark.read.text(path)).withColumnRenamed("value", "line_text")
+    return number_in_file_order(stage(scan.withColumn("file_name", origin_file())), "line_no").select(*LINE_COLUMNS)
+
+
 def file_headers(lines: DataFrame, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
     """One row per file that describes its first line.
 

@@ -11,7 +11,8 @@ import patronage
 from patronage import MalformedInput, Settings, cli
 from patronage.plans.cleaning_job import read_cleaned_transactions
 from patronage.quality.rejects import split_customers, split_transactions
-from patronage.sources.schemas import TRANSACTIONS
+from patronage.sources.csv_files import read_csv
+from patronage.sources.schemas import CUSTOMER_FEATURES, TRANSACTIONS
 from patronage.sources.tables import read_table
 from tests.support import assert_same_table, defined, rows_of
 
@@ -151,6 +152,14 @@ def test_single_steps_compose_to_the_same_result(spark, exports, features):
     assert_same_table(table.select(*FEATURES), features.table)
 
 
+def test_transactions_can_be_profiled_before_any_customer_is_known(spark, exports):
+    cleaned = patronage.clean_transactions(patronage.load_transactions(spark, exports[1]))
+    profile = patronage.transaction_profile(cleaned)
+    assert rows_of(profile.select("stage", "unique_customers", "currencies", "categories")) == [
+        ("cleaned", 6, ["DKK", "EUR", "NA", "USD"], ["NA", "books", "food", "na", "toys"])
+    ]
+
+
 def test_a_bad_date_in_a_row_that_would_be_dropped_stops_the_job_before_any_write(spark, exports, tmp_path):
     (tmp_path / "customers.csv").write_text(CUSTOMERS + ",US,2020-13-01,,\n")
     arguments = [str(tmp_path / "customers.csv"), exports[1], str(tmp_path / "out")]
@@ -178,8 +187,19 @@ def test_command_line_runs_both_jobs_with_other_settings(spark, exports, tmp_pat
     assert '"total_customers": 2' in caplog.text
 
 
+def test_a_quarantined_first_copy_hides_no_later_one(spark, exports, features, tmp_path):
+    header, records = TRANSACTION_LINES.split("\n", 1)
+    faulty = [",10,1,5.0,EUR,yesterday,Food", ',11,1,5.0,EUR,,"cut of']
+    (tmp_path / "faulty.csv").write_text("\n".join([header, *faulty, records]))
+    assert cli.main(["--quiet", "run", exports[0], str(tmp_path / "faulty.csv"), str(tmp_path), "--quarantine"]) == 0
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).select("line_no", "line_text", "reason")
+    assert rows_of(quarantine) == [(2, faulty[0], "unparseable_date"), (3, faulty[1], "bad_quoting")]
+    assert_same_table(read_csv(spark, str(tmp_path / "customer_features"), CUSTOMER_FEATURES), features.table)
+
+
 def test_every_delivered_record_is_quarantined_or_cleaned(spark, awkward_data, tmp_path):
-    assert cli.main(["--quiet", "deliveries", awkward_data, str(tmp_path)]) == 0
+    lines = [read_table(spark, awkward_data, f"{subject}_csv_lines") for subject in ("customer", "transaction")]
+    patronage.run_with_quarantine(*lines, str(tmp_path))
     quarantined = dict(spark.read.parquet(str(tmp_path / "quarantine")).groupBy("source").count().collect())
     cleaned = {row["source"]: row["rows_in"] for row in report(tmp_path, "cleaning_audit")}
     delivered = defined("csv_file_gate", awkward_data).group_by("source").aggregate([("records", "sum")])
