@@ -1,5 +1,6 @@
 """Streams reach the batch result although batches come out of order and the job is stopped and restarted."""
 
+import shutil
 from datetime import date, datetime
 from functools import partial
 
@@ -108,6 +109,20 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path, awkward_data):
     assert_same_table(store.read("feed_quality"), defined("stream_feed_quality", awkward_data))
 
 
+def test_a_store_restored_without_its_offsets_skips_no_new_message(spark, tmp_path, awkward_data):
+    landing, messages = empty_feeds(tmp_path / "landing"), pq.read_table(f"{awkward_data}/transaction_feed.parquet")
+    update = partial(daily.update_revenue, customers=clean_customers(spark, awkward_data))
+
+    def land_and_drain(half, store_name):
+        pq.write_table(messages[half::2], landing / "transaction_feed.parquet" / f"{half}.parquet")
+        stream = stream_table(spark, str(landing), "transaction_feed")
+        return drain(stream, Store(spark, str(tmp_path / store_name)), update)
+
+    land_and_drain(0, "store")
+    shutil.copytree(tmp_path / "store", tmp_path / "restored", ignore=shutil.ignore_patterns("_offsets"))
+    assert_same_table(daily.daily_revenue(land_and_drain(1, "restored")), defined("stream_daily_revenue", awkward_data))
+
+
 def test_command_line_catches_up_once(spark, tmp_path, awkward_data):
     for _ in range(2):
         assert cli.main(["--quiet", "stream", "daily-revenue", awkward_data, str(tmp_path)]) == 0
