@@ -103,12 +103,11 @@ def _minimise_risk(positives: _Matrix, mixed: _Matrix, terms: int, prior: float)
     for _ in range(_STEPS if positives.size and mixed.size else 0):
         on_positives, on_mixed = positives.times(weights) + bias, mixed.times(weights) + bias
         harmless_risk = np.logaddexp(0, on_mixed).mean() - prior * np.logaddexp(0, on_positives).mean()
-        gradient = mixed.mean_gradient(sigmoid(on_mixed), terms)
-        gradient -= prior * positives.mean_gradient(sigmoid(on_positives), terms)
-        if harmless_risk < 0:
-            gradient = -gradient
-        else:
-            gradient += prior * positives.mean_gradient(sigmoid(on_positives) - 1, terms)
+        gradient = prior * positives.mean_gradient(sigmoid(on_positives) - 1, terms)
+        # The risk on harmless text counts as max(0, estimate), so nothing is gained by pushing it further.
+        if harmless_risk > 0:
+            gradient += mixed.mean_gradient(sigmoid(on_mixed), terms)
+            gradient -= prior * positives.mean_gradient(sigmoid(on_positives), terms)
 
         velocity = _MOMENTUM * velocity + gradient
         shrinkage = _SPARSITY * prior / positives.size / (1 - _MOMENTUM)
