@@ -23,7 +23,7 @@ _BELIEF = ((0.35, 0.45, 0.2), (0.01, 0.79, 0.2))
 _BELIEVED_GOOD_SHARE = 0.8
 
 # The belief weighs as much as these rows plus this share of the corpus.
-_BELIEF_ROWS, _BELIEF_SHARE = 10, 0.02
+_BELIEF_ROWS, _BELIEF_SHARE = 10, 0.002
 
 _TOLERANCE, _MAX_PASSES = 1e-7, 10_000
 

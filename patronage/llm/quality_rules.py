@@ -40,6 +40,7 @@ RULES = {
     "capitals": Rule("n_capitals > 0.4 * word_chars", "n_capitals < 0.15 * word_chars"),
     "odd_words": Rule("n_odd_words > 0.3 * n_words", "n_odd_words < 0.1 * n_words"),
     "vocabulary": Rule("n_distinct_words < pow(n_words, 0.65)", "n_distinct_words > pow(n_words, 0.8)"),
+    "doubled_words": Rule("n_doubled_words > 0.2 * n_words", "n_doubled_words < 0.05 * n_words"),
     "repeated_lines": Rule("n_dup_lines > 0.3 * n_lines", "n_lines > 1 AND n_dup_lines = 0"),
     "repeated_passages": Rule("n_repeat_words > 0.2 * n_words", "n_repeat_words < 0.05 * n_words"),
 }
@@ -56,9 +57,9 @@ _COUNTED = {
 def with_text_signals(docs: DataFrame) -> DataFrame:
     """Add the counts that rules vote on, all of them 0 for a null or empty text.
 
-    ``n_words``, ``n_distinct_words`` and ``word_chars`` (code points in words); ``n_symbols``, ``n_non_letters``,
-    ``n_capitals`` and ``n_odd_words``; ``n_lines`` that hold a word and ``n_dup_lines`` that equal an earlier one;
-    ``n_repeat_words``, the words in any window of five that the text has more than once.
+    ``n_words``, ``n_distinct_words``, ``n_doubled_words`` that equal the word before, and ``word_chars`` (code points
+    in words); ``n_symbols``, ``n_non_letters``, ``n_capitals`` and ``n_odd_words``; ``n_lines`` that hold a word and
+    ``n_dup_lines`` that equal an earlier one; ``n_repeat_words``, those in any window of five that occurs twice.
     """
     text = or_empty("text")
 
@@ -66,6 +67,7 @@ def with_text_signals(docs: DataFrame) -> DataFrame:
         counts = {
             "n_words": F.size(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_doubled_words": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
             "word_chars": F.length(F.array_join(words, "")),
             **{name: count_matches(text, pattern) for name, pattern in _COUNTED.items()},
             "n_lines": F.size(lines),
