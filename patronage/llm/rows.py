@@ -58,7 +58,8 @@ def rejoin(docs: DataFrame, entries: DataFrame, results: Sequence[str] = ()) ->
     so often that it would overload a task does a second shuffle spread it out again.
     """
     entries = stage(entries.select("row_key", "row_no", *results))
-    distinct = keep_first(docs.select(row_key(docs).alias("row_key"), whole_row()), ["row_key"], ["row_key"])
+    # The key must come last. Catalyst doubles what it infers about it for each column that is unpacked after it.
+    distinct = keep_first(docs.select(whole_row(), row_key(docs).alias("row_key")), ["row_key"], ["row_key"])
     if hot_key_splits(entries, "row_key"):
         return unpacked(join_lookup(entries, distinct, "row_key", spread_by="row_no"), results)
     return unpacked(distinct.join(entries, "row_key"), results)
