@@ -27,9 +27,12 @@ def best_fit_decreasing(sizes: Sequence[int], capacity: int, max_bins: int | Non
     return bins
 
 
-def even_capacity(sizes: Sequence[int], bins: int) -> int:
-    """An equal share for each bin, after every item that exceeds it has taken a bin of its own."""
-    total = sum(sizes)
+def even_capacity(sizes: Sequence[int], bins: int, total: int | None = None) -> int:
+    """An equal share for each bin, after every item that exceeds it has taken a bin of its own.
+
+    Given the ``total`` of all items, the ``sizes`` of as many of the largest as there are bins are enough.
+    """
+    total = total or sum(sizes)
     for size in sorted(sizes, reverse=True):
         if size * bins <= total:
             break

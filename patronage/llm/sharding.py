@@ -83,8 +83,9 @@ def _into_equal(groups: DataFrame, shards: int, lane_items: int) -> DataFrame:
     """Pack the groups into parcels until these fit in one lane, and that lane into the shards."""
     lane_items = max(lane_items, _ITEMS_PER_SHARD * shards)
     count, total = groups.agg(F.count("*"), F.sum("size")).first()
+    largest = [group.size for group in groups.orderBy(F.desc("size")).take(shards)]
     # All but one of a lane's parcels are over half full, so a round leaves half a lane, plus one for each lane.
-    parcel = 4 * (total or 0) // lane_items + 1
+    parcel = 4 * shards * even_capacity(largest, shards, total) // lane_items + 1
     rounds, items = [], groups
     while not rounds or count > lane_items:
         rounds.append(_pack(items, -(-count // lane_items), lambda sizes: best_fit_decreasing(sizes, parcel)))
