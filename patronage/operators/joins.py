@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from patronage.session import shuffle_width
 
@@ -15,11 +15,9 @@ from patronage.session import shuffle_width
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED = 3
 
-# Keys beyond these hold under 0.4% of the rows each; adaptive execution splits them further if need be.
-_MAX_HOT_KEYS = 256
-
 # A Bloom filter has at most 2**22 words. It passes 0.3% of other rows at 10 million keys, 9% at 50 million.
 _FILTER_WORD_BITS = 22
+KEYS_PER_FILTER = 2**24
 
 
 def with_constants(rows: DataFrame, constants: DataFrame) -> DataFrame:
@@ -47,11 +45,11 @@ def join_lookup(
     if fits_broadcast(lookup):
         return facts.join(lookup, key, how)
 
-    parts = F.lit(1)
-    if splits := hot_key_splits(key_source or facts, key):
-        hot_keys = F.lit(list(splits)).cast(ArrayType(facts.schema[key].dataType))
-        hot_parts = F.element_at(F.map_from_arrays(hot_keys, F.lit(list(splits.values()))), F.col(key))
-        parts = F.when(F.col(key).isin(list(splits)), hot_parts).otherwise(1)
+    # Rounded to powers of two, the parts of any number of hot keys take only a few lookups in hash sets.
+    keys_by_parts = defaultdict(list)
+    for hot_key, count in hot_key_splits(key_source or facts, key).items():
+        keys_by_parts[2 ** (count - 1).bit_length()].append(hot_key)
+    parts = F.coalesce(*(F.when(F.col(key).isin(keys), count) for count, keys in keys_by_parts.items()), F.lit(1))
     # Facts without a key match nothing, so they can go anywhere.
     salt = F.when(F.col(key).isNull(), F.hash(spread_by)).otherwise(F.pmod(F.hash(spread_by), parts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
@@ -59,23 +57,33 @@ def join_lookup(
 
 
 def matching(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows whose key is in ``wanted``: a semi join that scans history but shuffles little of it.
+    """The ``stored`` rows whose key is in ``wanted``: a semi join that shuffles little of a large table.
 
-    Where the wanted keys are too many to broadcast, a Bloom filter of fixed size is broadcast in their place
-    and removes most stored rows ahead of the exact join. Neither side should have a hot key.
+    Neither side should have a hot key.
     """
     keys = wanted.select(*key)
     if not fits_broadcast(keys) and not fits_broadcast(stored):
-        code = F.xxhash64(*key)
-        word = F.shiftrightunsigned(code, 64 - _FILTER_WORD_BITS)
-        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(code, F.lit(i))) for i in range(3))
-        mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
-        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-        stored = stored.join(F.broadcast(words), may_match, "left_semi")
+        stored = probably_matching(stored, keys)
     return stored.join(keys, list(key), "left_semi").select(stored.columns)
 
 
+def probably_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Without any shuffle of ``stored``, its rows that match ``keys``, a table of key columns, and a few others.
+
+    Where the keys are too many to broadcast, a Bloom filter of fixed size is broadcast in their place.
+    """
+    if fits_broadcast(keys):
+        return stored.join(keys, keys.columns, "left_semi").select(stored.columns)
+    code = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned(code, 64 - _FILTER_WORD_BITS)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(code, F.lit(i))) for i in range(3))
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    alike = keys.select(*(F.col(name).cast(stored.schema[name].dataType) for name in keys.columns))
+    words = alike.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return stored.join(F.broadcast(words), may_match, "left_semi")
+
+
 def without_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The ``rows``, one per key, whose key is not in ``stored``."""
     known = stored.select(key)
@@ -91,9 +99,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_key_splits(rows: DataFrame, key: str) -> dict[object, int]:
-    """Into how many parts to cut each hot key, so that a part fills about an eighth of a partition."""
+    """Into how many parts to cut each hot key, so that a part fills about an eighth of a partition.
+
+    A hot key fills a quarter of a partition or more, so there are at most four for each shuffle partition.
+    """
     counts = rows.select(key).dropna().sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
     shares = with_constants(counts, counts.agg(F.sum("count").alias("total")))
     parts = F.floor(F.col("count") / F.col("total") * 8 * shuffle_width(rows.sparkSession))
     hot = shares.where((F.col("count") >= _MIN_SAMPLED) & (parts > 1)).select(key, parts.alias("parts"))
-    return dict(hot.orderBy(F.desc("parts")).take(_MAX_HOT_KEYS))
+    return dict(hot.collect())

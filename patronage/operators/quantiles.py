@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import named
 
 # Buckets are 0.1% wide on a logarithmic scale: some thousands for money, 1.5 million for all doubles.
 _BUCKETS_PER_LOG_UNIT = 1024
+_PARTS_PER_BUCKET = 2**16
 
 
 class Quantile(NamedTuple):
@@ -37,18 +38,27 @@ def median(column: str) -> Quantile:
     return Quantile(column, 0.5, (0.0, 0.5))
 
 
-def exact_quantiles(rows: DataFrame, wanted: Mapping[str, Quantile], by: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame,
+    wanted: Mapping[str, Quantile],
+    by: Sequence[str] = (),
+    *,
+    weight: str | None = None,
+    refine: bool = False,
+) -> DataFrame:
     """One row per group with a value, holding each wanted quantile of its non-null values as a double.
 
     Without ``by`` there is always one row. ``rows`` is read twice, so it should be stored or checkpointed.
     One row per group and quantile is broadcast: group by things that are few, such as countries or months.
+    Each row counts as often as its ``weight`` column says. For values that are not cents or counts, and so may
+    all differ, ``refine`` divides the bucket once more before any values are ranked.
     """
     columns = list(dict.fromkeys(quantile.column for quantile in wanted.values()))
     measures = F.array(*(F.col(name).cast("double") for name in columns))
     values = (
-        rows.select(*by, F.posexplode(measures).alias("measure", "value"))
+        rows.select(*by, F.expr(f"{weight or 1} AS weight"), F.posexplode(measures).alias("measure", "value"))
         .where("value IS NOT NULL")
-        .withColumn("bucket", F.expr(f"rint(signum(value) * log1p(abs(value)) * {_BUCKETS_PER_LOG_UNIT})"))
+        .withColumn("bucket", _bucket(_BUCKETS_PER_LOG_UNIT))
     )
     targets = ", ".join(
         f"({number}, {columns.index(quantile.column)}, {quantile.fraction!r}D, {nudge!r}D)"
@@ -62,20 +72,32 @@ def exact_quantiles(rows: DataFrame, wanted: Mapping[str, Quantile], by: Sequenc
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     buckets = (
         values.groupBy(*by, "measure", "bucket")
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .withColumns({"through": F.sum("count").over(ascending), "total": F.sum("count").over(whole)})
         .selectExpr("*", f"inline(array({targets})) AS (number, of_measure, fraction, nudge)")
         .withColumn("index", F.expr("floor((total - 1) * fraction + nudge) - (through - count)"))
         .where("measure = of_measure AND index >= 0 AND index < count")
-        .select(key, "number", "nudge", "index")
-    )
-    found = (
-        values.select(key, *by, "value")
-        .join(F.broadcast(buckets), "key")
-        .groupBy(*by, "number", "nudge", "index", "value")
-        .count()
-        .withColumn("through", F.sum("count").over(Window.partitionBy(*by, "number", "nudge").orderBy("value")))
-        .where("index >= through - count AND index < through")
+        .select(key, F.struct(*by, "number", "nudge").alias("target"), "index")
     )
+    candidates = values.select(key, "value", "weight").join(F.broadcast(buckets), "key")
+    if refine:
+        candidates = candidates.withColumn("part", _bucket(_BUCKETS_PER_LOG_UNIT * _PARTS_PER_BUCKET))
+        candidates = candidates.drop("index").join(F.broadcast(_holding_index(candidates, "part")), ["target", "part"])
+    found = _holding_index(candidates, "value").select("target.*", "value")
     results = {name: F.expr(f"avg(value) FILTER (WHERE number = {number})") for number, name in enumerate(wanted)}
     return found.groupBy(*by).agg(*named(results))
+
+
+def _bucket(per_log_unit: int) -> Column:
+    return F.expr(f"rint(signum(value) * log1p(abs(value)) * {per_log_unit})")
+
+
+def _holding_index(candidates: DataFrame, step: str) -> DataFrame:
+    """For each target, the ``step`` that holds its ``index``, and the index within that step."""
+    return (
+        candidates.groupBy("target", "index", step)
+        .agg(F.sum("weight").alias("count"))
+        .withColumn("through", F.sum("count").over(Window.partitionBy("target").orderBy(step)))
+        .where("index >= through - count AND index < through")
+        .selectExpr("target", step, "index - (through - count) AS index")
+    )

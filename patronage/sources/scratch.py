@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from patronage.functions.columns import named
 from patronage.sources.filesystem import TemporaryFolder
 
 _block: ContextVar[ExitStack | None] = ContextVar("short_lived_scratch", default=None)
@@ -51,14 +52,25 @@ def short_lived_scratch() -> Iterator[None]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage. Best where every reader needs most of the columns."""
+    """Compute ``rows`` now and cut their lineage. Best where every reader needs most of the columns.
+
+    Spark's own checkpoints cannot be given up on demand, so inside ``short_lived_scratch`` the rows are staged.
+    """
+    if _block.get():
+        return stage(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` now into Parquet, so that readers prune columns and joins know the true size."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(divided_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, object]]:
+    """As ``stage``, and also compute aggregates of the rows while they are written, which saves a pass."""
+    observation = Observation()
+    return stage(rows.observe(observation, *named(aggregates))), observation.get

@@ -33,13 +33,20 @@ def spark_at_scale(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_data(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample_data(data_root):
+    return f"{data_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -90,6 +90,15 @@ def test_salted_join_spreads_a_hot_key(spark_with_all_tasks, hot_key):
     assert largest_task_share(join_lookup(facts, lookup, "key", "left", spread_by="id")) < 0.25
 
 
+def test_the_number_of_salted_keys_follows_the_shuffle_width(spark):
+    session = spark.newSession()
+    facts = session.range(600_000).selectExpr("id % 300 AS key")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    assert hot_key_splits(facts, "key") == {}
+    session.conf.set("spark.sql.shuffle.partitions", "400")
+    assert len(hot_key_splits(facts, "key")) == 300
+
+
 def test_few_new_rows_are_checked_against_many_stored_keys(spark):
     rows = frame(spark, "note string, id bigint", [("old", 5), ("new", -1)])
     assert rows_of(without_keys(rows, spark.range(3_000_000), "id")) == [("new", -1)]
@@ -119,12 +128,14 @@ def test_filtering_on_a_search_result_keeps_the_plan_small(spark):
     assert len(plan_of(with_search_position(rows, "found", "items", "value", 255).where("found > 3"))) < 5000
 
 
-def test_quantiles_are_exact_for_every_group(spark):
+@pytest.mark.parametrize("refine", [False, True])
+def test_quantiles_are_exact_for_every_group(spark, refine):
     dice = random.Random(1)
     groups = {
         "four": [1.0, 2.0, 3.0, 4.0],
         "one": [7.5],
         "one bucket": [1 + dice.random() * 1e-9 for _ in range(200)],
+        "one bucket in parts": [1 + dice.random() * 1e-4 for _ in range(200)],
         "signed": [dice.uniform(-1, 1) * 10 ** dice.randrange(-5, 300) for _ in range(501)],
         "tied": [0.0] * 400 + [-0.0] * 50 + [5.0] * 113,
         None: [1.0, 2.0, math.inf],
@@ -132,7 +143,7 @@ def test_quantiles_are_exact_for_every_group(spark):
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("nulls", None)]
     fractions = (0, 0.2, 0.5, 0.8, 1)
     wanted = {f"q{i}": nearest_rank("value", q) for i, q in enumerate(fractions)} | {"median": median("value")}
-    found = exact_quantiles(frame(spark, "name string, value double", rows), wanted, ["name"])
+    found = exact_quantiles(frame(spark, "name string, value double", rows), wanted, ["name"], refine=refine)
     assert {name: quantiles for name, *quantiles in found.collect()} == {
         name: [*(sorted(values)[math.floor((len(values) - 1) * q + 0.5)] for q in fractions), statistics.median(values)]
         for name, values in groups.items()

@@ -34,6 +34,12 @@ def test_a_block_removes_its_own_folders_and_nothing_else(session, tmp_path):
     assert {before, after, tmp_path / "of another job"} <= set(tmp_path.iterdir())
 
 
+def test_no_checkpoint_outlives_its_block(session, tmp_path):
+    with short_lived_scratch():
+        assert checkpoint(session.range(3)).count() == 3
+    assert not [path for path in tmp_path.rglob("*") if path.is_file()]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
