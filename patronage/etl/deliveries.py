@@ -32,9 +32,11 @@ class Delivery:
     def parse(cls, lines: DataFrame, source: str) -> Delivery:
         """Check each file's header against the source's schema, and parse every record once."""
         schema = _SCHEMAS[source]
-        headers = file_headers(lines, schema, _OPTIONAL_COLUMNS)
+        headers = file_headers(lines, schema)
+        optional = [F.get("optional", place).alias(name) for place, name in enumerate(_OPTIONAL_COLUMNS)]
         reason = F.coalesce("fault", F.when(unparseable_time(schema).isNotNull(), "unparseable_date"))
-        return cls(source, headers, stage(parse_records(lines, headers, schema).withColumn("reason", reason)))
+        records = parse_records(lines, headers, schema, _OPTIONAL_COLUMNS).drop("malformed_text")
+        return cls(source, headers, stage(records.select("*", *optional, reason.alias("reason")).drop("optional")))
 
     def readable(self) -> DataFrame:
         """The typed but uncleaned records, with their line number and file."""

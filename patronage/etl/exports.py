@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.etl.cleaning import unparseable_time
-from patronage.sources.csv_files import FAULT, scan_export
-from patronage.sources.csv_records import ORIGIN, MalformedInput, number_in_file_order, origin_file
+from patronage.sources.csv_files import load_csv
 from patronage.sources.schemas import RAW_CUSTOMERS, RAW_TRANSACTIONS
-from patronage.sources.scratch import stage
-
-_FAULTS_SHOWN = 5
 
 
 def load_customers(spark: SparkSession, path: str, order_column: str = "row_no") -> DataFrame:
@@ -33,20 +28,5 @@ def load_transactions(spark: SparkSession, path: str, order_column: str = "row_n
 
 
 def _load(spark: SparkSession, path: str, schema: StructType, order_column: str) -> DataFrame:
-    scanned = scan_export(spark, path, schema)
-    if order_column.lower() in map(str.lower, scanned.columns):
-        raise MalformedInput(f"{path} already has a column {order_column}; choose another order_column.")
     bad_time = F.concat(F.lit("malformed date or time: "), unparseable_time(schema))
-    try:
-        # The text is parsed once; the check and all later passes read only the columns that they need.
-        records = stage(scanned.withColumn(FAULT, F.coalesce(FAULT, bad_time)))
-    except Py4JJavaError as error:
-        if "Unescaped quote character" in str(error):
-            raise MalformedInput(f"A quote in {path} is misplaced.") from error
-        raise
-
-    faulty = records.where(F.col(FAULT).isNotNull())
-    if examples := faulty.orderBy(*ORIGIN).select(origin_file(), FAULT).take(_FAULTS_SHOWN):
-        listed = "".join(f"\n  {file}: {fault!r}" for file, fault in examples)
-        raise MalformedInput(f"{path} has {faulty.count()} malformed record(s), such as:{listed}")
-    return number_in_file_order(records.drop(FAULT), order_column)
+    return load_csv(spark, path, schema, order_column, [bad_time])

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _NON_FINITE = r"(?i:[+-]?inf(?:inity)?|nan)"
@@ -24,6 +25,22 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line has an odd number of quotes, and so cannot be a whole record."""
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return line.contains('"') & (quotes % 2 == 1)
+
+
+def opens_field(line: Column) -> Column:
+    """Whether a line can be the start of a record, up to a line break inside quotes."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
+def closes_field(line: Column) -> Column:
+    """Whether a line can be the rest of a record, from a line break inside quotes on."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
+
+
 def field_text(field: Column) -> Column:
     """The text of one field. An unquoted empty field is null, a quoted one is empty text."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

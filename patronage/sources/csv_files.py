@@ -1,59 +1,57 @@
 """Headered CSV files: a sink, a typed source, and a validating source for raw exports.
 
 Values come back as they were written: null and empty text stay apart, and padding, commas, quotes,
-backslashes and line breaks are kept. Spark binds a schema to CSV columns by position, so the readers group
-files by their header and bind each group by name.
+backslashes and line breaks are kept. Columns are bound by the names in each file's header, which executors read.
 """
 
 from __future__ import annotations
 
-import csv
-from collections import defaultdict
+import json
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from patronage.functions.columns import verbatim
-from patronage.functions.csv_text import parse_numbers
-from patronage.sources.csv_records import ORIGIN, MalformedInput, has_line_breaks, read_records, with_origin
-from patronage.sources.filesystem import read_first_line, size_of
-
-# The column in which ``scan_export`` says what is wrong with a record.
-FAULT = "_fault"
-
-# A file with line breaks inside its fields is read by a single task up to this size, and divided beyond it.
-WHOLE_FILE_BYTES = 512 * 2**20
+from patronage.sources.csv_lines import file_headers, parse_records
+from patronage.sources.csv_records import MalformedInput, read_records
+from patronage.sources.filesystem import create_text, is_file, read_text
+from patronage.sources.scratch import stage_observing
 
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    # Keeps files well under WHOLE_FILE_BYTES, so that they are cheap to read again.
+    # Keeps each file small enough for one task to read back.
     "maxRecordsPerFile": 2_000_000,
 }
 
-# With its default null marker Spark reads "" as null. A marker of Unicode non-characters keeps it empty.
-_READ_OPTIONS = {"escape": '"', "nullValue": "\ufdd0null\ufdd0", "unescapedQuoteHandling": "RAISE_ERROR"}
-
-_HEADER_READERS = 32
+_READ_BACK_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    # With its default null marker Spark reads "" as null. A marker of Unicode non-characters keeps it empty.
+    "nullValue": "\ufdd0null\ufdd0",
+}
 
+# The file in which ``write_csv`` lists the columns of a finished folder. Spark's readers pass over it.
+_COLUMNS_FILE = "_columns.json"
 
-class _Layout(NamedTuple):
-    header: tuple[str, ...]
-    is_large: bool
+_FAULTS_SHOWN, _CHARACTERS_SHOWN = 5, 200
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with headered CSV files. Sorted rows stay sorted in file-name order."""
     rows.write.options(**_WRITE_OPTIONS).csv(path, mode="overwrite")
+    create_text(rows.sparkSession, f"{path}/{_COLUMNS_FILE}", json.dumps(rows.columns))
 
 
 def write_export(rows: DataFrame, path: str, order: Sequence[str]) -> None:
@@ -64,31 +62,53 @@ def write_export(rows: DataFrame, path: str, order: Sequence[str]) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read cleaned CSV files: the columns of ``schema``, then any others as text.
 
-    A value that does not fit its type fails the action that meets it.
+    A folder that ``write_csv`` made needs no validation and is read in place. Any other files are loaded and
+    checked by ``load_csv``, and a value that does not fit its type is refused.
     """
-    parts = [
-        _read_files(spark, files, _in_header_order(header, schema), is_large)
-        for (header, is_large), files in _files_by_layout(spark, path, schema).items()
-    ]
-    return declared_first(_union(parts).drop(*ORIGIN), schema)
+    if is_file(spark, f"{path}/{_COLUMNS_FILE}"):
+        types = {field.name: field.dataType for field in schema}
+        names = json.loads(read_text(spark, f"{path}/{_COLUMNS_FILE}"))
+        _check_header(path, names, schema)
+        as_written = StructType([StructField(name, types.get(name, StringType())) for name in names])
+        return declared_first(spark.read.options(**_READ_BACK_OPTIONS).csv(path, as_written), schema)
+
+    untyped = [field for field in schema if field.dataType not in (StringType(), LongType(), DoubleType())]
+    casts = {field.name: F.col(field.name).try_cast(field.dataType) for field in untyped}
+    faults = [F.when(cast.isNull(), F.concat(F.lit(f"malformed {name}: "), name)) for name, cast in casts.items()]
+    return load_csv(spark, path, schema, "_line_no", faults).withColumns(casts).drop("_line_no")
 
 
-def scan_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read raw CSV files as ``read_csv`` does, but describe bad records rather than fail on them.
+def load_csv(spark: SparkSession, path: str, schema: StructType, order: str, faults: Sequence[Column]) -> DataFrame:
+    """Check and store every record: the columns of ``schema`` with numbers typed, any others, and ``order``.
 
-    Each record has its ``ORIGIN`` and a ``FAULT``, which is null unless it has the wrong number of fields or a
-    malformed number. A misplaced quote fails the scan, because the records after it cannot be told apart.
+    ``order`` rises by file name, then by place in the file. Each of ``faults`` is a further check on a record's
+    values, and gives a complaint or null.
+
+    Raises:
+        MalformedInput: On a bad header, a misplaced quote, a wrong number of fields, or a malformed value.
     """
-    parts = [
-        _read_files(spark, files, _in_header_order([*header, FAULT]), is_large)
-        for (header, is_large), files in _files_by_layout(spark, path, schema).items()
-    ]
-    numbers = parse_numbers(schema, non_finite=True)
-    faults = [F.concat(F.lit("wrong number of fields: "), F.col(FAULT))] + [
-        F.when((F.col(name) != "") & number.isNull(), F.concat(F.lit(f"malformed {name}: "), F.col(name)))
-        for name, number in numbers.items()
-    ]
-    return declared_first(_union(parts).withColumns({**numbers, FAULT: F.coalesce(*faults)}), schema)
+    lines, leading = read_records(spark, path)
+    headers = file_headers(leading, schema)
+    others = _other_columns(headers, schema)
+    if order.lower() in map(str.lower, [*schema.names, *others]):
+        raise MalformedInput(f"{path} already has a column {order}; choose another order_column.")
+
+    records = parse_records(lines, headers, schema, others, non_finite=True)
+    # The text is parsed once, and all later passes read only the columns that they need.
+    stored, seen = stage_observing(
+        records.select(
+            *schema.names,
+            *(F.get("optional", i).alias(f"other_{i}") for i in range(len(others))),
+            "line_no",
+            _complaint(faults).alias("complaint"),
+        ),
+        faulty=F.count("complaint"),
+    )
+    if seen["faulty"]:
+        examples = stored.dropna(subset="complaint").orderBy("line_no").select("complaint").take(_FAULTS_SHOWN)
+        listed = "".join(f"\n  {complaint!r}" for (complaint,) in examples)
+        raise MalformedInput(f"{path} has {seen['faulty']} malformed record(s), such as:{listed}")
+    return stored.drop("complaint").toDF(*schema.names, *others, order)
 
 
 def declared_first(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -97,48 +117,31 @@ def declared_first(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*schema.names, *map(verbatim, others))
 
 
-def _read_files(spark: SparkSession, files: list[str], schema: StructType, is_large: bool) -> DataFrame:
-    """The records with their ``ORIGIN``. Where ``schema`` has a ``FAULT``, the files are not trusted."""
-    is_raw = FAULT in schema.names
-    options = _READ_OPTIONS | ({"columnNameOfCorruptRecord": FAULT} if is_raw else {"mode": "FAILFAST"})
-    multiline = has_line_breaks(spark, files) if is_raw or is_large else True
-    if multiline and is_large:
-        fields = F.from_csv("text", schema.toDDL(), options)
-        return read_records(spark, files).select(*ORIGIN, F.inline(F.array(fields)))
-    return with_origin(spark.read.options(**options).csv(files, schema, header=True, multiLine=multiline))
-
-
-def _files_by_layout(spark: SparkSession, path: str, schema: StructType) -> dict[_Layout, list[str]]:
-    """The non-empty files under ``path``, grouped so that each group can be read alike. Reads only first lines."""
-
-    def layout_of(file: str) -> _Layout | None:
-        line = read_first_line(spark, file)
-        if line is None:
-            return None
-        header = tuple(next(csv.reader([line.removeprefix("\ufeff")])))
-        if missing := [name for name in schema.names if name not in header]:
-            raise MalformedInput(f"The header of {file} lacks {', '.join(missing)}.")
-        if len({name.lower() for name in header}) < len(header):
-            raise MalformedInput(f"The header of {file} repeats a name.")
-        return _Layout(header, size_of(spark, file) > WHOLE_FILE_BYTES)
-
-    files = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
-    groups = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, layout in zip(files, pool.map(layout_of, files)):
-            if layout:
-                groups[layout].append(_without_wildcards(file))
-    return groups or {_Layout(tuple(schema.names), is_large=False): [path]}
-
-
-def _without_wildcards(path: str) -> str:
-    return "".join("\\" + letter if letter in "\\*?[]{}" else letter for letter in path)
-
-
-def _in_header_order(header: Sequence[str], declared: StructType | None = None) -> StructType:
-    types = {field.name: field.dataType for field in declared or ()}
-    return StructType([StructField(name, types.get(name, StringType())) for name in header])
-
-
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+def _other_columns(headers: DataFrame, schema: StructType) -> list[str]:
+    """The undeclared columns in order of appearance. One row is collected per distinct header, not per file."""
+    layouts = sorted(headers.groupBy("names").agg(F.min("file_name").alias("file")).select("file", "names").collect())
+    for file, names in layouts:
+        _check_header(file, names, schema)
+    others = list(dict.fromkeys(name for _, names in layouts for name in names if name not in schema.names))
+    if len({name.lower() for name in others}) < len(others):
+        raise MalformedInput(f"The headers spell a column in different cases: {', '.join(others)}.")
+    return others
+
+
+def _check_header(file: str, names: Sequence[str] | None, schema: StructType) -> None:
+    if names is None:
+        raise MalformedInput(f"A quote in the header of {file} is misplaced or never closed.")
+    if missing := [name for name in schema.names if name not in names]:
+        raise MalformedInput(f"The header of {file} lacks {', '.join(missing)}.")
+    if len({name.lower() for name in names}) < len(names):
+        raise MalformedInput(f"The header of {file} repeats a name.")
+
+
+def _complaint(faults: Sequence[Column]) -> Column:
+    fault, file, record = F.col("fault"), F.col("file_name"), F.substring("line_text", 1, _CHARACTERS_SHOWN)
+    return (
+        F.when(fault.isNull(), F.concat(F.coalesce(*faults, F.lit(None)), F.lit(" in "), file))
+        .when(fault == "bad_quoting", F.format_string("A quote in %s is misplaced or unclosed: %s", file, record))
+        .when(fault == "wrong_field_count", F.format_string("wrong number of fields: %s in %s", record, file))
+        .otherwise(F.format_string("%s: %s in %s", F.regexp_replace(fault, "^(.*?)_", "$1 "), "malformed_text", file))
+    )

@@ -1,7 +1,8 @@
-"""Delivered CSV files held as a table of lines (``line_no``, ``file_name``, ``line_text``).
+"""CSV files held as a table with one row per record (``line_no``, ``file_name``, ``line_text``).
 
-Each file has its own header and so its own column order. Every line is parsed on its own, so one faulty
-record cannot swallow its neighbours and a large file spreads over many tasks.
+Each file has its own header and so its own column order. Every record is parsed on its own, so a faulty one
+cannot swallow its neighbours and a large file spreads over many tasks. Strict loading, the quarantine and the
+file gate all parse here, so they agree on what is readable.
 """
 
 from __future__ import annotations
@@ -15,23 +16,21 @@ from pyspark.sql.types import StructType
 from patronage.functions.columns import named
 from patronage.functions.csv_text import field_text, parse_numbers, split_fields
 from patronage.operators.joins import join_lookup
-from patronage.sources.csv_records import number_in_file_order, origin_file, with_origin
+from patronage.sources.csv_records import read_records
 from patronage.sources.scratch import stage
 
 LINE_COLUMNS = ("line_no", "file_name", "line_text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path`` as a table of lines, numbered through all files in the order of their names."""
-    scan = with_origin(spark.read.text(path)).withColumnRenamed("value", "line_text")
-    return number_in_file_order(stage(scan.withColumn("file_name", origin_file())), "line_no").select(*LINE_COLUMNS)
+    """The files under ``path`` as such a table. A record with line breaks inside its quotes is one row."""
+    return read_records(spark, path).every
 
 
-def file_headers(lines: DataFrame, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
-    """One row per file that describes its first line.
+def file_headers(lines: DataFrame, schema: StructType) -> DataFrame:
+    """One row per file with the ``names`` in its first record, which are null if it is badly quoted.
 
-    ``header_ok`` says that it is well quoted, names every column of ``schema`` and repeats no name.
-    ``places`` holds the zero-based place of each required and optional column, -1 for an absent one.
+    ``header_ok`` says that it names every column of ``schema`` and repeats no name.
     """
     first_lines = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header")
@@ -40,38 +39,42 @@ def file_headers(lines: DataFrame, schema: StructType, optional: Sequence[str] =
     headers = first_lines.withColumn("names", F.transform(fields, lambda name: F.nvl(field_text(name), F.lit(""))))
     complete = F.size(F.array_except(F.lit(schema.names), "names")) == 0
     unique = F.size(F.array_distinct("names")) == F.size("names")
-    places = {name: (F.array_position("names", name) - 1).cast("int") for name in [*schema.names, *optional]}
-    return stage(
-        headers.select(
-            "file_name",
-            "header_line_no",
-            (F.col("names").isNotNull() & complete & unique).alias("header_ok"),
-            F.size("names").alias("width"),
-            F.struct(*named(places)).alias("places"),
-        )
-    )
+    return stage(headers.withColumn("header_ok", F.col("names").isNotNull() & complete & unique).drop("header"))
 
 
-def parse_records(lines: DataFrame, headers: DataFrame, schema: StructType) -> DataFrame:
-    """One row per non-empty line after a header: the line, its typed values and its ``fault``.
+def parse_records(
+    lines: DataFrame, headers: DataFrame, schema: StructType, optional: Sequence[str] = (), *, non_finite: bool = False
+) -> DataFrame:
+    """One row per non-empty record after a header: the record, its values with numbers typed, and its ``fault``.
 
     The fault is null for a readable record. Otherwise it is the first of ``bad_header``, ``bad_quoting``,
-    ``wrong_field_count`` and ``malformed_<column>`` that applies, and the values mean nothing.
+    ``wrong_field_count`` and ``malformed_<column>`` that applies, the last with its ``malformed_text``, and the
+    values mean nothing. The array ``optional`` holds the texts of the columns of those names, null where a file
+    lacks one. ``non_finite`` is as in ``parse_numbers``.
     """
-    names = headers.schema["places"].dataType.names
+    wanted = [*schema.names, *optional]
+    places = {f"place_{i}": (F.array_position("names", name) - 1).cast("int") for i, name in enumerate(wanted)}
+    layouts = headers.select("file_name", "header_line_no", "header_ok", F.size("names").alias("width"), *named(places))
+    slots = [*schema.names, *(f"optional_{i}" for i in range(len(optional)))]
     records = (
-        join_lookup(lines.where(F.col("line_text") != ""), headers, "file_name", spread_by="line_no")
+        join_lookup(lines.where(F.col("line_text") != ""), layouts, "file_name", spread_by="line_no")
         .where(F.col("line_no") > F.col("header_line_no"))
         .withColumn("fields", split_fields(F.col("line_text")))
-        .withColumns({name: F.get("fields", F.col("places")[name]) for name in names})
-        .withColumns({name: field_text(F.col(name)) for name in names})
+        .withColumns({slot: F.get("fields", place) for slot, place in zip(slots, places)})
+        .withColumns({slot: field_text(F.col(slot)) for slot in slots})
     )
-    numbers = parse_numbers(schema)
+    numbers = parse_numbers(schema, non_finite=non_finite)
+    malformed = {name: F.when((F.col(name) != "") & number.isNull(), F.col(name)) for name, number in numbers.items()}
     fault = (
         F.when(~F.col("header_ok"), "bad_header")
         .when(F.col("fields").isNull(), "bad_quoting")
         .when(F.size("fields") != F.col("width"), "wrong_field_count")
     )
-    for name, number in numbers.items():
-        fault = fault.when((F.col(name) != "") & number.isNull(), f"malformed_{name}")
-    return records.withColumns({**numbers, "fault": fault}).select(*LINE_COLUMNS, *names, "fault")
+    for name, text in malformed.items():
+        fault = fault.when(text.isNotNull(), f"malformed_{name}")
+    results = {
+        "optional": F.array(*slots[len(schema) :]).cast("array<string>"),
+        "fault": fault,
+        "malformed_text": F.coalesce(*malformed.values(), F.lit(None).cast("string")),
+    }
+    return records.withColumns(numbers | results).select(*LINE_COLUMNS, *schema.names, *results)

@@ -1,129 +1,183 @@
 """Where the records of CSV files begin and end, and in which order they stand, when many tasks read them.
 
-A task reads one *split*, a stretch of one file, and knows nothing of what came before it. A small table with
-one row per split supplies the missing facts, so the lines themselves need no sorting.
+One grammar serves files of every size. A line ends with LF or CRLF. A line that leaves a quoted field open
+continues up to the next line with an odd number of quotes, provided that this one closes the field; the line
+breaks in between are kept as written. Every other line is a record of its own, so a stray quote spoils one record.
+
+A task reads one *split*, a stretch of one file, and knows nothing of its surroundings. It joins the lines that
+it can be sure of. The few at its ends that may belong to a neighbour's record are *loose*, and only they are shuffled.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronage.operators.joins import join_lookup
-from patronage.operators.search import with_search_position
-from patronage.sources.scratch import stage
-
-# Where a row was read: ``_split`` is the split's first byte and file, and ``_place`` rises within the split.
-ORIGIN = ("_split", "_place")
+from patronage.functions.csv_text import closes_field, has_odd_quotes, opens_field
+from patronage.sources.scratch import stage, stage_observing
 
-# A stray quote makes all following lines look like one field. That is refused rather than gathered.
-_MAX_RECORD_LINES = 100_000
+# A quote that stays open for longer than this is taken for a stray one, and its line for a faulty record.
+_MAX_OPEN_BYTES = 2 * 2**20
 
 # At Spark's default split size this is 128 TB of text.
 _MAX_BROADCAST_SPLITS = 2**20
 
+# The bits of a line's role. A line such as ``a,"`` can both open and close a field.
+_ODD, _OPENS, _CLOSES = 1, 2, 4
 
-class MalformedInput(ValueError):
-    """An input file does not fit its declared schema."""
-
+_RECORD = "place bigint, text string, loose boolean"
+# A split is named by the place of its first line. Only its summary row fills the last three columns.
+_RECORD_OR_SUMMARY = f"{_RECORD}, split bigint, file_name string, start bigint, lines bigint"
 
-def with_origin(scan: DataFrame) -> DataFrame:
-    """Add the ``ORIGIN`` columns to a plain scan of files."""
-    split = F.concat_ws(" ", "_metadata.file_block_start", "_metadata.file_path")
-    return scan.withColumns({"_split": split, "_place": F.monotonically_increasing_id()})
 
-
-def origin_file() -> Column:
-    """The file that a row with ``ORIGIN`` columns came from."""
-    return F.substring_index("_split", " ", -1)
+class MalformedInput(ValueError):
+    """An input file does not fit its declared schema."""
 
 
-def number_in_file_order(records: DataFrame, name: str) -> DataFrame:
-    """Replace the ``ORIGIN`` of stored records with a number that rises by file name, then by place in the file.
+class Records(NamedTuple):
+    """All non-empty records, and a few per split among which is the first of each file.
 
-    One row per split is collected, which is no more than Spark itself keeps to schedule the scan.
+    Both have ``file_name``, ``line_text`` and the ``line_no`` on which the record begins. Lines are numbered from 1
+    through all files, in the order of their names.
     """
 
-    def file_order(split: tuple[str, int, int]) -> tuple[str, int]:
-        start, _, file = split[0].partition(" ")
-        return unquote(file), int(start)
-
-    splits = sorted(records.groupBy("_split").agg(F.min("_place"), F.max("_place")).collect(), key=file_order)
-    first_numbers = accumulate((last - first + 1 for _, first, last in splits), initial=1)
-    shifts = {split: number - first for (split, first, _), number in zip(splits, first_numbers)}
-    table = pa.table({"_split": pa.array(list(shifts), pa.string()), "_shift": pa.array(shifts.values(), pa.int64())})
-    lookup = records.sparkSession.createDataFrame(table)
-    shifted = records.join(F.broadcast(lookup) if len(shifts) <= _MAX_BROADCAST_SPLITS else lookup, "_split")
-    return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop(*ORIGIN, "_shift")
+    every: DataFrame
+    leading: DataFrame
 
 
-def has_line_breaks(spark: SparkSession, files: list[str]) -> bool:
-    """Whether any record of the files continues on another line.
+def read_records(spark: SparkSession, path: str) -> Records:
+    """The records of the files under ``path``, whose text is scanned once.
 
     Raises:
-        MalformedInput: If a file's quotes do not pair up. Spark would take the rest of it for one field.
+        MalformedInput: If a file ends its lines with a carriage return alone.
     """
-    uneven = spark.read.text(files).where(_odd_quotes("value")).groupBy("_metadata.file_path").count()
-    worst = uneven.orderBy(F.desc(F.col("count") % 2), "file_path").first()
-    if worst and worst["count"] % 2:
-        raise MalformedInput(f"A quote in {worst['file_path']} is never closed.")
-    return worst is not None
-
-
-def read_records(spark: SparkSession, files: list[str]) -> DataFrame:
-    """The ``text`` and ``ORIGIN`` of every record after the headers, where fields may hold line breaks.
-
-    Spark reads such a file in a single task, because one that starts in the middle cannot know whether it is
-    inside quotes. The number of earlier lines with an odd count of quotes tells exactly that.
-    """
-    scan = with_origin(spark.read.text(files, lineSep="\n")).withColumnRenamed("value", "text")
-    lines = stage(scan.withColumns({"odd": _odd_quotes("text"), "blank": F.btrim("text", F.lit(" \t\r")) == ""}))
-    lines = _with_odd_lines_so_far(lines).where(~F.col("is_header"))
-
-    is_piece = F.col("odd") | (F.col("odd_so_far") % 2 == 1)
-    pieces = stage(lines.where(is_piece)).groupBy(origin_file().alias("file"), F.ceil(F.col("odd_so_far") / 2))
-    if endless := pieces.count().where(F.col("count") > _MAX_RECORD_LINES).first():
-        raise MalformedInput(f"A quote in {endless['file']} stays open for {endless['count']} lines.")
-    in_order = F.sort_array(F.collect_list(F.struct(_split_start(), *ORIGIN, "text")))
-    joined = pieces.agg(
-        *(in_order[0][name].alias(name) for name in ORIGIN), F.array_join(in_order["text"], "\n").alias("text")
-    )
-    records = lines.where(~is_piece & ~F.col("blank")).select(*ORIGIN, "text").union(joined.select(*ORIGIN, "text"))
-    return records.withColumn("text", F.rtrim("text", F.lit("\r")))
-
-
-def _with_odd_lines_so_far(lines: DataFrame) -> DataFrame:
-    """Add ``odd_so_far``, the file's ``odd`` lines up to and including this one, and ``is_header``."""
-    marks = lines.where("odd").groupBy("_split").agg(F.sort_array(F.collect_list("_place")).alias("marks"))
-    count = F.coalesce(F.array_size("marks"), F.lit(0))
-    so_far = Window.partitionBy(origin_file()).orderBy(_split_start())
-    splits = stage(
-        lines.groupBy("_split")
-        .agg(F.min(F.when(~F.col("blank"), F.col("_place"))).alias("first_text"))
-        .join(marks, "_split", "left")
-        .select(
-            "_split",
-            "marks",
-            (F.sum(count).over(so_far) - count).alias("earlier_marks"),
-            F.when(F.count("first_text").over(so_far) == 1, F.col("first_text")).alias("header_place"),
-        )
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.make_valid_utf8("value").alias("text"),
+        _role(F.col("value")),
     )
-    longest = splits.agg(F.max(count)).first()[0]
-    located = join_lookup(lines, splits, "_split", spread_by="_place")
-    return with_search_position(located, "passed", "marks", "_place", longest).select(
-        *lines.columns,
-        (F.col("earlier_marks") + F.col("passed")).alias("odd_so_far"),
-        F.col("_place").eqNullSafe(F.col("header_place")).alias("is_header"),
+    is_summary = F.col("lines").isNotNull()
+    lone_return = (F.col("start") == 0) & _without_ending().contains("\r")
+    stored, seen = stage_observing(
+        lines.mapInArrow(_join_within_splits, _RECORD_OR_SUMMARY),
+        splits=F.count_if(is_summary),
+        loose=F.count_if("loose"),
+        unreadable=F.min(F.when(lone_return, F.col("file_name"))),
     )
-
-
-def _split_start() -> Column:
-    return F.substring_index("_split", " ", 1).cast("bigint")
-
-
-def _odd_quotes(line: str) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    if seen["unreadable"]:
+        raise MalformedInput(f"The lines of {seen['unreadable']} end with a carriage return alone; use LF or CRLF.")
+
+    splits = stage(_numbered(stored.where(is_summary)))
+    shifts = splits.select("split", "file_name", "shift")
+    placed = stored.where(~is_summary).drop("file_name")
+    placed = placed.join(F.broadcast(shifts) if seen["splits"] <= _MAX_BROADCAST_SPLITS else shifts, "split")
+    placed = placed.withColumn("place", F.col("place") + F.col("shift"))
+    records = Records(_finished(placed.where(~F.col("loose"))), _finished(splits))
+    if not seen["loose"]:
+        return records
+
+    loose = placed.where("loose").select("file_name", F.lit(0).alias("start"), "place", "text", _role(F.col("text")))
+    in_order = loose.repartition("file_name").sortWithinPartitions("place")
+    settled = stage(_finished(in_order.mapInArrow(_join_across_splits, f"{_RECORD}, file_name string")))
+    return Records(*(part.union(settled) for part in records))
+
+
+def _numbered(summaries: DataFrame) -> DataFrame:
+    """Add the ``shift`` from place to line number. This sorts one row per split, no more than Spark schedules."""
+    named = summaries.withColumn("file_name", F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))))
+    in_order = Window.partitionBy("loose").orderBy("file_name", "start")
+    shift = F.sum("lines").over(in_order) - F.col("lines") + 1 - F.col("split")
+    return named.withColumns({"shift": shift, "place": F.col("place") + shift})
+
+
+def _finished(records: DataFrame) -> DataFrame:
+    named = records.select(F.col("place").alias("line_no"), "file_name", _without_ending().alias("line_text"))
+    return named.where(F.col("line_text") != "")
+
+
+def _without_ending() -> Column:
+    return F.expr(r"if(endswith(text, chr(13)), left(text, length(text) - 1), text)")
+
+
+def _role(line: Column) -> Column:
+    role = _ODD + _OPENS * opens_field(line).cast("int") + _CLOSES * closes_field(line).cast("int")
+    return F.when(has_odd_quotes(line), role).otherwise(0).alias("role")
+
+
+def _join_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of each split, then its summary row, which repeats the first record that is sure and not empty."""
+    for (file_name, start, _), run in groupby(_runs(batches), itemgetter(0)):
+        summary = {"file_name": file_name, "start": start, "lines": 0, "loose": False}
+        for records, lines in _join_lines(map(itemgetter(1), run), sure=start == 0):
+            summary["lines"] += lines
+            split = summary.setdefault("split", records["place"][0].as_py())
+            if "text" not in summary:
+                usable = pc.invert(pc.or_(records["loose"], pc.is_in(records["text"], pa.array(["", "\r"]))))
+                summary.update(*records.filter(usable)[:1].to_pylist())
+            blanks = {"file_name": pa.string(), "start": pa.int64(), "lines": pa.int64()}
+            records = records.append_column("split", pa.repeat(split, len(records)))
+            for name, kind in blanks.items():
+                records = records.append_column(name, pa.nulls(len(records), kind))
+            yield records
+        yield pa.RecordBatch.from_pylist([summary], records.schema)
+
+
+def _join_across_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (file_name, *_), run in groupby(_runs(batches), itemgetter(0)):
+        for records, _ in _join_lines(map(itemgetter(1), run), sure=True):
+            yield records.append_column("file_name", pa.repeat(file_name, len(records)))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Slices of the batches, with a key that stays the same over consecutive lines of one split."""
+    seen = 0
+    for batch in batches:
+        skipped = pa.array(batch["place"].to_numpy() - np.arange(seen, seen + len(batch)))
+        keys, seen = (batch["file_name"], batch["start"], skipped), seen + len(batch)
+        changes = np.any([np.asarray(pc.not_equal(key[1:], key[:-1])) for key in keys], axis=0)
+        for first, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            yield tuple(key[first].as_py() for key in keys), batch.select(["place", "text", "role"])[first:end]
+
+
+def _join_lines(run: Iterable[pa.RecordBatch], sure: bool) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """Batches of records, each with its number of lines. ``sure`` says that no field is open when the run begins."""
+    held = None
+    for batch in run:
+        lines = pa.concat_batches([held, batch]) if held else batch
+        roles, ends = lines["role"].to_numpy(), np.cumsum(pc.binary_length(lines["text"]).to_numpy() + 1)
+        begins, loose, opener, last_odd_end = np.ones(len(lines), bool), 0, None, 0
+        for line in np.flatnonzero(roles):
+            opens, closes = roles[line] & _OPENS, roles[line] & _CLOSES and ends[line] - last_odd_end <= _MAX_OPEN_BYTES
+            if closes and not sure:
+                loose, sure = line + 1, not opens
+            elif closes and opener is not None:
+                begins[opener + 1 : line + 1], opener = False, None
+            else:
+                sure, opener = True, line if opens else None
+            last_odd_end = ends[line]
+        if ends[-1] - last_odd_end > _MAX_OPEN_BYTES:
+            sure, opener = True, None
+
+        done = (len(lines) if opener is None else opener) if sure else loose
+        if done:
+            yield _as_records(lines[:done], begins[:done], loose), int(done)
+        held = lines[done:]
+    if held:
+        yield _as_records(held, np.ones(len(held), bool), len(held)), len(held)
+
+
+def _as_records(lines: pa.RecordBatch, begins: np.ndarray, loose: int) -> pa.RecordBatch:
+    firsts = np.flatnonzero(begins)
+    pieces = pa.ListArray.from_arrays(np.append(firsts, len(lines)), lines["text"].cast(pa.string()))
+    columns = {"place": lines["place"].take(firsts), "text": pc.binary_join(pieces, "\n"), "loose": firsts < loose}
+    return pa.record_batch(columns)

@@ -9,14 +9,14 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder in ``parent``, which goes when the application ends at the latest."""
+class NewFolder:
+    """A folder that does not exist yet and is about to be written. Only such folders can be removed again."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-        self._storage, self._location = _locate(spark, self.path)
-        self._storage.mkdirs(self._location)
-        self._storage.deleteOnExit(self._location)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._storage, self._location = _locate(spark, path)
+        if self._storage.exists(self._location):
+            raise FileExistsError(path)
 
     def remove(self) -> None:
         """Remove the folder now."""
@@ -24,6 +24,15 @@ class TemporaryFolder:
         self._storage.cancelDeleteOnExit(self._location)
 
 
+class TemporaryFolder(NewFolder):
+    """A new, uniquely named folder in ``parent``, which goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self._storage.mkdirs(self._location)
+        self._storage.deleteOnExit(self._location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     storage, location = _locate(spark, path)
@@ -57,17 +66,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def read_first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line with any text in a file, compressed or not; ``None`` if there is no such line."""
-    storage, location = _locate(spark, path)
-    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(storage.getConf())
-    codec = codecs.getCodec(location)
-    stream = codec.createInputStream(storage.open(location)) if codec else storage.open(location)
-    characters = _java(spark, "java.io.InputStreamReader")(stream, "UTF-8")
-    with closing(_java(spark, "java.io.BufferedReader")(characters)) as reader:
-        return next((line for line in iter(reader.readLine, None) if line.strip()), None)
-
-
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all. It must not exist yet."""
     storage, location = _locate(spark, path)

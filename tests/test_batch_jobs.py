@@ -190,7 +190,8 @@ def test_command_line_runs_both_jobs_with_other_settings(spark, exports, tmp_pat
 def test_a_quarantined_first_copy_hides_no_later_one(spark, exports, features, tmp_path):
     header, records = TRANSACTION_LINES.split("\n", 1)
     faulty = [",10,1,5.0,EUR,yesterday,Food", ',11,1,5.0,EUR,,"cut of']
-    (tmp_path / "faulty.csv").write_text("\n".join([header, *faulty, records]))
+    with_line_break = records.replace("web,10", '"web\nshop",10')
+    (tmp_path / "faulty.csv").write_text("\n".join([header, *faulty, with_line_break]))
     assert cli.main(["--quiet", "run", exports[0], str(tmp_path / "faulty.csv"), str(tmp_path), "--quarantine"]) == 0
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).select("line_no", "line_text", "reason")
     assert rows_of(quarantine) == [(2, faulty[0], "unparseable_date"), (3, faulty[1], "bad_quoting")]

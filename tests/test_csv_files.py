@@ -2,15 +2,19 @@
 
 import gzip
 import math
+import random
+from datetime import date
 
 import pytest
 
-from patronage import MalformedInput, load_customers, load_transactions
-from patronage.sources import csv_files, csv_records
+from patronage import MalformedInput, load_customers, load_transactions, read_lines, run_cleaning
+from patronage.etl.deliveries import Delivery
+from patronage.plans.cleaning_job import read_cleaned_transactions
+from patronage.sources import csv_records
 from patronage.sources.csv_files import read_csv, write_export
-from patronage.sources.schemas import RAW_TRANSACTIONS
+from patronage.sources.schemas import CUSTOMERS, RAW_TRANSACTIONS
 from tests.datasets import to_arrow
-from tests.support import assert_same_table
+from tests.support import assert_same_table, rows_of
 
 CUSTOMER_HEADER = "customer_id,country,signup_date,email\n"
 TRANSACTION_HEADER = "transaction_id,customer_id,amount,currency,timestamp,category\n"
@@ -20,13 +24,13 @@ BROKEN_TEXTS = ["\n", "a\nb", "a\n\n\nb", "a\r\nb", "a\rb", '"\n"', "x\n1,2,3\n"
 
 
 @pytest.fixture(params=["whole files", "divided files"])
-def session(request, spark, monkeypatch):
+def session(request, spark):
     """Runs a test with files that fit one task, and again with files that must be divided."""
     if request.param == "whole files":
         return spark
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     return session
 
 
@@ -45,6 +49,7 @@ def test_values_and_order_survive_writing_and_reading(session, tmp_path, texts):
     write_export(table, str(tmp_path / "export"), ["row_no"])
     assert in_file_order(load_transactions(session, str(tmp_path / "export"))) == rows
     assert_same_table(read_csv(session, str(tmp_path / "export"), RAW_TRANSACTIONS), table.drop("row_no"))
+    assert_same_table(read_csv(session, str(tmp_path / "export" / "*.csv"), RAW_TRANSACTIONS), table.drop("row_no"))
 
 
 def test_each_file_is_bound_by_its_own_header(session, tmp_path):
@@ -86,8 +91,73 @@ def test_malformed_exports_are_refused(spark, tmp_path, text, complaint):
 
 @pytest.mark.parametrize(("unclosed", "following"), [(1, 2), (2, 2), (2, 100)])
 def test_an_unclosed_quote_cannot_swallow_the_records_after_it(session, tmp_path, monkeypatch, unclosed, following):
-    monkeypatch.setattr(csv_records, "_MAX_RECORD_LINES", 50)
+    monkeypatch.setattr(csv_records, "_MAX_OPEN_BYTES", 650)
     records = '1,1,1,EUR,,"cut of\n' + "2,1,1,EUR,,a\n" * following
     (tmp_path / "transactions.csv").write_text(TRANSACTION_HEADER + records * unclosed)
     with pytest.raises(MalformedInput, match="A quote in"):
         load_transactions(session, str(tmp_path / "transactions.csv"))
+
+
+def test_line_endings_never_change_a_value(session, tmp_path):
+    header, padding = TRANSACTION_HEADER.encode(), b",1,1,EUR,,dropped\r\n" * 22
+    files = {
+        "customers.csv": CUSTOMER_HEADER.encode() + b"1,FI,,\r\n",
+        "sales-crlf.csv": header.replace(b"\n", b"\r\n") + padding + b'1,1,1,EUR,,"a\r\nb"\r\n2,1,1,EUR,,"\r"\r\n',
+        "sales-mixed.csv": header + padding + b'3,1,1,EUR,,"a\n\n\n\n\n\nb"\n4,1,1,EUR,,c\r\n5,1,1,EUR,,\r\n',
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    run_cleaning(session, str(tmp_path / "customers.csv"), str(tmp_path / "sales-*"), str(tmp_path / "out"))
+    categories = read_cleaned_transactions(session, str(tmp_path / "out")).select("transaction_id", "category")
+    assert dict(categories.collect()) == {1: "a\r\nb", 2: "\r", 3: "a\n\n\n\n\n\nb", 4: "c", 5: "NA"}
+
+
+def test_a_file_with_carriage_returns_alone_is_refused(session, tmp_path):
+    records = TRANSACTION_HEADER.replace("\n", ",note\r") + '1,1,1,EUR,,"a\rb",\r' * 60
+    (tmp_path / "transactions.csv").write_bytes(records.encode())
+    with pytest.raises(MalformedInput, match="carriage return alone"):
+        load_transactions(session, str(tmp_path))
+
+
+def test_the_loader_refuses_just_the_records_that_the_gate_cannot_read(session, tmp_path):
+    fields = ['tv 27"', 'tv 32"', 'a"b"c', '"a" ', ' "a"', '"a""b"', '"two\nlines"', '""']
+    (tmp_path / "transactions.csv").write_text(TRANSACTION_HEADER + "".join(f"1,1,1,EUR,,{f}\n" for f in fields * 9))
+    verdict = Delivery.parse(read_lines(session, str(tmp_path)), "transactions").file_verdicts().first()
+    assert (verdict.records, verdict.unreadable_records) == (72, 45)
+    with pytest.raises(MalformedInput, match="has 45 malformed"):
+        load_transactions(session, str(tmp_path))
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_lines"), [(10**6, 10**4), (10**6, 3), (400, 5), (90, 10**4)])
+def test_records_are_the_same_wherever_splits_and_batches_end(spark, tmp_path, monkeypatch, split_bytes, batch_lines):
+    monkeypatch.setattr(csv_records, "_MAX_OPEN_BYTES", 200)
+    choices = [["a,b"], ['"\n"'], ['a,"\n\n",b'], ['"x\ny","\nz"'], ['tv 27"']]
+    choices += [['"' + "long\n" * 35 + '"'], ["c"] * 110]
+    # Stray quotes: one that the next record shows up, and one that nothing closes in time.
+    choices += [['"cut of', "a,b", '"p\nq"'], ['"cut of', *["a,b"] * 55, 'tv 32"']]
+    dice = random.Random(0)
+    records = [record for choice in dice.choices(choices, [9, 9, 9, 4, 2, 1, 1, 2, 1], k=130) for record in choice]
+    (tmp_path / "a+b.csv").write_text("\n".join(records))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_lines))
+    found = read_lines(session, str(tmp_path)).orderBy("line_no").collect()
+    assert [row.line_text for row in found] == records
+    assert found[-1].line_no == "\n".join(records[:-1]).count("\n") + 2
+    assert found[-1].file_name.endswith("/a+b.csv")
+
+
+def test_cleaned_files_from_elsewhere_are_typed_and_checked(spark, tmp_path):
+    (tmp_path / "good.csv").write_bytes(CUSTOMER_HEADER.encode() + b'1,FI,2020-01-05,"a\r\nb"\r\n')
+    (tmp_path / "bad.csv").write_text(CUSTOMER_HEADER + "1,FI,soon,\n")
+    assert rows_of(read_csv(spark, str(tmp_path / "good.csv"), CUSTOMERS)) == [(1, "FI", date(2020, 1, 5), "a\r\nb")]
+    with pytest.raises(MalformedInput, match="malformed signup_date: soon"):
+        read_csv(spark, str(tmp_path / "bad.csv"), CUSTOMERS)
+
+
+def test_many_extra_columns_of_any_name_pass_through(spark, tmp_path):
+    extras = ["fault", "line_no", "fields", "other_0", *(f"x.{number}" for number in range(60))]
+    (tmp_path / "a.csv").write_text(f"{','.join(extras)},{CUSTOMER_HEADER}{','.join(extras)},1,FI,,\n")
+    (record,) = load_customers(spark, str(tmp_path)).collect()
+    assert [record[name] for name in extras] == extras
