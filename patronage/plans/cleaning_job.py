@@ -7,18 +7,19 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronage.etl.cleaning import clean_customers
 from patronage.etl.enrichment import MATCH_COLUMNS, has_customer, matched_transactions
 from patronage.etl.exports import load_customers, load_transactions
-from patronage.plans.reports import publish_report
+from patronage.plans.reports import publish_reports
 from patronage.quality import audit, profiles
 from patronage.session import concurrently
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.csv_files import declared_first, read_csv, write_csv
 from patronage.sources.csv_records import MalformedInput
 from patronage.sources.schemas import CUSTOMERS, EXPORT_ORDER, TRANSACTIONS
-from patronage.sources.scratch import stage
+from patronage.sources.scratch import stage, stage_observing
 
 CUSTOMERS_OUTPUT = "customers_cleaned"
 TRANSACTIONS_OUTPUT = "transactions_cleaned"
@@ -67,31 +68,44 @@ def clean_tables(
         raise MalformedInput(f"The transactions use the reserved column name(s) {', '.join(clashes)}.")
 
     customers = stage(declared_first(clean_customers(raw_customers, settings, order).drop(*order), CUSTOMERS))
-    matched = stage(matched_transactions(raw_transactions, customers, settings, order).drop(*order))
+    matched, match_counts = stage_observing(
+        matched_transactions(raw_transactions, customers, settings, order).drop(*order), **audit.match_counts()
+    )
     transactions = declared_first(matched.where(has_customer()).drop(*MATCH_COLUMNS), TRANSACTIONS)
 
-    profiled = matched if settings.infer_missing_currency else matched.drop("currency_inferred")
-    reports = {
-        "cleaning_audit": partial(audit.cleaning_audit, raw_customers, raw_transactions, settings),
-        "reconciliation": partial(audit.reconciliation, raw_transactions, matched),
-        "customer_profile": partial(profiles.customer_profile, customers),
-        # The currencies and categories, which free text makes unbounded, are listed by their distributions.
-        "transaction_profile": partial(profiles.transaction_statistics, profiled),
-        "country_distribution": partial(profiles.country_distribution, customers),
-        "currency_distribution": partial(profiles.currency_distribution, profiled),
-        "category_distribution": partial(profiles.category_distribution, profiled),
-    }
-
-    def publish(name: str) -> DataFrame:
-        return publish_report(reports[name](), output_dir, name)
-
+    def accounts() -> dict[str, DataFrame]:
+        delivered = stage(audit.transaction_id_counts(raw_transactions))
+        counts = delivered.withColumns({name: F.lit(count).cast("bigint") for name, count in match_counts.items()})
+        return publish(
+            cleaning_audit=lambda: audit.audit_of(audit.customer_id_counts(raw_customers, settings), delivered),
+            reconciliation=lambda: audit.reconciliation_of(counts),
+        )
+
+    def customer_reports() -> dict[str, DataFrame]:
+        return publish(
+            customer_profile=lambda: profiles.customer_profile(customers),
+            country_distribution=lambda: profiles.country_distribution(customers),
+        )
+
+    def transaction_reports() -> dict[str, DataFrame]:
+        tally = profiles.Tally.of(matched if settings.infer_missing_currency else matched.drop("currency_inferred"))
+        return publish(
+            # The currencies and categories, which free text makes unbounded, are listed by their distributions.
+            transaction_profile=lambda: profiles.transaction_statistics(tally),
+            currency_distribution=lambda: profiles.currency_distribution(tally.labels),
+            category_distribution=lambda: profiles.category_distribution(tally.labels),
+        )
+
+    publish = partial(publish_reports, customers.sparkSession, output_dir)
     _, _, *published = concurrently(
         customers.sparkSession,
         lambda: write_csv(transactions.orderBy("transaction_id"), f"{output_dir}/{TRANSACTIONS_OUTPUT}"),
         lambda: write_csv(customers.orderBy("customer_id"), f"{output_dir}/{CUSTOMERS_OUTPUT}"),
-        *(partial(publish, name) for name in reports),
+        accounts,
+        customer_reports,
+        transaction_reports,
     )
-    return Cleaned(customers, transactions, dict(zip(reports, published)))
+    return Cleaned(customers, transactions, {name: report for part in published for name, report in part.items()})
 
 
 def read_cleaned_customers(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
+from patronage.session import concurrently
+
 log = logging.getLogger(__name__)
 
 # The log shows the head of a long report; the stored report is always whole.
@@ -24,3 +28,12 @@ def publish_report(report: DataFrame, output_dir: str, name: str) -> DataFrame:
         for row in stored.select(figures).take(_LOGGED_ROWS):
             log.info("%s %s", name, json.dumps(row.asDict(), default=str, ensure_ascii=False))
     return stored
+
+
+def publish_reports(spark: SparkSession, output_dir: str, **reports: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Make and publish several reports side by side, and return them as stored."""
+
+    def publish(name: str) -> DataFrame:
+        return publish_report(reports[name](), output_dir, name)
+
+    return dict(zip(reports, concurrently(spark, *(partial(publish, name) for name in reports))))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patronage.etl.cleaning import customer_checks, passes, transaction_checks
 from patronage.etl.enrichment import has_customer, stated_currency
+from patronage.functions.columns import named
 from patronage.functions.numbers import total_count
 from patronage.operators.joins import with_constants
 from patronage.settings import DEFAULTS, MISSING, Settings
@@ -17,9 +18,7 @@ def cleaning_audit(raw_customers: DataFrame, raw_transactions: DataFrame, settin
 
     Repeats are counted before validation, with null as one id: three null ids are two repeats.
     """
-    customers = _attrition("customers", raw_customers, "customer_id", passes(customer_checks(settings)))
-    transactions = _attrition("transactions", raw_transactions, "transaction_id", passes(transaction_checks()))
-    return customers.unionByName(transactions)
+    return audit_of(customer_id_counts(raw_customers, settings), transaction_id_counts(raw_transactions))
 
 
 def reconciliation(raw_transactions: DataFrame, matched: DataFrame) -> DataFrame:
@@ -27,15 +26,49 @@ def reconciliation(raw_transactions: DataFrame, matched: DataFrame) -> DataFrame
     delivered = raw_transactions.agg(
         F.count("*").alias("raw_rows"), F.count_if(passes(transaction_checks())).alias("valid_rows")
     )
-    cleaned = matched.agg(
-        F.count("*").alias("cleaned_rows"),
-        F.count_if(stated_currency() == MISSING).alias("na_currency_before"),
-        F.count_if("currency_inferred").alias("currencies_inferred"),
-        F.count_if(F.col("currency") == MISSING).alias("na_currency_after"),
-        F.count_if(has_customer()).alias("final_rows"),
-        F.count_if(has_customer() & F.col("amount_in_eur").isNull()).alias("unconverted_rows"),
+    return reconciliation_of(with_constants(matched.agg(*named(match_counts())), delivered))
+
+
+def customer_id_counts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row with the ``raw_rows``, ``valid_rows``, ``ids`` and ``valid_ids`` of raw customers."""
+    return _id_counts(raw, "customer_id", passes(customer_checks(settings)))
+
+
+def transaction_id_counts(raw: DataFrame) -> DataFrame:
+    """As ``customer_id_counts``, for raw transactions."""
+    return _id_counts(raw, "transaction_id", passes(transaction_checks()))
+
+
+def match_counts() -> dict[str, Column]:
+    """The aggregates over ``matched_transactions`` that the reconciliation needs."""
+    return {
+        "cleaned_rows": F.count("*"),
+        "na_currency_before": F.count_if(stated_currency() == MISSING),
+        "currencies_inferred": F.count_if("currency_inferred"),
+        "na_currency_after": F.count_if(F.col("currency") == MISSING),
+        "final_rows": F.count_if(has_customer()),
+        "unconverted_rows": F.count_if(has_customer() & F.col("amount_in_eur").isNull()),
+    }
+
+
+def audit_of(customer_counts: DataFrame, transaction_counts: DataFrame) -> DataFrame:
+    """``cleaning_audit``, from the id counts of both inputs."""
+    counts = customer_counts.withColumn("source", F.lit("customers")).unionByName(
+        transaction_counts.withColumn("source", F.lit("transactions"))
+    )
+    return counts.selectExpr(
+        "source",
+        "raw_rows AS rows_in",
+        "raw_rows - ids AS duplicate_ids",
+        "valid_ids AS rows_out",
+        "raw_rows - valid_ids AS rows_removed",
+        "rint(try_divide(1000 * (raw_rows - valid_ids), raw_rows)) / 10 AS removed_pct",
     )
-    return with_constants(cleaned, delivered).selectExpr(
+
+
+def reconciliation_of(counts: DataFrame) -> DataFrame:
+    """``reconciliation``, from one row with ``raw_rows``, ``valid_rows`` and the ``match_counts``."""
+    return counts.selectExpr(
         "raw_rows",
         "raw_rows - valid_rows AS removed_invalid",
         "valid_rows - cleaned_rows AS removed_duplicates",
@@ -50,15 +83,12 @@ def reconciliation(raw_transactions: DataFrame, matched: DataFrame) -> DataFrame
     )
 
 
-def _attrition(source: str, raw: DataFrame, key: str, valid: Column) -> DataFrame:
+def _id_counts(raw: DataFrame, key: str, valid: Column) -> DataFrame:
     # Cleaning keeps one row of each id that has a valid one, so the ids alone give all the counts.
-    ids = raw.groupBy(key).agg(F.count("*").alias("rows"), F.bool_or(valid).alias("kept"))
-    rows_in, rows_out = total_count("rows"), F.count_if("kept")
+    ids = raw.groupBy(key).agg(F.count("*").alias("rows"), F.count_if(valid).alias("valid"))
     return ids.agg(
-        F.lit(source).alias("source"),
-        rows_in.alias("rows_in"),
-        (rows_in - F.count("*")).alias("duplicate_ids"),
-        rows_out.alias("rows_out"),
-        (rows_in - rows_out).alias("rows_removed"),
-        (F.rint(F.try_divide(1000 * (rows_in - rows_out), rows_in)) / 10).alias("removed_pct"),
+        total_count("rows").alias("raw_rows"),
+        total_count("valid").alias("valid_rows"),
+        F.count("*").alias("ids"),
+        F.count_if(F.col("valid") > 0).alias("valid_ids"),
     )

@@ -7,19 +7,43 @@ have ``currency_inferred``, are also described at the stage ``inferred``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.etl.enrichment import stated_currency
 from patronage.functions.columns import named
-from patronage.functions.numbers import round_half_even
-from patronage.operators.joins import with_constants
+from patronage.functions.numbers import round_half_even, total_count
+from patronage.operators.joins import fits_broadcast, join_lookup, with_constants
 from patronage.operators.quantiles import exact_quantiles, median
-from patronage.operators.running import with_running_sums
 from patronage.settings import MISSING
+from patronage.sources.scratch import stage
 
-PROFILED_COLUMNS = ("customer_id", "amount", "currency", "currency_inferred", "timestamp", "category")
+_LABELS = ("currency", "currency_inferred", "category")
+
+
+class Tally(NamedTuple):
+    """Transactions counted in three ways, as ``len``. All their profiles and distributions follow from these."""
+
+    labels: DataFrame
+    customers: DataFrame
+    amounts: DataFrame
+
+    @classmethod
+    def of(cls, transactions: DataFrame) -> Tally:
+        """Count by currency and category, by customer and by amount in a single pass, and store the counts."""
+        labels = [name for name in _LABELS if name in transactions.columns]
+        sets = transactions.groupingSets([labels, ["customer_id"], ["amount"]], *labels, "customer_id", "amount")
+        way = F.expr("CASE 0 WHEN grouping(customer_id) THEN 1 WHEN grouping(amount) THEN 2 ELSE 0 END AS way")
+        counts = sets.agg(way, F.count("*").alias("len"), F.expr("min(timestamp) first"), F.expr("max(timestamp) last"))
+        stored = stage(counts, divided_by=["way"])
+        return cls(*(stored.where(F.col("way") == number) for number in range(len(cls._fields))))
+
+
+def label_counts(transactions: DataFrame) -> DataFrame:
+    """Just the counts by currency and category, which are all that the distributions need."""
+    return transactions.groupBy([name for name in _LABELS if name in transactions.columns]).agg(F.expr("count(*) len"))
 
 
 def customer_profile(customers: DataFrame) -> DataFrame:
@@ -37,27 +61,32 @@ def customer_profile(customers: DataFrame) -> DataFrame:
     return totals.select("total_customers", countries.alias("countries"), *totals.columns[1:])
 
 
-def transaction_statistics(transactions: DataFrame) -> DataFrame:
-    """One row per stage over stored transactions. Amounts are unconverted and mix currencies.
+def transaction_statistics(tally: Tally) -> DataFrame:
+    """One row per stage. Amounts are unconverted and mix currencies.
 
     The stages differ only in their currencies, so everything else is computed once for both.
     """
+
+    def missing(label: Column) -> Column:
+        return total_count(F.when(label == MISSING, F.col("len")))
+
     missing_currencies = [
-        F.struct(F.lit(stage).alias("stage"), F.count_if(currency == MISSING).alias("na_currency_count"))
-        for stage, currency in _currency_by_stage(transactions).items()
+        F.struct(F.lit(name).alias("stage"), missing(currency).alias("na_currency_count"))
+        for name, currency in _currency_by_stage(tally.labels).items()
     ]
-    totals = transactions.agg(
-        F.count("*").alias("total_transactions"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+    totals = tally.labels.union(tally.customers).union(tally.amounts).agg(
+        F.expr("nvl(sum(len) FILTER (WHERE way = 0), 0) AS total_transactions"),
+        F.count("customer_id").alias("unique_customers"),
         F.min("amount").alias("amount_min"),
         F.max("amount").alias("amount_max"),
-        F.avg("amount").alias("amount_mean"),
-        F.min("timestamp").cast("string").alias("min_timestamp"),
-        F.max("timestamp").cast("string").alias("max_timestamp"),
-        F.count_if(F.col("category") == MISSING).alias("na_category_count"),
+        F.expr("sum(amount * len) / sum(len) FILTER (WHERE amount IS NOT NULL) AS amount_mean"),
+        F.min("first").cast("string").alias("min_timestamp"),
+        F.max("last").cast("string").alias("max_timestamp"),
+        missing(F.col("category")).alias("na_category_count"),
         F.array(*missing_currencies).alias("stages"),
     )
-    figures = with_constants(totals, exact_quantiles(transactions, {"amount_median": median("amount")}))
+    wanted, many_amounts = {"amount_median": median("amount")}, not fits_broadcast(tally.amounts)
+    figures = with_constants(totals, exact_quantiles(tally.amounts, wanted, weight="len", refine=many_amounts))
     amounts = ("amount_min", "amount_max", "amount_mean", "amount_median")
     return figures.select("*", F.inline("stages")).select(
         "stage",
@@ -76,15 +105,15 @@ def transaction_profile(transactions: DataFrame) -> DataFrame:
 
     Each list is a single value. Where free text makes them huge, use the distributions, which have a row each.
     """
-    currencies = _currency_by_stage(transactions)
-    labels = transactions.select(*named(currencies), "category").distinct()
-    by_stage = F.map_from_arrays(F.lit(list(currencies)), F.array(*(_ascending(F.col(stage)) for stage in currencies)))
-    lists = labels.agg(by_stage.alias("currencies"), _ascending(F.col("category")).alias("categories"))
-    statistics = transaction_statistics(transactions)
+    tally, currencies = Tally.of(transactions), _currency_by_stage(transactions)
+    by_stage = F.map_from_arrays(F.lit(list(currencies)), F.array(*map(_ascending, currencies.values())))
+    lists = tally.labels.agg(*named({"currencies": by_stage, "categories": _ascending(F.col("category"))}))
+    statistics = transaction_statistics(tally)
     counts, others = statistics.columns[:3], statistics.columns[3:]
-    return with_constants(statistics, lists).select(
-        *counts, F.col("currencies")[F.col("stage")].alias("currencies"), "categories", *others
-    )
+    # Only the statistics, whose size is fixed, travel as a scalar subquery. The lists stay on the executors.
+    stages = statistics.agg(F.collect_list(F.struct("*")).alias("stages"))
+    profile = with_constants(lists, stages).select("*", F.inline("stages"))
+    return profile.select(*counts, F.col("currencies")[F.col("stage")].alias("currencies"), "categories", *others)
 
 
 def country_distribution(customers: DataFrame) -> DataFrame:
@@ -94,27 +123,28 @@ def country_distribution(customers: DataFrame) -> DataFrame:
     return listed.select(F.posexplode("countries")).selectExpr("col.*", "pos + 1L AS position")
 
 
-def currency_distribution(transactions: DataFrame) -> DataFrame:
-    """Transactions per stage and currency, ranked from the most frequent. Ties share a position."""
+def currency_distribution(labels: DataFrame) -> DataFrame:
+    """Transactions per stage and currency from ``label_counts``, most frequent first. Ties share a position."""
     views = [
-        F.struct(F.lit(stage).alias("stage"), currency.alias("currency"))
-        for stage, currency in _currency_by_stage(transactions).items()
+        F.struct(F.lit(name).alias("stage"), currency.alias("currency"))
+        for name, currency in _currency_by_stage(labels).items()
     ]
-    counts = transactions.select(F.inline(F.array(*views))).groupBy("stage", "currency").agg(F.count("*").alias("len"))
-    return _ranked_by_size(counts, ["stage"])
+    return _ranked_by_size(labels.select(F.inline(F.array(*views)), "len"), ["stage"], "currency")
 
 
-def category_distribution(transactions: DataFrame) -> DataFrame:
-    """Transactions per category, ranked from the most frequent. Ties share a position."""
-    return _ranked_by_size(transactions.groupBy("category").agg(F.count("*").alias("len")), [])
+def category_distribution(labels: DataFrame) -> DataFrame:
+    """Transactions per category from ``label_counts``, most frequent first. Ties share a position."""
+    return _ranked_by_size(labels, [], "category")
 
 
-def _ranked_by_size(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    # Free text can have any number of values, too many for an ordinary ranking window.
-    keyed = counts.withColumn("rarity", -F.col("len"))
-    ranked = with_running_sums(keyed, by, ["rarity"], {"larger": F.lit(1)}, ["earlier"])
-    positions = ranked.select(*counts.columns, (F.col("earlier.larger") + 1).alias("position"))
-    return positions.orderBy(*by, "position", *counts.columns)
+def _ranked_by_size(labels: DataFrame, by: Sequence[str], label: str) -> DataFrame:
+    # Free text has too many values for a ranking window, but n rows allow only about sqrt(2n) different counts.
+    counts = stage(labels.groupBy(*by, label).agg(F.sum("len").alias("len")))
+    size = F.concat_ws(" ", *by, "len").alias("size")
+    larger = F.sum("count").over(Window.partitionBy(*by).orderBy(F.desc("len"))) - F.col("count")
+    positions = counts.groupBy(*by, "len").count().coalesce(1).select(size, (larger + 1).alias("position"))
+    ranked = join_lookup(counts.select("*", size), positions, "size", spread_by=label).drop("size")
+    return ranked.orderBy(*by, "position", label)
 
 
 def _currency_by_stage(transactions: DataFrame) -> dict[str, Column]:

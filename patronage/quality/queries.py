@@ -9,7 +9,7 @@ from patronage.etl.queries import clean_customers, clean_transactions
 from patronage.etl.views import matched_transactions, purchases
 from patronage.quality import anomalies, audit, drift, profiles, rejects
 from patronage.sources.schemas import FEED_ORDER
-from patronage.sources.scratch import scratch_folder, stage
+from patronage.sources.scratch import scratch_folder
 from patronage.sources.tables import read_table
 
 
@@ -33,8 +33,7 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact profile of the cleaned transactions, before and after currency inference."""
-    matched = matched_transactions(spark, data_dir).select(*profiles.PROFILED_COLUMNS)
-    return profiles.transaction_profile(stage(matched))
+    return profiles.transaction_profile(matched_transactions(spark, data_dir))
 
 
 def country_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +43,12 @@ def country_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def currency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned transactions per currency, before and after currency inference."""
-    return profiles.currency_distribution(matched_transactions(spark, data_dir))
+    return profiles.currency_distribution(profiles.label_counts(matched_transactions(spark, data_dir).drop("category")))
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned transactions per category."""
-    return profiles.category_distribution(clean_transactions(spark, data_dir))
+    return profiles.category_distribution(profiles.label_counts(clean_transactions(spark, data_dir).drop("currency")))
 
 
 def customer_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
