@@ -2,8 +2,8 @@
 
 Purchases of one calendar day are less than 24 hours apart, so the whole-day gaps between them are all 0.
 The first time, the last time and the count of each day therefore say everything about a customer's gaps.
-Summing up by day happens before the shuffle and leaves a window over a customer no more rows than there
-are days, even for an account that holds a third of all purchases.
+Summing up by day happens before the shuffle and leaves a customer no more rows than there are days,
+even for an account that holds a third of all purchases.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from patronage.functions.times import elapsed_days
 # The three ways in which ``activity_cells`` divides a customer's purchases.
 BY_DAY, BY_CATEGORY, BY_CURRENCY = range(3)
 
+CELL_KEY = ("customer_id", "facet", "label", "day")
+
 
 def dated(transactions: DataFrame) -> DataFrame:
     """The transactions that have a timestamp, with its date as ``day``."""
@@ -39,23 +41,18 @@ def latest_day(rows: DataFrame, column: str = "day") -> Column:
     return rows.agg(F.max(column).cast("date")).scalar()
 
 
-def activity_cells(transactions: DataFrame) -> DataFrame:
-    """Each customer's purchases summed up by day, by category and by currency, in a single pass.
+def activity_cells(transactions: DataFrame, preferences: bool = True) -> DataFrame:
+    """Each customer's purchases summed up by day and, for ``preferences``, by category and currency, in one pass.
 
     ``facet`` says which. A day's cell describes its times and amounts; the others only count purchases under
-    their ``label``. Cells of separate batches of transactions can simply be put together, in any order, which
-    is what incremental jobs do.
+    their ``label``. Cells of separate batches of transactions can be combined in any order by ``merge_cells``.
     """
-    views = transactions.withColumn("_cents", cents()).selectExpr(
-        "customer_id",
-        f"""stack(
-            3,
-            {BY_DAY}, NULL, date(timestamp), timestamp, _cents,
-            {BY_CATEGORY}, category, NULL, NULL, NULL,
-            {BY_CURRENCY}, currency, NULL, NULL, NULL
-        ) AS (facet, label, day, timestamp, cents)""",
-    )
-    cells = views.groupBy("customer_id", "facet", "label", "day").agg(
+    views = [f"{BY_DAY}, string(NULL), date(timestamp), timestamp, _cents"]
+    if preferences:
+        views += [f"{BY_CATEGORY}, category, NULL, NULL, NULL", f"{BY_CURRENCY}, currency, NULL, NULL, NULL"]
+    stacked = f"stack({len(views)}, {', '.join(views)}) AS (facet, label, day, timestamp, cents)"
+    cells = transactions.withColumn("_cents", cents()).selectExpr("customer_id", stacked).groupBy(*CELL_KEY)
+    return cells.agg(
         F.count("*").alias("transactions"),
         F.min("timestamp").alias("first_at"),
         F.max("timestamp").alias("last_at"),
@@ -65,7 +62,24 @@ def activity_cells(transactions: DataFrame) -> DataFrame:
         F.min("cents").alias("min_cents"),
         F.max("cents").alias("max_cents"),
     )
-    return cells.drop("day")
+
+
+def merge_cells(cells: DataFrame, more: DataFrame) -> DataFrame:
+    """One cell for each ``CELL_KEY`` of two tables of ``activity_cells``, as if they had been made together."""
+    mean = "try_divide(cents, priced)"
+    # Two variances are pooled through the distance of their means; a sum of squares would lose cents.
+    between = f"pow(max({mean}) - min({mean}), 2) * min(priced) * try_divide(max(priced), sum(priced))"
+    pairs = cells.unionByName(more).groupBy(*CELL_KEY)
+    return pairs.agg(
+        F.expr("sum(transactions) AS transactions"),
+        F.expr("min(first_at) AS first_at"),
+        F.expr("max(last_at) AS last_at"),
+        F.expr("sum(priced) AS priced"),
+        F.expr("sum(cents) AS cents"),
+        F.expr(f"try_divide(sum(priced * variance) + {between}, sum(priced)) AS variance"),
+        F.expr("min(min_cents) AS min_cents"),
+        F.expr("max(max_cents) AS max_cents"),
+    )
 
 
 def gap_before(days_of_customer: WindowSpec) -> Column:

@@ -28,12 +28,12 @@ def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four business flags of every customer who has bought."""
-    return flags.add_customer_flags(rfm_features(spark, data_dir)).select("customer_id", *FLAGS.names)
+    return _flagged(spark, data_dir).select("customer_id", *FLAGS.names)
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that sums up the flags, spend, frequency and recency of all customers."""
-    return table.feature_summary(flags.add_customer_flags(rfm_features(spark, data_dir)))
+    return table.feature_summary(_flagged(spark, data_dir))
 
 
 def high_value_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def high_value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's scores from 1 to 5 for recency, frequency and spend."""
-    return flags.rfm_scores(rfm_features(spark, data_dir))
+    return flags.rfm_scores(rfm.basic_rfm(purchases(spark, data_dir)))
 
 
 def monthly_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +60,7 @@ def monthly_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_flag_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly rates at which customers become high-value, start churning and come back."""
     return snapshots.state_transitions(snapshots.monthly_snapshots(purchases(spark, data_dir)))
+
+
+def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flags.add_customer_flags(rfm.flag_inputs(purchases(spark, data_dir)))

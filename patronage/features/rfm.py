@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.features.activity import (
@@ -13,13 +13,12 @@ from patronage.features.activity import (
     BY_DAY,
     activity_cells,
     dated,
-    gap_before,
     gap_statistics,
     latest_day,
 )
 from patronage.functions.columns import named
 from patronage.functions.numbers import cents, total_eur
-from patronage.functions.times import calendar_days, elapsed_days
+from patronage.functions.times import SECONDS_PER_DAY, calendar_days, elapsed_days
 from patronage.operators.running import with_previous
 from patronage.sources.schemas import RFM_MEASURES
 from patronage.sources.scratch import checkpoint
@@ -30,6 +29,14 @@ def rfm_features(transactions: DataFrame, reference_date: date | None = None) ->
     return with_recency(checkpoint(customer_statistics(activity_cells(transactions))), reference_date)
 
 
+def flag_inputs(transactions: DataFrame, reference_date: date | None = None) -> DataFrame:
+    """Just the features that the flags need, for which no category or currency has to be counted."""
+    statistics = customer_statistics(activity_cells(transactions, preferences=False))
+    measures = ("total_spend", "transaction_count", "mean_interevent_days", "std_interevent_days")
+    customers = checkpoint(statistics.select("customer_id", *measures, "last_transaction_date"))
+    return customers.withColumn("days_since_last_transaction", recency(customers, reference_date))
+
+
 def basic_rfm(transactions: DataFrame, *attributes: str, reference_date: date | None = None) -> DataFrame:
     """Just total spend, count and recency, with the customer's ``attributes``: a single, light aggregation."""
     customers = checkpoint(
@@ -47,31 +54,33 @@ def customer_statistics(cells: DataFrame) -> DataFrame:
 
     Money statistics skip amounts that could not be converted, while the count includes them. Statistics of
     no values are null, except that total spend is 0. Tied preferences go to the lowest value.
+
+    This takes one shuffle. Labels are reduced to the best ahead of it, and the list of a customer's days is
+    bounded by the calendar.
     """
-    series = Window.partitionBy("customer_id", "facet", "label")
-    whole = series.orderBy("first_at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cells = cells.withColumns(
-        {
-            "gap": gap_before(series),
-            "mean": F.try_divide(F.sum("cents").over(whole), F.sum("priced").over(whole)),
-            "votes": F.sum("transactions").over(whole),
-        }
-    )
+    day = "struct(first_at, last_at, priced, cents)"
     totals = cells.groupBy("customer_id").agg(
         F.expr(f"sum(transactions) FILTER (WHERE facet = {BY_DAY}) AS transactions"),
         F.expr("sum(transactions) FILTER (WHERE first_at IS NOT NULL) AS dated"),
         F.expr("sum(priced) AS priced"),
         F.expr("sum(cents) AS cents"),
-        # Variances are pooled around the mean: a sum of squares would lose the cents of large amounts.
-        F.expr("sum(priced * (variance + pow(try_divide(cents, priced) - mean, 2))) AS scatter"),
-        F.expr("sum(gap) AS gap_sum"),
-        F.expr("sum(gap * gap) AS gap_squares"),
+        F.expr("sum(priced * variance) AS within_days"),
         F.expr("min(min_cents) AS min_cents"),
         F.expr("max(max_cents) AS max_cents"),
         F.expr("min(first_at) AS first_at"),
         F.expr("max(last_at) AS last_at"),
-        F.expr(f"min(struct(-votes, label)) FILTER (WHERE facet = {BY_CATEGORY}) AS category"),
-        F.expr(f"min(struct(-votes, label)) FILTER (WHERE facet = {BY_CURRENCY}) AS currency"),
+        F.expr(f"sort_array(collect_list({day}) FILTER (WHERE facet = {BY_DAY})) AS days"),
+        F.expr(f"min(struct(-transactions, label)) FILTER (WHERE facet = {BY_CATEGORY}) AS category"),
+        F.expr(f"min(struct(-transactions, label)) FILTER (WHERE facet = {BY_CURRENCY}) AS currency"),
+    )
+    gap = f"nvl(bigint(day.first_at - get(days, i - 1).last_at) DIV {SECONDS_PER_DAY}, 0)"
+    # Variances are pooled around the mean: a sum of squares would lose the cents of large amounts.
+    shift = "nvl(day.priced * pow(try_divide(day.cents, day.priced) - try_divide(cents, priced), 2), 0)"
+    totals = totals.selectExpr("*", f"transform(days, (day, i) -> {gap}) AS gaps").selectExpr(
+        "*",
+        "aggregate(gaps, 0L, (total, gap) -> total + gap) AS gap_sum",
+        "aggregate(gaps, 0L, (total, gap) -> total + gap * gap) AS gap_squares",
+        f"aggregate(days, within_days, (total, day) -> total + {shift}) AS scatter",
     )
     return totals.select(
         "customer_id",

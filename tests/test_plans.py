@@ -6,6 +6,7 @@ import pytest
 
 from patronage.catalog import QUERIES
 from patronage.etl.views import purchases
+from patronage.features import rfm
 from patronage.features.activity import activity_cells
 from patronage.features.rfm import customer_statistics
 from tests.support import plan_of
@@ -32,5 +33,15 @@ def test_purchases_are_summed_up_by_day_before_a_customer_meets_in_one_task(spar
     plan = plan_of(customer_statistics(activity_cells(purchases(spark_at_scale, sample_data))))
     shuffles = [re.sub(r"#\w+", "", keys) for keys in re.findall(r"hashpartitioning\((.*), \d+\)", plan)]
     assert shuffles[:2] == ["transaction_id", "customer_id, _salt"]
-    assert shuffles[-3:] == ["customer_id, facet, label, day", "customer_id, facet, label", "customer_id"]
+    assert shuffles[-2:] == ["customer_id, facet, label, day", "customer_id"]
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+@pytest.mark.parametrize("name", ["customer_flags", "feature_summary", "rfm_scores", "flag_changes_after_load"])
+def test_flags_and_scores_count_no_category_or_currency(spark, awkward_data, monkeypatch, name):
+    plans = []
+    monkeypatch.setattr(rfm, "checkpoint", lambda rows: plans.append(plan_of(rows)) or rows.limit(0))
+    QUERIES[name](spark, awkward_data)
+    assert plans
+    assert not any("category" in columns for plan in plans for columns in re.findall("ReadSchema.*", plan))
+    assert not any("stack(3" in plan for plan in plans)
