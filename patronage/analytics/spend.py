@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.features.activity import dated
-from patronage.functions.numbers import VAST_CENTS, cents, total_eur
+from patronage.functions.numbers import cents, total_eur
 from patronage.functions.times import hours, month_label
 from patronage.operators.joins import with_constants
 from patronage.operators.quantiles import exact_quantiles, nearest_rank
@@ -17,6 +17,9 @@ from patronage.sources.scratch import checkpoint
 # What a dimension of the revenue cube shows where it is totalled.
 TOTAL = "ALL"
 
+# Amounts from ten billion EUR on are summed apart, so that a mis-keyed one cannot cost other sums their cents.
+_VAST_CENTS = 1e12
+
 
 def rolling_spend(transactions: DataFrame, days: int = 30) -> DataFrame:
     """At every dated transaction, the customer's count and spend over the trailing ``days`` and to date.
@@ -31,7 +34,7 @@ def rolling_spend(transactions: DataFrame, days: int = 30) -> DataFrame:
     )
     events = events.withColumn("timestamp", F.col("timestamp") + F.when(enters, hours(0)).otherwise(hours(24 * days)))
     # A vast amount would swallow the cents of the total for good, so it is kept in a total of its own.
-    vast = F.col("cents") >= VAST_CENTS
+    vast = F.col("cents") >= _VAST_CENTS
     terms = {
         "recent_count": sign,
         "recent_cents": F.when(~vast, sign * F.col("cents")),

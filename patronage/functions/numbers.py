@@ -6,15 +6,14 @@ depend on how rows are partitioned, and unlike integers they cannot overflow on
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The relative error that a mean plus a few standard deviations may carry after floating-point rounding.
 ROUNDING_NOISE = 1e-14
 
-# Ten billion EUR. No real purchase is this large, but a mis-keyed one can be, and must not spoil other sums.
-VAST_CENTS = 1e12
-
 
 def round_half_even(value: Column, places: int) -> Column:
     """Round the binary double. Spark's ``round`` and ``bround`` work on its decimal text and can differ."""
@@ -41,6 +40,11 @@ def total_count(counts: Column | str) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))
 
 
+def finite(value: Column) -> Column:
+    """The value, except that infinity and NaN, which no model can learn from, become the largest double."""
+    return F.when(value > sys.float_info.max, sys.float_info.max).otherwise(value)
+
+
 def clearly_above(value: Column, limit: Column) -> Column:
     """``value > limit`` for a computed limit, where an exact tie stays false despite rounding noise."""
     return value > limit + F.abs(limit) * ROUNDING_NOISE

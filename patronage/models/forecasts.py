@@ -13,8 +13,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.numbers import VAST_CENTS, total_eur
+from patronage.functions.numbers import finite, total_eur
 from patronage.functions.times import calendar_days
+from patronage.models.versions import latest_version, new_version
 from patronage.sources.scratch import checkpoint
 
 _RIDGE_PENALTY = 1e-3
@@ -47,12 +48,13 @@ class Forecast:
         blank = F.array_repeat(F.lit(0.0), len(_features(self.horizon_days)))
         prior = days.sparkSession.range(2, numPartitions=1).select(blank, F.col("id") * 1.0, F.lit(_PRIOR_WEIGHT))
         learner = GeneralizedLinearRegression(family=self.family, weightCol="weight", regParam=_RIDGE_PENALTY)
-        learner.fit(_as_vectors(checkpoint(examples.union(prior)))).save(model_path)
+        with new_version(days.sparkSession, model_path) as path:
+            learner.fit(_as_vectors(checkpoint(examples.union(prior)))).save(path)
 
     def score(self, customers: DataFrame, model_path: str) -> DataFrame:
         """Add the stored model's output to the result of ``customers_at``."""
-        scored = GeneralizedLinearRegressionModel.load(model_path).transform(_as_vectors(customers))
-        return scored.select(*customers.columns, self.output).drop("features")
+        model = GeneralizedLinearRegressionModel.load(latest_version(customers.sparkSession, model_path))
+        return model.transform(_as_vectors(customers)).select(*customers.columns, self.output).drop("features")
 
 
 def churn_forecast(horizon_days: int) -> Forecast:
@@ -62,7 +64,7 @@ def churn_forecast(horizon_days: int) -> Forecast:
 
 def spend_forecast(horizon_days: int) -> Forecast:
     """Ridge regression for the ``predicted_spend`` within the horizon, fitted on a logarithmic scale."""
-    in_eur = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(VAST_CENTS / 100))
+    in_eur = finite(F.greatest(F.expm1("prediction"), F.lit(0.0)))
     return Forecast(horizon_days, "gaussian", _log_spend(F.col("actual_spend")), in_eur.alias("predicted_spend"))
 
 
@@ -113,7 +115,7 @@ def _spend(period: Column) -> Column:
 
 
 def _log_spend(eur: Column) -> Column:
-    return F.log1p(F.least(eur, F.lit(VAST_CENTS / 100)))
+    return F.log1p(finite(eur))
 
 
 def _as_vectors(customers: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.numbers import VAST_CENTS
+from patronage.functions.numbers import finite
+from patronage.models.versions import latest_version, new_version
 from patronage.operators.joins import join_lookup
 from patronage.session import concurrently
 from patronage.settings import MISSING
@@ -27,21 +28,22 @@ def train_imputer(transactions: DataFrame, model_path: str) -> None:
     labelled = transactions.where(F.col("category") != MISSING).withColumn("band", _price_band())
     tastes = labelled.groupBy("customer_id", "category").count()
     prices = labelled.groupBy("category", "band").count()
-    concurrently(
-        transactions.sparkSession,
-        lambda: tastes.write.parquet(f"{model_path}/tastes"),
-        lambda: prices.write.parquet(f"{model_path}/prices"),
-    )
+    with new_version(transactions.sparkSession, model_path) as path:
+        concurrently(
+            transactions.sparkSession,
+            lambda: tastes.write.parquet(f"{path}/tastes"),
+            lambda: prices.write.parquet(f"{path}/prices"),
+        )
 
 
 def predict_categories(transactions: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_category`` to stored or checkpointed transactions; null only if the model saw none."""
-    read = transactions.sparkSession.read
-    tastes, prices = read.parquet(f"{model_path}/tastes"), read.parquet(f"{model_path}/prices")
+    read, path = transactions.sparkSession.read, latest_version(transactions.sparkSession, model_path)
+    tastes, prices = read.parquet(f"{path}/tastes"), read.parquet(f"{path}/prices")
     banded = transactions.withColumn("band", _price_band())
 
     weight = _PRIOR_PURCHASES / prices.agg(F.sum("count")).scalar()
-    # One row per price band, of which there are fewer than 50.
+    # One row per price band, of which there are fewer than 1,500 for all doubles.
     common = prices.groupBy("band").agg(F.max(F.struct("count", "category")).alias("common"))
     overall = prices.groupBy("category").agg(F.sum("count").alias("count"))
     most_common = overall.agg(F.max(F.struct("count", "category"))["category"]).scalar()
@@ -78,4 +80,4 @@ def _best_own_categories(banded: DataFrame, tastes: DataFrame, prices: DataFrame
 def _price_band() -> Column:
     """Bands that each reach 65% higher than the one before; -1 for an amount that could not be converted."""
     amount = F.col("amount_in_eur")
-    return F.when(amount.isNull(), -1).otherwise(F.floor(2 * F.log1p(F.least(amount, F.lit(VAST_CENTS / 100)))))
+    return F.when(amount.isNull(), -1).otherwise(F.floor(2 * F.log1p(finite(amount))))

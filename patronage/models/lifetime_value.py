@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from math import lgamma, log, log1p
+from math import inf, lgamma, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.features.activity import daily_activity, latest_day
-from patronage.functions.numbers import VAST_CENTS, round_half_even
+from patronage.functions.numbers import round_half_even
 from patronage.functions.times import calendar_days
 from patronage.models.likelihood import fit_parameters
+from patronage.models.versions import latest_version, new_version
 from patronage.session import concurrently
 from patronage.sources.filesystem import create_text, read_text
 from patronage.sources.scratch import checkpoint
@@ -34,9 +35,9 @@ _DROPOUT_NODES = 48
 def visit_histories(transactions: DataFrame) -> DataFrame:
     """All that the model needs of each customer with a dated purchase, as of anyone's latest purchase.
 
-    Visits whose spend is unknown, zero or implausibly vast count as visits but not towards ``visit_spend``.
+    Visits whose spend is unknown, zero or not finite count as visits but not towards ``visit_spend``.
     """
-    spend = F.when((F.col("cents") > 0) & (F.col("cents") < VAST_CENTS), F.col("cents") / 100)
+    spend = F.when((F.col("cents") > 0) & (F.col("cents") < inf), F.col("cents") / 100)
     customers = checkpoint(
         daily_activity(transactions)
         .groupBy("customer_id")
@@ -64,12 +65,13 @@ def train_lifetime_model(histories: DataFrame, model_path: str) -> None:
         lambda: fit_parameters(rhythms, visit_log_likelihood, guess=(1.0, 20.0, 1.0, 20.0)),
         lambda: fit_parameters(spends, spend_log_likelihood, guess=(1.0, 1.0, 50.0)),
     )
-    create_text(histories.sparkSession, model_path, json.dumps({"visits": visits, "spend": spend}))
+    with new_version(histories.sparkSession, model_path) as path:
+        create_text(histories.sparkSession, path, json.dumps({"visits": visits, "spend": spend}))
 
 
 def lifetime_values(histories: DataFrame, model_path: str, annual_discount: float = 0.1) -> DataFrame:
     """Each customer's ``probability_alive``, outlook for the next year, and discounted ``remaining_value_eur``."""
-    model = json.loads(read_text(histories.sparkSession, model_path))
+    model = json.loads(read_text(histories.sparkSession, latest_version(histories.sparkSession, model_path)))
     (r, alpha, a, b), (p, q_above_one, gamma) = model["visits"], model["spend"]
     daily_discount = log1p(annual_discount) / DAYS_PER_YEAR
 

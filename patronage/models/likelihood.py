@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-log = logging.getLogger(__name__)
-
 # Takes the parameters and one array per column of the table; returns the log-likelihood of those rows.
 LogLikelihood = Callable[..., float]
 
@@ -27,6 +24,9 @@ def fit_parameters(rows: DataFrame, log_likelihood: LogLikelihood, guess: Sequen
 
     Each step is one pass over ``rows``, which should be checkpointed. Tasks evaluate the likelihood at all
     the points needed for its slope and curvature, and return only one sum per point.
+
+    Raises:
+        ArithmeticError: If the steps do not settle.
     """
     start = np.log(guess)
     size = len(start)
@@ -45,8 +45,7 @@ def fit_parameters(rows: DataFrame, log_likelihood: LogLikelihood, guess: Sequen
             step = step / 4
         if np.abs(step).max() < _TOLERANCE:
             return np.exp(best + step).tolist()
-    log.warning("The fit had not converged after %d passes.", _MAX_PASSES)
-    return np.exp(best).tolist()
+    raise ArithmeticError(f"The fit had not converged after {_MAX_PASSES} passes.")
 
 
 def _newton_step(values: np.ndarray, size: int) -> np.ndarray:

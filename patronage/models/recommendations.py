@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.models.versions import latest_version, new_version
 from patronage.operators.joins import join_lookup
 from patronage.operators.running import with_running_sums
 from patronage.settings import MISSING
@@ -48,12 +49,14 @@ def train_recommender(baskets: Baskets, model_path: str) -> None:
         .agg((-F.count("*")).alias("rarity"), (-F.sum("count")).alias("disuse"))
     )
     ranked = with_running_sums(popularity, ["peers"], ["rarity", "disuse", "category"], {"rank": F.lit(1)})
-    ranked.select("peers", "to_date.rank", "category").write.parquet(model_path)
+    with new_version(ranked.sparkSession, model_path) as path:
+        ranked.select("peers", "to_date.rank", "category").write.parquet(path)
 
 
 def recommend(baskets: Baskets, model_path: str, count: int = 3) -> DataFrame:
     """The best ``count`` categories that each customer has not bought, fewer only if no more exist."""
-    ranks = baskets.owned.sparkSession.read.parquet(model_path).select(_slot(), "category")
+    spark = baskets.owned.sparkSession
+    ranks = spark.read.parquet(latest_version(spark, model_path)).select(_slot(), "category")
     wanted = (
         baskets.profiles.withColumn("peers", F.explode("groups"))
         .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("categories") + count)))

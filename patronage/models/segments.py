@@ -12,30 +12,41 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.models.versions import latest_version, new_version
 from patronage.session import concurrently
 from patronage.sources.scratch import checkpoint
 
 MEASURES = ("days_since_last_transaction", "transaction_count", "total_spend")
 
+_MAX_PASSES = 1_000
+
 
 def train_segments(customers: DataFrame, model_path: str, segments: int = 5, starts: int = 4) -> None:
     """Learn segments from a non-empty table of the ``MEASURES``.
 
     A single run of k-means can settle on a poor division, so the best of several starts is stored.
+
+    Raises:
+        ArithmeticError: If the centres of that run were still moving.
     """
     points = _with_point(customers)
     scaler = StandardScaler(inputCol="point", outputCol="scaled", withMean=True).fit(points)
     scaled = checkpoint(scaler.transform(points).select("scaled"))
     # MLlib's other solver fails where there are fewer distinct points than segments.
     k_means = partial(KMeans, featuresCol="scaled", predictionCol="segment", k=segments, solver="row")
-    runs = [k_means(seed=seed, maxIter=100, tol=5e-3) for seed in range(starts)]
+    runs = [k_means(seed=seed, maxIter=_MAX_PASSES, tol=5e-3) for seed in range(starts)]
     models = concurrently(customers.sparkSession, *(partial(run.fit, scaled) for run in runs))
-    PipelineModel([scaler, min(models, key=lambda model: model.summary.trainingCost)]).save(model_path)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MAX_PASSES:
+        raise ArithmeticError(f"K-means had not converged after {_MAX_PASSES} passes.")
+    with new_version(customers.sparkSession, model_path) as path:
+        PipelineModel([scaler, best]).save(path)
 
 
 def assign_segments(customers: DataFrame, model_path: str) -> DataFrame:
     """Each customer who has a recency, with the nearest ``segment`` of a stored model."""
-    return PipelineModel.load(model_path).transform(_with_point(customers)).select("customer_id", *MEASURES, "segment")
+    model = PipelineModel.load(latest_version(customers.sparkSession, model_path))
+    return model.transform(_with_point(customers)).select("customer_id", *MEASURES, "segment")
 
 
 def _with_point(customers: DataFrame) -> DataFrame:
