@@ -16,8 +16,10 @@ from pyspark.sql import SparkSession
 
 from patronage.catalog import QUERIES
 from patronage.etl.cleaning import clean_customers
+from patronage.etl.views import purchases
 from patronage.incremental import aggregates, customer_changes, ledger
 from patronage.incremental.loads import Load, apply_loads
+from patronage.models.jobs import MODEL_JOBS
 from patronage.plans.cleaning_job import run_cleaning
 from patronage.plans.end_to_end import run_all, run_with_quarantine
 from patronage.plans.feature_job import run_features_from_files
@@ -69,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"unusable settings: {error}")
     try:
         args.run(SparkSession.getActiveSession() or start_session(), args, settings)
-    except (AnalysisException, MalformedInput) as error:
+    except (AnalysisException, FileNotFoundError, MalformedInput) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -109,9 +111,25 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
         known = stage(clean_customers(read_table(spark, args.data_dir, "raw_customers"), settings))
         update = partial(update, customers=known, settings=settings)
     if args.every:
-        follow(stream, Store(spark, args.store), update, args.every).awaitTermination()
+        follow(stream, Store(spark, args.store), update, args.every, args.expire).awaitTermination()
     else:
-        drain(stream, Store(spark, args.store), update)
+        drain(stream, Store(spark, args.store), update, args.expire)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace, _: Settings) -> None:
+    """List the folders of a store that nothing refers to any more. Run it while no load is under way."""
+    for folder in Store(spark, args.store).superseded():
+        print(folder)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace, _: Settings) -> None:
+    """Train a model on the purchases of a data folder, and store it as the latest version at a path."""
+    MODEL_JOBS[args.model]().train(purchases(spark, args.data_dir), args.model_path)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace, _: Settings) -> None:
+    """Apply a stored model to the purchases of a data folder, and write the result to a new Parquet folder."""
+    MODEL_JOBS[args.model]().score(purchases(spark, args.data_dir), args.model_path).write.parquet(args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace, _: Settings) -> None:
@@ -132,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     tunable.add_argument("--churn-days", type=int)
 
     def add(name: str, run: Callable[..., None], *paths: str, **choices: Sequence[str]) -> argparse.ArgumentParser:
-        parents = [] if run is _query else [tunable]
+        parents = [] if run in (_query, _superseded, _train, _score) else [tunable]
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
         for argument, values in choices.items():
             command.add_argument(argument, choices=values, metavar=argument, help=", ".join(values))
@@ -142,13 +160,17 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     run = add("run", _run, "customers", "transactions", "output_dir")
-    run.add_argument("--quarantine", action="store_true", help="set faulty lines aside instead of failing")
+    run.add_argument("--quarantine", action="store_true", help="set faulty records aside instead of failing")
     add("clean", _clean, "customers", "transactions", "output_dir")
     add("features", _features, "cleaned_dir", "output_dir")
     load = add("load", _load, "store", "load_name", "customers", job=list(LOAD_JOBS))
     load.add_argument("transactions", nargs="?", help="not needed by the jobs about customers alone")
     stream = add("stream", _stream, "data_dir", "store", job=list(STREAM_JOBS))
     stream.add_argument("--every", help="keep running and look for new files this often, such as '5 minutes'")
+    stream.add_argument("--expire", action="store_true", help="remove the folders that this run has superseded")
+    add("superseded", _superseded, "store")
+    add("train", _train, "data_dir", "model_path", model=list(MODEL_JOBS))
+    add("score", _score, "data_dir", "model_path", "output", model=list(MODEL_JOBS))
     add("query", _query, "data_dir", "output", query=list(QUERIES))
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

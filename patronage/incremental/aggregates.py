@@ -7,24 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.features.activity import activity_cells, dated
+from patronage.features.activity import activity_cells, dated, merge_cells
 from patronage.features.rfm import customer_statistics, with_recency
 from patronage.features.table import finish_features
 from patronage.functions.numbers import cents, total_eur
 from patronage.functions.times import month_start
 from patronage.incremental.ledger import merge_transactions
 from patronage.incremental.loads import Load
-from patronage.operators.joins import matching
 from patronage.settings import Settings
-from patronage.sources.scratch import checkpoint
+from patronage.sources.scratch import stage
 from patronage.sources.store import Store
 
 
 def accumulate(store: Store, table: str, additions: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add figures, one row per key, to those of a stored table of sums. Return the rows that change."""
     if store.has(table):
-        additions = checkpoint(additions)
-        touched = matching(store.read(table), additions, key)
+        additions = stage(additions)
+        touched = store.lookup(table, additions.select(*key))
         sums = [F.sum(name).alias(name) for name in additions.columns if name not in key]
         additions = additions.unionByName(touched).groupBy(*key).agg(*sums)
     return store.upsert(table, additions, key)
@@ -33,13 +32,13 @@ def accumulate(store: Store, table: str, additions: DataFrame, key: Sequence[str
 def update_statistics(store: Store, transactions: DataFrame) -> None:
     """Fold new transactions into the table ``statistics``, upserting only the customers that they touch.
 
-    The table ``activity`` keeps every load's summary cells, so a late purchase still splits the right gap.
+    The table ``activity`` keeps one summary cell per customer and day, category or currency, however many loads
+    there were, so a late purchase still splits the right gap.
     """
-    summary = activity_cells(transactions)
-    earlier = store.read("activity", like=summary)
-    cells = store.append("activity", summary)
-    touched = matching(earlier, cells.select("customer_id").distinct(), ["customer_id"])
-    store.upsert("statistics", customer_statistics(cells.unionByName(touched)), ["customer_id"])
+    cells = activity_cells(transactions)
+    if store.has("activity"):
+        cells = merge_cells(cells, store.lookup("activity", stage(transactions.select("customer_id").distinct())))
+    store.upsert("statistics", customer_statistics(store.upsert("activity", cells, ["customer_id"])), ["customer_id"])
 
 
 def refresh_features(store: Store, load: Load, settings: Settings) -> None:
@@ -49,7 +48,7 @@ def refresh_features(store: Store, load: Load, settings: Settings) -> None:
     out anew for everyone, from the stored statistics alone.
     """
     update_statistics(store, merge_transactions(store, load, settings))
-    rfm = with_recency(checkpoint(store.read("statistics")), settings.reference_date)
+    rfm = with_recency(stage(store.read("statistics")), settings.reference_date)
     store.replace("customer_features", finish_features(rfm, store.read("customers"), settings))
 
 
@@ -59,7 +58,7 @@ def restate_revenue(store: Store, load: Load, settings: Settings) -> None:
     The figures of the store's first load are kept beside the current ones as ``previous_*``, and
     ``restated`` marks the rows whose count has changed since.
     """
-    figures = checkpoint(
+    figures = stage(
         dated(merge_transactions(store, load, settings))
         .groupBy(month_start(F.col("day")).alias("month"), F.col("customer_country").alias("country"))
         .agg(F.count("*").alias("transactions"), total_eur(cents()).alias("revenue_eur"))

@@ -9,10 +9,11 @@ from patronage.etl.cleaning import valid_customers
 from patronage.etl.enrichment import priced
 from patronage.incremental.loads import Load
 from patronage.operators.dedup import keep_first
-from patronage.operators.joins import join_lookup, matching
+from patronage.operators.joins import join_lookup
 from patronage.operators.running import with_previous, with_running_max, with_running_sums
 from patronage.settings import DEFAULTS, Settings
-from patronage.sources.schemas import CUSTOMERS, FEED_ORDER
+from patronage.sources.csv_records import MalformedInput
+from patronage.sources.schemas import CUSTOMERS, FEED_ORDER, RAW_CUSTOMERS
 from patronage.sources.scratch import checkpoint
 from patronage.sources.store import Store
 
@@ -20,16 +21,22 @@ _DETAILS = ("country", "signup_date", "email")
 
 
 def upsert_latest(store: Store, load: Load, settings: Settings) -> None:
-    """Give the table ``current_customers`` each customer's latest valid record. Loads may come in any order."""
+    """Give the table ``current_customers`` each customer's latest valid record. Loads may come in any order.
+
+    Raises:
+        MalformedInput: If the store already has another export; see ``_admit_export``.
+    """
+    _admit_export(store, load)
     newest_first = [F.desc_nulls_last("received_at"), F.desc("feed_no"), "row_no"]
     latest = keep_first(valid_customers(load.customers, settings), ["customer_id"], newest_first).select(
         *CUSTOMERS.names, "feed_no", F.col("received_at").alias("updated_at")
     )
-    position = F.struct("updated_at", "feed_no")
-    rivals = matching(store.read("current_customers", like=latest), latest, ["customer_id"])
-    stored = rivals.select("customer_id", position.alias("stored"))
-    newer = latest.join(stored, "customer_id", "left").where(F.col("stored").isNull() | (position > F.col("stored")))
-    store.upsert("current_customers", newer.drop("stored"), ["customer_id"])
+    if store.has("current_customers"):
+        position, stored = F.struct("updated_at", "feed_no"), F.col("stored")
+        rivals = store.candidates("current_customers", load.customers.select("customer_id"))
+        compared = latest.join(rivals.select("customer_id", position.alias("stored")), "customer_id", "left")
+        latest = compared.where(stored.isNull() | (position > stored)).drop("stored")
+    store.upsert("current_customers", latest, ["customer_id"])
 
 
 def customer_entries(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,7 +61,11 @@ def update_history(store: Store, load: Load, settings: Settings) -> None:
     """Close and add versions in the table ``customer_history``; versions that stay the same are not written.
 
     The entries are stored too, so that a message which arrives out of order still takes its proper place.
+
+    Raises:
+        MalformedInput: If the store already has another export; see ``_admit_export``.
     """
+    _admit_export(store, load)
     arrived = customer_entries(load.customers, settings)
     if not store.has("customer_entries"):
         entries = store.append("customer_entries", arrived)
@@ -65,8 +76,10 @@ def update_history(store: Store, load: Load, settings: Settings) -> None:
         return
 
     touched = checkpoint(arrived.select("customer_id").distinct())
-    earlier = join_lookup(store.read("customer_entries"), touched, "customer_id", "left_semi", spread_by="feed_no")
-    stored = join_lookup(store.read("customer_history"), touched, "customer_id", "left_semi", spread_by="version")
+    earlier, stored = (
+        join_lookup(store.candidates(table, touched), touched, "customer_id", "left_semi", spread_by=column)
+        for table, column in [("customer_entries", "feed_no"), ("customer_history", "version")]
+    )
     # As a struct, the key also matches for exported rows, whose ``feed_no`` is null.
     entry = F.struct("customer_id", "feed_no")
     unseen = arrived.withColumn("entry", entry).join(earlier.select(entry.alias("entry")), "entry", "left_anti")
@@ -95,6 +108,18 @@ def price_as_of(transactions: DataFrame, versions: DataFrame, settings: Settings
     return priced(located, settings).withColumnRenamed("customer_country", "country")
 
 
+def _admit_export(store: Store, load: Load) -> None:
+    """Exported rows carry no time, so a second export has no place among the messages. The same one may come again."""
+    content = F.xxhash64(F.to_json(F.struct("row_no", *RAW_CUSTOMERS.names)))
+    digest = load.customers.where(F.col("feed_no").isNull()).agg(F.bit_xor(content)).first()[0]
+    if digest is None:
+        return
+    if not store.has("export"):
+        store.append("export", store.spark.sql("SELECT bigint(:digest) AS digest", {"digest": digest}))
+    elif store.read("export").first().digest != digest:
+        raise MalformedInput(f"The load {load.name} is a second export. Send changes as messages or use a new store.")
+
+
 def _with_periods(numbered: DataFrame) -> DataFrame:
     versions = numbered.select("customer_id", "version", *_DETAILS, F.col("received_at").alias("valid_from"))
     ends = versions.where("version > 1").selectExpr("customer_id", "version - 1 AS version", "valid_from AS valid_to")

@@ -6,18 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.etl.cleaning import clean_customers, clean_transactions
-from patronage.etl.enrichment import attach_country, buyers_of, has_customer, priced, remove_orphans
+from patronage.etl.enrichment import attach_country, has_customer, priced, remove_orphans
 from patronage.incremental.loads import LOAD_ORDER, Load
-from patronage.operators.joins import without_keys
 from patronage.settings import Settings
 from patronage.sources.schemas import CUSTOMERS, RAW_TRANSACTIONS
 from patronage.sources.store import Store
 
 
+def unseen(store: Store, table: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose key the stored table lacks. ``keys`` has all their keys, and is cheaper to read."""
+    if not store.has(table):
+        return rows
+    return rows.join(store.candidates(table, keys, keys.columns), keys.columns, "left_anti").select(rows.columns)
+
+
 def merge_customers(store: Store, load: Load, settings: Settings) -> DataFrame:
     """Add the load's customers that the table ``customers`` lacks, and return them."""
     first = clean_customers(load.customers, settings, LOAD_ORDER).select(*CUSTOMERS.names, "feed_no")
-    return store.append("customers", without_keys(first, store.read("customers", like=first), "customer_id"))
+    new = unseen(store, "customers", first, load.customers.select("customer_id"))
+    return store.append("customers", new, ranged_by="customer_id")
 
 
 def merge_transactions(store: Store, load: Load, settings: Settings) -> DataFrame:
@@ -33,14 +40,13 @@ def merge_transactions(store: Store, load: Load, settings: Settings) -> DataFram
     arrivals = clean_transactions(load.transactions, LOAD_ORDER).select(*RAW_TRANSACTIONS.names, "feed_no")
     buyer_ids = load.transactions.select("customer_id")
     if store.has("transactions"):
-        stored = store.read("transactions")
-        released = remove_orphans(stored.where("is_orphan"), new_customers).select(arrivals.columns)
-        arrivals = without_keys(arrivals, stored, "transaction_id").unionByName(released)
+        released = remove_orphans(store.read("transactions").where("is_orphan"), new_customers).select(arrivals.columns)
+        arrivals = unseen(store, "transactions", arrivals, load.transactions.select("transaction_id")).union(released)
         buyer_ids = buyer_ids.union(released.select("customer_id"))
 
-    matched = priced(attach_country(arrivals, buyers_of(buyer_ids, store.read("customers")), buyer_ids), settings)
-    written = store.append("transactions", matched.withColumn("is_orphan", ~has_customer()), divided_by=["is_orphan"])
-    return _admitted(written)
+    buyers = store.candidates("customers", buyer_ids, ["customer_id", "country"])
+    matched = priced(attach_country(arrivals, buyers, buyer_ids), settings).withColumn("is_orphan", ~has_customer())
+    return _admitted(store.append("transactions", matched, divided_by=["is_orphan"], ranged_by="transaction_id"))
 
 
 def stored_transactions(store: Store) -> DataFrame:

@@ -10,18 +10,21 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from patronage.sources.filesystem import create_text, exists, list_names, read_text, size_of
-from patronage.sources.scratch import short_lived_scratch
+from patronage.operators.joins import fits_broadcast, probably_matching
+from patronage.sources.filesystem import NewFolder, create_text, exists, list_names, read_text, size_of
+from patronage.sources.key_ranges import KEY_RANGE, laid_out, sieves
+from patronage.sources.scratch import short_lived_scratch, stage
 
-# How many upserts and withdrawals pass between two looks at whether a table is worth folding.
-_FOLD_INTERVAL = 16
+# A table with more folders in force than this has its latest ones merged, at least half as many at a time.
+MAX_CHANGES = 8
 
 
 class _Table(NamedTuple):
@@ -32,6 +35,13 @@ class _Table(NamedTuple):
     rows: Sequence[int] = ()
     voids: Sequence[int] = ()
     key: Sequence[str] = ()
+    ranged_by: str | None = None
+
+    def changes(self) -> list[int]:
+        return sorted({*self.rows, *self.voids})
+
+    def part(self, wanted: Callable[[int], bool]) -> _Table:
+        return self._replace(rows=list(filter(wanted, self.rows)), voids=list(filter(wanted, self.voids)))
 
 
 class Store:
@@ -43,7 +53,9 @@ class Store:
         receipts = [name for name in list_names(spark, f"{path}/_loads") if name.endswith(".json")]
         self._applied = {name.partition("-")[2] for name in receipts}
         latest = json.loads(read_text(spark, f"{path}/_loads/{receipts[-1]}")) if receipts else {}
-        self._tables = {name: _Table(**entry) for name, entry in latest.items()}
+        self._finished = {name: _Table(**entry) for name, entry in latest.items()}
+        self._tables = dict(self._finished)
+        self._made: dict[str, NewFolder] = {}
 
     def apply(self, load_name: str, write: Callable[[], object]) -> bool:
         """Make all the changes of ``write`` or none. Return false, and do nothing, for a finished load."""
@@ -60,6 +72,7 @@ class Store:
             self._tables = before
             raise
         self._applied.add(receipt)
+        self._finished = dict(self._tables)
         return True
 
     def is_new(self) -> bool:
@@ -70,71 +83,125 @@ class Store:
         """Whether anything has been written to the table."""
         return name in self._tables
 
-    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, whatever is written later. An absent one is empty with the columns of ``like``."""
-        if like is not None and not self.has(name):
-            return like.limit(0)
-        table = self._tables[name]
-        rows = self._scan(name, table.rows)
-        if table.voids:
-            voided = self._scan(name, table.voids).groupBy(*table.key).agg(F.max("change_no").alias("voided_by"))
-            rows = rows.join(voided, list(table.key), "left").where("voided_by IS NULL OR change_no >= voided_by")
-        return rows.select(StructType.fromJson(table.schema).names)
-
-    def append(self, name: str, rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to the table, and return them as stored."""
-        change = self._write(name, rows, divided_by)
-        table = self._tables.get(name) or _Table(rows.schema.jsonValue(), list(divided_by))
-        self._tables[name] = table._replace(rows=[*table.rows, change])
-        return self._scan(name, [change]).select(rows.columns)
+    def read(self, name: str) -> DataFrame:
+        """The table as it is now, whatever is written later, until ``expire`` is called."""
+        return self._live(name, self._tables[name])
+
+    def candidates(self, name: str, keys: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """All rows that match ``keys``, a table of key columns, and too few others to make a join expensive.
+
+        Of a table with ranges, only those that the keys fall in are read.
+        """
+        table, keys = self._tables[name], keys.dropna()
+        if fits_broadcast(self._scan(name, table.rows).select(*columns)):
+            return self.read(name).select(*columns)
+        by_range = table.ranged_by in keys.columns
+        filters = sieves(keys, table.ranged_by) if by_range else [partial(probably_matching, keys=keys)]
+        return reduce(DataFrame.union, (stage(self._live(name, table, sieve).select(*columns)) for sieve in filters))
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """Exactly the rows that match ``keys``."""
+        candidates = self.candidates(name, keys)
+        return candidates.join(keys, keys.columns, "left_semi").select(candidates.columns)
+
+    def append(
+        self, name: str, rows: DataFrame, divided_by: Sequence[str] = (), ranged_by: str | None = None
+    ) -> DataFrame:
+        """Add rows to the table, and return them as stored. The first write sets the table's layout."""
+        self._tables.setdefault(name, _Table(rows.schema.jsonValue(), list(divided_by), ranged_by=ranged_by))
+        return self._change(name, rows, adds=True)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], divided_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows in place of all earlier ones with the same non-null ``key``, and return them as stored."""
-        existed = self.has(name)
-        stored = self.append(name, rows, divided_by)
-        if existed:
-            self._void(name, self._tables[name].rows[-1], key)
-        return stored
+        """Add rows in place of all earlier ones with the same non-null ``key``, and return them as stored.
+
+        A new table is laid out by ranges if its key begins with a bigint.
+        """
+        if self.has(name):
+            return self._change(name, rows, adds=True, voids=key)
+        return self.append(name, rows, divided_by, key[0] if rows.schema[key[0]].dataType == LongType() else None)
 
     def withdraw(self, name: str, keys: DataFrame) -> None:
         """Take the rows that match ``keys``, a table of key columns, out of the table."""
         if self.has(name):
-            self._void(name, self._write(name, keys, ()), keys.columns)
+            self._change(name, keys, adds=False, voids=keys.columns)
 
     def replace(self, name: str, rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        change = self._write(name, rows, divided_by)
-        self._tables[name] = _Table(rows.schema.jsonValue(), list(divided_by), [change])
+        table = _Table(rows.schema.jsonValue(), list(divided_by))
+        self._tables[name] = table._replace(rows=[self._write(name, table, rows)])
         return self.read(name)
 
-    def _write(self, name: str, rows: DataFrame, divided_by: Sequence[str]) -> int:
-        table = self._tables.get(name)
-        change = 1 + max([*table.rows, *table.voids]) if table else 1
+    def superseded(self) -> list[str]:
+        """The folders that nothing refers to any more: replaced or merged ones, and those of interrupted loads."""
+        tables = [*self._finished.items(), *self._tables.items()]
+        in_force = {self._folder(name, change) for name, table in tables for change in table.changes()}
+        names = [(name, folder) for name in self._tables for folder in list_names(self.spark, f"{self.path}/{name}")]
+        folders = [f"{self.path}/{name}/{folder}" for name, folder in names if folder.startswith("change_no=")]
+        return [folder for folder in folders if folder not in in_force]
+
+    def expire(self) -> list[str]:
+        """Remove the ``superseded`` folders that this object wrote itself, and return those of other runs.
+
+        Whoever still reads an earlier state of a table may fail afterwards.
+        """
+        for folder in self._made.keys() & self.superseded():
+            self._made.pop(folder).remove()
+        return self.superseded()
+
+    def _change(self, name: str, rows: DataFrame, adds: bool, voids: Sequence[str] = ()) -> DataFrame:
+        table = self._tables[name]
+        if voids and table.key and list(table.key) != list(voids):
+            raise ValueError(f"The key of {name} is {list(table.key)}, not {list(voids)}.")
+        change = self._write(name, table, rows)
+        if adds:
+            table = table._replace(rows=[*table.rows, change])
+        if voids:
+            table = table._replace(voids=[*table.voids, change], key=list(voids))
+        self._tables[name] = self._compacted(name, table) if len(table.changes()) > MAX_CHANGES else table
+        return self._scan(name, [change]).select(rows.columns)
+
+    def _compacted(self, name: str, table: _Table) -> _Table:
+        """Merge from the first change that the later ones outweigh, so that large old ones are seldom rewritten."""
+        changes = table.changes()
+        sizes = [size_of(self.spark, self._folder(name, change)) for change in changes]
+        outweighed = [change for place, change in enumerate(changes) if sizes[place] <= sum(sizes[place + 1 :])]
+        first = min([*outweighed, changes[-MAX_CHANGES // 2]])
+        kept, merged = table.part(lambda change: change < first), table.part(lambda change: change >= first)
+        if kept.rows and merged.voids:
+            keys = self._scan(name, merged.voids).select(*table.key).distinct()
+            kept = kept._replace(voids=[*kept.voids, self._write(name, table, keys)])
+        if merged.rows:
+            kept = kept._replace(rows=[*kept.rows, self._write(name, table, self._live(name, merged))])
+        return kept
+
+    def _write(self, name: str, table: _Table, rows: DataFrame) -> int:
+        change = 1 + max(self._tables.get(name, table).changes(), default=0)
         # Folders left by an interrupted load are stepped over, and no receipt ever lists them.
-        while exists(self.spark, self._folder(name, change)):
+        while exists(self.spark, folder := self._folder(name, change)):
             change += 1
-        rows.write.parquet(self._folder(name, change), partitionBy=list(divided_by))
+        self._made[folder] = NewFolder(self.spark, folder)
+
+        schema, divided_by = StructType.fromJson(table.schema), list(table.divided_by)
+        for absent in set(divided_by) - set(rows.columns):
+            rows = rows.withColumn(absent, F.lit(None).cast(schema[absent].dataType))
+        if table.ranged_by:
+            rows, divided_by = laid_out(rows, divided_by, table.ranged_by), [*divided_by, KEY_RANGE]
+        rows.write.parquet(folder, partitionBy=divided_by)
         return change
 
-    def _void(self, name: str, change: int, key: Sequence[str]) -> None:
-        table = self._tables[name]
-        if table.key and list(table.key) != list(key):
-            raise ValueError(f"The key of {name} is {list(table.key)}, not {list(key)}.")
-        self._tables[name] = table._replace(voids=[*table.voids, change], key=list(key))
-        if len(self._tables[name].voids) % _FOLD_INTERVAL == 0:
-            self._fold_if_doubled(name)
-
-    def _fold_if_doubled(self, name: str) -> None:
-        """Copy the live rows into one change, which keeps reading cheap. Waiting for a doubling keeps it rare."""
-        table = self._tables[name]
-        first, *later = (size_of(self.spark, self._folder(name, change)) for change in table.rows)
-        if sum(later) >= first:
-            self.replace(name, self.read(name), table.divided_by)
+    def _live(self, name: str, table: _Table, sieve: Callable[[DataFrame], DataFrame] = lambda scan: scan) -> DataFrame:
+        rows = sieve(self._scan(name, table.rows))
+        if table.voids:
+            voided = sieve(self._scan(name, table.voids)).groupBy(*table.key).agg(F.max("change_no").alias("voided_by"))
+            rows = rows.join(voided, list(table.key), "left").where("voided_by IS NULL OR change_no >= voided_by")
+        return rows.select(StructType.fromJson(table.schema).names)
 
     def _folder(self, name: str, change: int) -> str:
         return f"{self.path}/{name}/change_no={change}"
 
     def _scan(self, name: str, changes: Sequence[int]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name].schema).add("change_no", "integer")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{name}")
-        return reader.parquet(*(self._folder(name, change) for change in changes))
+        table = self._tables[name]
+        schema = StructType.fromJson(table.schema).add("change_no", "integer")
+        reader = self.spark.read.schema(schema.add(KEY_RANGE, "integer") if table.ranged_by else schema)
+        folders = [self._folder(name, change) for change in changes]
+        return reader.option("basePath", f"{self.path}/{name}").parquet(*folders)

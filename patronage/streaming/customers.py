@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.features.activity import dated, latest_day
+from patronage.features.activity import dated
 from patronage.features.rfm import with_recency
 from patronage.incremental.aggregates import accumulate, update_statistics
-from patronage.operators.joins import join_lookup, matching
+from patronage.operators.joins import join_lookup, probably_matching
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.scratch import stage
 from patronage.sources.store import Store
-from patronage.streaming.transactions import Changes, current_transactions, update_transactions
+from patronage.streaming.transactions import current_transactions, update_transactions
+
+_CUSTOMER_DAY = ("customer_id", "day")
 
 
 def update_features(store: Store, messages: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS) -> None:
@@ -22,12 +24,12 @@ def update_features(store: Store, messages: DataFrame, customers: DataFrame, set
     """
     added, withdrawn = update_transactions(store, messages, customers, settings)
     if withdrawn is not None:
-        afresh = withdrawn.select("customer_id").distinct()
+        afresh = stage(withdrawn.select("customer_id").distinct())
         store.withdraw("activity", afresh)
         store.withdraw("statistics", afresh)
         others = join_lookup(added, afresh, "customer_id", "left_anti", spread_by="transaction_id")
-        theirs = join_lookup(current_transactions(store), afresh, "customer_id", spread_by="transaction_id")
-        added = others.unionByName(theirs)
+        theirs = stage(probably_matching(current_transactions(store), afresh))
+        added = others.unionByName(join_lookup(theirs, afresh, "customer_id", spread_by="transaction_id"))
     update_statistics(store, added)
 
 
@@ -42,31 +44,30 @@ def update_alerts(store: Store, messages: DataFrame, customers: DataFrame, setti
     Time is the latest purchase date in the stream. Alerts are worked out anew for the customers of the batch,
     which withdraws those that a late purchase disproves, and for silent ones whose limit time has crossed.
     """
-    touched, pauses = _pauses(store, update_transactions(store, messages, customers, settings), settings.churn_days)
-    clock_before = latest_day(store.read("pauses", like=pauses), "last_purchase_date")
-    store.withdraw("pauses", touched)
-    store.append("pauses", pauses)
-
-    pauses = store.read("pauses")
-    due = F.col("alert_date") <= latest_day(pauses, "last_purchase_date")
-    alerts = pauses.where(due)
+    sales = dated(update_transactions(store, messages, customers, settings).signed())
+    clock_before, purchases = _clock(store), F.sum("sign").alias("purchases")
+    accumulate(store, "calendar", sales.groupBy("day").agg(purchases), ["day"])
+    days = accumulate(store, "purchase_days", sales.groupBy(*_CUSTOMER_DAY).agg(purchases), _CUSTOMER_DAY)
+    clock, alert_date = _clock(store), F.date_add("day", settings.churn_days)
+
     if store.has("churn_alerts"):
-        crossed = pauses.where(F.col("returned_on").isNull() & (due != (F.col("alert_date") <= clock_before)))
-        affected = stage(touched.union(crossed.select("customer_id")).distinct())
+        crossed = store.read("last_purchases").where((alert_date <= clock) != (alert_date <= clock_before))
+        affected = stage(days.select("customer_id").union(crossed.select("customer_id")).distinct())
         store.withdraw("churn_alerts", affected)
-        alerts = matching(alerts, affected, ["customer_id"])
+        days = store.lookup("purchase_days", affected)
+
+    returned_on = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    pauses = stage(days.where(F.col("purchases") > 0).select("customer_id", "day", returned_on.alias("returned_on")))
+    store.upsert("last_purchases", pauses.where("returned_on IS NULL").select("customer_id", "day"), ["customer_id"])
+    alerts = pauses.where(alert_date <= F.coalesce("returned_on", clock)).select(
+        "customer_id", F.col("day").alias("last_purchase_date"), alert_date.alias("alert_date"), "returned_on"
+    )
     store.append("churn_alerts", alerts)
 
 
-def _pauses(store: Store, changes: Changes, churn_days: int) -> tuple[DataFrame, DataFrame]:
-    """The customers that the changes touch, and their pauses that were long enough or have not ended."""
-    counts = dated(changes.signed()).groupBy("customer_id", "day").agg(F.sum("sign").alias("purchases"))
-    touched = accumulate(store, "purchase_days", counts, ["customer_id", "day"]).select("customer_id").distinct()
-    days = matching(store.read("purchase_days").where(F.col("purchases") > 0), touched, ["customer_id"])
-    pauses = days.select(
-        "customer_id",
-        F.col("day").alias("last_purchase_date"),
-        F.date_add("day", churn_days).alias("alert_date"),
-        F.lead("day").over(Window.partitionBy("customer_id").orderBy("day")).alias("returned_on"),
-    )
-    return touched, pauses.where(F.col("returned_on").isNull() | (F.col("returned_on") >= F.col("alert_date")))
+def _clock(store: Store) -> Column:
+    """The latest day with a purchase, from a table with one row per day."""
+    latest = None
+    if store.has("calendar"):
+        latest = store.read("calendar").where("purchases > 0").agg(F.max("day")).first()[0]
+    return F.lit(latest).cast("date")

@@ -11,7 +11,7 @@ from patronage.functions.columns import named
 from patronage.functions.numbers import cents, total_count
 from patronage.functions.times import hours
 from patronage.incremental.aggregates import accumulate
-from patronage.operators.joins import without_keys
+from patronage.incremental.ledger import unseen
 from patronage.settings import DEFAULTS, MISSING, Settings
 from patronage.sources.store import Store
 from patronage.streaming.transactions import update_transactions
@@ -57,12 +57,8 @@ def update_feed_quality(store: Store, messages: DataFrame) -> None:
     deliveries = standardize_transactions(messages.withColumn("time_text", F.col("timestamp"))).select(
         "feed_no", F.col("received_at").cast("date").alias("received_date"), *named(faults)
     )
-    unseen = deliveries.distinct()
-    if store.has("messages"):
-        # Message numbers rise over time, so this bound lets Parquet skip nearly all of the stored ones.
-        lowest = deliveries.agg(F.min("feed_no")).first()[0]
-        unseen = without_keys(unseen, store.read("messages").where(F.col("feed_no") >= lowest), "feed_no")
-    new = store.append("messages", unseen)
+    new = unseen(store, "messages", deliveries.distinct(), messages.select("feed_no"))
+    new = store.append("messages", new, ranged_by="feed_no")
 
     counts = new.groupBy("received_date").agg(
         F.count("*").alias("messages"), *(F.count_if(name).alias(name) for name in faults)

@@ -9,7 +9,7 @@ from patronage.etl.cleaning import clean_customers, clean_transactions
 from patronage.etl.enrichment import priced
 from patronage.functions.numbers import cents, total_eur
 from patronage.functions.times import hours, time_literal
-from patronage.operators.joins import join_lookup, matching, without_keys
+from patronage.operators.joins import join_lookup, probably_matching, without_keys
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.schemas import FEED_ORDER
 from patronage.sources.scratch import stage
@@ -41,17 +41,19 @@ def update_onboarding(store: Store, messages: DataFrame, customers: DataFrame, s
     registered = keep_earliest(store, "registrations", signups, "customer_id")
     bought = keep_earliest(store, "purchases", sales, "transaction_id")
 
-    newcomers = store.read("registrations").selectExpr("customer_id", "country", "received_at AS registered_at")
-    purchases = store.read("purchases")
+    newcomers, purchases = _as_newcomers(store.read("registrations")), store.read("purchases")
     if not is_first_batch:
-        buyers = _near_registration(bought.signed(), newcomers).select("customer_id").distinct()
-        touched = buyers.union(registered.added.select("customer_id"))
-        newcomers = stage(matching(newcomers, touched, ["customer_id"]))
-        earliest = newcomers.agg(F.min("registered_at")).first()[0]
+        changed = bought.signed()
+        known = _as_newcomers(store.candidates("registrations", changed.select("customer_id")))
+        buyers = _near_registration(changed, known).select("customer_id")
+        touched = stage(buyers.union(registered.added.select("customer_id")).distinct())
+        newcomers = stage(_as_newcomers(store.lookup("registrations", touched)))
+        earliest, latest = newcomers.agg(F.min("registered_at"), F.max("registered_at")).first()
         if earliest is None:
             return
-        # A literal bound lets Parquet skip the purchases of older batches.
-        purchases = purchases.where(F.col("timestamp") >= time_literal(earliest) - hours(WINDOW_HOURS))
+        # Literal bounds let Parquet skip the purchases of other periods.
+        period = time_literal(earliest) - hours(WINDOW_HOURS), time_literal(latest) + hours(WINDOW_HOURS)
+        purchases = probably_matching(purchases.where(F.col("timestamp").between(*period)), touched)
 
     totals = (
         priced(_near_registration(purchases, newcomers), settings)
@@ -65,6 +67,10 @@ def update_onboarding(store: Store, messages: DataFrame, customers: DataFrame, s
     store.upsert("onboarding", newcomers.join(totals, "customer_id", "left").fillna(0), ["customer_id"])
 
 
+def _as_newcomers(registrations: DataFrame) -> DataFrame:
+    return registrations.selectExpr("customer_id", "country", "received_at AS registered_at")
+
+
 def _near_registration(purchases: DataFrame, newcomers: DataFrame) -> DataFrame:
     located = newcomers.withColumnRenamed("country", "customer_country")
     registered, window = F.col("registered_at"), hours(WINDOW_HOURS)

@@ -15,24 +15,31 @@ from patronage.sources.store import Store
 Update = Callable[[Store, DataFrame], object]
 
 
-def follow(stream: DataFrame, store: Store, update: Update, every: str = "1 minute") -> StreamingQuery:
-    """Start applying ``update`` to new messages at the given interval, until the returned query is stopped."""
-    return _writer(stream, store, update).trigger(processingTime=every).start()
+def follow(
+    stream: DataFrame, store: Store, update: Update, every: str = "1 minute", expire: bool = False
+) -> StreamingQuery:
+    """Start applying ``update`` to new messages at the given interval, until the returned query is stopped.
 
+    With ``expire``, each batch first removes the folders that this run's earlier batches have superseded.
+    """
+    return _writer(stream, store, update, expire).trigger(processingTime=every).start()
 
-def drain(stream: DataFrame, store: Store, update: Update) -> Store:
+
+def drain(stream: DataFrame, store: Store, update: Update, expire: bool = False) -> Store:
     """Apply ``update`` to the messages that the store has not seen yet, then stop."""
-    _writer(stream, store, update).trigger(availableNow=True).start().awaitTermination()
+    _writer(stream, store, update, expire).trigger(availableNow=True).start().awaitTermination()
     if store.is_new():
         # A feed without any file gives no batch, but readers still expect the tables.
         store.apply("empty", partial(update, store, store.spark.createDataFrame([], stream.schema)))
     return store
 
 
-def _writer(stream: DataFrame, store: Store, update: Update) -> DataStreamWriter:
+def _writer(stream: DataFrame, store: Store, update: Update, expire: bool) -> DataStreamWriter:
     offsets = f"{store.path}/_offsets"
 
     def apply_batch(messages: DataFrame, batch_id: int) -> None:
+        if expire:
+            store.expire()
         # After a restart Spark repeats the last batch under the same id, and the store skips it if finished.
         # The query's id changes if its offsets are lost, so new batches are never taken for those finished ones.
         query_id = json.loads(read_text(store.spark, f"{offsets}/metadata"))["id"]

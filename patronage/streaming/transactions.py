@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.etl.enrichment import buyers_of, has_customer, matched_transactions
-from patronage.operators.joins import matching
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.schemas import FEED_ORDER
 from patronage.sources.scratch import stage
@@ -36,20 +35,20 @@ def keep_earliest(store: Store, table: str, messages: DataFrame, key: str) -> Ch
     """Merge messages, one per key, into a table that holds the earliest message of each key.
 
     Batches may come in any order, so a message can displace a stored one. Only the key and order columns of
-    the table are scanned, unless that happens.
+    the ranges that the batch touches are read, unless that happens.
     """
     if not store.has(table):
-        return Changes(store.append(table, messages))
+        return Changes(store.append(table, messages, ranged_by=key))
 
     position = F.struct(*FEED_ORDER)
-    messages, stored = stage(messages), store.read(table)
-    rivals = matching(stored.select(key, position.alias("rival")), messages, [key])
+    messages = stage(messages)
+    rivals = store.candidates(table, messages.select(key), [key, *FEED_ORDER]).select(key, position.alias("rival"))
     winners = stage(messages.join(rivals, key, "left").where(F.col("rival").isNull() | (position < F.col("rival"))))
 
     displaced = winners.where(F.col("rival").isNotNull()).select(key)
     withdrawn = None
     if not displaced.isEmpty():
-        withdrawn = stage(matching(stored, displaced, [key]))
+        withdrawn = stage(store.lookup(table, displaced))
         store.withdraw(table, displaced)
     return Changes(store.append(table, winners.select(messages.columns)), withdrawn)
 

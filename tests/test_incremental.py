@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from patronage import cli
+from patronage import MalformedInput, cli
 from patronage.etl.views import purchases
 from patronage.features.snapshots import backfill_snapshots
 from patronage.incremental import aggregates, customer_changes, ledger
@@ -101,3 +101,29 @@ def test_command_line_applies_loads(spark, tmp_path, awkward_data):
     for name in ("raw_customers", "customer_feed"):
         assert cli.main(["--quiet", "load", "customers", str(tmp_path), name, f"{awkward_data}/{name}.parquet"]) == 0
     assert_same_table(Store(spark, str(tmp_path)).read("customers"), defined("incremental_customer_load", awkward_data))
+
+
+def test_a_load_leaves_the_history_of_other_id_ranges_unread(spark_at_scale, tmp_path):
+    def load(name, ids):
+        sales = [(number, key, 1, 10.0, "EUR", None, name) for number, key in enumerate(ids)]
+        tables = [to_arrow("raw_customers", [(1, 1, "FI", None, None)]), to_arrow("raw_transactions", sales)]
+        return Load.of(name, *map(spark_at_scale.createDataFrame, tables))
+
+    store = apply_loads(Store(spark_at_scale, str(tmp_path)), [load("old", [1, 2**30])], ledger.merge_transactions)
+    (untouched,) = tmp_path.glob("transactions/*/*/key_range=0/*.parquet")
+    content = untouched.read_bytes()
+    untouched.write_text("deliberately corrupted for the test")
+    apply_loads(store, [load("new", [2**30, 2**30 + 1])], ledger.merge_transactions)
+    untouched.write_bytes(content)
+    stored = ledger.stored_transactions(store).select("transaction_id", "category")
+    assert dict(stored.collect()) == {1: "old", 2**30: "old", 2**30 + 1: "new"}
+
+
+@pytest.mark.parametrize("merge", [customer_changes.upsert_latest, customer_changes.update_history])
+def test_a_second_export_is_refused_unless_it_is_the_same(spark, tmp_path, merge):
+    def export(name, country):
+        return Load.of(name, spark.createDataFrame(to_arrow("raw_customers", [(1, 1, country, None, None)])))
+
+    store = apply_loads(Store(spark, str(tmp_path)), [export("first", "DK"), export("again", "DK")], merge)
+    with pytest.raises(MalformedInput, match="second export"):
+        apply_loads(store, [export("second", "SE")], merge)

@@ -1,16 +1,21 @@
 """Learned models beat simple baselines on held-out days, and never learn from those days."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from patronage.models import lifetime_value, queries
+from patronage import cli
+from patronage.etl.views import purchases
+from patronage.features.rfm import basic_rfm
+from patronage.models import lifetime_value, likelihood, queries, segments
+from patronage.models.jobs import MODEL_JOBS
+from patronage.models.versions import latest_version, new_version
 from tests.datasets import numbered, write_folder
-from tests.support import defined, rows_of, start_ahead
+from tests.support import defined, frame, rows_of, start_ahead
 
 MODELS = [
     queries.rfm_segments,
@@ -248,3 +253,50 @@ def test_lifetime_values_of_the_sample_are_plausible(spark, sample_data):
     regulars = result[result["visits"] >= 30]
     assert regulars.query("days_inactive < 5")["probability_alive"].min() > 0.8
     assert regulars.query("days_inactive > 200")["probability_alive"].max() < 0.05
+
+
+def test_a_day_of_over_ten_billion_counts_in_full(spark):
+    sales = [(1, datetime(2024, 1, 1, hour), 6e9) for hour in (9, 10)] + [(1, datetime(2024, 1, 2), 4e9)]
+    table = frame(spark, "customer_id bigint, timestamp timestamp_ntz, amount_in_eur double", sales)
+    assert rows_of(lifetime_value.visit_histories(table).select("priced_visits", "visit_spend")) == [(2, 8e9)]
+
+
+def test_a_fit_that_has_not_converged_is_refused(spark, awkward_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(likelihood, "_MAX_PASSES", 1)
+    monkeypatch.setattr(segments, "_MAX_PASSES", 1)
+    sales = purchases(spark, awkward_data)
+    with pytest.raises(ArithmeticError, match="converged"):
+        lifetime_value.train_lifetime_model(lifetime_value.visit_histories(sales), str(tmp_path))
+    with pytest.raises(ArithmeticError, match="converged"):
+        segments.train_segments(basic_rfm(sales), str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+@pytest.fixture(scope="module")
+def retrained(request, spark, awkward_data, tmp_path_factory):
+    def train_twice_and_score(name):
+        job, path = MODEL_JOBS[name](), str(folder / name)
+        for sales in (purchases(spark, awkward_data).where("customer_id < 20"), purchases(spark, awkward_data)):
+            job.train(sales, path)
+        return latest_version(spark, path), job.score(purchases(spark.newSession(), awkward_data), path).toArrow()
+
+    folder = tmp_path_factory.mktemp("models")
+    return start_ahead(request, train_twice_and_score)
+
+
+@pytest.mark.parametrize("name", MODEL_JOBS)
+def test_a_model_is_retrained_at_its_path_and_scores_in_a_new_session(retrained, name):
+    version, scores = retrained(name=name)
+    assert version.endswith("/000002")
+    assert scores.num_rows > 0 == scores[-1].null_count
+
+
+def test_an_interrupted_training_leaves_the_earlier_version_in_force(spark, awkward_data, tmp_path):
+    arguments = ["churn", awkward_data, str(tmp_path / "model")]
+    assert cli.main(["--quiet", "score", *arguments, str(tmp_path / "too early")]) == 1
+    assert cli.main(["--quiet", "train", *arguments]) == 0
+    with pytest.raises(ConnectionError), new_version(spark, arguments[-1]) as path:
+        spark.range(1).write.parquet(path)
+        raise ConnectionError
+    assert cli.main(["--quiet", "score", *arguments, str(tmp_path / "scores")]) == 0
+    assert all(0 <= chance <= 1 for chance in pq.read_table(tmp_path / "scores")["churn_probability"].to_pylist())

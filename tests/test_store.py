@@ -1,9 +1,16 @@
 """The stored tables behind incremental and streaming jobs."""
 
+import random
+from functools import partial
+
 import pytest
 
-from patronage.sources.store import Store
-from tests.support import frame, rows_of
+from patronage import cli
+from patronage.sources import key_ranges
+from patronage.sources import store as store_module
+from patronage.sources.scratch import stage
+from patronage.sources.store import MAX_CHANGES, Store
+from tests.support import frame, plan_of, rows_of
 
 
 @pytest.fixture
@@ -59,3 +66,54 @@ def test_a_table_keeps_one_key(spark, tmp_path, prices):
     store.upsert("prices", prices(("a", 2)), ["item"])
     with pytest.raises(ValueError, match="key"):
         store.upsert("prices", prices(("a", 3)), ["price"])
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_one(spark, tmp_path):
+    store, dice = Store(spark, str(tmp_path)), random.Random(0)
+    store.upsert("prices", spark.range(40_000).selectExpr("id AS item", "hash(id) AS price"), ["item"])
+    expected = dict(store.read("prices").collect())
+    for price in range(18):
+        items = dice.sample(range(-2, 6), 2)
+        rows = frame(spark, "item bigint, price int", [(item, price) for item in items]).coalesce(1)
+        if price % 3:
+            store.upsert("prices", rows, ["item"])
+            expected |= dict.fromkeys(items, price)
+        else:
+            store.withdraw("prices", rows.select("item"))
+            expected = {item: price for item, price in expected.items() if item not in items}
+    assert store.expire() == []
+    assert dict(store.read("prices").collect()) == expected
+    folders = {folder.name for folder in (tmp_path / "prices").iterdir()}
+    assert "change_no=1" in folders
+    assert len(folders) <= MAX_CHANGES
+
+
+def test_a_run_expires_only_what_it_wrote_and_lists_the_rest(spark, tmp_path, prices, capsys):
+    first = Store(spark, str(tmp_path))
+    first.apply("1", partial(first.replace, "prices", prices(("a", 1))))
+    second = Store(spark, str(tmp_path))
+    for price in (2, 3):
+        second.apply(str(price), partial(second.replace, "prices", prices(("a", price))))
+    assert second.expire() == [f"{tmp_path}/prices/change_no=1"]
+    assert sorted(folder.name for folder in (tmp_path / "prices").iterdir()) == ["change_no=1", "change_no=3"]
+    assert cli.main(["--quiet", "superseded", str(tmp_path)]) == 0
+    assert capsys.readouterr().out == f"{tmp_path}/prices/change_no=1\n"
+
+
+@pytest.mark.parametrize("keys_per_filter", [10**6, 150])
+def test_a_lookup_reads_only_its_ranges_and_shuffles_no_history(spark_at_scale, tmp_path, monkeypatch, keys_per_filter):
+    monkeypatch.setattr(key_ranges, "KEYS_PER_FILTER", keys_per_filter)
+    monkeypatch.setattr(key_ranges, "_FEW_TASKS", 1)
+    store, plans = Store(spark_at_scale, str(tmp_path)), []
+    store.append("sales", spark_at_scale.range(-(2**23), 2**25, 2**10), ranged_by="id")
+    spoiled = [file for file in tmp_path.rglob("*.parquet") if file.parent.name[-2:] not in ("=2", "=5")]
+    assert len(spoiled) == 8
+    for file in spoiled:
+        file.write_text("deliberately corrupted for the test")
+
+    monkeypatch.setattr(store_module, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    wanted = [number * 2**22 + step * 2**9 for number in (2, 5) for step in range(100)]
+    found = store.candidates("sales", frame(spark_at_scale, "id bigint", [(key,) for key in [*wanted, None]]))
+    assert sorted(row.id for row in found.collect()) == wanted[::2]
+    assert len(plans) == (2 if keys_per_filter < len(wanted) else 1)
+    assert not any("hashpartitioning(id" in plan for plan in plans)

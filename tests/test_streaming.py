@@ -3,6 +3,8 @@
 import shutil
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +12,11 @@ from pyspark.errors import StreamingQueryException
 
 from patronage import cli
 from patronage.etl.queries import clean_customers
+from patronage.features.rfm import rfm_features
+from patronage.incremental.aggregates import update_statistics
 from patronage.sources.schemas import TRANSACTIONS
-from patronage.sources.store import Store
+from patronage.sources.scratch import shared_folder
+from patronage.sources.store import MAX_CHANGES, Store
 from patronage.sources.tables import stream_table
 from patronage.streaming import customers, daily, onboarding, transactions
 from patronage.streaming.runner import drain, follow
@@ -127,3 +132,18 @@ def test_command_line_catches_up_once(spark, tmp_path, awkward_data):
     for _ in range(2):
         assert cli.main(["--quiet", "stream", "daily-revenue", awkward_data, str(tmp_path)]) == 0
     assert_same_table(daily.daily_revenue(Store(spark, str(tmp_path))), defined("stream_daily_revenue", awkward_data))
+
+
+def test_stored_state_stays_bounded_over_many_batches(spark, tmp_path):
+    store, scratch = Store(spark, str(tmp_path)), Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.rglob("*"))
+    sales = [(n, 7, 1.0, "EUR", datetime(2025, 1, 1 + 3 * (n % 2), n % 24), "a", 1e7 + n * n / 100) for n in range(60)]
+    table = partial(frame, spark, TRANSACTIONS.toDDL())
+    for batch in range(30):
+        store.apply(str(batch), partial(update_statistics, store, table(sales[batch::30])))
+
+    assert store.read("activity").count() == 2 + 1 + 1
+    assert set(scratch.rglob("*")) <= before
+    assert store.expire() == []
+    assert all(len(list((tmp_path / name).iterdir())) <= MAX_CHANGES for name in ("activity", "statistics"))
+    assert_same_table(customers.current_features(store), rfm_features(table(sales)))
