@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.analytics import categories, churn, cohorts, identity, spend
+from patronage.analytics import categories, churn, cohorts, identity, refunds, spend
 from patronage.etl.dated_rates import convert_at_dated_rates
 from patronage.etl.queries import clean_customers
 from patronage.etl.views import purchases
@@ -59,6 +59,16 @@ def dated_rate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.dated_rate_impact(convert_at_dated_rates(purchases(spark, data_dir), rates))
 
 
+def refund_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refund with the purchase that it reverses, its credit in EUR, and why if that is not the full amount."""
+    return refunds.refund_ledger(read_table(spark, data_dir, "raw_refunds"), purchases(spark, data_dir))
+
+
+def net_spend_after_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's spend less their refunds, and how that changes the high-value flag."""
+    return refunds.net_spend(read_table(spark, data_dir, "raw_refunds"), purchases(spark, data_dir))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each signup cohort that buys in each month, and its revenue."""
     return cohorts.cohort_retention(clean_customers(spark, data_dir), purchases(spark, data_dir))

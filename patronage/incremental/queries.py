@@ -10,8 +10,8 @@ from patronage.etl.cleaning import clean_customers, clean_transactions
 from patronage.etl.enrichment import final_transactions
 from patronage.features.flags import add_customer_flags, flag_changes
 from patronage.features.queries import customer_flags
-from patronage.features.rfm import rfm_features
-from patronage.incremental import aggregates, customer_changes, ledger
+from patronage.features.rfm import flag_inputs
+from patronage.incremental import aggregates, customer_changes, erasure, ledger
 from patronage.incremental.loads import LOAD_ORDER, Load, apply_loads, cut_into_loads, in_load_order
 from patronage.session import concurrently
 from patronage.settings import Settings
@@ -73,11 +73,20 @@ def flag_changes_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     def flags_with_feeds() -> DataFrame:
         customers = clean_customers(_export_and_feed(spark, data_dir, "customer"), order=LOAD_ORDER)
         raw = _export_and_feed(spark, data_dir, "transaction")
-        return add_customer_flags(rfm_features(final_transactions(raw, customers, order=LOAD_ORDER)))
+        return add_customer_flags(flag_inputs(final_transactions(raw, customers, order=LOAD_ORDER)))
 
     return flag_changes(*concurrently(spark, lambda: customer_flags(spark, data_dir), flags_with_feeds))
 
 
+def erase_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers who have been inactive for a year from the stored outputs, and show what is left of each."""
+    store = Store(spark, scratch_folder(spark, "store"))
+    customers = clean_customers(read_table(spark, data_dir, "raw_customers"))
+    transactions = final_transactions(read_table(spark, data_dir, "raw_transactions"), customers)
+    erasure.store_outputs(store, customers, transactions)
+    return erasure.verify_erasure(store, erasure.erase_inactive(store).decisions)
+
+
 def _catch_up(
     spark: SparkSession, data_dir: str, merge: Callable[[Store, Load, Settings], object], *subjects: str
 ) -> Store:

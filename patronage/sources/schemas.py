@@ -86,6 +86,9 @@ _CSV_LINES = schema_of(line_no=LongType(), file_name=StringType(), line_text=Str
 INPUT_TABLES = {
     "raw_customers": schema_of(_EXPORT_POSITION, RAW_CUSTOMERS),
     "raw_transactions": schema_of(_EXPORT_POSITION, RAW_TRANSACTIONS),
+    "raw_refunds": schema_of(
+        _EXPORT_POSITION, refund_id=LongType(), transaction_id=LongType(), amount=DoubleType(), timestamp=StringType()
+    ),
     "customer_feed": schema_of(_FEED_POSITION, RAW_CUSTOMERS),
     "transaction_feed": schema_of(_FEED_POSITION, RAW_TRANSACTIONS),
     "customer_csv_lines": _CSV_LINES,

@@ -73,7 +73,15 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "transaction_csv_lines": _as_csv_lines(dice, RAW_TRANSACTIONS.names, later_transactions),
         "exchange_rates": numbered(rates),
     }
-    return {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}
+    tables = {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}
+    return tables | {"raw_refunds": numbered([_refund(dice, transactions) for _ in range(700)])[::-1]}
+
+
+def _refund(dice: random.Random, transactions: list[tuple]) -> tuple:
+    transaction_id, _, paid, *_ = dice.choice(transactions[: dice.choice([4, 300, 300])])
+    amount = dice.choice([paid, (paid or 0) / 3, (paid or 0) / 90, dice.choice(AMOUNTS)])
+    moment = dice.choice(["2024-03-31 02:30:00", "2024-5-6 7:8:9", None, *BAD_TIMES])
+    return dice.choice([dice.randrange(1500)] * 20 + [5, None]), transaction_id, amount, moment
 
 
 def _customer_id(dice: random.Random, highest: int) -> int | None:
