@@ -66,7 +66,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by the rank order of its character n-grams."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), recipe.LANGUAGE_FOLD.held_out()
-    predicted = language.with_language(docs.select("doc_id", "text"), language.fit_language_profiles(docs.where(~held_out)))
+    profiles = language.fit_language_profiles(docs.where(~held_out))
+    predicted = language.with_language(docs.select("doc_id", "text"), profiles)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
@@ -95,7 +96,8 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in shards of nearly equal bytes that keep equal texts together."""
     plan = sharding.plan_shards(read_corpus_table(spark, data_dir, "documents"), shards=recipe.SHARDS)
     # Shards that are balanced by bytes promise nothing about where a row goes when one more is added.
-    return plan.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return plan.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH texts AS (
 ), grams AS (
     SELECT DISTINCT CAST(id AS VARCHAR) AS item_id, width, gram
     FROM (SELECT id, least(len(words), 13) AS width,
-              unnest([array_to_string(words[i:i + 12], ' ') FOR i IN range(1, greatest(len(words) - 12, 1) + 1)]) AS gram
+              unnest([array_to_string(words[i:i + 12], ' ')
+                  FOR i IN range(1, greatest(len(words) - 12, 1) + 1)]) AS gram
           FROM texts WHERE side = 'item' AND len(words) > 0)
 ), windows AS (
     SELECT text_no, width, unnest(range(1, len(words) - width + 2)) AS start,
