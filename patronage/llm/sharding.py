@@ -70,13 +70,13 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def _into_fewest(groups: DataFrame, capacity: int, lane_items: int) -> DataFrame:
-    """The second round merges the bins that the lanes of the first left part empty."""
-    rounds, items = [], groups
+    """The second level merges the bins that the lanes of the first left part empty."""
+    levels, items = [], groups
     for _ in range(2):
-        rounds.append(_pack(items, -(-items.count() // lane_items), lambda sizes: best_fit_decreasing(sizes, capacity)))
-        items = _bins(rounds[-1])
+        levels.append(_pack(items, -(-items.count() // lane_items), lambda sizes: best_fit_decreasing(sizes, capacity)))
+        items = _bins(levels[-1])
     numbered = with_running_sums(items, [], ["item"], {"bins": F.lit(1)})
-    return _traced([*rounds, numbered.selectExpr("item", "to_date.bins - 1 AS bin")])
+    return _traced([*levels, numbered.selectExpr("item", "to_date.bins - 1 AS bin")])
 
 
 def _into_equal(groups: DataFrame, shards: int, lane_items: int) -> DataFrame:
@@ -84,15 +84,15 @@ def _into_equal(groups: DataFrame, shards: int, lane_items: int) -> DataFrame:
     lane_items = max(lane_items, _ITEMS_PER_SHARD * shards)
     count, total = groups.agg(F.count("*"), F.sum("size")).first()
     largest = [group.size for group in groups.orderBy(F.desc("size")).take(shards)]
-    # All but one of a lane's parcels are over half full, so a round leaves half a lane, plus one for each lane.
+    # All but one of a lane's parcels are over half full, so a level leaves half a lane, plus one for each lane.
     parcel = 4 * shards * even_capacity(largest, shards, total) // lane_items + 1
-    rounds, items = [], groups
-    while not rounds or count > lane_items:
-        rounds.append(_pack(items, -(-count // lane_items), lambda sizes: best_fit_decreasing(sizes, parcel)))
-        items = _bins(rounds[-1])
+    levels, items = [], groups
+    while not levels or count > lane_items:
+        levels.append(_pack(items, -(-count // lane_items), lambda sizes: best_fit_decreasing(sizes, parcel)))
+        items = _bins(levels[-1])
         count = items.count()
     last = _pack(items, 1, lambda sizes: best_fit_decreasing(sizes, even_capacity(sizes, shards), shards))
-    return _traced([*rounds, last])
+    return _traced([*levels, last])
 
 
 def _pack(items: DataFrame, lanes: int, packer: Callable[[list[int]], list[int]]) -> DataFrame:
@@ -112,10 +112,10 @@ def _bins(packed: DataFrame) -> DataFrame:
     return stage(packed.groupBy(F.col("bin").alias("item")).agg(F.sum("size").alias("size")))
 
 
-def _traced(rounds: list[DataFrame]) -> DataFrame:
-    """The ``bin`` of the last round that each ``item`` of the first ends up in."""
-    homes = rounds[-1]
-    for packed in reversed(rounds[:-1]):
+def _traced(levels: list[DataFrame]) -> DataFrame:
+    """The ``bin`` of the last level that each ``item`` of the first ends up in."""
+    homes = levels[-1]
+    for packed in reversed(levels[:-1]):
         inner = packed.selectExpr("item", "bin AS parcel")
         homes = inner.join(homes.selectExpr("item AS parcel", "bin"), "parcel").select("item", "bin")
     return homes

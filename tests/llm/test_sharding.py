@@ -62,7 +62,7 @@ def test_a_fixed_number_of_bins_differ_by_at_most_one_item():
         assert loads.count(0) == max(8 - len(sizes), 0)
 
 
-def test_shards_are_even_after_several_rounds_of_lanes(spark_at_scale, monkeypatch):
+def test_shards_are_even_after_several_levels_of_lanes(spark_at_scale, monkeypatch):
     monkeypatch.setattr(sharding, "_ITEMS_PER_SHARD", 1)
     loads = loads_of(sharding.plan_shards(documents(spark_at_scale, ROWS), shards=2, lane_items=24).collect())
     assert len(loads) == 2
