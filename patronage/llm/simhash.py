@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from patronage.llm.rows import ledger, rejoin
 from patronage.operators.components import connected_components
-from patronage.operators.joins import join_lookup
+from patronage.operators.joins import join_lookup, probably_matching
+from patronage.session import shuffle_width
 from patronage.sources.scratch import stage
 
 _BITS = 64
@@ -80,11 +81,14 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, max_bucket
     segments = max_distance // 2 + 1
     cuts = [_BITS * segment // segments for segment in range(segments + 1)]
     masks = [_signed(2**high - 2**low - 2**bit) for low, high in pairwise(cuts) for bit in range(low, high)]
-    masked = fingerprints.select("fingerprint", F.posexplode(F.lit(masks)).alias("wildcard", "mask"))
+    # Fingerprints are so compact that one file split would turn into more variants than a task can count.
+    spread = fingerprints.repartition(shuffle_width(fingerprints.sparkSession), "fingerprint")
+    masked = spread.select("fingerprint", F.posexplode(F.lit(masks)).alias("wildcard", "mask"))
     variants = masked.selectExpr("fingerprint", "wildcard", "xxhash64(wildcard, fingerprint & mask) AS variant")
 
     buckets = stage(variants.groupBy("variant").count().where("count > 1"))
-    sharing = stage(variants.join(buckets, "variant"))
+    # Most variants belong to one fingerprint alone, and need not be shuffled a second time.
+    sharing = stage(probably_matching(variants, buckets.select("variant")).join(buckets, "variant"))
     roomy, crowded = sharing.where(f"count <= {max_bucket}"), sharing.where(f"count > {max_bucket}")
 
     difference = F.expr("fingerprint ^ other")
