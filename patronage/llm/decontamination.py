@@ -45,15 +45,16 @@ def with_contamination(
     Repeated items count once, and repeated documents each get their row. A benchmark whose n-grams exceed
     ``max_broadcast_bytes`` is broadcast in several parts, with one pass over the documents for each.
     """
-    joined = _with_hits(docs, benchmark, window, max_broadcast_bytes)
+    # Words are counted ahead of the join, so that a caller who wants only the figures shuffles no text.
+    counted = _keyed(docs).withColumn("n_words", count_matches(or_empty("row.text"), f"[^{_DIVIDERS}]+"))
+    joined = _with_hits(counted, _hits(docs, benchmark, window, max_broadcast_bytes))
     results = {
-        "n_words": F.coalesce("n_words", count_matches(or_empty("row.text"), f"[^{_DIVIDERS}]+")),
         "hit_words": F.coalesce("hit_words", F.array()),
         "n_hit": F.coalesce("n_hit", F.lit(0)),
         "item_ids": F.coalesce("item_ids", F.array()),
         "contaminated": F.coalesce(100 * F.col("n_hit") >= min_percent * F.col("n_words"), F.lit(False)),
     }
-    return unpacked(joined.withColumns(results), list(results))
+    return unpacked(joined.withColumns(results), ["n_words", *results])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
@@ -74,13 +75,13 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int =
     lead = F.regexp_extract(text, rf"\A[{_DIVIDERS}]*", 0)
     pieces = F.regexp_extract_all(text, F.lit(f"[^{_DIVIDERS}]+[{_DIVIDERS}]*"), 0)
     cut = F.when(F.col("hit_words").isNull(), text).otherwise(F.concat(lead, let(pieces, remainder)))
-    joined = _with_hits(docs, benchmark, window, MAX_BROADCAST_BYTES)
+    joined = _with_hits(_keyed(docs), _hits(docs, benchmark, window, MAX_BROADCAST_BYTES))
     return unpacked(joined.select(F.col("row").withField("text", cut).alias("row")))
 
 
-def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int, max_broadcast_bytes: int) -> DataFrame:
+def _with_hits(keyed: DataFrame, hits: DataFrame) -> DataFrame:
     # Once stored, the hits have a known size, so Spark broadcasts them if it can and else splits any hot key.
-    return _keyed(docs).join(stage(_hits(docs, benchmark, window, max_broadcast_bytes)), "text_key", "left")
+    return keyed.join(stage(hits.drop("n_words")), "text_key", "left")
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int, max_broadcast_bytes: int) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from patronage.llm.decontamination import cut_contaminated_spans, drop_contaminated, with_contamination
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, lower_ascii, prose, with_clashing_columns
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, plan_of, rows_of
 
 BENCHMARK = "item_id bigint, text string"
 QUESTION = " ".join(f"q{number}" for number in range(13))
@@ -45,6 +45,15 @@ def test_hits_equal_those_of_comparing_every_window(spark_at_scale, short_items,
     assert_rows(found.select("doc_id", "n_words", "hit_words", "n_hit", "item_ids", "contaminated"), expected)
 
 
+def test_a_report_shuffles_no_text_and_needs_no_python(spark_at_scale, sample_data):
+    docs = spark_at_scale.read.parquet(f"{sample_data}/documents.parquet")
+    plan = plan_of(with_contamination(docs, frame(spark_at_scale, BENCHMARK, [(1, QUESTION)])).drop("text"))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled
+    assert not re.search(r"\b(text|row)#", "".join(shuffled))
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
 def test_a_document_goes_at_exactly_a_twentieth(spark):
     rows = [(1, QUESTION + " x" * 247), (1, QUESTION + " x" * 248), (None, QUESTION), (2, QUESTION[3:]), *ODD_ROWS]
     docs = with_clashing_columns(documents(spark, rows * 2))
