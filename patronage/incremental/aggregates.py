@@ -18,6 +18,8 @@ from patronage.settings import Settings
 from patronage.sources.scratch import stage
 from patronage.sources.store import Store
 
+_ACTIVITY_KEY = ("customer_id", "cell")
+
 
 def accumulate(store: Store, table: str, additions: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add figures, one row per key, to those of a stored table of sums. Return the rows that change."""
@@ -33,12 +35,23 @@ def update_statistics(store: Store, transactions: DataFrame) -> None:
     """Fold new transactions into the table ``statistics``, upserting only the customers that they touch.
 
     The table ``activity`` keeps one summary cell per customer and day, category or currency, however many loads
-    there were, so a late purchase still splits the right gap.
+    there were, so a late purchase still splits the right gap. Only the cells that change are written.
     """
-    cells = activity_cells(transactions)
+    cells = _with_cell_name(activity_cells(transactions))
     if store.has("activity"):
-        cells = merge_cells(cells, store.lookup("activity", stage(transactions.select("customer_id").distinct())))
-    store.upsert("statistics", customer_statistics(store.upsert("activity", cells, ["customer_id"])), ["customer_id"])
+        cells = stage(cells)
+        merged = merge_cells(cells, store.lookup("activity", cells.select(*_ACTIVITY_KEY)))
+        store.upsert("activity", _with_cell_name(merged), _ACTIVITY_KEY)
+        current = store.lookup("activity", cells.select("customer_id").distinct())
+    else:
+        current = store.upsert("activity", cells, _ACTIVITY_KEY)
+    store.upsert("statistics", customer_statistics(current), ["customer_id"])
+
+
+def forget_statistics(store: Store, customers: DataFrame) -> None:
+    """Take all that ``update_statistics`` knows of some customers, given by ``customer_id``, out of the store."""
+    store.withdraw("activity", store.lookup("activity", customers).select(*_ACTIVITY_KEY))
+    store.withdraw("statistics", customers)
 
 
 def refresh_features(store: Store, load: Load, settings: Settings) -> None:
@@ -77,3 +90,8 @@ def restate_revenue(store: Store, load: Load, settings: Settings) -> None:
         (F.sum("transactions") != F.max("previous_transactions")).eqNullSafe(True).alias("restated"),
     )
     store.upsert("monthly_revenue", months, ["month"], divided_by=["month"])
+
+
+def _with_cell_name(cells: DataFrame) -> DataFrame:
+    # A stored key cannot be null, as the label and the day of a cell can.
+    return cells.withColumn("cell", F.concat_ws(" ", "facet", "label", "day"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patronage.features.activity import dated
 from patronage.features.rfm import with_recency
-from patronage.incremental.aggregates import accumulate, update_statistics
+from patronage.incremental.aggregates import accumulate, forget_statistics, update_statistics
 from patronage.operators.joins import join_lookup, probably_matching
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.scratch import stage
@@ -25,8 +25,7 @@ def update_features(store: Store, messages: DataFrame, customers: DataFrame, set
     added, withdrawn = update_transactions(store, messages, customers, settings)
     if withdrawn is not None:
         afresh = stage(withdrawn.select("customer_id").distinct())
-        store.withdraw("activity", afresh)
-        store.withdraw("statistics", afresh)
+        forget_statistics(store, afresh)
         others = join_lookup(added, afresh, "customer_id", "left_anti", spread_by="transaction_id")
         theirs = stage(probably_matching(current_transactions(store), afresh))
         added = others.unionByName(join_lookup(theirs, afresh, "customer_id", spread_by="transaction_id"))
