@@ -74,14 +74,18 @@ def probably_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if fits_broadcast(keys):
         return stored.join(keys, keys.columns, "left_semi").select(stored.columns)
-    code = F.xxhash64(*keys.columns)
-    word = F.shiftrightunsigned(code, 64 - _FILTER_WORD_BITS)
-    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(code, F.lit(i))) for i in range(3))
-    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
-    alike = keys.select(*(F.col(name).cast(stored.schema[name].dataType) for name in keys.columns))
-    words = alike.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return stored.join(F.broadcast(words), may_match, "left_semi")
+    return _sifted(stored, keys, "left_semi")
+
+
+def not_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``stored`` rows that match none of ``keys``, a stored table of key columns.
+
+    Where the keys are too many to broadcast, ``stored`` is read twice so that only its suspect rows are shuffled.
+    """
+    if fits_broadcast(keys):
+        return stored.join(keys, keys.columns, "left_anti").select(stored.columns)
+    cleared = _sifted(stored, keys, "left_semi").join(keys, keys.columns, "left_anti")
+    return _sifted(stored, keys, "left_anti").unionByName(cleared)
 
 
 def without_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -108,3 +112,15 @@ def hot_key_splits(rows: DataFrame, key: str) -> dict[object, int]:
     parts = F.floor(F.col("count") / F.col("total") * 8 * shuffle_width(rows.sparkSession))
     hot = shares.where((F.col("count") >= _MIN_SAMPLED) & (parts > 1)).select(key, parts.alias("parts"))
     return dict(hot.collect())
+
+
+def _sifted(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with a Bloom filter of the keys."""
+    code = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned(code, 64 - _FILTER_WORD_BITS)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(code, F.lit(i))) for i in range(3))
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    alike = keys.select(*(F.col(name).cast(stored.schema[name].dataType) for name in keys.columns))
+    words = alike.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return stored.join(F.broadcast(words), may_match, how)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from patronage.operators import joins
 from patronage.operators.clipping import clip_outliers
 from patronage.operators.components import connected_components
 from patronage.operators.joins import hot_key_splits, join_lookup, matching, with_constants, without_keys
@@ -112,6 +113,12 @@ def test_many_wanted_keys_filter_stored_rows_before_the_shuffle(spark_at_scale):
     assert plan_of(found).index("SortMergeJoin") < plan_of(found).index("BroadcastHashJoin")
 
 
+def test_an_anti_join_stays_exact_when_its_filter_lets_many_through(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_WORD_BITS", 4)
+    kept = joins.not_matching(spark_at_scale.range(3000), spark_at_scale.range(0, 3000, 5))
+    assert sorted(row.id for row in kept.collect()) == [number for number in range(3000) if number % 5]
+
+
 def test_constants_of_an_empty_table_are_null(spark):
     assert rows_of(with_constants(spark.range(1), frame(spark, "a int, b string", []))) == [(0, None, None)]
 
