@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.expressions import count_matches, let, lower_ascii, or_empty
 from patronage.llm.rows import row_key, unpacked, whole_row
+from patronage.operators.joins import not_matching
 from patronage.sources.scratch import stage
 
 # Words are divided by every ASCII character other than a letter or a digit.
@@ -61,7 +62,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, m
     """The rows of ``docs``, unchanged, that ``with_contamination`` does not call contaminated."""
     hits = _hits(docs, benchmark, window, MAX_BROADCAST_BYTES)
     unwanted = stage(hits.where(100 * F.col("n_hit") >= min_percent * F.col("n_words")).select("text_key"))
-    return unpacked(_keyed(docs).join(unwanted, "text_key", "left_anti"))
+    return unpacked(not_matching(_keyed(docs), unwanted))
 
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:

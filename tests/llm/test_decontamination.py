@@ -54,7 +54,9 @@ def test_a_report_shuffles_no_text_and_needs_no_python(spark_at_scale, sample_da
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
-def test_a_document_goes_at_exactly_a_twentieth(spark):
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_a_document_goes_at_exactly_a_twentieth(request, session):
+    spark = request.getfixturevalue(session)
     rows = [(1, QUESTION + " x" * 247), (1, QUESTION + " x" * 248), (None, QUESTION), (2, QUESTION[3:]), *ODD_ROWS]
     docs = with_clashing_columns(documents(spark, rows * 2))
     kept = drop_contaminated(docs, frame(spark, BENCHMARK, [(1, QUESTION)]))
