@@ -1,7 +1,7 @@
 """Gradient-boosted trees for a yes-or-no label, grown by DataFrame aggregations and applied as a CASE expression.
 
 Trees grow level by level on the gradient and curvature of the logistic loss (Friedman, 2001; Chen and Guestrin,
-2016). For each level one query sums both by node, feature and value and returns only each node's best split.
+2016). For each level one query sums both by node, feature and value, and the splits are read off those sums.
 """
 
 from __future__ import annotations
@@ -9,6 +9,9 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate, groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -52,18 +55,19 @@ def fit_boosted_trees(
 ) -> BoostedTrees:
     """Fit to a stored table with a 0/1 ``label`` and numeric ``features`` that are never null.
 
-    Every distinct value of a feature is tried as a threshold, so round those that are continuous. Boosting
-    ends early when no split helps; with no examples the model says 0.5.
+    Every distinct value of a feature is tried as a threshold, and one sum is collected for each, so round those
+    that are continuous. Boosting ends early when no split helps; with no examples the model says 0.5.
     """
     ones, zeros = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     model = BoostedTrees(math.log((ones + 1) / (zeros + 1)))
     for _ in range(trees if ones and zeros else 0):
         tree, scored = Tree(), examples.select(*features, "label", model.probability().alias("_chance"))
         for level in range(depth):
-            splits = _best_splits(scored, features, tree, level)
-            for split in splits:
-                tree.splits[split.node] = features[split.feature], split.threshold
-                tree.values |= {2 * split.node: learning_rate * split.low, 2 * split.node + 1: learning_rate * split.high}
+            splits = {node: _best_split(cells) for node, cells in _histograms(scored, features, tree, level).items()}
+            splits = {node: split for node, split in splits.items() if split.gain >= _MIN_GAIN}
+            for node, (_, feature, threshold, low, high) in splits.items():
+                tree.splits[node] = features[feature], threshold
+                tree.values |= {2 * node: learning_rate * low, 2 * node + 1: learning_rate * high}
             if not splits:
                 break
         if not tree.splits:
@@ -72,34 +76,36 @@ def fit_boosted_trees(
     return model
 
 
-def _best_splits(scored: DataFrame, features: Sequence[str], tree: Tree, level: int) -> list[Row]:
-    """For each node of a level that is worth splitting: the feature, the threshold and the two new values."""
+class _Split(NamedTuple):
+    gain: float
+    feature: int
+    threshold: float
+    low: float
+    high: float
+
+
+def _histograms(scored: DataFrame, features: Sequence[str], tree: Tree, level: int) -> dict[int, list[Row]]:
+    """For each node of a level, the summed gradient ``pull`` and ``curve`` by feature and value, in order."""
     values = ", ".join(f"double(`{name}`)" for name in features)
     cells = scored.selectExpr(
         f"{tree.sql(str)} AS node",
         "label - _chance AS pull",
         "_chance * (1 - _chance) AS curve",
-        f"posexplode(array({values})) AS (feature, threshold)",
-    ).where(f"node >= {2**level}")
-    histogram = cells.groupBy("node", "feature", "threshold").agg(F.expr("sum(pull) pull"), F.expr("sum(curve) curve"))
-    up_to, whole = "OVER (PARTITION BY node, feature ORDER BY threshold)", "OVER (PARTITION BY node, feature)"
-    sides = histogram.coalesce(1).selectExpr(
-        "node",
-        "feature",
-        "threshold",
-        f"sum(pull) {up_to} AS low_pull",
-        f"sum(curve) {up_to} AS low_curve",
-        f"sum(pull) {whole} AS pull",
-        f"sum(curve) {whole} AS curve",
-    )
-    gains = sides.selectExpr(
-        "node",
-        "feature",
-        "threshold",
-        f"low_pull / (low_curve + {_RIDGE}) AS low",
-        f"(pull - low_pull) / (curve - low_curve + {_RIDGE}) AS high",
-        # Rounded, so that equally good splits tie whatever the order of summation, and the first one wins.
-        f"rint(1e6 * (low * low_pull + high * (pull - low_pull) - pull * pull / (curve + {_RIDGE}))) / 1e6 AS gain",
+        f"posexplode(array({values})) AS (feature, value)",
     )
-    best = F.expr("min_by(struct(feature, threshold, low, high), struct(-gain, feature, threshold)) AS best")
-    return gains.where(f"gain >= {_MIN_GAIN}").groupBy("node").agg(best).select("node", "best.*").collect()
+    sums = cells.groupBy("node", "feature", "value").agg(F.expr("sum(pull) pull"), F.expr("sum(curve) curve"))
+    by_node = groupby(sorted(sums.collect()), attrgetter("node"))
+    return {node: list(rows) for node, rows in by_node if node >= 2**level}
+
+
+def _best_split(histogram: list[Row]) -> _Split:
+    splits = []
+    for feature, cells in groupby(histogram, attrgetter("feature")):
+        _, _, values, pulls, curves = zip(*cells)
+        pull, curve = sum(pulls), sum(curves)
+        for value, low_pull, low_curve in zip(values, accumulate(pulls), accumulate(curves)):
+            low, high = low_pull / (low_curve + _RIDGE), (pull - low_pull) / (curve - low_curve + _RIDGE)
+            gain = low * low_pull + high * (pull - low_pull) - pull * pull / (curve + _RIDGE)
+            # Rounded, so that equally good splits tie whatever the order of summation, and the first one wins.
+            splits.append(_Split(round(gain, 6), feature, value, low, high))
+    return max(splits, key=attrgetter("gain"))
