@@ -72,9 +72,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page: by a rule if one fits its URL, else by trees trained on the URLs that rules decide."""
+    """Allow or block each page: by a rule if one fits its URL, else by trees trained on what curated lists label."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    model = urls.fit_url_model(urls.with_url_rules(pages, recipe.URL_RULES))
+    model = urls.fit_url_model(urls.label_urls(pages, recipe.URL_RULES, recipe.UNWANTED_HOST_WORDS))
     return urls.judge_urls(pages, model, recipe.URL_RULES).drop("url")
 
 

@@ -45,6 +45,9 @@ URL_RULES = (
     UrlRule(ALLOW, "org", "/fr/"),
 )
 
+# Words that mark a host as advertising, adult, gambling or pharmacy spam. They only label training examples.
+UNWANTED_HOST_WORDS = ("ads", "adult", "bet", "bets", "casino", "pills", "poker", "porn", "viagra", "xxx")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table of the data folder, with whatever columns it has."""

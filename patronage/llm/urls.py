@@ -66,6 +66,14 @@ def with_url_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return _located(pages).withColumns({"rule": F.coalesce(*names, none), "verdict": F.coalesce(*verdicts, none)})
 
 
+def label_urls(pages: DataFrame, rules: Sequence[UrlRule], unwanted_words: Sequence[str] = ()) -> DataFrame:
+    """Labelled URLs from curated lists: those that a rule decides, and as blocked those whose host has such a word."""
+    host_words = F.split("host", "[^a-z]+")
+    listed = F.when(F.arrays_overlap(host_words, F.lit(list(unwanted_words)).cast("array<string>")), BLOCK)
+    labelled = with_url_rules(pages.select("url"), rules).select("url", F.coalesce("verdict", listed).alias("verdict"))
+    return labelled.dropna(subset="verdict")
+
+
 def fit_url_model(labelled: DataFrame, max_examples: int = 20_000, trees: int = 12, depth: int = 3) -> UrlModel:
     """Learn from rows with a ``url`` and a ``verdict``; those with any verdict but allow or block are ignored.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.boosting import fit_boosted_trees
 from patronage.llm.recipe import URL_RULES
-from patronage.llm.urls import fit_url_model, judge_urls, with_url_rules
+from patronage.llm.urls import fit_url_model, judge_urls, label_urls, with_url_rules
 from tests.llm.corpus import SYLLABLES, with_clashing_columns
 from tests.support import assert_rows, frame, plan_of, rows_of
 
@@ -57,6 +57,12 @@ def test_the_longest_fitting_rule_wins(spark):
     assert_rows(with_url_rules(frame(spark, "url string", [row[:1] for row in RULED]), URL_RULES), RULED)
 
 
+def test_rules_and_whole_host_words_label_examples(spark):
+    urls = ["http://x-BET1.test/", "http://alphabet.test/bet", "http://bet.org/fr/", "http://a.net/", None]
+    labelled = label_urls(frame(spark, "url string", [(url,) for url in urls]), URL_RULES, ["bet"])
+    assert dict(labelled.collect()) == {urls[0]: "block", urls[2]: "allow", urls[3]: "block"}
+
+
 def test_trees_judge_unseen_urls(spark, model):
     judged = judge_urls(labelled_urls(spark, 19, 600).withColumnRenamed("verdict", "truth"), model)
     assert judged.where("verdict = truth").count() >= 0.98 * 600
