@@ -95,10 +95,13 @@ def _secrets(reach: int) -> Column:
 
 
 def _scan(text: str, reach: int) -> list[tuple[str, int, int]]:
-    assigned = [match.span() for match in _ASSIGN.finditer(text) if len(match[2]) >= _MIN_ASSIGNED]
-    access, hexes = ([match.span() for match in pattern.finditer(text)] for pattern in (_ACCESS, _HEX))
-    tokens = [match.span() for match in _BARE_TOKEN.finditer(text) if _looks_random(match[0])]
-    named = _apart(_parts(text, _WEAK_SECRETS), assigned + access + hexes)
+    # The slowest patterns all need one of these signs, and a hex string always lies inside a bare token.
+    settings, runs = text if "=" in text or ":" in text else "", list(_BARE_TOKEN.finditer(text))
+    assigned = [match.span() for match in _ASSIGN.finditer(settings) if len(match[2]) >= _MIN_ASSIGNED]
+    access = [match.span() for match in _ACCESS.finditer(text)]
+    hexes = [match.span() for run in runs for match in _HEX.finditer(text, *run.span())]
+    tokens = [run.span() for run in runs if _looks_random(run[0])]
+    named = _apart(_parts(settings, _WEAK_SECRETS), assigned + access + hexes)
     weak_secrets = named + _apart(tokens, assigned + access + hexes + named)
 
     found = [assigned, access, hexes]
