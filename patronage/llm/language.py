@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.functions.columns import lookup
 from patronage.llm.rows import with_fields
 from patronage.llm.text_arrays import Run, runs, tally
+from patronage.sources.scratch import stage
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -45,13 +47,11 @@ def fit_language_profiles(docs: DataFrame, size: int = 1_000) -> LanguageProfile
     the shorter ranks first, and then the lower hash. Counts are summed in each task before they are shuffled.
     """
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    counts = labelled.mapInArrow(_count, "lang string, code bigint, count bigint").groupBy("lang", "code").sum("count")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("sum(count)"), "code"))
+    partial_counts = labelled.mapInArrow(_count, "lang string, code bigint, count bigint")
+    counts = _contenders(stage(partial_counts.groupBy("lang", "code").agg(F.sum("count").alias("count"))), size)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "code"))
     ranked = counts.select("lang", "code", rank.alias("rank")).where(F.col("rank") <= size)
-    profiles = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "code")))["code"])
-    found = profiles.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"lang has over {MAX_LANGUAGES} values, so it hardly names languages.")
+    found = sorted(ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "code")))["code"]).collect())
     return LanguageProfiles([language for language, _ in found], [profile for _, profile in found], size)
 
 
@@ -87,6 +87,20 @@ def with_language(docs: DataFrame, model: LanguageProfiles, document_size: int =
     return with_fields(docs, identify(F.col("text").cast("string")))
 
 
+def _contenders(counts: DataFrame, size: int) -> DataFrame:
+    """The n-grams that can be among their language's ``size`` most frequent, so that little more meets in a task.
+
+    A histogram of the counts, in steps of a quarter of a doubling, shows which are too rare for that.
+    """
+    graded = counts.withColumn("grade", F.floor(4 * F.log2("count")))
+    more_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade"))) - F.col("count")
+    grades = graded.groupBy("lang", "grade").count().withColumn("ahead", more_frequent).where(F.col("ahead") < size)
+    lowest = dict(grades.groupBy("lang").agg(F.min("grade")).take(MAX_LANGUAGES + 1))
+    if len(lowest) > MAX_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_LANGUAGES} values, so it hardly names languages.")
+    return graded.where(F.col("grade") >= lookup(F.col("lang"), lowest, "bigint"))
+
+
 def _letter_runs(texts: pa.Array) -> Iterator[Run]:
     return runs(texts, np.char.isalpha, lower=True)
 
