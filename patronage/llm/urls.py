@@ -67,11 +67,10 @@ def with_url_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
 
 def label_urls(pages: DataFrame, rules: Sequence[UrlRule], unwanted_words: Sequence[str] = ()) -> DataFrame:
-    """Labelled URLs from curated lists: those that a rule decides, and as blocked those whose host has such a word."""
-    host_words = F.split("host", "[^a-z]+")
-    listed = F.when(F.arrays_overlap(host_words, F.lit(list(unwanted_words)).cast("array<string>")), BLOCK)
-    labelled = with_url_rules(pages.select("url"), rules).select("url", F.coalesce("verdict", listed).alias("verdict"))
-    return labelled.dropna(subset="verdict")
+    """Label each ``url`` from curated lists: as its rule says, else blocked just if its host has an unwanted word."""
+    listed = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(unwanted_words)).cast("array<string>"))
+    verdict = F.coalesce("verdict", F.when(listed, BLOCK).otherwise(ALLOW))
+    return with_url_rules(pages.select("url"), rules).select("url", verdict.alias("verdict"))
 
 
 def fit_url_model(labelled: DataFrame, max_examples: int = 20_000, trees: int = 12, depth: int = 3) -> UrlModel:

@@ -60,7 +60,7 @@ def test_the_longest_fitting_rule_wins(spark):
 def test_rules_and_whole_host_words_label_examples(spark):
     urls = ["http://x-BET1.test/", "http://alphabet.test/bet", "http://bet.org/fr/", "http://a.net/", None]
     labelled = label_urls(frame(spark, "url string", [(url,) for url in urls]), URL_RULES, ["bet"])
-    assert dict(labelled.collect()) == {urls[0]: "block", urls[2]: "allow", urls[3]: "block"}
+    assert dict(labelled.collect()) == dict(zip(urls, ["block", "allow", "allow", "block", "allow"]))
 
 
 def test_trees_judge_unseen_urls(spark, model):
