@@ -31,23 +31,24 @@ def plan_shards(
     *,
     capacity: int | None = None,
     shards: int | None = None,
-    group: Column | str = "text",
+    group: Column | str | None = None,
     lane_items: int = 16_384,
 ) -> DataFrame:
     """A ledger with each row's ``size``, ``text_crc32``, ``shard`` and ``slot``; the last two count from 0.
 
     Give either the ``capacity`` of a shard, to get about as few as will do, or the number of ``shards``, to fill
-    each to an equal share. A row's size is the UTF-8 bytes of its text plus one for a separator, so that of a null
-    or empty text is 1; a null text has no checksum. Rows with the same ``group``, null included, share a shard
-    and take consecutive slots in order of id. A group that is too large has a shard to itself, and with fewer
-    groups than ``shards`` the last stay empty. Repeated rows get a slot each, and ties in size are ordered by a
-    hash of the group, so partitioning has no effect. A task packs about ``lane_items`` items at most.
+    each to an equal share. A row's size is the UTF-8 bytes of its text plus one for a separator, and a null text
+    counts as an empty one. Rows with the same ``group``, by default the same text, share a shard and take
+    consecutive slots in order of id. A group that is too large has a shard to itself, and with fewer groups than
+    ``shards`` the last stay empty. Repeated rows get a slot each, and ties in size are ordered by a hash of the
+    group, so partitioning has no effect. A task packs about ``lane_items`` items at most.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards.")
-    size = F.octet_length(or_empty("text")).cast("bigint") + 1
+    content = or_empty("text").cast("binary")
     # Should two groups have the same hash, they merely stay together.
-    entries = ledger(docs, item=F.xxhash64(group), size=size, text_crc32=F.crc32(F.col("text").cast("binary")))
+    item = F.xxhash64(content if group is None else group)
+    entries = ledger(docs, item=item, size=F.length(content).cast("bigint") + 1, text_crc32=F.crc32(content))
     groups = stage(entries.groupBy("item").agg(F.sum("size").alias("size")))
     homes = _into_fewest(groups, capacity, lane_items) if capacity else _into_equal(groups, shards, lane_items)
 
@@ -57,7 +58,7 @@ def plan_shards(
 
 
 def with_shards(
-    docs: DataFrame, *, capacity: int | None = None, shards: int | None = None, group: Column | str = "text"
+    docs: DataFrame, *, capacity: int | None = None, shards: int | None = None, group: Column | str | None = None
 ) -> DataFrame:
     """Every row of ``docs``, with the ``shard`` and ``slot`` that ``plan_shards`` gives it."""
     return rejoin(docs, plan_shards(docs, capacity=capacity, shards=shards, group=group), ["shard", "slot"])

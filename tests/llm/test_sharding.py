@@ -87,9 +87,9 @@ def test_shards_of_a_fixed_capacity_are_about_as_few_as_can_be(spark, lane_items
 
 def test_odd_rows_have_sizes_and_checksums(spark):
     plan = sharding.plan_shards(documents(spark, ODD_ROWS), shards=20).collect()
-    assert len(loads_of(plan)) == len({row[1] for row in ODD_ROWS})
+    assert len(loads_of(plan)) == len({row[1] or "" for row in ODD_ROWS})
     assert Counter((row.doc_id, row.size, row.text_crc32) for row in plan) == Counter(
-        (doc_id, 1, None) if text is None else (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()))
+        (doc_id, 1, 0) if text is None else (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()))
         for doc_id, text, *_ in ODD_ROWS
     )
 
