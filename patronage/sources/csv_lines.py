@@ -63,7 +63,10 @@ def parse_records(
         .withColumns({slot: F.get("fields", place) for slot, place in zip(slots, places)})
         .withColumns({slot: field_text(F.col(slot)) for slot in slots})
     )
-    numbers = parse_numbers(schema, non_finite=non_finite)
+    parsed = parse_numbers(schema, non_finite=non_finite)
+    # As columns, the numbers are parsed once. As expressions they would be parsed again in each branch below.
+    records = records.withColumns({f"number_{name}": number for name, number in parsed.items()})
+    numbers = {name: F.col(f"number_{name}") for name in parsed}
     malformed = {name: F.when((F.col(name) != "") & number.isNull(), F.col(name)) for name, number in numbers.items()}
     fault = (
         F.when(~F.col("header_ok"), "bad_header")
