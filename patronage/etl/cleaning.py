@@ -15,11 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronage.functions.columns import verbatim
 from patronage.functions.times import parse_date, parse_timestamp
 from patronage.operators.dedup import keep_first
 from patronage.settings import DEFAULTS, MISSING, Settings
 from patronage.sources.schemas import EXPORT_ORDER, RAW_CUSTOMERS
 
+# The column in which ``first_valid_with_counts`` says how many rows had an id.
+DELIVERED = "_delivered"
+
 
 def customer_checks(settings: Settings = DEFAULTS) -> dict[str, Column]:
     """What a customer row must satisfy, by the reason given when it does not."""
@@ -94,3 +98,24 @@ def clean_customers(raw: DataFrame, settings: Settings = DEFAULTS, order: Sequen
 def clean_transactions(raw: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:
     """Each transaction's first valid row by the ``order`` columns, standardized."""
     return keep_first(valid_transactions(raw), ["transaction_id"], order)
+
+
+def first_valid_with_counts(raw: DataFrame, key: str, checks: dict[str, Column], order: Sequence[str]) -> DataFrame:
+    """One row per ``key``, null included: its first valid row without ``order``, or a blank one if it has none.
+
+    Each comes with its ``delivered_counts``, so that one scan and one shuffle serve both cleaning and its audit.
+    A key sends one row per input partition, however often it repeats.
+    """
+    valid, others = passes(checks), [verbatim(name) for name in raw.columns if name not in (key, *order)]
+    first = F.min_by(F.struct(*others), F.when(valid, F.struct(*order))).alias("first")
+    return raw.groupBy(key).agg(first, delivered_counts(valid)).select(key, "first.*", DELIVERED)
+
+
+def delivered_counts(valid: Column) -> Column:
+    """The aggregate ``DELIVERED``: a struct that counts a group's ``rows`` and its ``valid`` ones."""
+    return F.struct(F.count("*").alias("rows"), F.count_if(valid).alias("valid")).alias(DELIVERED)
+
+
+def has_valid_row() -> Column:
+    """False for the blank rows that ``first_valid_with_counts`` keeps only for their counts."""
+    return F.col(DELIVERED)["valid"] > 0

@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from patronage.etl.cleaning import clean_customers
-from patronage.etl.enrichment import MATCH_COLUMNS, has_customer, matched_transactions
+from patronage.etl import cleaning
+from patronage.etl.enrichment import MATCH_COLUMNS, attach_country, has_customer, priced
 from patronage.etl.exports import load_customers, load_transactions
 from patronage.plans.reports import publish_reports
 from patronage.quality import audit, profiles
@@ -19,7 +18,7 @@ from patronage.settings import DEFAULTS, Settings
 from patronage.sources.csv_files import declared_first, read_csv, write_csv
 from patronage.sources.csv_records import MalformedInput
 from patronage.sources.schemas import CUSTOMERS, EXPORT_ORDER, TRANSACTIONS
-from patronage.sources.scratch import stage, stage_observing
+from patronage.sources.scratch import stage_with_totals
 
 CUSTOMERS_OUTPUT = "customers_cleaned"
 TRANSACTIONS_OUTPUT = "transactions_cleaned"
@@ -64,21 +63,17 @@ def clean_tables(
     Both outputs are headered CSV sorted by key, and replace whatever an earlier or interrupted run left.
     Input columns beyond the declared ones pass through.
     """
-    if clashes := sorted(set(MATCH_COLUMNS) & {name.lower() for name in raw_transactions.columns}):
-        raise MalformedInput(f"The transactions use the reserved column name(s) {', '.join(clashes)}.")
+    _refuse_reserved("customers", raw_customers, [cleaning.DELIVERED])
+    _refuse_reserved("transactions", raw_transactions, [cleaning.DELIVERED, *MATCH_COLUMNS])
 
-    customers = stage(declared_first(clean_customers(raw_customers, settings, order).drop(*order), CUSTOMERS))
-    matched, match_counts = stage_observing(
-        matched_transactions(raw_transactions, customers, settings, order).drop(*order), **audit.match_counts()
-    )
+    customers, customer_counts = _stage_customers(raw_customers, settings, order)
+    matched, transaction_counts = _stage_matched(raw_transactions, customers, settings, order)
     transactions = declared_first(matched.where(has_customer()).drop(*MATCH_COLUMNS), TRANSACTIONS)
 
     def accounts() -> dict[str, DataFrame]:
-        delivered = stage(audit.transaction_id_counts(raw_transactions))
-        counts = delivered.withColumns({name: F.lit(count).cast("bigint") for name, count in match_counts.items()})
         return publish(
-            cleaning_audit=lambda: audit.audit_of(audit.customer_id_counts(raw_customers, settings), delivered),
-            reconciliation=lambda: audit.reconciliation_of(counts),
+            cleaning_audit=lambda: audit.audit_of(customer_counts, transaction_counts),
+            reconciliation=lambda: audit.reconciliation_of(transaction_counts),
         )
 
     def customer_reports() -> dict[str, DataFrame]:
@@ -116,3 +111,27 @@ def read_cleaned_customers(spark: SparkSession, output_dir: str) -> DataFrame:
 def read_cleaned_transactions(spark: SparkSession, output_dir: str) -> DataFrame:
     """The transactions that a cleaning run wrote to ``output_dir``, with their types."""
     return read_csv(spark, f"{output_dir}/{TRANSACTIONS_OUTPUT}", TRANSACTIONS)
+
+
+def _refuse_reserved(source: str, raw: DataFrame, reserved: Sequence[str]) -> None:
+    if clashes := sorted(set(reserved) & {name.lower() for name in raw.columns}):
+        raise MalformedInput(f"The {source} use the reserved column name(s) {', '.join(clashes)}.")
+
+
+def _stage_customers(raw: DataFrame, settings: Settings, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    firsts = cleaning.first_valid_with_counts(raw, "customer_id", cleaning.customer_checks(settings), order)
+    return _stage_valid(declared_first(cleaning.standardize_customers(firsts), CUSTOMERS))
+
+
+def _stage_matched(
+    raw: DataFrame, customers: DataFrame, settings: Settings, order: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    firsts = cleaning.first_valid_with_counts(raw, "transaction_id", cleaning.transaction_checks(), order)
+    matched = attach_country(cleaning.standardize_transactions(firsts), customers, key_source=raw)
+    return _stage_valid(priced(matched, settings), **audit.match_counts())
+
+
+def _stage_valid(firsts: DataFrame, **counts: Column) -> tuple[DataFrame, DataFrame]:
+    """The valid rows as stored, and one row of counts. Only the writing tasks count, so a retry adds nothing."""
+    stored, totals = stage_with_totals(firsts, **audit.id_counts(), **counts)
+    return stored.where(cleaning.has_valid_row()).drop(cleaning.DELIVERED), totals

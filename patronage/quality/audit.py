@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.etl.cleaning import customer_checks, passes, transaction_checks
+from patronage.etl.cleaning import DELIVERED, customer_checks, delivered_counts, passes, transaction_checks
 from patronage.etl.enrichment import has_customer, stated_currency
 from patronage.functions.columns import named
 from patronage.functions.numbers import total_count
@@ -18,7 +18,10 @@ def cleaning_audit(raw_customers: DataFrame, raw_transactions: DataFrame, settin
 
     Repeats are counted before validation, with null as one id: three null ids are two repeats.
     """
-    return audit_of(customer_id_counts(raw_customers, settings), transaction_id_counts(raw_transactions))
+    return audit_of(
+        _count_ids(raw_customers, "customer_id", passes(customer_checks(settings))),
+        _count_ids(raw_transactions, "transaction_id", passes(transaction_checks())),
+    )
 
 
 def reconciliation(raw_transactions: DataFrame, matched: DataFrame) -> DataFrame:
@@ -29,32 +32,34 @@ def reconciliation(raw_transactions: DataFrame, matched: DataFrame) -> DataFrame
     return reconciliation_of(with_constants(matched.agg(*named(match_counts())), delivered))
 
 
-def customer_id_counts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row with the ``raw_rows``, ``valid_rows``, ``ids`` and ``valid_ids`` of raw customers."""
-    return _id_counts(raw, "customer_id", passes(customer_checks(settings)))
-
-
-def transaction_id_counts(raw: DataFrame) -> DataFrame:
-    """As ``customer_id_counts``, for raw transactions."""
-    return _id_counts(raw, "transaction_id", passes(transaction_checks()))
+def id_counts() -> dict[str, Column]:
+    """The aggregates over ``first_valid_with_counts`` that the audit needs."""
+    rows, valid = F.col(DELIVERED)["rows"], F.col(DELIVERED)["valid"]
+    return {
+        "raw_rows": total_count(rows),
+        "valid_rows": total_count(valid),
+        "ids": F.count("*"),
+        "valid_ids": F.count_if(valid > 0),
+    }
 
 
 def match_counts() -> dict[str, Column]:
-    """The aggregates over ``matched_transactions`` that the reconciliation needs."""
+    """The aggregates over ``matched_transactions`` that the reconciliation needs. Blank rows do not count."""
+    cleaned = F.col("amount").isNotNull()
     return {
-        "cleaned_rows": F.count("*"),
-        "na_currency_before": F.count_if(stated_currency() == MISSING),
+        "cleaned_rows": F.count_if(cleaned),
+        "na_currency_before": F.count_if(cleaned & (stated_currency() == MISSING)),
         "currencies_inferred": F.count_if("currency_inferred"),
-        "na_currency_after": F.count_if(F.col("currency") == MISSING),
+        "na_currency_after": F.count_if(cleaned & (F.col("currency") == MISSING)),
         "final_rows": F.count_if(has_customer()),
         "unconverted_rows": F.count_if(has_customer() & F.col("amount_in_eur").isNull()),
     }
 
 
 def audit_of(customer_counts: DataFrame, transaction_counts: DataFrame) -> DataFrame:
-    """``cleaning_audit``, from the id counts of both inputs."""
+    """``cleaning_audit``, from one row with the ``id_counts`` of each input."""
     counts = customer_counts.withColumn("source", F.lit("customers")).unionByName(
-        transaction_counts.withColumn("source", F.lit("transactions"))
+        transaction_counts.withColumn("source", F.lit("transactions")), allowMissingColumns=True
     )
     return counts.selectExpr(
         "source",
@@ -83,12 +88,6 @@ def reconciliation_of(counts: DataFrame) -> DataFrame:
     )
 
 
-def _id_counts(raw: DataFrame, key: str, valid: Column) -> DataFrame:
+def _count_ids(raw: DataFrame, key: str, valid: Column) -> DataFrame:
     # Cleaning keeps one row of each id that has a valid one, so the ids alone give all the counts.
-    ids = raw.groupBy(key).agg(F.count("*").alias("rows"), F.count_if(valid).alias("valid"))
-    return ids.agg(
-        total_count("rows").alias("raw_rows"),
-        total_count("valid").alias("valid_rows"),
-        F.count("*").alias("ids"),
-        F.count_if(F.col("valid") > 0).alias("valid_ids"),
-    )
+    return raw.groupBy(key).agg(delivered_counts(valid)).agg(*named(id_counts()))

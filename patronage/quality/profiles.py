@@ -18,17 +18,18 @@ from patronage.functions.numbers import round_half_even, total_count
 from patronage.operators.joins import fits_broadcast, join_lookup, with_constants
 from patronage.operators.quantiles import exact_quantiles, median
 from patronage.settings import MISSING
-from patronage.sources.scratch import stage
+from patronage.sources.scratch import stage, stage_with_totals
 
 _LABELS = ("currency", "currency_inferred", "category")
 
 
 class Tally(NamedTuple):
-    """Transactions counted in three ways, as ``len``. All their profiles and distributions follow from these."""
+    """Transactions counted in three ways, as ``len``, and one row of totals. All their reports follow from these."""
 
     labels: DataFrame
     customers: DataFrame
     amounts: DataFrame
+    totals: DataFrame
 
     @classmethod
     def of(cls, transactions: DataFrame) -> Tally:
@@ -37,8 +38,8 @@ class Tally(NamedTuple):
         sets = transactions.groupingSets([labels, ["customer_id"], ["amount"]], *labels, "customer_id", "amount")
         way = F.expr("CASE 0 WHEN grouping(customer_id) THEN 1 WHEN grouping(amount) THEN 2 ELSE 0 END AS way")
         counts = sets.agg(way, F.count("*").alias("len"), F.expr("min(timestamp) first"), F.expr("max(timestamp) last"))
-        stored = stage(counts, divided_by=["way"])
-        return cls(*(stored.where(F.col("way") == number) for number in range(len(cls._fields))))
+        stored, totals = stage_with_totals(counts, ["way"], **_totals(counts))
+        return cls(*(stored.where(F.col("way") == number) for number in range(3)), totals)
 
 
 def label_counts(transactions: DataFrame) -> DataFrame:
@@ -66,29 +67,11 @@ def transaction_statistics(tally: Tally) -> DataFrame:
 
     The stages differ only in their currencies, so everything else is computed once for both.
     """
-
-    def missing(label: Column) -> Column:
-        return total_count(F.when(label == MISSING, F.col("len")))
-
-    missing_currencies = [
-        F.struct(F.lit(name).alias("stage"), missing(currency).alias("na_currency_count"))
-        for name, currency in _currency_by_stage(tally.labels).items()
-    ]
-    totals = tally.labels.union(tally.customers).union(tally.amounts).agg(
-        F.expr("nvl(sum(len) FILTER (WHERE way = 0), 0) AS total_transactions"),
-        F.count("customer_id").alias("unique_customers"),
-        F.min("amount").alias("amount_min"),
-        F.max("amount").alias("amount_max"),
-        F.expr("sum(amount * len) / sum(len) FILTER (WHERE amount IS NOT NULL) AS amount_mean"),
-        F.min("first").cast("string").alias("min_timestamp"),
-        F.max("last").cast("string").alias("max_timestamp"),
-        missing(F.col("category")).alias("na_category_count"),
-        F.array(*missing_currencies).alias("stages"),
-    )
+    stages = [f"struct('{name}' AS stage, na_{name} AS na_currency_count)" for name in _currency_by_stage(tally.labels)]
     wanted, many_amounts = {"amount_median": median("amount")}, not fits_broadcast(tally.amounts)
-    figures = with_constants(totals, exact_quantiles(tally.amounts, wanted, weight="len", refine=many_amounts))
+    figures = with_constants(tally.totals, exact_quantiles(tally.amounts, wanted, weight="len", refine=many_amounts))
     amounts = ("amount_min", "amount_max", "amount_mean", "amount_median")
-    return figures.select("*", F.inline("stages")).select(
+    return figures.selectExpr("*", f"inline(array({', '.join(stages)}))").select(
         "stage",
         "total_transactions",
         "unique_customers",
@@ -137,6 +120,23 @@ def category_distribution(labels: DataFrame) -> DataFrame:
     return _ranked_by_size(labels, [], "category")
 
 
+def _totals(counts: DataFrame) -> dict[str, Column]:
+    def missing(label: Column) -> Column:
+        return total_count(F.when(label == MISSING, F.col("len")))
+
+    return {
+        "total_transactions": F.expr("coalesce(sum(if(way = 0, len, 0)), 0)"),
+        "unique_customers": F.count("customer_id"),
+        "amount_min": F.min("amount"),
+        "amount_max": F.max("amount"),
+        "amount_mean": F.expr("sum(amount * len) / sum(if(amount IS NULL, NULL, len))"),
+        "min_timestamp": F.expr("string(min(first))"),
+        "max_timestamp": F.expr("string(max(last))"),
+        "na_category_count": missing(F.col("category")),
+        **{f"na_{name}": missing(currency) for name, currency in _currency_by_stage(counts).items()},
+    }
+
+
 def _ranked_by_size(labels: DataFrame, by: Sequence[str], label: str) -> DataFrame:
     # Free text has too many values for a ranking window, but n rows allow only about sqrt(2n) different counts.
     counts = stage(labels.groupBy(*by, label).agg(F.sum("len").alias("len")))

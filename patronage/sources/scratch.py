@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from patronage.functions.columns import named
 from patronage.sources.filesystem import TemporaryFolder
@@ -70,7 +71,18 @@ def stage(rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, object]]:
+def stage_observing(
+    rows: DataFrame, divided_by: Sequence[str] = (), **aggregates: Column
+) -> tuple[DataFrame, dict[str, object]]:
     """As ``stage``, and also compute aggregates of the rows while they are written, which saves a pass."""
     observation = Observation()
-    return stage(rows.observe(observation, *named(aggregates))), observation.get
+    return stage(rows.observe(observation, *named(aggregates)), divided_by), observation.get
+
+
+def stage_with_totals(
+    rows: DataFrame, divided_by: Sequence[str] = (), **aggregates: Column
+) -> tuple[DataFrame, DataFrame]:
+    """As ``stage_observing``, with the aggregates, which must be numbers or texts, as a table of one row."""
+    stored, seen = stage_observing(rows, divided_by, **aggregates)
+    totals = {name: F.lit(seen[name]).cast(kind) for name, kind in stored.agg(*named(aggregates)).dtypes}
+    return stored, rows.sparkSession.range(0, 1, numPartitions=1).select(*named(totals))
