@@ -1,7 +1,7 @@
 """Attaching results to documents, whatever other columns they have and whether or not their ids are unique.
 
 Operators that decide across documents do so on a *ledger*, a narrow table with one entry per row. The texts
-stay where they are until ``rejoin`` fetches those that the decisions call for.
+stay where they are until ``rejoin`` fetches those that the decisions call for, or ``thin_out`` passes over some.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from patronage.functions.columns import named, verbatim
 from patronage.operators.dedup import keep_first
-from patronage.operators.joins import hot_key_splits, join_lookup
-from patronage.sources.scratch import stage
+from patronage.operators.joins import hot_key_splits, join_lookup, not_matching, probably_matching
+from patronage.sources.scratch import stage, stage_observing
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
@@ -58,8 +58,30 @@ def rejoin(docs: DataFrame, entries: DataFrame, results: Sequence[str] = ()) ->
     so often that it would overload a task does a second shuffle spread it out again.
     """
     entries = stage(entries.select("row_key", "row_no", *results))
-    # The key must come last. Catalyst doubles what it infers about it for each column that is unpacked after it.
-    distinct = keep_first(docs.select(whole_row(), row_key(docs).alias("row_key")), ["row_key"], ["row_key"])
+    distinct = _distinct(_keyed(docs))
     if hot_key_splits(entries, "row_key"):
         return unpacked(join_lookup(entries, distinct, "row_key", spread_by="row_no"), results)
     return unpacked(distinct.join(entries, "row_key"), results)
+
+
+def thin_out(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Remove rows of ``docs``. ``verdicts`` has a ``row_key`` once, and says whether to ``keep_one`` of its rows.
+
+    Rows without a verdict stay, and are not shuffled unless there are too many verdicts even for a Bloom filter.
+    """
+    verdicts, seen = stage_observing(verdicts, spared=F.count_if("keep_one"))
+    keyed = _keyed(docs)
+    kept = not_matching(keyed, verdicts.select("row_key"))
+    if seen["spared"]:
+        spared = stage(verdicts.where("keep_one").select("row_key"))
+        kept = kept.unionByName(_distinct(probably_matching(keyed, spared)).join(spared, "row_key"))
+    return unpacked(kept)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    # The key must come last. Catalyst doubles what it infers about it for each column that is unpacked after it.
+    return docs.select(whole_row(), row_key(docs).alias("row_key"))
+
+
+def _distinct(keyed: DataFrame) -> DataFrame:
+    return keep_first(keyed, ["row_key"], ["row_key"])

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.rows import ledger, rejoin
+from patronage.llm.rows import ledger, thin_out
 from patronage.operators.components import connected_components
 from patronage.operators.joins import join_lookup, probably_matching
 from patronage.session import shuffle_width
@@ -62,11 +62,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_groups``: that with the smallest id, null last.
 
-    Rows tied on the id are ordered by a hash of their content, and of identical rows one stays.
+    Rows tied on the id are ordered by a hash of their content, and of identical rows one stays. Only the keys of
+    the rows that go are sent back to the texts, so a document that has no duplicate need not move.
     """
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "row_no")
-    firsts = _grouped(docs, shingle_words, max_distance).groupBy("component").agg(F.min(rank).alias("first"))
-    return rejoin(docs, firsts.select("first.row_key", "first.row_no"))
+    entries = stage(_grouped(docs, shingle_words, max_distance).drop("fingerprint"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    groups = entries.groupBy("component").agg(first.alias("first"), F.count("*").alias("members"))
+    members = join_lookup(entries, stage(groups.where("members > 1")), "component", spread_by="row_no")
+    verdicts = members.groupBy("row_key", F.expr("row_key = first AS keep_one")).count()
+    return thin_out(docs, verdicts.where("count > 1 OR NOT keep_one").drop("count"))
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, max_bucket: int = 64) -> DataFrame:
