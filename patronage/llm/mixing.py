@@ -90,8 +90,7 @@ def mix_sources(
     docs: DataFrame, weigh: Weigher, budget: float = 1.0, max_epochs: float = 3.0, seed: int = 0
 ) -> DataFrame:
     """The mixed corpus: each row of ``docs``, unchanged, as many times as ``plan_mix`` takes it."""
-    taken = plan_mix(docs, weigh, budget, max_epochs, seed).where("copies > 0")
-    return rejoin(docs, taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
+    return rejoin(docs, plan_mix(docs, weigh, budget, max_epochs, seed), copies=F.col("copies"))
 
 
 def _stratum() -> Column:

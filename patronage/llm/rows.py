@@ -51,17 +51,22 @@ def ledger(docs: DataFrame, **facts: Column) -> DataFrame:
     return stage(docs.select("doc_id", *named(identity | facts)))
 
 
-def rejoin(docs: DataFrame, entries: DataFrame, results: Sequence[str] = ()) -> DataFrame:
-    """The document of each of the ledger's ``entries``, with that entry's ``results``.
+def rejoin(docs: DataFrame, entries: DataFrame, results: Sequence[str] = (), copies: Column | int = 1) -> DataFrame:
+    """The document of each of the ``entries`` of its whole ledger, ``copies`` times, with that entry's ``results``.
 
-    Texts cross one shuffle, ahead of which repeated rows are reduced to one. Only if some row is called for
+    If no row is repeated, this is a plain join, in which texts stay in place while the ledger fits a broadcast.
+    Otherwise they cross one shuffle, ahead of which repeated rows are reduced to one. Only if some row is repeated
     so often that it would overload a task does a second shuffle spread it out again.
     """
-    entries = stage(entries.select("row_key", "row_no", *results))
-    distinct = _distinct(_keyed(docs))
-    if hot_key_splits(entries, "row_key"):
-        return unpacked(join_lookup(entries, distinct, "row_key", spread_by="row_no"), results)
-    return unpacked(distinct.join(entries, "row_key"), results)
+    entries = stage(entries.select("row_key", "row_no", F.lit(copies).alias("copies"), *results))
+    keyed, wanted = _keyed(docs), entries.where("copies > 0")
+    if entries.groupBy("row_key").count().where("count > 1").isEmpty():
+        joined = keyed.join(wanted, "row_key")
+    elif hot_key_splits(wanted, "row_key"):
+        joined = join_lookup(wanted, _distinct(keyed), "row_key", spread_by="row_no")
+    else:
+        joined = _distinct(keyed).join(wanted, "row_key")
+    return unpacked(joined.withColumn("copy", F.expr("explode(sequence(1, copies))")), results)
 
 
 def thin_out(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
