@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.expressions import count_matches, let, lower_ascii, or_empty
+from patronage.llm.expressions import let, lower_ascii, or_empty
 from patronage.llm.rows import row_key, unpacked, whole_row
 from patronage.operators.joins import not_matching
 from patronage.sources.scratch import stage
@@ -47,7 +47,7 @@ def with_contamination(
     ``max_broadcast_bytes`` is broadcast in several parts, with one pass over the documents for each.
     """
     # Words are counted ahead of the join, so that a caller who wants only the figures shuffles no text.
-    counted = _keyed(docs).withColumn("n_words", count_matches(or_empty("row.text"), f"[^{_DIVIDERS}]+"))
+    counted = _keyed(docs).withColumn("n_words", F.size(_divided(or_empty("row.text"))).cast("bigint"))
     joined = _with_hits(counted, _hits(docs, benchmark, window, max_broadcast_bytes))
     results = {
         "hit_words": F.coalesce("hit_words", F.array()),
@@ -133,7 +133,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(lower_ascii(text), f"[{_DIVIDERS}]+"), lambda word: word != "").alias("words")
+    return _divided(lower_ascii(text)).alias("words")
+
+
+def _divided(text: Column) -> Column:
+    # Java finds the dividers about ten times faster than it finds their complement.
+    return F.array_remove(F.split(text, f"[{_DIVIDERS}]+"), "")
 
 
 def _window_text() -> Column:
