@@ -6,7 +6,7 @@ orphans, the transactions whose customer is not among the cleaned customers.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from patronage.etl.cleaning import clean_transactions
 from patronage.functions.columns import lookup
 from patronage.functions.numbers import convert
-from patronage.operators.joins import fits_broadcast, join_lookup, matching
+from patronage.operators.joins import fits_broadcast, join_lookup, matching, packed_lookup
 from patronage.settings import DEFAULTS, MISSING, Settings
 from patronage.sources.schemas import EXPORT_ORDER
 
@@ -43,6 +43,11 @@ def attach_country(transactions: DataFrame, customers: DataFrame, key_source: Da
     )
 
 
+def country_lookup(customers: DataFrame) -> Callable[[DataFrame], DataFrame] | None:
+    """``attach_country`` for stored customers without a shuffle of the transactions, unless they are too many."""
+    return packed_lookup(customer_countries(customers), "customer_id", "customer_country")
+
+
 def has_customer() -> Column:
     """False for an orphan, after ``attach_country``."""
     return F.col("customer_country").isNotNull()

@@ -8,11 +8,14 @@ even for an account that holds a third of all purchases.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import cents
 from patronage.functions.times import elapsed_days
+from patronage.operators.joins import is_crowded
 
 # The three ways in which ``activity_cells`` divides a customer's purchases.
 BY_DAY, BY_CATEGORY, BY_CURRENCY = range(3)
@@ -64,13 +67,32 @@ def activity_cells(transactions: DataFrame, preferences: bool = True) -> DataFra
     )
 
 
+def per_customer(
+    transactions: DataFrame, summarize: Callable[[DataFrame], DataFrame], *, by_range: bool = False
+) -> DataFrame:
+    """The same as ``summarize(transactions)``, where that groups by customer and the transactions are stored.
+
+    Most customers have more cells than purchases, so their purchases are shuffled instead, and only once. Those of
+    busy accounts are still summed up ahead of the shuffle. ``by_range`` leaves neighbouring customers together.
+    """
+    purchases = transactions.select("customer_id", "timestamp", "amount_in_eur", "currency", "category")
+    busy = is_crowded(purchases, "customer_id")
+    others = purchases.where(~busy)
+    gathered = others.repartitionByRange("customer_id") if by_range else others.repartition("customer_id")
+    return summarize(gathered).union(summarize(purchases.where(busy)))
+
+
 def merge_cells(cells: DataFrame, more: DataFrame) -> DataFrame:
-    """One cell for each ``CELL_KEY`` of two tables of ``activity_cells``, as if they had been made together."""
+    """Each of ``cells`` as if it had been made together with the one in ``more`` that has its ``CELL_KEY``, if any.
+
+    Neighbouring customers end up together.
+    """
     mean = "try_divide(cents, priced)"
     # Two variances are pooled through the distance of their means; a sum of squares would lose cents.
     between = f"pow(max({mean}) - min({mean}), 2) * min(priced) * try_divide(max(priced), sum(priced))"
-    pairs = cells.unionByName(more).groupBy(*CELL_KEY)
-    return pairs.agg(
+    both = cells.withColumn("wanted", F.lit(True)).unionByName(more.withColumn("wanted", F.lit(False)))
+    pairs = both.repartitionByRange(*CELL_KEY).groupBy(*CELL_KEY)
+    merged = pairs.agg(
         F.expr("sum(transactions) AS transactions"),
         F.expr("min(first_at) AS first_at"),
         F.expr("max(last_at) AS last_at"),
@@ -79,7 +101,9 @@ def merge_cells(cells: DataFrame, more: DataFrame) -> DataFrame:
         F.expr(f"try_divide(sum(priced * variance) + {between}, sum(priced)) AS variance"),
         F.expr("min(min_cents) AS min_cents"),
         F.expr("max(max_cents) AS max_cents"),
+        F.expr("bool_or(wanted) AS wanted"),
     )
+    return merged.where("wanted").drop("wanted")
 
 
 def gap_before(days_of_customer: WindowSpec) -> Column:

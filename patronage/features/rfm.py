@@ -23,6 +23,9 @@ from patronage.operators.running import with_previous
 from patronage.sources.schemas import RFM_MEASURES
 from patronage.sources.scratch import checkpoint
 
+# Pooling in another order moves a deviation by less than this share of the largest amount.
+_POOLING_NOISE = 1e-11
+
 
 def rfm_features(transactions: DataFrame, reference_date: date | None = None) -> DataFrame:
     """One row per customer with a transaction; see ``customer_statistics`` and ``recency``."""
@@ -54,6 +57,12 @@ def customer_statistics(cells: DataFrame) -> DataFrame:
 
     Money statistics skip amounts that could not be converted, while the count includes them. Statistics of
     no values are null, except that total spend is 0. Tied preferences go to the lowest value.
+    """
+    return statistics_of(customer_totals(cells))
+
+
+def customer_totals(cells: DataFrame) -> DataFrame:
+    """One row per customer with the unrounded sums behind ``customer_statistics``.
 
     This takes one shuffle. Labels are reduced to the best ahead of it, and the list of a customer's days is
     bounded by the calendar.
@@ -82,6 +91,40 @@ def customer_statistics(cells: DataFrame) -> DataFrame:
         "aggregate(gaps, 0L, (total, gap) -> total + gap * gap) AS gap_squares",
         f"aggregate(days, within_days, (total, day) -> total + {shift}) AS scatter",
     )
+    return totals.drop("within_days", "days", "gaps")
+
+
+def extend_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Add the ``customer_totals`` of earlier purchases to later ones, whose labels must count the earlier ones too.
+
+    A row is not ``exact``, and must be made from all the customer's cells instead, if a later purchase lies before
+    an earlier one, or if the deviation is so near half a cent that the order of pooling could decide its rounding.
+    """
+    both = later.join(earlier.select("customer_id", F.struct("*").alias("old")), "customer_id", "left")
+    gap = f"nvl(bigint(first_at - old.last_at) DIV {SECONDS_PER_DAY}, 0)"
+    distance = "try_divide(cents, priced) - try_divide(old.cents, old.priced)"
+    between = f"nvl(pow({distance}, 2) * priced * try_divide(old.priced, priced + old.priced), 0)"
+
+    def total(name: str) -> str:
+        return f"coalesce({name} + old.{name}, {name}, old.{name})"
+
+    totals = both.selectExpr(
+        "customer_id",
+        *(f"{total(name)} AS {name}" for name in ("transactions", "dated", "priced", "cents")),
+        *(f"least({name}, old.{name}) AS {name}" for name in ("min_cents", "first_at", "category", "currency")),
+        *(f"greatest({name}, old.{name}) AS {name}" for name in ("max_cents", "last_at")),
+        f"{total('gap_sum')} + {gap} AS gap_sum",
+        f"{total('gap_squares')} + {gap} * {gap} AS gap_squares",
+        f"{total('scatter')} + {between} AS scatter",
+        "nvl(first_at >= old.last_at, true) AS in_order",
+    )
+    noise = f"{_POOLING_NOISE} * greatest(abs(min_cents), abs(max_cents))"
+    clear = f"nvl(abs(sqrt(try_divide(scatter, priced - 1)) % 1 - 0.5) > {noise}, true)"
+    return totals.selectExpr(*later.columns, f"in_order AND {clear} AS exact")
+
+
+def statistics_of(totals: DataFrame) -> DataFrame:
+    """``customer_statistics``, from ``customer_totals``."""
     return totals.select(
         "customer_id",
         F.expr("coalesce(cents, 0) / 100 AS total_spend"),

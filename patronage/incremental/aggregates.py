@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.features.activity import activity_cells, dated, merge_cells
-from patronage.features.rfm import customer_statistics, with_recency
+from patronage.features.activity import BY_DAY, activity_cells, dated, merge_cells, per_customer
+from patronage.features.rfm import customer_totals, extend_totals, statistics_of, with_recency
 from patronage.features.table import finish_features
 from patronage.functions.numbers import cents, total_eur
 from patronage.functions.times import month_start
 from patronage.incremental.ledger import merge_transactions
 from patronage.incremental.loads import Load
 from patronage.settings import Settings
-from patronage.sources.scratch import stage
+from patronage.sources.scratch import stage, stage_observing
 from patronage.sources.store import Store
 
 _ACTIVITY_KEY = ("customer_id", "cell")
@@ -36,21 +36,26 @@ def update_statistics(store: Store, transactions: DataFrame) -> None:
 
     The table ``activity`` keeps one summary cell per customer and day, category or currency, however many loads
     there were, so a late purchase still splits the right gap. Only the cells that change are written.
+    The table ``totals`` keeps each customer's sums, which purchases that come in order extend without older cells.
+    ``transactions`` is read several times, so it should be stored.
     """
-    cells = _with_cell_name(activity_cells(transactions))
-    if store.has("activity"):
-        cells = stage(cells)
-        merged = merge_cells(cells, store.lookup("activity", cells.select(*_ACTIVITY_KEY)))
-        store.upsert("activity", _with_cell_name(merged), _ACTIVITY_KEY)
-        current = store.lookup("activity", cells.select("customer_id").distinct())
+    cells, is_first = per_customer(transactions, activity_cells, by_range=True), not store.has("activity")
+    if is_first:
+        store.upsert("activity", _with_cell_name(cells), _ACTIVITY_KEY, gathered=True)
+        totals = per_customer(transactions, lambda rows: customer_totals(activity_cells(rows)), by_range=True)
     else:
-        current = store.upsert("activity", cells, _ACTIVITY_KEY)
-    store.upsert("statistics", customer_statistics(current), ["customer_id"])
+        cells = stage(cells)
+        stored = store.candidates("activity", _with_cell_name(cells).select(*_ACTIVITY_KEY), cells.columns)
+        changed = store.upsert("activity", _with_cell_name(merge_cells(cells, stored)), _ACTIVITY_KEY, gathered=True)
+        totals = _extended(store, cells, changed) if store.has("totals") else customer_totals(store.read("activity"))
+    totals = store.upsert("totals", totals, ["customer_id"], gathered=is_first)
+    store.upsert("statistics", statistics_of(totals), ["customer_id"], gathered=True)
 
 
 def forget_statistics(store: Store, customers: DataFrame) -> None:
     """Take all that ``update_statistics`` knows of some customers, given by ``customer_id``, out of the store."""
     store.withdraw("activity", store.lookup("activity", customers).select(*_ACTIVITY_KEY))
+    store.withdraw("totals", customers)
     store.withdraw("statistics", customers)
 
 
@@ -92,6 +97,19 @@ def restate_revenue(store: Store, load: Load, settings: Settings) -> None:
     store.upsert("monthly_revenue", months, ["month"], divided_by=["month"])
 
 
+def _extended(store: Store, cells: DataFrame, changed: DataFrame) -> DataFrame:
+    """The totals of the customers that have new ``cells``; ``changed`` are those cells as they are now stored."""
+    is_day = F.col("facet") == BY_DAY
+    later = customer_totals(cells.where(is_day).unionByName(changed.where(~is_day).drop("cell")))
+    earlier = store.candidates("totals", cells.where(is_day).select("customer_id"))
+    extended, seen = stage_observing(extend_totals(earlier, later), inexact=F.count_if(~F.col("exact")))
+    exact, others = extended.where("exact").drop("exact"), extended.where("NOT exact").select("customer_id")
+    if not seen["inexact"]:
+        return exact
+    afresh = customer_totals(store.candidates("activity", others, cells.columns))
+    return exact.unionByName(afresh.join(others, "customer_id", "left_semi"))
+
+
 def _with_cell_name(cells: DataFrame) -> DataFrame:
     # A stored key cannot be null, as the label and the day of a cell can.
     return cells.withColumn("cell", F.concat_ws(" ", "facet", "label", "day"))

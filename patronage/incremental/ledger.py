@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.etl.cleaning import clean_customers, clean_transactions
-from patronage.etl.enrichment import attach_country, has_customer, priced, remove_orphans
+from patronage.etl.cleaning import clean_customers, clean_transactions, valid_transactions
+from patronage.etl.enrichment import attach_country, country_lookup, has_customer, priced, remove_orphans
 from patronage.incremental.loads import LOAD_ORDER, Load
+from patronage.operators.dedup import keep_first_by_range
 from patronage.settings import Settings
 from patronage.sources.schemas import CUSTOMERS, RAW_TRANSACTIONS
 from patronage.sources.store import Store
@@ -36,17 +37,23 @@ def merge_transactions(store: Store, load: Load, settings: Settings) -> DataFram
     """
     if load.transactions is None:
         raise ValueError(f"The load {load.name} has no table of transactions.")
+    had_customers, had_transactions = store.has("customers"), store.has("transactions")
     new_customers = merge_customers(store, load, settings)
-    arrivals = clean_transactions(load.transactions, LOAD_ORDER).select(*RAW_TRANSACTIONS.names, "feed_no")
-    buyer_ids = load.transactions.select("customer_id")
-    if store.has("transactions"):
-        released = remove_orphans(store.read("transactions").where("is_orphan"), new_customers).select(arrivals.columns)
+    columns, buyer_ids = [*RAW_TRANSACTIONS.names, "feed_no"], load.transactions.select("customer_id")
+    if had_transactions:
+        arrivals = clean_transactions(load.transactions, LOAD_ORDER).select(columns)
+        released = remove_orphans(store.read("transactions").where("is_orphan"), new_customers).select(columns)
         arrivals = unseen(store, "transactions", arrivals, load.transactions.select("transaction_id")).union(released)
         buyer_ids = buyer_ids.union(released.select("customer_id"))
+    else:
+        arrivals = keep_first_by_range(valid_transactions(load.transactions), "transaction_id", LOAD_ORDER)
+        arrivals = arrivals.select(columns)
 
-    buyers = store.candidates("customers", buyer_ids, ["customer_id", "country"])
-    matched = priced(attach_country(arrivals, buyers, buyer_ids), settings).withColumn("is_orphan", ~has_customer())
-    return _admitted(store.append("transactions", matched, divided_by=["is_orphan"], ranged_by="transaction_id"))
+    buyers = store.candidates("customers", buyer_ids, ["customer_id", "country"]) if had_customers else new_customers
+    in_place = country_lookup(buyers)
+    matched = priced(in_place(arrivals) if in_place else attach_country(arrivals, buyers, buyer_ids), settings)
+    rows, gathered = matched.withColumn("is_orphan", ~has_customer()), bool(in_place) and not had_transactions
+    return _admitted(store.append("transactions", rows, ["is_orphan"], "transaction_id", gathered=gathered))
 
 
 def stored_transactions(store: Store) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.operators.joins import is_crowded
+
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The whole first row of each key.
@@ -16,3 +18,10 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column
     """
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_copy", rank).where(F.col("_copy") == 1).drop("_copy")
+
+
+def keep_first_by_range(rows: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
+    """As ``keep_first``, but the one shuffle also gives each task a range of keys. ``rows`` is read several times."""
+    crowded = is_crowded(rows, key)
+    thinned = rows.where(~crowded).union(keep_first(rows.where(crowded), [key], order))
+    return keep_first(thinned.repartitionByRange(key), [key], order)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.columns import verbatim
 from patronage.session import shuffle_width
 
 # Hot keys are found in a sample, where fewer hits than these could be chance.
@@ -19,6 +20,12 @@ _MIN_SAMPLED = 3
 _FILTER_WORD_BITS = 22
 KEYS_PER_FILTER = 2**24
 
+# A packed lookup takes about 12 bytes a key, and so at most some 200 MB.
+_MAX_PACKED_KEYS = 2**24
+_MAX_PACKED_LABELS = 127
+_KEYS_PER_PACK = 32
+_PACKING_GAIN = 8
+
 
 def with_constants(rows: DataFrame, constants: DataFrame) -> DataFrame:
     """Add the columns of a table of at most one row to every row, through a scalar subquery."""
@@ -56,6 +63,34 @@ def join_lookup(
     return facts.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def packed_lookup(lookup: DataFrame, key: str, label: str) -> Callable[[DataFrame], DataFrame] | None:
+    """A left join with a stored table of one text ``label`` per key, which leaves the facts where they are.
+
+    Keys are broadcast in short arrays and labels as one byte, at a fraction of the memory that rows would take.
+    There is no such join if the keys or the distinct labels are too many even for that.
+    """
+    if fits_broadcast(lookup, _PACKING_GAIN):
+        return lambda facts: facts.join(lookup, key, "left")
+    counts = dict(lookup.groupBy(label).count().take(_MAX_PACKED_LABELS + 1))
+    if len(counts) > _MAX_PACKED_LABELS or sum(counts.values()) > _MAX_PACKED_KEYS:
+        return None
+
+    labels = F.lit(sorted(name for name in counts if name is not None)).cast("array<string>")
+    code = F.xxhash64(F.col(key).cast(lookup.schema[key].dataType))
+    pack = F.pmod(code, F.lit(sum(counts.values()) // _KEYS_PER_PACK + 1))
+    entry = F.struct(F.col(key).alias("key"), F.array_position(labels, F.col(label)).cast("tinyint").alias("label"))
+    entries = lookup.groupBy(pack.alias("_pack")).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    packs = entries.selectExpr("_pack", "entries.key AS _keys", "entries.label AS _labels")
+    number = F.get("_labels", F.array_position("_keys", F.col(key)).cast("int") - 1)
+
+    def join(facts: DataFrame) -> DataFrame:
+        joined = facts.join(F.broadcast(packs), pack == F.col("_pack"), "left")
+        others = [verbatim(name) for name in facts.columns if name != key]
+        return joined.select(key, *others, F.get(labels, number - 1).alias(label))
+
+    return join
+
+
 def matching(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``stored`` rows whose key is in ``wanted``: a semi join that shuffles little of a large table.
 
@@ -96,10 +131,10 @@ def without_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return rows.join(known, key, "left_anti").select(rows.columns)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    """Whether so many ``times`` Spark's size estimate is within the broadcast threshold. Runs no job."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return times * int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
 def hot_key_splits(rows: DataFrame, key: str) -> dict[object, int]:
@@ -114,6 +149,12 @@ def hot_key_splits(rows: DataFrame, key: str) -> dict[object, int]:
     return dict(hot.collect())
 
 
+def is_crowded(rows: DataFrame, key: str) -> Column:
+    """True where the key is null or hot: the rows to reduce before each key is gathered in one task."""
+    hot = [] if fits_broadcast(rows) else sorted(hot_key_splits(rows, key))
+    return F.col(key).isNull() | F.col(key).isin(hot)
+
+
 def _sifted(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join with a Bloom filter of the keys."""
     code = F.xxhash64(*keys.columns)

@@ -25,10 +25,13 @@ _RANGES = 1024
 _FEW_TASKS = 16
 
 
-def laid_out(rows: DataFrame, divided_by: Sequence[str], key: str) -> DataFrame:
-    """Add ``KEY_RANGE``, and arrange the rows for a write that is divided by ``divided_by`` and then by range."""
+def laid_out(rows: DataFrame, divided_by: Sequence[str], key: str, gathered: bool = False) -> DataFrame:
+    """Add ``KEY_RANGE``, and arrange the rows for a write that is divided by ``divided_by`` and then by range.
+
+    ``gathered`` says that each task already holds neighbouring keys, which saves a shuffle.
+    """
     rows = rows.withColumn(KEY_RANGE, _range_of(key))
-    if shuffle_width(rows.sparkSession) > _FEW_TASKS:
+    if not gathered and shuffle_width(rows.sparkSession) > _FEW_TASKS:
         rows = rows.hint("rebalance", *divided_by, KEY_RANGE)
     return rows.sortWithinPartitions(*divided_by, KEY_RANGE, key)
 

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from patronage.functions.columns import named
 from patronage.sources.filesystem import TemporaryFolder
 
+# Parquet options that about halve a large table. Spark then takes it for smaller, so they do not suit lookups.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _block: ContextVar[ExitStack | None] = ContextVar("short_lived_scratch", default=None)
 
 
@@ -63,26 +66,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame, divided_by: Sequence[str] = (), *, compact: bool = False) -> DataFrame:
     """Compute ``rows`` now into Parquet, so that readers prune columns and joins know the true size."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path, partitionBy=list(divided_by) or None)
+    rows.write.options(**(COMPACT if compact else {})).parquet(path, partitionBy=list(divided_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def stage_observing(
-    rows: DataFrame, divided_by: Sequence[str] = (), **aggregates: Column
+    rows: DataFrame, divided_by: Sequence[str] = (), *, compact: bool = False, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, object]]:
     """As ``stage``, and also compute aggregates of the rows while they are written, which saves a pass."""
     observation = Observation()
-    return stage(rows.observe(observation, *named(aggregates)), divided_by), observation.get
+    return stage(rows.observe(observation, *named(aggregates)), divided_by, compact=compact), observation.get
 
 
 def stage_with_totals(
-    rows: DataFrame, divided_by: Sequence[str] = (), **aggregates: Column
+    rows: DataFrame, divided_by: Sequence[str] = (), *, compact: bool = False, **aggregates: Column
 ) -> tuple[DataFrame, DataFrame]:
     """As ``stage_observing``, with the aggregates, which must be numbers or texts, as a table of one row."""
-    stored, seen = stage_observing(rows, divided_by, **aggregates)
+    stored, seen = stage_observing(rows, divided_by, compact=compact, **aggregates)
     totals = {name: F.lit(seen[name]).cast(kind) for name, kind in stored.agg(*named(aggregates)).dtypes}
     return stored, rows.sparkSession.range(0, 1, numPartitions=1).select(*named(totals))

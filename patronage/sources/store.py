@@ -21,11 +21,14 @@ from pyspark.sql.types import LongType, StructType
 from patronage.operators.joins import fits_broadcast, probably_matching
 from patronage.sources.filesystem import NewFolder, create_text, exists, list_names, read_text, size_of
 from patronage.sources.key_ranges import KEY_RANGE, laid_out, sieves
-from patronage.sources.scratch import short_lived_scratch, stage
+from patronage.sources.scratch import COMPACT, short_lived_scratch, stage
 
 # A table with more folders in force than this has its latest ones merged, at least half as many at a time.
 MAX_CHANGES = 8
 
+# Sorted keys take so little room in compact files that Spark underrates a table by about this factor.
+_UNDERRATED = 3
+
 
 class _Table(NamedTuple):
     """The changes that hold a table's ``rows``, and those whose ``key`` values void earlier rows."""
@@ -93,7 +96,7 @@ class Store:
         Of a table with ranges, only those that the keys fall in are read.
         """
         table, keys = self._tables[name], keys.dropna()
-        if fits_broadcast(self._scan(name, table.rows).select(*columns)):
+        if fits_broadcast(self._scan(name, table.rows).select(*columns), _UNDERRATED):
             return self.read(name).select(*columns)
         by_range = table.ranged_by in keys.columns
         filters = sieves(keys, table.ranged_by) if by_range else [partial(probably_matching, keys=keys)]
@@ -105,20 +108,32 @@ class Store:
         return candidates.join(keys, keys.columns, "left_semi").select(candidates.columns)
 
     def append(
-        self, name: str, rows: DataFrame, divided_by: Sequence[str] = (), ranged_by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        divided_by: Sequence[str] = (),
+        ranged_by: str | None = None,
+        *,
+        gathered: bool = False,
     ) -> DataFrame:
-        """Add rows to the table, and return them as stored. The first write sets the table's layout."""
+        """Add rows to the table, and return them as stored. The first write sets the table's layout.
+
+        ``gathered`` is as in ``laid_out``. It affects the number of files, never the table's rows.
+        """
         self._tables.setdefault(name, _Table(rows.schema.jsonValue(), list(divided_by), ranged_by=ranged_by))
-        return self._change(name, rows, adds=True)
+        return self._change(name, rows, adds=True, gathered=gathered)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], divided_by: Sequence[str] = ()) -> DataFrame:
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], divided_by: Sequence[str] = (), *, gathered: bool = False
+    ) -> DataFrame:
         """Add rows in place of all earlier ones with the same non-null ``key``, and return them as stored.
 
         A new table is laid out by ranges if its key begins with a bigint.
         """
         if self.has(name):
-            return self._change(name, rows, adds=True, voids=key)
-        return self.append(name, rows, divided_by, key[0] if rows.schema[key[0]].dataType == LongType() else None)
+            return self._change(name, rows, adds=True, voids=key, gathered=gathered)
+        ranged_by = key[0] if rows.schema[key[0]].dataType == LongType() else None
+        return self.append(name, rows, divided_by, ranged_by, gathered=gathered)
 
     def withdraw(self, name: str, keys: DataFrame) -> None:
         """Take the rows that match ``keys``, a table of key columns, out of the table."""
@@ -148,11 +163,13 @@ class Store:
             self._made.pop(folder).remove()
         return self.superseded()
 
-    def _change(self, name: str, rows: DataFrame, adds: bool, voids: Sequence[str] = ()) -> DataFrame:
+    def _change(
+        self, name: str, rows: DataFrame, adds: bool, voids: Sequence[str] = (), gathered: bool = False
+    ) -> DataFrame:
         table = self._tables[name]
         if voids and table.key and list(table.key) != list(voids):
             raise ValueError(f"The key of {name} is {list(table.key)}, not {list(voids)}.")
-        change = self._write(name, table, rows)
+        change = self._write(name, table, rows, gathered)
         if adds:
             table = table._replace(rows=[*table.rows, change])
         if voids:
@@ -174,7 +191,7 @@ class Store:
             kept = kept._replace(rows=[*kept.rows, self._write(name, table, self._live(name, merged))])
         return kept
 
-    def _write(self, name: str, table: _Table, rows: DataFrame) -> int:
+    def _write(self, name: str, table: _Table, rows: DataFrame, gathered: bool = False) -> int:
         change = 1 + max(self._tables.get(name, table).changes(), default=0)
         # Folders left by an interrupted load are stepped over, and no receipt ever lists them.
         while exists(self.spark, folder := self._folder(name, change)):
@@ -185,8 +202,8 @@ class Store:
         for absent in set(divided_by) - set(rows.columns):
             rows = rows.withColumn(absent, F.lit(None).cast(schema[absent].dataType))
         if table.ranged_by:
-            rows, divided_by = laid_out(rows, divided_by, table.ranged_by), [*divided_by, KEY_RANGE]
-        rows.write.parquet(folder, partitionBy=divided_by)
+            rows, divided_by = laid_out(rows, divided_by, table.ranged_by, gathered), [*divided_by, KEY_RANGE]
+        rows.write.options(**COMPACT).parquet(folder, partitionBy=divided_by)
         return change
 
     def _live(self, name: str, table: _Table, sieve: Callable[[DataFrame], DataFrame] = lambda scan: scan) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import statistics
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -68,6 +70,24 @@ def plan_of(rows: DataFrame) -> str:
     return plan.getvalue()
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the ``shuffled_rows`` of its jobs and the most ``result_bytes`` that a stage sent back."""
+    context, group, seen = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield seen
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if context.statusTracker().getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            seen["shuffled_rows"] += stage.shuffleWriteRecords()
+            seen["result_bytes"] = max(seen["result_bytes"], stage.resultSize())
+
+
 def start_ahead(request: pytest.FixtureRequest, compute: Callable[..., object]) -> Callable[..., object]:
     """In a module's fixture, start ``compute`` for the parameters of every selected test that uses it.
 
