@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from patronage.functions.columns import verbatim
 from patronage.functions.times import parse_date, parse_timestamp
 from patronage.operators.dedup import keep_first
+from patronage.operators.joins import is_crowded
 from patronage.settings import DEFAULTS, MISSING, Settings
 from patronage.sources.schemas import EXPORT_ORDER, RAW_CUSTOMERS
 
@@ -103,12 +104,21 @@ def clean_transactions(raw: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> D
 def first_valid_with_counts(raw: DataFrame, key: str, checks: dict[str, Column], order: Sequence[str]) -> DataFrame:
     """One row per ``key``, null included: its first valid row without ``order``, or a blank one if it has none.
 
-    Each comes with its ``delivered_counts``, so that one scan and one shuffle serve both cleaning and its audit.
-    A key sends one row per input partition, however often it repeats.
+    Each comes with its ``delivered_counts``, and each task gets a range of keys, so that one shuffle serves
+    cleaning, its audit and a sorted output. Hot keys are reduced to one row ahead of it. ``raw`` should be stored.
     """
     valid, others = passes(checks), [verbatim(name) for name in raw.columns if name not in (key, *order)]
-    first = F.min_by(F.struct(*others), F.when(valid, F.struct(*order))).alias("first")
-    return raw.groupBy(key).agg(first, delivered_counts(valid)).select(key, "first.*", DELIVERED)
+    first = F.min_by(F.struct(*others, *order), F.when(valid, F.struct(*order))).alias("first")
+
+    def firsts(rows: DataFrame, counts: Column) -> DataFrame:
+        return rows.groupBy(key).agg(first, counts).select(key, "first.*", DELIVERED)
+
+    crowded = is_crowded(raw, key)
+    reduced = firsts(raw.where(crowded), delivered_counts(valid))
+    single = raw.where(~crowded).select(key, *others, *order, F.lit(None).alias(DELIVERED))
+    alone = {"rows": F.lit(1), "valid": F.when(valid, 1).otherwise(0)}
+    sums = (F.sum(F.coalesce(F.col(DELIVERED)[name], count)).alias(name) for name, count in alone.items())
+    return firsts(single.union(reduced).repartitionByRange(key), F.struct(*sums).alias(DELIVERED)).drop(*order)
 
 
 def delivered_counts(valid: Column) -> Column:

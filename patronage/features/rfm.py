@@ -15,6 +15,7 @@ from patronage.features.activity import (
     dated,
     gap_statistics,
     latest_day,
+    per_customer,
 )
 from patronage.functions.columns import named
 from patronage.functions.numbers import cents, total_eur
@@ -27,9 +28,17 @@ from patronage.sources.scratch import checkpoint
 _POOLING_NOISE = 1e-11
 
 
-def rfm_features(transactions: DataFrame, reference_date: date | None = None) -> DataFrame:
-    """One row per customer with a transaction; see ``customer_statistics`` and ``recency``."""
-    return with_recency(checkpoint(customer_statistics(activity_cells(transactions))), reference_date)
+def rfm_features(transactions: DataFrame, reference_date: date | None = None, *, stored: bool = False) -> DataFrame:
+    """One row per customer with a transaction; see ``customer_statistics`` and ``recency``.
+
+    ``stored`` says that the transactions are cheap to read again, which lets ``per_customer`` shuffle far less.
+    """
+
+    def summarize(purchases: DataFrame) -> DataFrame:
+        return customer_statistics(activity_cells(purchases))
+
+    statistics = per_customer(transactions, summarize) if stored else summarize(transactions)
+    return with_recency(checkpoint(statistics), reference_date)
 
 
 def flag_inputs(transactions: DataFrame, reference_date: date | None = None) -> DataFrame:

@@ -16,9 +16,14 @@ from patronage.sources.schemas import CUSTOMER_FEATURES, CUSTOMERS
 from patronage.sources.scratch import checkpoint
 
 
-def customer_features(customers: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The 22-column feature table of cleaned inputs. Customers who never bought get no row."""
-    return finish_features(rfm_features(transactions, settings.reference_date), customers, settings)
+def customer_features(
+    customers: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS, *, stored: bool = False
+) -> DataFrame:
+    """The 22-column feature table of cleaned inputs. Customers who never bought get no row.
+
+    ``stored`` is as in ``rfm_features``.
+    """
+    return finish_features(rfm_features(transactions, settings.reference_date, stored=stored), customers, settings)
 
 
 def finish_features(rfm: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

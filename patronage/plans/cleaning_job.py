@@ -9,13 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from patronage.etl import cleaning
-from patronage.etl.enrichment import MATCH_COLUMNS, attach_country, has_customer, priced
+from patronage.etl.enrichment import MATCH_COLUMNS, attach_country, country_lookup, has_customer, priced
 from patronage.etl.exports import load_customers, load_transactions
 from patronage.plans.reports import publish_reports
 from patronage.quality import audit, profiles
 from patronage.session import concurrently
 from patronage.settings import DEFAULTS, Settings
-from patronage.sources.csv_files import declared_first, read_csv, write_csv
+from patronage.sources.csv_files import declared_first, read_csv, write_sorted
 from patronage.sources.csv_records import MalformedInput
 from patronage.sources.schemas import CUSTOMERS, EXPORT_ORDER, TRANSACTIONS
 from patronage.sources.scratch import stage_with_totals
@@ -94,8 +94,8 @@ def clean_tables(
     publish = partial(publish_reports, customers.sparkSession, output_dir)
     _, _, *published = concurrently(
         customers.sparkSession,
-        lambda: write_csv(transactions.orderBy("transaction_id"), f"{output_dir}/{TRANSACTIONS_OUTPUT}"),
-        lambda: write_csv(customers.orderBy("customer_id"), f"{output_dir}/{CUSTOMERS_OUTPUT}"),
+        lambda: write_sorted(transactions, f"{output_dir}/{TRANSACTIONS_OUTPUT}", ["transaction_id"]),
+        lambda: write_sorted(customers, f"{output_dir}/{CUSTOMERS_OUTPUT}", ["customer_id"]),
         accounts,
         customer_reports,
         transaction_reports,
@@ -126,12 +126,13 @@ def _stage_customers(raw: DataFrame, settings: Settings, order: Sequence[str]) -
 def _stage_matched(
     raw: DataFrame, customers: DataFrame, settings: Settings, order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    firsts = cleaning.first_valid_with_counts(raw, "transaction_id", cleaning.transaction_checks(), order)
-    matched = attach_country(cleaning.standardize_transactions(firsts), customers, key_source=raw)
+    standardized, in_place = cleaning.standardize_transactions(raw), country_lookup(customers)
+    firsts = cleaning.first_valid_with_counts(standardized, "transaction_id", cleaning.transaction_checks(), order)
+    matched = in_place(firsts) if in_place else attach_country(firsts, customers, key_source=raw)
     return _stage_valid(priced(matched, settings), **audit.match_counts())
 
 
 def _stage_valid(firsts: DataFrame, **counts: Column) -> tuple[DataFrame, DataFrame]:
     """The valid rows as stored, and one row of counts. Only the writing tasks count, so a retry adds nothing."""
-    stored, totals = stage_with_totals(firsts, **audit.id_counts(), **counts)
+    stored, totals = stage_with_totals(firsts, compact=True, **audit.id_counts(), **counts)
     return stored.where(cleaning.has_valid_row()).drop(cleaning.DELIVERED), totals

@@ -31,11 +31,14 @@ class Features(NamedTuple):
 
 
 def run_features(
-    customers: DataFrame, transactions: DataFrame, output_dir: str, settings: Settings = DEFAULTS
+    customers: DataFrame, transactions: DataFrame, output_dir: str, settings: Settings = DEFAULTS, stored: bool = False
 ) -> Features:
-    """Build the feature table of cleaned inputs, report its summary and replace its CSV output."""
+    """Build the feature table of cleaned inputs, report its summary and replace its CSV output.
+
+    ``stored`` is as in ``rfm_features``.
+    """
     path = f"{output_dir}/{FEATURES_OUTPUT}"
-    features = checkpoint(customer_features(customers, transactions, settings))
+    features = checkpoint(customer_features(customers, transactions, settings, stored=stored))
     _, summary = concurrently(
         features.sparkSession,
         lambda: write_csv(features, path),
@@ -50,4 +53,4 @@ def run_features_from_files(
     """Run the feature job on the files that a cleaning run left in ``cleaned_dir``, without cleaning again."""
     customers = read_cleaned_customers(spark, cleaned_dir)
     transactions = read_cleaned_transactions(spark, cleaned_dir)
-    return run_features(customers, transactions, output_dir, settings)
+    return run_features(customers, transactions, output_dir, settings, stored=True)

@@ -12,7 +12,7 @@ from patronage.etl.views import purchases
 from patronage.plans.cleaning_job import read_cleaned_transactions, run_cleaning
 from patronage.plans.end_to_end import run_all, run_with_quarantine
 from patronage.plans.feature_job import run_features, run_features_from_files
-from patronage.session import concurrently
+from patronage.session import concurrently, file_by_file
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.csv_files import write_export
 from patronage.sources.schemas import EXPORT_ORDER
@@ -61,7 +61,8 @@ def _as_csv_exports(spark: SparkSession, data_dir: str) -> list[str]:
     folder = scratch_folder(spark, "exports")
 
     def export(table: str) -> str:
-        write_export(read_table(spark, data_dir, table), f"{folder}/{table}", EXPORT_ORDER)
+        rows = read_table(file_by_file(spark), data_dir, table)
+        write_export(rows, f"{folder}/{table}", EXPORT_ORDER, compression="gzip")
         return f"{folder}/{table}"
 
     return concurrently(spark, partial(export, "raw_customers"), partial(export, "raw_transactions"))

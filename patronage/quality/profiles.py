@@ -35,9 +35,12 @@ class Tally(NamedTuple):
     def of(cls, transactions: DataFrame) -> Tally:
         """Count by currency and category, by customer and by amount in a single pass, and store the counts."""
         labels = [name for name in _LABELS if name in transactions.columns]
-        sets = transactions.groupingSets([labels, ["customer_id"], ["amount"]], *labels, "customer_id", "amount")
-        way = F.expr("CASE 0 WHEN grouping(customer_id) THEN 1 WHEN grouping(amount) THEN 2 ELSE 0 END AS way")
-        counts = sets.agg(way, F.count("*").alias("len"), F.expr("min(timestamp) first"), F.expr("max(timestamp) last"))
+        # Only the few counts by label carry times through the shuffle.
+        ways = {**dict.fromkeys([*labels, "timestamp"], 0), "customer_id": 1, "amount": 2}
+        views = transactions.select(*ways, F.explode(F.lit([0, 1, 2])).alias("way"))
+        views = views.withColumns({name: F.when(F.col("way") == way, F.col(name)) for name, way in ways.items()})
+        sets = views.groupBy(*labels, "customer_id", "amount", "way")
+        counts = sets.agg(F.count("*").alias("len"), F.expr("min(timestamp) first"), F.expr("max(timestamp) last"))
         stored, totals = stage_with_totals(counts, ["way"], **_totals(counts))
         return cls(*(stored.where(F.col("way") == number) for number in range(3)), totals)
 

@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_ONE_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.files.openCostInBytes": "32m"}
+
 
 def start_session(name: str = "patronage", options: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; master, memory and shuffle width come from ``options`` or ``spark-submit``."""
@@ -32,6 +34,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def file_by_file(spark: SparkSession) -> SparkSession:
+    """A copy of the session in whose scans a task reads from one file only, and little enough to sort in memory."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **_ONE_FILE_PER_TASK}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that the narrow stages of one leave no executor idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -7,16 +7,19 @@ backslashes and line breaks are kept. Columns are bound by the names in each fil
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from patronage.functions.columns import verbatim
+from patronage.operators.joins import fits_broadcast
 from patronage.sources.csv_lines import file_headers, parse_records
 from patronage.sources.csv_records import MalformedInput, read_records
-from patronage.sources.filesystem import create_text, is_file, read_text
+from patronage.sources.filesystem import create_text, is_file, list_names, read_text, rename_files
 from patronage.sources.scratch import stage_observing
 
 _WRITE_OPTIONS = {
@@ -50,13 +53,26 @@ _FAULTS_SHOWN, _CHARACTERS_SHOWN = 5, 200
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with headered CSV files. Sorted rows stay sorted in file-name order."""
-    rows.write.options(**_WRITE_OPTIONS).csv(path, mode="overwrite")
-    create_text(rows.sparkSession, f"{path}/{_COLUMNS_FILE}", json.dumps(rows.columns))
+    _write_files(rows, path)
+    _mark_finished(rows, path)
+
 
+def write_sorted(
+    rows: DataFrame, path: str, order: Sequence[str], without: Sequence[str] = (), compression: str | None = None
+) -> None:
+    """As ``write_csv`` for a stored table, sorted by ``order`` and ``without`` some columns.
+
+    Where its tasks turn out to read separate ranges of one integer key, each sorts its own with no shuffle. A table
+    that was written by ranges is read like that through ``file_by_file``.
+    """
+    if fits_broadcast(rows) or not _write_ranges(rows, path, order, without, compression):
+        _write_files(rows.orderBy(*order).drop(*without), path, compression)
+    _mark_finished(rows.drop(*without), path)
 
-def write_export(rows: DataFrame, path: str, order: Sequence[str]) -> None:
+
+def write_export(rows: DataFrame, path: str, order: Sequence[str], compression: str | None = None) -> None:
     """Write a table as CSV files whose record order takes the place of its ``order`` columns."""
-    write_csv(rows.orderBy(*order).drop(*order), path)
+    write_sorted(rows, path, order, order, compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -102,6 +118,7 @@ def load_csv(spark: SparkSession, path: str, schema: StructType, order: str, fau
             "line_no",
             _complaint(faults).alias("complaint"),
         ),
+        compact=True,
         faulty=F.count("complaint"),
     )
     if seen["faulty"]:
@@ -117,6 +134,50 @@ def declared_first(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*schema.names, *map(verbatim, others))
 
 
+def _write_files(rows: DataFrame, path: str, compression: str | None = None) -> None:
+    rows.write.options(**_WRITE_OPTIONS).csv(path, mode="overwrite", compression=compression)
+
+
+def _mark_finished(rows: DataFrame, path: str) -> None:
+    create_text(rows.sparkSession, f"{path}/{_COLUMNS_FILE}", json.dumps(rows.columns))
+
+
+def _write_ranges(
+    rows: DataFrame, path: str, order: Sequence[str], without: Sequence[str], compression: str | None
+) -> bool:
+    """Write each task's rows sorted, and name the files in key order. Return false unless that sorted them all.
+
+    One row per task is collected.
+    """
+    if [dict(rows.dtypes).get(name) for name in order] != ["bigint"]:
+        return False
+    key, task = F.col(order[0]), F.spark_partition_id()
+    by_task = rows.select(key.alias("key"), task.alias("task")).groupBy("task")
+    ranges = by_task.agg(F.expr("min(key) low"), F.expr("max(key) high"), F.expr("any(key IS NULL) nulls")).collect()
+    if not ranges or any(part.nulls for part in ranges):
+        return False
+    ranges.sort(key=lambda part: (part.low, part.high))
+    if any(part.high > following.low for part, following in pairwise(ranges)):
+        return False
+
+    # Spark does not promise to divide the rows in the same way twice, so the write checks each against its range.
+    bounds = {part.task: (part.low, part.high) for part in ranges}
+    listed = json.dumps([bounds.get(number) for number in range(max(bounds) + 1)])
+    own = F.get(F.from_json(F.lit(listed), "array<array<bigint>>"), task)
+    placed = rows.sortWithinPartitions(key).select(F.struct("*").alias("row"), own.alias("own"))
+    in_range = F.col("row")[order[0]].between(F.col("own")[0], F.col("own")[1])
+    strays, check = F.count_if(~in_range.eqNullSafe(True)), Observation()
+    _write_files(placed.observe(check, strays.alias("strays")).select("row.*").drop(*without), path, compression)
+    if check.get["strays"]:
+        return False
+
+    places = {part.task: place for place, part in enumerate(ranges, 1)}
+    files = filter(None, (re.fullmatch(r"part-(\d+)(-.*)", name) for name in list_names(rows.sparkSession, path)))
+    names = {file[0]: f"part-{places.get(int(file[1]), 0):09d}{file[2]}" for file in files}
+    rename_files(rows.sparkSession, path, names)
+    return True
+
+
 def _other_columns(headers: DataFrame, schema: StructType) -> list[str]:
     """The undeclared columns in order of appearance. One row is collected per distinct header, not per file."""
     layouts = sorted(headers.groupBy("names").agg(F.min("file_name").alias("file")).select("file", "names").collect())

@@ -70,6 +70,7 @@ def read_records(spark: SparkSession, path: str) -> Records:
     lone_return = (F.col("start") == 0) & _without_ending().contains("\r")
     stored, seen = stage_observing(
         lines.mapInArrow(_join_within_splits, _RECORD_OR_SUMMARY),
+        compact=True,
         splits=F.count_if(is_summary),
         loose=F.count_if("loose"),
         unreadable=F.min(F.when(lone_return, F.col("file_name"))),

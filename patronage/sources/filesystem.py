@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import closing
 from uuid import uuid4
 
@@ -76,6 +77,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def rename_files(spark: SparkSession, folder: str, names: Mapping[str, str]) -> None:
+    """Give files of a folder new names, none of which may be taken."""
+    for name, new_name in names.items():
+        (storage, source), (_, target) = _locate(spark, f"{folder}/{name}"), _locate(spark, f"{folder}/{new_name}")
+        if storage.exists(target) or not storage.rename(source, target):
+            raise OSError(f"Cannot rename {name} to {new_name} in {folder}.")
+
+
 def _java(spark: SparkSession, class_name: str) -> JavaObject:
     return getattr(spark._jvm, class_name)
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import named
+from patronage.session import file_by_file
 from patronage.sources.filesystem import TemporaryFolder
 
 # Parquet options that about halve a large table. Spark then takes it for smaller, so they do not suit lookups.
@@ -67,11 +68,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, divided_by: Sequence[str] = (), *, compact: bool = False) -> DataFrame:
-    """Compute ``rows`` now into Parquet, so that readers prune columns and joins know the true size."""
+    """Compute ``rows`` now into Parquet, so that readers prune columns and joins know the true size.
+
+    ``compact`` files hold many rows for their size, so no task reads more than one of them.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
     rows.write.options(**(COMPACT if compact else {})).parquet(path, partitionBy=list(divided_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    if not compact:
+        return stored
+    # The empty side keeps the result in the caller's session; the other only decides how the files are divided.
+    return stored.limit(0).union(file_by_file(spark).read.schema(rows.schema).parquet(path))
 
 
 def stage_observing(

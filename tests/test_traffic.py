@@ -8,6 +8,10 @@ from patronage.features.rfm import rfm_features
 from patronage.incremental import aggregates
 from patronage.incremental.loads import Load, apply_loads
 from patronage.operators import joins
+from patronage.plans.cleaning_job import run_cleaning
+from patronage.plans.feature_job import run_features_from_files
+from patronage.session import file_by_file
+from patronage.sources.csv_files import write_export, write_sorted
 from patronage.sources.schemas import TRANSACTIONS
 from patronage.sources.store import Store
 from patronage.streaming.customers import current_features
@@ -38,6 +42,18 @@ def load(spark, first, end):
     return Load.of(f"from {first}", customers(spark), sales(spark, first, end))
 
 
+def written_keys(folder):
+    return [line.split(",")[0] for part in sorted(folder.glob("*.csv")) for line in part.read_text().splitlines()[1:]]
+
+
+@pytest.fixture(scope="module")
+def exports(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("exports")
+    write_export(customers(spark), f"{folder}/customers", ["row_no"])
+    write_export(sales(spark), f"{folder}/transactions", ["row_no"], "gzip")
+    return f"{folder}/customers", f"{folder}/transactions"
+
+
 def test_a_feature_refresh_shuffles_no_history_for_purchases_that_come_in_order(spark_at_scale, tmp_path):
     store = Store(spark_at_scale, str(tmp_path))
     apply_loads(store, [load(spark_at_scale, 0, SALES)], aggregates.refresh_features)
@@ -69,3 +85,30 @@ def test_a_packed_lookup_is_a_left_join_of_bounded_size(spark_at_scale, monkeypa
     assert_same_table(joins.packed_lookup(lookup, "id", "label")(facts), facts.join(lookup, "id", "left"))
     monkeypatch.setattr(joins, "_MAX_PACKED_KEYS", 199)
     assert joins.packed_lookup(lookup, "id", "label") is None
+
+
+@pytest.mark.parametrize(
+    ("files", "separate"),
+    [
+        ([range(900, 1000), range(899, 400, -1), range(400)], True),
+        ([range(0, 1000, 2), range(1, 1000, 2)], False),
+        ([range(500), [None, *range(500, 1000)]], False),
+    ],
+)
+def test_files_are_shuffled_for_sorting_only_if_their_keys_overlap(spark_at_scale, tmp_path, files, separate):
+    for keys in files:
+        rows = frame(spark_at_scale, "id bigint, `a.b` int", [(key, 1) for key in keys])
+        rows.coalesce(1).write.parquet(f"{tmp_path}/table", mode="append")
+    with traffic(spark_at_scale) as seen:
+        write_sorted(file_by_file(spark_at_scale).read.parquet(f"{tmp_path}/table"), f"{tmp_path}/out", ["id"])
+    expected = sorted((key for keys in files for key in keys), key=lambda key: (key is not None, key))
+    assert written_keys(tmp_path / "out") == ["" if key is None else str(key) for key in expected]
+    assert (seen["shuffled_rows"] < 10) == separate
+
+
+def test_features_from_files_shuffle_each_purchase_once(spark, exports, tmp_path):
+    run_cleaning(spark, *exports, str(tmp_path))
+    with traffic(spark) as seen:
+        features = run_features_from_files(spark, str(tmp_path), str(tmp_path))
+    assert SALES <= seen["shuffled_rows"] < SALES + 5 * CUSTOMERS
+    assert features.table.select("transaction_count").collect() == [(SALES // CUSTOMERS,)] * CUSTOMERS
