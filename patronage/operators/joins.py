@@ -20,6 +20,10 @@ _MIN_SAMPLED = 3
 _FILTER_WORD_BITS = 22
 KEYS_PER_FILTER = 2**24
 
+# Where the number of keys is known, a filter has one word for so many, and passes about 2% of other rows.
+_KEYS_PER_WORD = 6
+_MIN_FILTER_WORDS = 2**12
+
 # A packed lookup takes about 12 bytes a key, and so at most some 200 MB.
 _MAX_PACKED_KEYS = 2**24
 _MAX_PACKED_LABELS = 127
@@ -102,14 +106,15 @@ def matching(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFr
     return stored.join(keys, list(key), "left_semi").select(stored.columns)
 
 
-def probably_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+def probably_matching(stored: DataFrame, keys: DataFrame, distinct_keys: int | None = None) -> DataFrame:
     """Without any shuffle of ``stored``, its rows that match ``keys``, a table of key columns, and a few others.
 
-    Where the keys are too many to broadcast, a Bloom filter of fixed size is broadcast in their place.
+    Where the keys are too many to broadcast, a Bloom filter of bounded size is broadcast in their place. With an
+    estimate of the ``distinct_keys``, it is no larger than they need, and is used for all but a few keys.
     """
-    if fits_broadcast(keys):
+    if (distinct_keys or 0) <= _MIN_FILTER_WORDS * _KEYS_PER_WORD and fits_broadcast(keys):
         return stored.join(keys, keys.columns, "left_semi").select(stored.columns)
-    return _sifted(stored, keys, "left_semi")
+    return _sifted(stored, keys, "left_semi", distinct_keys)
 
 
 def not_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -155,10 +160,13 @@ def is_crowded(rows: DataFrame, key: str) -> Column:
     return F.col(key).isNull() | F.col(key).isin(hot)
 
 
-def _sifted(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def _sifted(stored: DataFrame, keys: DataFrame, how: str, distinct_keys: int | None = None) -> DataFrame:
     """A semi or anti join with a Bloom filter of the keys."""
     code = F.xxhash64(*keys.columns)
     word = F.shiftrightunsigned(code, 64 - _FILTER_WORD_BITS)
+    if distinct_keys is not None:
+        size = min(max(distinct_keys // _KEYS_PER_WORD, _MIN_FILTER_WORDS), 2**_FILTER_WORD_BITS)
+        word = F.pmod(code, F.lit(size))
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(code, F.lit(i))) for i in range(3))
     mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
     alike = keys.select(*(F.col(name).cast(stored.schema[name].dataType) for name in keys.columns))

@@ -43,7 +43,8 @@ def sieves(keys: DataFrame, ranged_by: str) -> list[Callable[[DataFrame], DataFr
     range is read twice, and stored rows are thinned out before any shuffle. One row per range is collected.
     """
     by_range = keys.groupBy(_range_of(ranged_by).alias("number"))
-    ranges = by_range.agg(F.count("*").alias("size"), F.min(ranged_by).alias("low"), F.max(ranged_by).alias("high"))
+    size = F.approx_count_distinct(F.xxhash64(*keys.columns))
+    ranges = by_range.agg(size.alias("size"), F.min(ranged_by).alias("low"), F.max(ranged_by).alias("high"))
     groups = [[]]
     for touched in sorted(ranges.collect()):
         if groups[-1] and sum(member.size for member in [*groups[-1], touched]) > KEYS_PER_FILTER:
@@ -60,9 +61,9 @@ def sieves(keys: DataFrame, ranged_by: str) -> list[Callable[[DataFrame], DataFr
 def _sieve(keys: DataFrame, ranged_by: str, ranges: Sequence[Row], scan: DataFrame) -> DataFrame:
     if not ranges:
         return scan.limit(0)
-    numbers, _, lows, highs = zip(*ranges)
+    numbers, sizes, lows, highs = zip(*ranges)
     in_ranges, in_bounds = F.col(KEY_RANGE).isin(*numbers), F.col(ranged_by).between(min(lows), max(highs))
-    return probably_matching(scan.where(in_ranges & in_bounds), keys.where(in_ranges).drop(KEY_RANGE))
+    return probably_matching(scan.where(in_ranges & in_bounds), keys.where(in_ranges).drop(KEY_RANGE), sum(sizes))
 
 
 def _range_of(key: str) -> Column:

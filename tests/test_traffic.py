@@ -112,3 +112,11 @@ def test_features_from_files_shuffle_each_purchase_once(spark, exports, tmp_path
         features = run_features_from_files(spark, str(tmp_path), str(tmp_path))
     assert SALES <= seen["shuffled_rows"] < SALES + 5 * CUSTOMERS
     assert features.table.select("transaction_count").collect() == [(SALES // CUSTOMERS,)] * CUSTOMERS
+
+
+def test_a_lookup_collects_only_a_few_bytes_per_key(spark_at_scale, tmp_path):
+    store, keys = Store(spark_at_scale, str(tmp_path)), spark_at_scale.range(300_000)
+    store.append("sales", spark_at_scale.range(0, 300_000, 1000), ranged_by="id")
+    with traffic(spark_at_scale) as seen:
+        assert store.candidates("sales", keys.union(keys)).count() == 300
+    assert 0 < seen["result_bytes"] < 4 * 300_000
