@@ -120,3 +120,11 @@ def test_a_lookup_collects_only_a_few_bytes_per_key(spark_at_scale, tmp_path):
     with traffic(spark_at_scale) as seen:
         assert store.candidates("sales", keys.union(keys)).count() == 300
     assert 0 < seen["result_bytes"] < 4 * 300_000
+
+
+def test_a_restatement_collects_only_a_few_bytes_per_new_transaction(spark_at_scale, tmp_path):
+    store = apply_loads(Store(spark_at_scale, str(tmp_path)), [load(spark_at_scale, 0, 10)], aggregates.restate_revenue)
+    with traffic(spark_at_scale) as seen:
+        apply_loads(store, [load(spark_at_scale, 5, 200_000)], aggregates.restate_revenue)
+    assert 0 < seen["result_bytes"] < 4 * 200_000
+    assert sum(row.transactions for row in store.read("monthly_revenue").collect()) == 200_000
