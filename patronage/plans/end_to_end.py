@@ -25,7 +25,7 @@ def run_all(
         MalformedInput: If either export has a bad header, record, number or date. Nothing is written then.
     """
     cleaned = run_cleaning(spark, customers_path, transactions_path, output_dir, settings)
-    return run_features(cleaned.customers, cleaned.transactions, output_dir, settings)
+    return run_features(cleaned.customers, cleaned.transactions, output_dir, settings, stored=True)
 
 
 @short_lived_scratch()
@@ -43,4 +43,4 @@ def run_with_quarantine(
     )
     replace_table(customers.quarantined().unionByName(transactions.quarantined()), f"{output_dir}/{QUARANTINE_OUTPUT}")
     cleaned = clean_tables(customers.sound(), transactions.sound(), output_dir, settings, order=["line_no"])
-    return run_features(cleaned.customers, cleaned.transactions, output_dir, settings)
+    return run_features(cleaned.customers, cleaned.transactions, output_dir, settings, stored=True)

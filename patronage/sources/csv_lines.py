@@ -15,12 +15,15 @@ from pyspark.sql.types import StructType
 
 from patronage.functions.columns import named
 from patronage.functions.csv_text import field_text, parse_numbers, split_fields
-from patronage.operators.joins import join_lookup
+from patronage.operators.joins import fits_broadcast, join_lookup
 from patronage.sources.csv_records import read_records
 from patronage.sources.scratch import stage
 
 LINE_COLUMNS = ("line_no", "file_name", "line_text")
 
+# The layouts of so many files take some 20 MB, however large Spark takes their table to be.
+_MAX_BROADCAST_FILES = 2**16
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The files under ``path`` as such a table. A record with line breaks inside its quotes is one row."""
@@ -56,9 +59,13 @@ def parse_records(
     places = {f"place_{i}": (F.array_position("names", name) - 1).cast("int") for i, name in enumerate(wanted)}
     layouts = headers.select("file_name", "header_line_no", "header_ok", F.size("names").alias("width"), *named(places))
     slots = [*schema.names, *(f"optional_{i}" for i in range(len(optional)))]
+    filled = lines.where(F.col("line_text") != "")
+    if fits_broadcast(layouts) or headers.count() <= _MAX_BROADCAST_FILES:
+        with_layout = filled.join(F.broadcast(layouts), "file_name")
+    else:
+        with_layout = join_lookup(filled, layouts, "file_name", spread_by="line_no")
     records = (
-        join_lookup(lines.where(F.col("line_text") != ""), layouts, "file_name", spread_by="line_no")
-        .where(F.col("line_no") > F.col("header_line_no"))
+        with_layout.where(F.col("line_no") > F.col("header_line_no"))
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumns({slot: F.get("fields", place) for slot, place in zip(slots, places)})
         .withColumns({slot: field_text(F.col(slot)) for slot in slots})

@@ -9,6 +9,7 @@ from patronage.incremental import aggregates
 from patronage.incremental.loads import Load, apply_loads
 from patronage.operators import joins
 from patronage.plans.cleaning_job import run_cleaning
+from patronage.plans.end_to_end import run_all
 from patronage.plans.feature_job import run_features_from_files
 from patronage.session import file_by_file
 from patronage.sources.csv_files import write_export, write_sorted
@@ -128,3 +129,10 @@ def test_a_restatement_collects_only_a_few_bytes_per_new_transaction(spark_at_sc
         apply_loads(store, [load(spark_at_scale, 5, 200_000)], aggregates.restate_revenue)
     assert 0 < seen["result_bytes"] < 4 * 200_000
     assert sum(row.transactions for row in store.read("monthly_revenue").collect()) == 200_000
+
+
+def test_the_whole_job_shuffles_a_purchase_once_by_id_and_once_by_customer(spark_at_scale, exports, tmp_path):
+    with traffic(spark_at_scale) as seen:
+        features = run_all(spark_at_scale, *exports, str(tmp_path))
+    assert SALES <= seen["shuffled_rows"] < 2.2 * SALES
+    assert features.table.select("transaction_count").collect() == [(SALES // CUSTOMERS,)] * CUSTOMERS
