@@ -85,10 +85,10 @@ def packed_lookup(lookup: DataFrame, key: str, label: str) -> Callable[[DataFram
     entry = F.struct(F.col(key).alias("key"), F.array_position(labels, F.col(label)).cast("tinyint").alias("label"))
     entries = lookup.groupBy(pack.alias("_pack")).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     packs = entries.selectExpr("_pack", "entries.key AS _keys", "entries.label AS _labels")
-    number = F.get("_labels", F.array_position("_keys", F.col(key)).cast("int") - 1)
+    number = F.get(packs["_labels"], F.array_position(packs["_keys"], F.col(key)).cast("int") - 1)
 
     def join(facts: DataFrame) -> DataFrame:
-        joined = facts.join(F.broadcast(packs), pack == F.col("_pack"), "left")
+        joined = facts.join(F.broadcast(packs), pack == packs["_pack"], "left")
         others = [verbatim(name) for name in facts.columns if name != key]
         return joined.select(key, *others, F.get(labels, number - 1).alias(label))
 

@@ -136,3 +136,16 @@ def test_the_whole_job_shuffles_a_purchase_once_by_id_and_once_by_customer(spark
         features = run_all(spark_at_scale, *exports, str(tmp_path))
     assert SALES <= seen["shuffled_rows"] < 2.2 * SALES
     assert features.table.select("transaction_count").collect() == [(SALES // CUSTOMERS,)] * CUSTOMERS
+
+
+def test_cleaning_deduplicates_matches_and_sorts_in_one_shuffle(spark_at_scale, exports, tmp_path):
+    with traffic(spark_at_scale) as seen:
+        run_cleaning(spark_at_scale, *exports, str(tmp_path))
+    assert SALES <= seen["shuffled_rows"] < 1.2 * SALES
+    assert written_keys(tmp_path / "transactions_cleaned") == [str(key) for key in range(SALES)]
+
+
+def test_cleaning_still_sorts_when_customers_are_too_many_to_pack(spark_at_scale, exports, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "_MAX_PACKED_KEYS", 1)
+    run_cleaning(spark_at_scale, *exports, str(tmp_path))
+    assert written_keys(tmp_path / "transactions_cleaned") == [str(key) for key in range(SALES)]
