@@ -12,6 +12,7 @@ from patronage.plans.cleaning_job import run_cleaning
 from patronage.plans.end_to_end import run_all
 from patronage.plans.feature_job import run_features_from_files
 from patronage.session import file_by_file
+from patronage.settings import Settings
 from patronage.sources.csv_files import write_export, write_sorted
 from patronage.sources.schemas import TRANSACTIONS
 from patronage.sources.store import Store
@@ -149,3 +150,10 @@ def test_cleaning_still_sorts_when_customers_are_too_many_to_pack(spark_at_scale
     monkeypatch.setattr(joins, "_MAX_PACKED_KEYS", 1)
     run_cleaning(spark_at_scale, *exports, str(tmp_path))
     assert written_keys(tmp_path / "transactions_cleaned") == [str(key) for key in range(SALES)]
+
+
+def test_cleaning_without_inference_takes_one_shuffle_too(spark_at_scale, exports, tmp_path):
+    with traffic(spark_at_scale) as seen:
+        cleaned = run_cleaning(spark_at_scale, *exports, str(tmp_path), Settings(infer_missing_currency=False))
+    assert SALES <= seen["shuffled_rows"] < 1.2 * SALES
+    assert cleaned.transactions.where("currency = 'NA' AND amount_in_eur IS NULL").count() == SALES // 10
