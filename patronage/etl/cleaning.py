@@ -19,6 +19,7 @@ from patronage.functions.columns import verbatim
 from patronage.functions.times import parse_date, parse_timestamp
 from patronage.operators.dedup import keep_first
 from patronage.operators.joins import is_crowded
+from patronage.operators.ranges import by_range
 from patronage.settings import DEFAULTS, MISSING, Settings
 from patronage.sources.schemas import EXPORT_ORDER, RAW_CUSTOMERS
 
@@ -118,7 +119,7 @@ def first_valid_with_counts(raw: DataFrame, key: str, checks: dict[str, Column],
     single = raw.where(~crowded).select(key, *others, *order, F.lit(None).alias(DELIVERED))
     alone = {"rows": F.lit(1), "valid": F.when(valid, 1).otherwise(0)}
     sums = (F.sum(F.coalesce(F.col(DELIVERED)[name], count)).alias(name) for name, count in alone.items())
-    return firsts(single.union(reduced).repartitionByRange(key), F.struct(*sums).alias(DELIVERED)).drop(*order)
+    return firsts(by_range(single.union(reduced), [key], raw), F.struct(*sums).alias(DELIVERED)).drop(*order)
 
 
 def delivered_counts(valid: Column) -> Column:

@@ -36,11 +36,14 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def file_by_file(spark: SparkSession) -> SparkSession:
     """A copy of the session in whose scans a task reads from one file only, and little enough to sort in memory."""
-    session = spark.newSession()
-    for name, value in {**spark.conf.getAll, **_ONE_FILE_PER_TASK}.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    return session
+    return _copy_with(spark, _ONE_FILE_PER_TASK)
+
+
+def with_steady_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session that divides the same files alike in every scan, even if executors come and go."""
+    name = "spark.sql.files.minPartitionNum"
+    usual = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
+    return _copy_with(spark, {name: spark.conf.get(name, None) or str(usual)})
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -48,3 +51,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _copy_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **options}.items():
+        # Names that are not Spark's own are for the storage client.
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    return session

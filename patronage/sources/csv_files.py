@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from patronage.functions.columns import verbatim
 from patronage.operators.joins import fits_broadcast
+from patronage.operators.ranges import by_range
 from patronage.sources.csv_lines import file_headers, parse_records
 from patronage.sources.csv_records import MalformedInput, read_records
 from patronage.sources.filesystem import create_text, is_file, list_names, read_text, rename_files
@@ -66,7 +67,7 @@ def write_sorted(
     that was written by ranges is read like that through ``file_by_file``.
     """
     if fits_broadcast(rows) or not _write_ranges(rows, path, order, without, compression):
-        _write_files(rows.orderBy(*order).drop(*without), path, compression)
+        _write_files(by_range(rows, order, rows).sortWithinPartitions(*order).drop(*without), path, compression)
     _mark_finished(rows.drop(*without), path)
 
 

@@ -27,7 +27,7 @@ _MAX_BROADCAST_FILES = 2**16
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The files under ``path`` as such a table. A record with line breaks inside its quotes is one row."""
-    return read_records(spark, path).every
+    return stage(read_records(spark, path).every, compact=True)
 
 
 def file_headers(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.csv_text import closes_field, has_odd_quotes, opens_field
+from patronage.session import with_steady_splits
 from patronage.sources.scratch import stage, stage_observing
 
 # A quote that stays open for longer than this is taken for a stray one, and its line for a faulty record.
@@ -54,23 +55,29 @@ class Records(NamedTuple):
 
 
 def read_records(spark: SparkSession, path: str) -> Records:
-    """The records of the files under ``path``, whose text is scanned once.
+    """The records of the files under ``path``, without a stored copy of their text.
+
+    A first scan keeps only a summary of each split and its loose lines. ``every`` scans the files again whenever
+    it is computed, so store what is made of it.
 
     Raises:
         MalformedInput: If a file ends its lines with a carriage return alone.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
+    files = with_steady_splits(spark).read.text(path, lineSep="\n")
+    lines = files.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("place"),
         F.make_valid_utf8("value").alias("text"),
         _role(F.col("value")),
     )
+    # The empty side keeps the result in the caller's session.
+    lines = spark.createDataFrame([], lines.schema).limit(0).union(lines)
+    scanned = lines.mapInArrow(_join_within_splits, _RECORD_OR_SUMMARY)
     is_summary = F.col("lines").isNotNull()
     lone_return = (F.col("start") == 0) & _without_ending().contains("\r")
     stored, seen = stage_observing(
-        lines.mapInArrow(_join_within_splits, _RECORD_OR_SUMMARY),
-        compact=True,
+        scanned.where(is_summary | F.col("loose")),
         splits=F.count_if(is_summary),
         loose=F.count_if("loose"),
         unreadable=F.min(F.when(lone_return, F.col("file_name"))),
@@ -80,14 +87,13 @@ def read_records(spark: SparkSession, path: str) -> Records:
 
     splits = stage(_numbered(stored.where(is_summary)))
     shifts = splits.select("split", "file_name", "shift")
-    placed = stored.where(~is_summary).drop("file_name")
-    placed = placed.join(F.broadcast(shifts) if seen["splits"] <= _MAX_BROADCAST_SPLITS else shifts, "split")
-    placed = placed.withColumn("place", F.col("place") + F.col("shift"))
-    records = Records(_finished(placed.where(~F.col("loose"))), _finished(splits))
+    shifts = F.broadcast(shifts) if seen["splits"] <= _MAX_BROADCAST_SPLITS else shifts
+    records = Records(_finished(_placed(scanned.where(~is_summary & ~F.col("loose")), shifts)), _finished(splits))
     if not seen["loose"]:
         return records
 
-    loose = placed.where("loose").select("file_name", F.lit(0).alias("start"), "place", "text", _role(F.col("text")))
+    loose = _placed(stored.where("loose"), shifts)
+    loose = loose.select("file_name", F.lit(0).alias("start"), "place", "text", _role(F.col("text")))
     in_order = loose.repartition("file_name").sortWithinPartitions("place")
     settled = stage(_finished(in_order.mapInArrow(_join_across_splits, f"{_RECORD}, file_name string")))
     return Records(*(part.union(settled) for part in records))
@@ -101,6 +107,13 @@ def _numbered(summaries: DataFrame) -> DataFrame:
     return named.withColumns({"shift": shift, "place": F.col("place") + shift})
 
 
+def _placed(records: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Give records their file's name and their line number. One of an unknown split is an error, never dropped."""
+    joined = records.drop("file_name").join(shifts, "split", "left")
+    changed = F.raise_error("A CSV file changed while it was being read.")
+    return joined.withColumns({"file_name": F.coalesce("file_name", changed), "place": F.expr("place + nvl(shift, 0)")})
+
+
 def _finished(records: DataFrame) -> DataFrame:
     named = records.select(F.col("place").alias("line_no"), "file_name", _without_ending().alias("line_text"))
     return named.where(F.col("line_text") != "")

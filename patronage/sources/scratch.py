@@ -23,6 +23,9 @@ from patronage.sources.filesystem import TemporaryFolder
 # Parquet options that about halve a large table. Spark then takes it for smaller, so they do not suit lookups.
 COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
 
+# Tasks cannot share a row group, and a compact one of the usual 128 MB holds more rows than one can sort in memory.
+_COMPACT_STAGE = {**COMPACT, "parquet.block.size": str(16 * 2**20)}
+
 _block: ContextVar[ExitStack | None] = ContextVar("short_lived_scratch", default=None)
 
 
@@ -74,7 +77,7 @@ def stage(rows: DataFrame, divided_by: Sequence[str] = (), *, compact: bool = Fa
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.options(**(COMPACT if compact else {})).parquet(path, partitionBy=list(divided_by) or None)
+    rows.write.options(**(_COMPACT_STAGE if compact else {})).parquet(path, partitionBy=list(divided_by) or None)
     stored = spark.read.schema(rows.schema).parquet(path)
     if not compact:
         return stored

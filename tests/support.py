@@ -72,7 +72,10 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the ``shuffled_rows`` of its jobs and the most ``result_bytes`` that a stage sent back."""
+    """After the block, the most ``result_bytes`` that a stage of its jobs sent back, and totals over them all.
+
+    The totals are ``shuffled_rows`` and ``written_rows``.
+    """
     context, group, seen = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -85,6 +88,7 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
         if context.statusTracker().getStageInfo(number):
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
             seen["shuffled_rows"] += stage.shuffleWriteRecords()
+            seen["written_rows"] += stage.outputRecords()
             seen["result_bytes"] = max(seen["result_bytes"], stage.resultSize())
 
 

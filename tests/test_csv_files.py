@@ -6,6 +6,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from patronage import MalformedInput, load_customers, load_transactions, read_lines, run_cleaning
 from patronage.etl.deliveries import Delivery
@@ -148,6 +149,27 @@ def test_records_are_the_same_wherever_splits_and_batches_end(spark, tmp_path, m
     assert found[-1].file_name.endswith("/a+b.csv")
 
 
+def test_records_keep_their_numbers_when_the_parallelism_changes_between_scans(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("".join(f"{number}\n" for number in range(1, 900)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
+    records = csv_records.read_records(session, str(tmp_path)).every
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "7")
+    assert sorted(records.select("line_no", "line_text").collect()) == [(n, str(n)) for n in range(1, 900)]
+
+
+def test_records_are_not_dropped_silently_when_a_file_changes_between_scans(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    (tmp_path / "a.csv").write_text("1\n2\n3\n")
+    (tmp_path / "b.csv").write_text("4\n")
+    records = csv_records.read_records(session, str(tmp_path)).every
+    (tmp_path / "a.csv").write_text("12345\n")
+    with pytest.raises(SparkRuntimeException, match="changed while it was being read"):
+        records.collect()
+
+
 def test_cleaned_files_from_elsewhere_are_typed_and_checked(spark, tmp_path):
     (tmp_path / "good.csv").write_bytes(CUSTOMER_HEADER.encode() + b'1,FI,2020-01-05,"a\r\nb"\r\n')
     (tmp_path / "bad.csv").write_text(CUSTOMER_HEADER + "1,FI,soon,\n")

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from patronage.etl.exports import load_transactions
 from patronage.features.rfm import rfm_features
 from patronage.incremental import aggregates
 from patronage.incremental.loads import Load, apply_loads
@@ -15,6 +16,7 @@ from patronage.session import file_by_file
 from patronage.settings import Settings
 from patronage.sources.csv_files import write_export, write_sorted
 from patronage.sources.schemas import TRANSACTIONS
+from patronage.sources.scratch import stage
 from patronage.sources.store import Store
 from patronage.streaming.customers import current_features
 from tests.support import assert_same_table, frame, traffic
@@ -157,3 +159,25 @@ def test_cleaning_without_inference_takes_one_shuffle_too(spark_at_scale, export
         cleaned = run_cleaning(spark_at_scale, *exports, str(tmp_path), Settings(infer_missing_currency=False))
     assert SALES <= seen["shuffled_rows"] < 1.2 * SALES
     assert cleaned.transactions.where("currency = 'NA' AND amount_in_eur IS NULL").count() == SALES // 10
+
+
+def test_loading_an_export_stores_each_record_once(spark, exports):
+    with traffic(spark) as seen:
+        assert load_transactions(spark, exports[1]).count() == SALES
+    assert SALES <= seen["written_rows"] < 1.01 * SALES
+
+
+def test_cleaning_sorts_in_more_tasks_as_the_rows_grow(spark_at_scale, exports, tmp_path, monkeypatch):
+    monkeypatch.setattr("patronage.operators.ranges._ROWS_PER_TASK", SALES // 20)
+    run_cleaning(spark_at_scale, *exports, str(tmp_path), Settings(infer_missing_currency=False))
+    write_sorted(sales(spark_at_scale).repartition(3), str(tmp_path / "mixed"), ["row_no"])
+    for folder in (tmp_path / "transactions_cleaned", tmp_path / "mixed"):
+        assert written_keys(folder) == [str(key) for key in range(SALES)]
+        assert max(part.read_text().count("\n") for part in folder.glob("*.csv")) < SALES / 10
+
+
+def test_a_large_compact_file_is_shared_among_tasks(spark):
+    noise = spark.range(0, 700_000, numPartitions=1).selectExpr("unhex(sha2(string(id), 512)) noise")
+    sizes = stage(noise, compact=True).selectExpr("spark_partition_id() task").groupBy("task").count().collect()
+    assert len(sizes) > 1
+    assert sum(size for _, size in sizes) == 700_000
