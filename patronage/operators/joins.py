@@ -24,6 +24,9 @@ KEYS_PER_FILTER = 2**24
 _KEYS_PER_WORD = 6
 _MIN_FILTER_WORDS = 2**12
 
+# Such a filter has hardly an empty word, so its words travel in arrays. A row for each would double its size.
+_WORDS_PER_ROW = 32
+
 # A packed lookup takes about 12 bytes a key, and so at most some 200 MB.
 _MAX_PACKED_KEYS = 2**24
 _MAX_PACKED_LABELS = 127
@@ -171,5 +174,16 @@ def _sifted(stored: DataFrame, keys: DataFrame, how: str, distinct_keys: int | N
     mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
     alike = keys.select(*(F.col(name).cast(stored.schema[name].dataType) for name in keys.columns))
     words = alike.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return stored.join(F.broadcast(words), may_match, how)
+    at_word, found = word == F.col("_word"), F.col("_bits")
+    if distinct_keys is not None:
+        words, at_word, found = _in_arrays(words, word)
+    return stored.join(F.broadcast(words), at_word & (found.bitwiseAND(mask) == mask), how)
+
+
+def _in_arrays(words: DataFrame, word: Column) -> tuple[DataFrame, Column, Column]:
+    """A filter with many words to a row, the condition that joins the row of ``word``, and that word's bits."""
+    by_row = words.groupBy(F.expr(f"_word DIV {_WORDS_PER_ROW}").alias("_row"))
+    slots = by_row.agg(F.expr(f"map_from_entries(collect_list((int(_word % {_WORDS_PER_ROW}), _bits))) slots"))
+    rows = slots.selectExpr("_row", f"transform(sequence(0, {_WORDS_PER_ROW - 1}), i -> nvl(slots[i], 0)) _bits")
+    at_row = F.floor(word / _WORDS_PER_ROW) == F.col("_row")
+    return rows, at_row, F.get("_bits", (word % _WORDS_PER_ROW).cast("int"))

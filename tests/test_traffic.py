@@ -181,3 +181,13 @@ def test_a_large_compact_file_is_shared_among_tasks(spark):
     sizes = stage(noise, compact=True).selectExpr("spark_partition_id() task").groupBy("task").count().collect()
     assert len(sizes) > 1
     assert sum(size for _, size in sizes) == 700_000
+
+
+def test_a_sized_filter_collects_under_two_bytes_per_key_and_loses_no_match(spark_at_scale):
+    stored, keys = spark_at_scale.range(-600_000, 600_000), spark_at_scale.range(-600_000, 600_000, 2)
+    with traffic(spark_at_scale) as seen:
+        found = joins.probably_matching(stored, keys, 600_000)
+        matches, others = found.selectExpr("count_if(id % 2 = 0)", "count_if(id % 2 != 0)").first()
+    assert matches == 600_000
+    assert others < 0.03 * 600_000
+    assert 0 < seen["result_bytes"] < 2 * 600_000
